@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import reports
 from .warehouse import Warehouse
 
 
@@ -156,3 +157,148 @@ def starship_pilot_edges(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_pilot_edges(spark: SparkSession, root: str) -> DataFrame:
     """Bare vehicle-to-pilot edges."""
     return _wh(spark, root).vehicle_pilot_edges()
+
+
+# -------------------------------------------------------------- core marts
+
+
+def dim_characters(spark: SparkSession, root: str) -> DataFrame:
+    """Characters of all three universes under one surrogate key."""
+    return _wh(spark, root).dim_characters()
+
+
+def dim_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Saga planets plus six literal places, measures as text."""
+    return _wh(spark, root).dim_locations()
+
+
+def fact_power_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Constant power scores and a special-ability flag per character."""
+    return _wh(spark, root).fact_power_ratings()
+
+
+def universe_obt(spark: SparkSession, root: str) -> DataFrame:
+    """Saga people and creatures in common units with size bands."""
+    return _wh(spark, root).universe_obt()
+
+
+# ---------------------------------------------------------------- creatures
+
+
+def fact_pokemon(spark: SparkSession, root: str) -> DataFrame:
+    """Per-creature types, size in metric units, HP, total stats and flags."""
+    return _wh(spark, root).fact_pokemon()
+
+
+def fact_pokemon_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-creature base stats, means and power class."""
+    return _wh(spark, root).fact_pokemon_stats()
+
+
+def pokemon_ability_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each creature with each of its abilities."""
+    return _wh(spark, root).pokemon_ability_rows()
+
+
+# --------------------------------------------------------------- saga marts
+
+
+def fact_starships(spark: SparkSession, root: str) -> DataFrame:
+    """Per-starship whole-number measures, film count and ordered film list."""
+    return _wh(spark, root).fact_starships()
+
+
+def fact_sw_films(spark: SparkSession, root: str) -> DataFrame:
+    """Per-film cast make-up, percentages and linked-entity counts."""
+    return _wh(spark, root).fact_sw_films()
+
+
+# ------------------------------------------------------------------ reports
+
+
+def characters_by_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Character count per universe."""
+    return reports.characters_by_universe(_wh(spark, root).dim_characters())
+
+
+def character_name_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of character-name lengths per universe."""
+    return reports.character_name_lengths(_wh(spark, root).dim_characters())
+
+
+def characters_list(spark: SparkSession, root: str) -> DataFrame:
+    """First 50 distinct characters by universe and name."""
+    return reports.characters_list(_wh(spark, root).dim_characters())
+
+
+def obt_height_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Height statistics per universe and height band."""
+    return reports.obt_height_comparison(_wh(spark, root).universe_obt())
+
+
+def obt_weight_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Weight statistics per universe and weight band."""
+    return reports.obt_weight_comparison(_wh(spark, root).universe_obt())
+
+
+def obt_largest_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 entities by height, then weight."""
+    return reports.obt_largest_entities(_wh(spark, root).universe_obt())
+
+
+def pokemon_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Creature count and zero-ignoring stat means per primary type."""
+    return reports.pokemon_stats_by_type(_wh(spark, root).pokemon_profile())
+
+
+def top_pokemon(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 creatures by total base stats."""
+    return reports.top_pokemon(_wh(spark, root).pokemon_profile())
+
+
+def notable_starships(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 starships by film count, then length."""
+    return reports.notable_starships(_wh(spark, root).fact_starships())
+
+
+def starship_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Count and mean length, cost and film count per starship class."""
+    return reports.starship_classes(_wh(spark, root).fact_starships())
+
+
+def craft_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of starships and vehicles."""
+    wh = _wh(spark, root)
+    return reports.craft_type_counts(wh.raw("swapi_starships"), wh.raw("swapi_vehicles"))
+
+
+def recent_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Film and creature totals."""
+    wh = _wh(spark, root)
+    return reports.recent_updates(wh.raw("swapi_films"), wh.raw("pokeapi_pokemon"))
+
+
+def populated_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Top 15 planets by digit-only population."""
+    return reports.populated_locations(_wh(spark, root).raw("swapi_planets"))
+
+
+def sw_height_mass(spark: SparkSession, root: str) -> DataFrame:
+    """Saga people with both height and mass, heaviest first."""
+    return reports.sw_height_mass(_wh(spark, root).stg_swapi_people())
+
+
+def ships_per_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """Starship count per manufacturer text."""
+    return reports.ships_per_manufacturer(_wh(spark, root).raw("swapi_starships"))
+
+
+def facts_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Character and location counts per universe in long form with zeros."""
+    wh = _wh(spark, root)
+    return reports.facts_summary(wh.dim_characters(), wh.dim_locations())
+
+
+def power_ratings_by_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Mean power score and special-ability counts per universe."""
+    return reports.power_ratings_by_universe(_wh(spark, root).fact_power_ratings())

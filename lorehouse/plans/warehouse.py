@@ -11,9 +11,10 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import saga_links, staging
+from . import core, pokemon, saga_links, saga_marts, staging
 
 
 def model(fn):
@@ -153,3 +154,58 @@ class Warehouse:
     @model
     def vehicle_pilot_edges(self):
         return saga_links.craft_pilot_edges(self.stg_swapi_vehicles(), "vehicle_id")
+
+    # ----------------------------------------------------------- core
+
+    @model
+    def dim_characters(self):
+        return core.dim_characters(self.stg_swapi_people(), self.stg_pokeapi_pokemon(), self.stg_netrunner_cards())
+
+    @model
+    def fact_power_ratings(self):
+        # The special-ability flag reads the card's uniqueness text, which
+        # staging does not carry, so cards are read with it here.
+        cards = self.raw("netrunner_cards").filter(F.col("code").isNotNull()).select(
+            "code", "type_code", "uniqueness", F.col("title").alias("card_name")
+        )
+        return core.fact_power_ratings(self.stg_swapi_people(), self.stg_pokeapi_pokemon(), cards)
+
+    @model
+    def dim_locations(self):
+        return core.dim_locations(self.stg_swapi_planets())
+
+    @model
+    def universe_obt(self):
+        return core.universe_obt(self.stg_swapi_people(), self.stg_pokeapi_pokemon())
+
+    # -------------------------------------------------------- creatures
+
+    @model
+    def pokemon_profile(self):
+        return pokemon.pokemon_profile(self.stg_pokeapi_pokemon())
+
+    @model
+    def fact_pokemon(self):
+        return pokemon.fact_pokemon(self.pokemon_profile())
+
+    @model
+    def fact_pokemon_stats(self):
+        return pokemon.fact_pokemon_stats(self.pokemon_profile())
+
+    @model
+    def pokemon_ability_rows(self):
+        return pokemon.pokemon_ability_rows(self.pokemon_profile())
+
+    # ---------------------------------------------------------- saga marts
+
+    @model
+    def fact_starships(self):
+        return saga_marts.fact_starships(self.stg_swapi_starships(), self.stg_swapi_films(), self.film_starship_edges())
+
+    @model
+    def fact_sw_films(self):
+        return saga_marts.fact_sw_films(
+            self.stg_swapi_films(), self.stg_swapi_people(), self.film_character_edges(),
+            self.film_planet_edges(), self.film_species_edges(), self.film_starship_edges(),
+            self.film_vehicle_edges(),
+        )
