@@ -46,15 +46,18 @@ def like_any(c, patterns, ignore_case: bool = False) -> Column:
 
 def url_host(c) -> Column:
     """Text after an optional ``http://``/``https://`` up to the first ``/``."""
-    rest = F.regexp_replace(as_col(c), r"\A(?i:https?://)", "")
+    rest = F.regexp_replace(as_col(c), r"\Ahttps?://", "")
     return F.split_part(rest, F.lit("/"), F.lit(1))
 
 
 def url_path(c) -> Column:
     """Everything after the host's ``/``, without a leading slash; ``''`` when none."""
-    rest = F.regexp_replace(as_col(c), r"\A(?i:https?://)", "")
-    return F.when(rest.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.regexp_extract(rest, r"\A[^/]*/(.*)\z", 1), F.lit(""))
+    rest = F.regexp_replace(as_col(c), r"\Ahttps?://", "")
+    slash = F.instr(rest, "/")
+    return (
+        F.when(rest.isNull(), F.lit(None).cast("string"))
+        .when(slash > 0, F.substr(rest, slash + 1))
+        .otherwise(F.lit(""))
     )
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import reports
+from ..sources.landing import read_records
+from . import landing_jobs, reports
 from .warehouse import Warehouse
 
 
@@ -302,3 +303,31 @@ def facts_summary(spark: SparkSession, root: str) -> DataFrame:
 def power_ratings_by_universe(spark: SparkSession, root: str) -> DataFrame:
     """Mean power score and special-ability counts per universe."""
     return reports.power_ratings_by_universe(_wh(spark, root).fact_power_ratings())
+
+
+# ------------------------------------------------------------------ landing
+
+
+def latest_record_version(spark: SparkSession, root: str) -> DataFrame:
+    """Newest landed copy of each record."""
+    return landing_jobs.latest_record_version(read_records(spark, landing_jobs.records_path(root)))
+
+
+def landing_batch_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, keys, copies, bad bodies and late rows per batch and endpoint."""
+    return landing_jobs.landing_batch_profile(read_records(spark, landing_jobs.records_path(root)))
+
+
+def record_url_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Host and path of every landed record URL."""
+    return landing_jobs.record_url_parts(read_records(spark, landing_jobs.records_path(root)))
+
+
+def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Land all record batches into raw tables; final state in long form."""
+    return landing_jobs.load_raw_tables(spark, landing_jobs.records_path(root))
+
+
+def export_landed_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write each non-empty dataset of each batch as CSV; return what was written."""
+    return landing_jobs.export_landed_csv(spark, landing_jobs.records_path(root))
