@@ -231,3 +231,22 @@ def percent_rank_of(df: DataFrame, c: str, name: str = "percent_rank") -> DataFr
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """``ORDER BY ... LIMIT k``; Spark plans it as a per-partition top-k then a merge."""
     return df.orderBy(*order).limit(k)
+
+
+# --------------------------------------------------------------- series
+
+
+def series(spark, n: int) -> DataFrame:
+    """Integers 1..n as ``generated_number``, generated in parallel."""
+    return spark.range(1, n + 1).select(F.col("id").alias("generated_number"))
+
+
+def day_spine(bounds: DataFrame, start: str, end: str, name: str = "day") -> DataFrame:
+    """One row per day from ``start`` up to but excluding ``end``, for each bounds row.
+
+    The spine's length is the span of the dates, not the size of the data.
+    """
+    ok = bounds.filter(F.col(end) > F.col(start))
+    return ok.select(
+        F.explode(F.sequence(F.col(start), F.date_sub(F.col(end), 1), F.expr("INTERVAL 1 DAY"))).alias(name)
+    )

@@ -8,9 +8,10 @@ checkpoint folder and return a summary of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.landing import read_records
-from . import landing_jobs, reports
+from . import checks, landing_jobs, reports
 from .warehouse import Warehouse
 
 
@@ -331,3 +332,42 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 def export_landed_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write each non-empty dataset of each batch as CSV; return what was written."""
     return landing_jobs.export_landed_csv(spark, landing_jobs.records_path(root))
+
+
+# ------------------------------------------------------------------- checks
+
+
+def character_quality_check(spark: SparkSession, root: str) -> DataFrame:
+    """Saga people failing a basic rule, with the first failed rule."""
+    return checks.character_quality_check(_wh(spark, root).raw("swapi_people"))
+
+
+def films_freshness_check(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Pass or warn on whether the newest film is within ten years of ``as_of`` (default today)."""
+    day = F.to_date(F.lit(as_of)) if as_of else F.current_date()
+    return checks.films_freshness_check(_wh(spark, root).raw("swapi_films"), day)
+
+
+def move_bounds_check(spark: SparkSession, root: str) -> DataFrame:
+    """Moves whose guarded measures break their declared bounds."""
+    return checks.move_bounds_check(_wh(spark, root).stg_pokeapi_moves())
+
+
+def column_fill_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of non-NULL values per raw people column."""
+    return checks.column_fill_rates(_wh(spark, root).raw("swapi_people"))
+
+
+def release_day_spine(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day between the first and last film release."""
+    return reports.release_day_spine(_wh(spark, root).stg_swapi_films())
+
+
+def run_data_tests(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every declared data test over staging and marts, one row per check."""
+    wh = _wh(spark, root)
+    return checks.run_data_tests(checks.declared_checks(
+        wh.stg_swapi_people(), wh.stg_swapi_films(), wh.stg_pokeapi_pokemon(), wh.stg_pokeapi_moves(),
+        wh.stg_netrunner_cards(), wh.dim_characters(), wh.universe_obt(),
+        character_quality_check(spark, root), films_freshness_check(spark, root, as_of),
+    ))

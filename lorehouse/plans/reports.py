@@ -157,3 +157,11 @@ def power_ratings_by_universe(ratings: DataFrame) -> DataFrame:
         F.count_if(F.col("has_special_abilities") == "true").alias("with_special_abilities"),
         F.count_if(F.col("has_special_abilities") == "false").alias("without_special_abilities"),
     )
+
+
+def release_day_spine(films: DataFrame) -> DataFrame:
+    """Every day from the first film release up to (not including) the last."""
+    from ..operators.relational import day_spine
+
+    bounds = films.agg(F.min("release_date").alias("first_day"), F.max("release_date").alias("last_day"))
+    return day_spine(bounds, "first_day", "last_day")
