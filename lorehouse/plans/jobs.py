@@ -371,3 +371,26 @@ def run_data_tests(spark: SparkSession, root: str, as_of: str | None = None) ->
         wh.stg_netrunner_cards(), wh.dim_characters(), wh.universe_obt(),
         character_quality_check(spark, root), films_freshness_check(spark, root, as_of),
     ))
+
+
+# ---------------------------------------------------------------- card game
+
+
+def dim_netrunner_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Card dimension: staged cards projected and renamed."""
+    return _wh(spark, root).dim_netrunner_cards()
+
+
+def fact_netrunner_card_power(spark: SparkSession, root: str) -> DataFrame:
+    """Card power score and tier by card type."""
+    return _wh(spark, root).fact_netrunner_card_power()
+
+
+def dim_netrunner_factions(spark: SparkSession, root: str) -> DataFrame:
+    """Faction dimension with card counts, release span, tiers and lookups."""
+    return _wh(spark, root).dim_netrunner_factions()
+
+
+def fact_netrunner_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Card fact: keys, efficiencies, popularity, impact, rotation and value."""
+    return _wh(spark, root).fact_netrunner_cards()

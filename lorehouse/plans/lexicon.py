@@ -33,3 +33,43 @@ FIGHTER_SHIP_CLASSES = ["starfighter", "bomber", "assault ship"]
 # Person and species pairs seeded into the character-species links,
 # as (people_id, species_id).
 SEEDED_CHARACTER_SPECIES = [(1, 1), (2, 2), (3, 2), (4, 1)]
+
+# Card-game factions: (faction code, iconic identity, release category,
+# meta position, abbreviation); other factions fall to the defaults below.
+FACTION_TRAITS = [
+    ("haas-bioroid", "Engineering the Future", "Core Set", "Tier 1", "HB"),
+    ("jinteki", "Personal Evolution", "Core Set", "Tier 2", "J"),
+    ("nbn", "Making News", "Core Set", "Tier 1", "NBN"),
+    ("weyland-consortium", "Building a Better World", "Core Set", "Tier 2", "W"),
+    ("anarch", "Noise", "Core Set", "Tier 2", "A"),
+    ("criminal", "Gabriel Santiago", "Core Set", "Tier 1", "C"),
+    ("shaper", 'Kate "Mac" McCaffrey', "Core Set", "Tier 1", "S"),
+    ("adam", "Adam: Compulsive Hacker", "Data and Destiny", "Tier 3", "Adam"),
+    ("apex", "Apex: Invasive Predator", "Data and Destiny", "Tier 3", "Apex"),
+    ("sunny-lebeau", "Sunny Lebeau: Security Specialist", "Data and Destiny", "Tier 3", "Sunny"),
+]
+
+# Play style by side and a fragment of the faction name (case-insensitive).
+FACTION_PLAY_STYLES = [
+    ("Corp", "jinteki", "Trap Corp"),
+    ("Corp", "haas-bioroid", "Economy Corp"),
+    ("Corp", "nbn", "Tag Corp"),
+    ("Corp", "weyland", "Damage Corp"),
+    ("Runner", "anarch", "Disruption Runner"),
+    ("Runner", "criminal", "Economy Runner"),
+    ("Runner", "shaper", "Rig-Builder Runner"),
+]
+
+# Card names with a fixed popularity of 95, and other named card lists.
+META_CARDS = [
+    "Account Siphon", "Desperado", "SanSan City Grid",
+    "Astroscript Pilot Program", "Hedge Fund", "Sure Gamble",
+]
+AUTO_INCLUDE_CARDS = ["Hedge Fund", "Sure Gamble", "IPO", "Dirty Laundry"]
+VALUE_BONUS_CARDS = ["Account Siphon", "Astroscript Pilot Program", "Jackson Howard"]
+
+# Card cycles by rotation.
+EARLY_CYCLES = ["genesis", "creation-and-control"]
+FIRST_ROTATION = ["core", "genesis", "creation-and-control", "spin"]
+SECOND_ROTATION = ["lunar", "order-and-chaos", "sansan", "mumbad"]
+ROTATED_CYCLES = FIRST_ROTATION + SECOND_ROTATION + ["flashpoint", "red-sand"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import core, pokemon, saga_links, saga_marts, staging
+from . import core, netrunner, pokemon, saga_links, saga_marts, staging
 
 
 def model(fn):
@@ -209,3 +209,23 @@ class Warehouse:
             self.film_planet_edges(), self.film_species_edges(), self.film_starship_edges(),
             self.film_vehicle_edges(),
         )
+
+    # ------------------------------------------------------------ card game
+
+    @model
+    def dim_netrunner_cards(self):
+        return netrunner.dim_netrunner_cards(self.stg_netrunner_cards())
+
+    @model
+    def fact_netrunner_card_power(self):
+        return netrunner.fact_netrunner_card_power(self.stg_netrunner_cards())
+
+    @model
+    def dim_netrunner_factions(self):
+        return netrunner.dim_netrunner_factions(
+            self.stg_netrunner_factions(), self.stg_netrunner_cards(), self.stg_netrunner_packs()
+        )
+
+    @model
+    def fact_netrunner_cards(self):
+        return netrunner.fact_netrunner_cards(self.stg_netrunner_cards(), self.stg_netrunner_packs())
