@@ -210,22 +210,33 @@ def neighbour(c, partition_by: Sequence[str], order_by: Sequence[Column], offset
     return F.lag(as_col(c), -offset).over(w) if offset < 0 else F.lead(as_col(c), offset).over(w)
 
 
-def percent_rank_of(df: DataFrame, c: str, name: str = "percent_rank") -> DataFrame:
-    """Global ``PERCENT_RANK`` ascending, computed without a single-partition window.
+def percent_rank_of(df: DataFrame, c: str, name: str = "percent_rank", nulls_last: bool = True) -> DataFrame:
+    """Global ``PERCENT_RANK`` ascending, without a single-partition window over all rows.
 
-    Rows are counted per distinct value, cumulative counts come from a window
-    over the distinct values only (far fewer rows), and the rank is joined
-    back.  ``(rows below) / (n - 1)``, 0 for a single row; NULLs rank first
-    as in an ascending sort.
+    Rows are counted per distinct value; cumulative counts come from a
+    window over the distinct values only (a few hundred stat values, say,
+    however many rows), and the rank is joined back.  The rank is
+    ``(rows ordered before) / (n - 1)``, 0 for a single row.
     """
     counts = df.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.asc_nulls_first(c)).rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.select(c, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_below"))
+    order = F.asc_nulls_last(c) if nulls_last else F.asc_nulls_first(c)
+    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    below = counts.select(F.col(c).alias("_value"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_below"))
     total = df.select(F.count(F.lit(1))).scalar()
     ranked = below.select(
-        c, F.when(total > 1, F.col("_below") / (total - 1)).otherwise(F.lit(0.0)).alias(name)
+        "_value", F.when(total > 1, F.col("_below") / (total - 1)).otherwise(F.lit(0.0)).alias(name)
     )
-    return df.join(ranked, df[c].eqNullSafe(ranked[c]), "left").drop(ranked[c])
+    return df.join(ranked, df[c].eqNullSafe(ranked["_value"]), "left").drop("_value")
+
+
+def sequential_id(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """A 1-based row number over a total order, for small aggregated inputs only.
+
+    Used for ids of dimension rows that are themselves aggregates (one row
+    per type or ability), where the single ordered partition is bounded by
+    the number of distinct members.
+    """
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:

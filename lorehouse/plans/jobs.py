@@ -394,3 +394,41 @@ def dim_netrunner_factions(spark: SparkSession, root: str) -> DataFrame:
 def fact_netrunner_cards(spark: SparkSession, root: str) -> DataFrame:
     """Card fact: keys, efficiencies, popularity, impact, rotation and value."""
     return _wh(spark, root).fact_netrunner_cards()
+
+
+# ----------------------------------------------------------- creature marts
+
+
+def fact_pokemon_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Type matchup multipliers for defending types present, with usage share."""
+    return _wh(spark, root).fact_pokemon_matchups()
+
+
+def dim_pokemon_types(spark: SparkSession, root: str) -> DataFrame:
+    """Type dimension: usage, effectiveness arrays, colour, categories, ratings, score."""
+    return _wh(spark, root).dim_pokemon_types()
+
+
+def dim_pokemon_abilities(spark: SparkSession, root: str) -> DataFrame:
+    """Ability dimension: usage, rarity, effect type, tier, style, generation, stat."""
+    return _wh(spark, root).dim_pokemon_abilities()
+
+
+def dim_pokemon_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Move-by-effect-entry dimension with bands, score and rarity."""
+    return _wh(spark, root).dim_pokemon_moves()
+
+
+def bridge_pokemon_abilities(spark: SparkSession, root: str) -> DataFrame:
+    """Creature-by-ability bridge with synergy and classification."""
+    return _wh(spark, root).bridge_pokemon_abilities()
+
+
+def bridge_pokemon_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Creature-by-move bridge with learn method, same-type bonus and flags."""
+    return _wh(spark, root).bridge_pokemon_moves()
+
+
+def stat_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Creature HP and total-stat percentiles and evolution level bands."""
+    return _wh(spark, root).stat_percentiles()

@@ -229,3 +229,33 @@ class Warehouse:
     @model
     def fact_netrunner_cards(self):
         return netrunner.fact_netrunner_cards(self.stg_netrunner_cards(), self.stg_netrunner_packs())
+
+    # ------------------------------------------------------- creature marts
+
+    @model
+    def fact_pokemon_matchups(self):
+        return pokemon.fact_pokemon_matchups(self.pokemon_profile())
+
+    @model
+    def dim_pokemon_types(self):
+        return pokemon.dim_pokemon_types(self.pokemon_profile())
+
+    @model
+    def dim_pokemon_abilities(self):
+        return pokemon.dim_pokemon_abilities(self.stg_pokeapi_pokemon())
+
+    @model
+    def dim_pokemon_moves(self):
+        return pokemon.dim_pokemon_moves(self.stg_pokeapi_moves())
+
+    @model
+    def bridge_pokemon_abilities(self):
+        return pokemon.bridge_pokemon_abilities(self.pokemon_profile())
+
+    @model
+    def bridge_pokemon_moves(self):
+        return pokemon.bridge_pokemon_moves(self.pokemon_profile(), self.stg_pokeapi_moves())
+
+    @model
+    def stat_percentiles(self):
+        return pokemon.stat_percentiles(self.pokemon_profile())
