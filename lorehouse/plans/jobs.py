@@ -432,3 +432,53 @@ def bridge_pokemon_moves(spark: SparkSession, root: str) -> DataFrame:
 def stat_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Creature HP and total-stat percentiles and evolution level bands."""
     return _wh(spark, root).stat_percentiles()
+
+
+def dim_sw_characters(spark: SparkSession, root: str) -> DataFrame:
+    """Character dimension: homeworld, films, importance, alignment, type and force flags."""
+    return _wh(spark, root).dim_sw_characters()
+
+
+def dim_sw_films(spark: SparkSession, root: str) -> DataFrame:
+    """Film dimension with linked-entity counts, saga, era and cast bands."""
+    return _wh(spark, root).dim_sw_films()
+
+
+def dim_sw_planets(spark: SparkSession, root: str) -> DataFrame:
+    """Planet dimension with films, residents, size, density, climate, terrain and importance."""
+    return _wh(spark, root).dim_sw_planets()
+
+
+def dim_sw_species(spark: SparkSession, root: str) -> DataFrame:
+    """Species dimension with films, co-appearing characters and classification bands."""
+    return _wh(spark, root).dim_sw_species()
+
+
+def dim_sw_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle dimension with films, size, purpose, terrain, faction and effectiveness."""
+    return _wh(spark, root).dim_sw_vehicles()
+
+
+def fact_sw_characters(spark: SparkSession, root: str) -> DataFrame:
+    """Character fact with attributes, placeholders, affiliation and tier."""
+    return _wh(spark, root).fact_sw_characters()
+
+
+def bridge_sw_films_planets(spark: SparkSession, root: str) -> DataFrame:
+    """Film-by-planet bridge with appearance orders, share, significance and scene type."""
+    return _wh(spark, root).bridge_sw_films_planets()
+
+
+def bridge_sw_characters_films(spark: SparkSession, root: str) -> DataFrame:
+    """Person-by-film bridge with role, appearance orders, share, narrative role and significance."""
+    return _wh(spark, root).bridge_sw_characters_films()
+
+
+def bridge_sw_starships_pilots(spark: SparkSession, root: str) -> DataFrame:
+    """Listed pilot-ship co-appearances with film overlap, skill, experience and era."""
+    return _wh(spark, root).bridge_sw_starships_pilots()
+
+
+def star_wars_obt(spark: SparkSession, root: str) -> DataFrame:
+    """Person-by-film wide table with homeworld matched by name."""
+    return _wh(spark, root).star_wars_obt()

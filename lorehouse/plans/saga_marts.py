@@ -7,11 +7,11 @@ Ordered film lists are bounded by the number of films an entity appears in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MEASURE, ratio, whole_or_null
-from ..operators.relational import ordered_concat
+from ..functions import MEASURE, classify, ratio, surrogate_key, whole_or_null
+from ..operators.relational import co_occurrence, ordered_concat
 from . import lexicon
 
 FILM_ORDER = "episode_id ASC NULLS LAST, film_id ASC"
@@ -95,3 +95,397 @@ def fact_sw_films(
         ratio(F.col("vehicle_count") + F.col("starship_count"), "character_count", 1, 2)
         .alias("vehicles_per_character"),
     )
+
+
+# ------------------------------------------------------------- dimensions
+
+
+def _listed(name, table, default=None):
+    return classify([(name.isin(names), label) for label, names in table], default)
+
+
+def _ilike_any(c, fragments):
+    out = None
+    for f in fragments:
+        t = c.ilike(f"%{f}%")
+        out = t if out is None else out | t
+    return out
+
+
+def _trilogy(ep, other="Anthology Films"):
+    return classify([(ep.between(1, 3), "Prequel Trilogy"), (ep.between(4, 6), "Original Trilogy"),
+                     (ep.between(7, 9), "Sequel Trilogy")], other)
+
+
+def _with_film_list(base: DataFrame, key: str, edges: DataFrame, films: DataFrame) -> DataFrame:
+    per = film_list_per(edges, key, films)
+    out = base.join(per, key, "left")
+    return out.withColumn("film_count", F.coalesce("film_count", F.lit(0)).cast("bigint")).withColumn(
+        "film_list", F.coalesce("film_list", F.lit("None")))
+
+
+def dim_sw_characters(people: DataFrame, planets: DataFrame, films: DataFrame, character_edges: DataFrame) -> DataFrame:
+    """Character dimension: homeworld name, films, importance, alignment, type and force flags."""
+    base = people.select(
+        "people_id", F.col("name").alias("character_name"),
+        F.col("height").cast(MEASURE).alias("height_cm"), F.col("mass").cast(MEASURE).alias("mass_kg"),
+        "hair_color", "skin_color", "eye_color", "birth_year", "gender",
+        F.col("homeworld_id").try_cast("bigint").alias("_planet_id"),
+    )
+    homes = planets.select(F.col("planet_id").alias("_planet_id"), F.col("name").alias("homeworld_name"))
+    out = _with_film_list(base.join(homes, "_planet_id", "left"), "people_id", character_edges, films)
+    name = F.col("character_name")
+    tier = classify(
+        [(name.isin(names), label) for label, names in lexicon.CHARACTER_TIERS]
+        + [(F.col("film_count") >= 3, "Notable"),
+           (F.col("gender").isNotNull() & F.col("birth_year").isNotNull(), "Notable")],
+        "Minor",
+    )
+    ctype = classify([(name.like("%Droid%") | name.isin(lexicon.DROID_NAMES), "Droid")]
+                     + [(name.isin(n), t) for t, n in lexicon.CHARACTER_TYPES], "Humanoid")
+    return out.select(
+        surrogate_key("people_id").alias("character_key"), "people_id", "character_name", "height_cm", "mass_kg",
+        "hair_color", "skin_color", "eye_color", "birth_year", "gender", "homeworld_name",
+        "film_count", F.col("film_list").alias("film_appearances"),
+        tier.alias("character_importance_tier"),
+        _listed(name, lexicon.CHARACTER_ALIGNMENTS, "Neutral").alias("character_alignment"),
+        ctype.alias("character_type"),
+        F.coalesce(name.isin(lexicon.FORCE_USER_NAMES), F.lit(False)).alias("is_force_user"),
+        _listed(name, lexicon.FORCE_SIDES).alias("force_alignment"),
+    )
+
+
+def dim_sw_films(films: DataFrame, crawl: DataFrame, character_edges: DataFrame, planet_edges: DataFrame,
+                 vehicle_edges: DataFrame, starship_edges: DataFrame, species_edges: DataFrame) -> DataFrame:
+    """Film dimension with distinct linked-entity counts and saga, era and cast bands."""
+    out = films.select("film_id", "title", "episode_id", "director", "producer", "release_date").join(
+        crawl, "film_id", "left")
+    counts = []
+    for e, k, n in [(character_edges, "people_id", "character_count"), (planet_edges, "planet_id", "planet_count"),
+                    (vehicle_edges, "vehicle_id", "vehicle_count"), (starship_edges, "starship_id", "starship_count"),
+                    (species_edges, "species_id", "species_count")]:
+        out = out.join(e.groupBy("film_id").agg(F.count_distinct(k).alias(n)), "film_id", "left")
+        counts.append(n)
+    out = out.select(*[c for c in out.columns if c not in counts],
+                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    ep, cc = F.col("episode_id"), F.col("character_count")
+    total = None
+    for c in counts:
+        total = F.col(c) if total is None else total + F.col(c)
+    return out.select(
+        surrogate_key("film_id").alias("film_key"), "film_id", F.col("title").alias("film_title"), "episode_id",
+        "opening_crawl", "director", "producer", "release_date",
+        _trilogy(ep).alias("film_saga"),
+        classify([(ep.between(1, 3), "Republic Era"), (ep.between(4, 6), "Imperial Era"),
+                  (ep.between(7, 9), "New Republic Era")], "Various").alias("era"),
+        F.year("release_date").alias("release_year"),
+        *counts, total.alias("total_entity_count"),
+        classify([(cc <= 10, "Small Cast"), (cc <= 25, "Medium Cast")], "Large Cast").alias("cast_size_category"),
+        classify([(ep.isin(4, 5, 6), "Foundational"), (ep.isin(1, 2, 3, 7, 8, 9), "Main Saga")],
+                 "Extended Universe").alias("film_importance"),
+    )
+
+
+def dim_sw_planets(planets: DataFrame, films: DataFrame, planet_edges: DataFrame, homeworld_edges: DataFrame) -> DataFrame:
+    """Planet dimension: films, residents, size band, density, climate, terrain and importance."""
+    residents = homeworld_edges.groupBy("planet_id").agg(F.count_distinct("people_id").alias("character_count"))
+    out = _with_film_list(planets, "planet_id", planet_edges, films).join(residents, "planet_id", "left")
+    out = out.withColumn("character_count", F.coalesce("character_count", F.lit(0)).cast("bigint"))
+    d, pop = F.col("diameter").cast(MEASURE), F.col("population").cast(MEASURE)
+    climate, terrain, name, fc = F.col("climate"), F.col("terrain"), F.col("name"), F.col("film_count")
+    density = F.when((d > 0) & (pop > 0),
+                     pop / (F.lit(4).cast("decimal(1,0)") * F.lit("3.14159").cast("decimal(6,5)") * F.pow(d / 2, 2)))
+    return out.select(
+        surrogate_key("planet_id").alias("planet_key"), "planet_id", F.col("name").alias("planet_name"),
+        "rotation_period", "orbital_period", "diameter", "climate", "gravity", "terrain", "surface_water",
+        "population",
+        classify([(d > 15000, "Very Large"), (d > 10000, "Large"), (d > 5000, "Medium"), (d > 0, "Small")],
+                 "Unknown").alias("size_classification"),
+        classify([(_ilike_any(climate, frags), label) for label, frags in lexicon.CLIMATE_CLASSES], "Other")
+        .alias("climate_classification"),
+        classify([(_ilike_any(terrain, frags), label) for label, frags in lexicon.TERRAIN_CLASSES], "Mixed")
+        .alias("primary_terrain_classification"),
+        density.cast("double").alias("population_density"),
+        "film_count", "character_count", F.col("film_list").alias("film_appearances"),
+        classify([(climate.ilike("%temperate%") & (F.col("surface_water") > 0), "High"),
+                  (~climate.ilike("%frozen%") & ~climate.ilike("%arid%"), "Medium")], "Low").alias("habitability"),
+        F.coalesce(name.isin(lexicon.CORE_WORLDS), F.lit(False)).alias("is_core_world"),
+        F.coalesce(name.isin(lexicon.NOTABLE_PLANETS) | (fc >= 3), F.lit(False)).alias("is_notable_planet"),
+        classify([(fc >= 3, "Major"), (fc >= 2, "Significant"), (fc == 1, "Featured")], "Minor")
+        .alias("narrative_importance"),
+    )
+
+
+def dim_sw_species(species: DataFrame, species_edges: DataFrame, character_edges: DataFrame,
+                   raw_species: DataFrame) -> DataFrame:
+    """Species dimension: films, co-appearing characters, type, sentience, size and longevity bands.
+
+    Co-appearing characters are the distinct people in any film the species
+    appears in.  Both edge sets are reduced to distinct pairs before the join
+    on film, and the (species, person) pairs are de-duplicated by a shuffle
+    on the pair, so a species present in every film is spread over many tasks.
+    """
+    fs = species_edges.select("film_id", "species_id").distinct()
+    fc = character_edges.select("film_id", "people_id").distinct()
+    films_per = fs.groupBy("species_id").agg(F.count(F.lit(1)).alias("film_count"))
+    cast = fs.join(fc, "film_id").select("species_id", "people_id").distinct().groupBy("species_id").agg(
+        F.count(F.lit(1)).alias("character_count"))
+    colours = raw_species.select(F.col("id").alias("species_id"), "skin_colors", "hair_colors", "eye_colors")
+    out = species.join(colours, "species_id", "left").join(films_per, "species_id", "left").join(cast, "species_id", "left")
+    out = out.withColumn("film_count", F.coalesce("film_count", F.lit(0)).cast("bigint")).withColumn(
+        "character_count", F.coalesce("character_count", F.lit(0)).cast("bigint"))
+    cls, des, name = F.col("classification"), F.col("designation"), F.col("name")
+    h, life, n = F.col("average_height"), F.col("average_lifespan"), F.col("film_count")
+    return out.select(
+        surrogate_key("species_id").alias("species_key"), "species_id", F.col("name").alias("species_name"),
+        "classification", "designation", "average_height", "skin_colors", "hair_colors", "eye_colors",
+        "average_lifespan", "language", F.col("homeworld").alias("homeworld_id"),
+        surrogate_key("homeworld").alias("homeworld_key"), "film_count", "character_count",
+        classify([(cls.ilike(f"%{frag}%"), label) for label, frag in lexicon.SPECIES_TYPES], cls).alias("species_type"),
+        F.when(des.ilike("%sentient%"), "Sentient").otherwise("Non-sentient").alias("sentience_level"),
+        classify([(h > 200, "Tall"), (h.between(150, 200), "Medium"), ((h > 0) & (h < 150), "Short")], "Unknown")
+        .alias("size_classification"),
+        classify([(life > 500, "Very Long-Lived"), (life > 150, "Long-Lived"), (life > 70, "Standard"),
+                  (life > 0, "Short-Lived")], "Unknown").alias("longevity_classification"),
+        F.coalesce(name.isin(lexicon.NOTABLE_SPECIES) | (n >= 3), F.lit(False)).alias("is_notable_species"),
+        _listed(name, lexicon.FORCE_PREVALENCE, "Low/Unknown").alias("force_sensitivity_prevalence"),
+        classify([(n >= 3, "Major"), (n >= 2, "Significant"), (n == 1, "Featured")], "Minor")
+        .alias("narrative_importance"),
+    )
+
+
+def dim_sw_vehicles(vehicles: DataFrame, films: DataFrame, vehicle_edges: DataFrame) -> DataFrame:
+    """Vehicle dimension with its own size, purpose, terrain and faction rules and an effectiveness score."""
+    out = _with_film_list(vehicles, "vehicle_id", vehicle_edges, films)
+    cls, name = F.col("vehicle_class"), F.col("vehicle_name")
+    lname = F.lower(name)
+    size = classify([(cls.ilike("%walker%"), "Very Large"), (cls.ilike("%transport%"), "Large"),
+                     (cls.ilike("%speeder%"), "Medium"), (cls.ilike("%bike%") | cls.ilike("%pod%"), "Small")], "Medium")
+    purpose = classify([(_ilike_any(cls, ["combat", "assault", "walker", "fighter"]), "Military"),
+                        (_ilike_any(cls, ["transport", "cargo"]), "Transport"),
+                        (cls.ilike("%speeder%"), "Civilian")], "Multipurpose")
+    terrain = classify([(cls.ilike("%speeder%") & cls.ilike("%snow%"), "Snow"), (cls.ilike("%speeder%"), "Ground"),
+                        (cls.ilike("%submarine%"), "Water"), (cls.ilike("%walker%"), "All-Terrain"),
+                        (cls.ilike("%airspeeder%"), "Air")], "Ground")
+    faction = classify([(lname.like("%imperial%") | lname.isin(lexicon.IMPERIAL_VEHICLES), "Imperial"),
+                        (lname.like("%republic%"), "Republic"),
+                        (lname.like("%rebel%") | lname.isin(lexicon.REBEL_VEHICLES), "Rebel Alliance")],
+                       "Civilian/Neutral")
+    staged = out.select("*", size.alias("vehicle_size_band"), purpose.alias("vehicle_use"),
+                        terrain.alias("terrain_band"), faction.alias("faction_affiliation"))
+    bonus = classify([(F.col("vehicle_size_band") == "Very Large", 3), (F.col("vehicle_size_band") == "Large", 2),
+                      (F.col("vehicle_size_band") == "Medium", 1)], 0)
+    rating = classify([(F.col("vehicle_use") == "Military", F.greatest(F.lit(1), F.least(F.lit(10), 5 + bonus))),
+                       (F.col("vehicle_use") == "Transport", 5)], 3)
+    return staged.select(
+        surrogate_key("vehicle_id").alias("vehicle_key"), "vehicle_id", "vehicle_name", "model", "manufacturer",
+        "vehicle_class", F.col("vehicle_size_band").alias("vehicle_size"), F.col("vehicle_use").alias("vehicle_purpose"),
+        F.col("terrain_band").alias("terrain_capability"),
+        F.col("film_count").alias("film_appearances_count"), F.col("film_list").alias("film_appearances"),
+        "faction_affiliation", rating.alias("effectiveness_rating"),
+        F.coalesce(name.isin(lexicon.ICONIC_VEHICLES), F.lit(False)).alias("is_iconic"),
+    )
+
+
+def fact_sw_characters(people: DataFrame) -> DataFrame:
+    """Character fact: attributes, empty placeholders, affiliation and a tier by name."""
+    lname = F.lower("name")
+    return people.select(
+        surrogate_key("people_id").alias("character_key"), F.col("people_id").alias("character_id"),
+        F.col("name").alias("character_name"), F.col("homeworld").alias("homeworld_id"),
+        F.lit(None).cast("bigint").alias("species_id"),
+        F.col("height").alias("height_cm"), F.col("mass").alias("mass_kg"),
+        "hair_color", "eye_color", "skin_color", "birth_year", "gender",
+        F.lit(None).cast("bigint").alias("film_appearances"), F.lit(None).cast("bigint").alias("vehicle_count"),
+        F.lit(None).cast("bigint").alias("starship_count"), F.lit(None).cast("string").alias("film_list"),
+        F.lit(None).cast("string").alias("vehicle_list"), F.lit(None).cast("string").alias("starship_list"),
+        F.lit(False).alias("force_sensitive"), F.lit("Unknown").alias("character_era"),
+        _listed(lname, lexicon.AFFILIATIONS, "Other").alias("affiliation"),
+        F.when(lname.isin(lexicon.TOP_TIER_NAMES), "S").otherwise("C").alias("character_tier"),
+        F.col("created").alias("fetch_timestamp"), F.col("edited").alias("processed_timestamp"),
+    )
+
+
+# ---------------------------------------------------------------- bridges
+
+
+def _appearances(rows: DataFrame, entity: str, total_films: DataFrame) -> DataFrame:
+    """Appearance orders, first flags and the entity's film count on each bridge row.
+
+    Orders are per entity: by episode (missing episodes last, as 999) and by
+    release date, both ending in the film id so ties are deterministic.
+    """
+    chrono = Window.partitionBy(entity).orderBy(F.coalesce(F.col("episode_id"), F.lit(999)), F.col("film_id"))
+    release = Window.partitionBy(entity).orderBy(F.asc_nulls_last("release_date"), F.col("film_id"))
+    return rows.select(
+        "*",
+        F.row_number().over(chrono).alias("chronological_appearance_number"),
+        F.row_number().over(release).alias("release_order_appearance_number"),
+        F.count(F.lit(1)).over(Window.partitionBy(entity)).alias("entity_film_count"),
+        total_films.select(F.count_distinct("film_id")).scalar().alias("total_films"),
+    )
+
+
+def bridge_sw_films_planets(films: DataFrame, planets: DataFrame, planet_edges: DataFrame) -> DataFrame:
+    rows = planet_edges.select("film_id", "planet_id").join(
+        films.select("film_id", F.col("title").alias("film_title"), "release_date", "episode_id"), "film_id"
+    ).join(planets.select("planet_id", F.col("name").alias("planet_name"), "climate", "terrain"), "planet_id")
+    r = _appearances(rows, "planet_id", films)
+    climate, terrain = F.col("climate"), F.col("terrain")
+    scene = classify([
+        (_ilike_any(climate, ["arid", "desert"]) | terrain.ilike("%desert%"), "Desert Scene"),
+        (_ilike_any(climate, ["frozen", "ice", "frigid"]), "Ice Scene"),
+        (_ilike_any(terrain, ["forest", "jungle", "rain"]), "Forest Scene"),
+        (_ilike_any(terrain, ["city", "urban"]), "Urban Scene"),
+        (climate.ilike("%swamp%") | terrain.ilike("%swamp%"), "Swamp Scene"),
+        (climate.ilike("%toxic%") | _ilike_any(terrain, ["lava", "volcanic"]), "Hostile Environment Scene"),
+    ], "Mixed Scene")
+    return r.select(
+        surrogate_key("film_id", "planet_id").alias("film_planet_key"), surrogate_key("film_id").alias("film_key"),
+        surrogate_key("planet_id").alias("planet_key"), "film_id", "planet_id", "film_title", "planet_name",
+        "episode_id", _trilogy(F.col("episode_id")).alias("film_saga"), F.year("release_date").alias("release_year"),
+        "climate", "terrain", "chronological_appearance_number", "release_order_appearance_number",
+        (F.col("entity_film_count").cast("double") / F.nullif(F.col("total_films"), F.lit(0)).cast("double") * 100)
+        .alias("saga_appearance_percentage"),
+        (F.col("chronological_appearance_number") == 1).alias("is_first_chronological_appearance"),
+        (F.col("release_order_appearance_number") == 1).alias("is_first_release_appearance"),
+        F.when(F.col("planet_name").isin(lexicon.MAJOR_SETTINGS), "Major Setting").otherwise("Minor Setting")
+        .alias("planet_significance"),
+        scene.alias("scene_type"),
+    )
+
+
+def bridge_sw_characters_films(films: DataFrame, people: DataFrame, character_edges: DataFrame) -> DataFrame:
+    rows = character_edges.select("film_id", F.col("people_id").alias("character_id")).join(
+        films.select("film_id", F.col("title").alias("film_title"), "episode_id", "release_date"), "film_id"
+    ).join(people.select(F.col("people_id").alias("character_id"), F.col("name").alias("character_name"),
+                         "gender", "birth_year"), "character_id")
+    name, ep = F.col("character_name"), F.col("episode_id")
+    tier = classify(
+        [(name.isin(names), label) for label, names in lexicon.CHARACTER_TIERS]
+        + [(F.col("character_id").isin(lexicon.MAJOR_CHARACTER_IDS), "Major"),
+           (F.col("gender").isNotNull() & F.col("birth_year").isNotNull(), "Notable")],
+        "Minor",
+    )
+    r = _appearances(rows.withColumn("character_role", tier), "character_id", films)
+    role = F.col("character_role")
+    narrative = classify(
+        [((name == n) & ep.between(a, b), label) for n, a, b, label in lexicon.NARRATIVE_ROLES]
+        + [(role == "Protagonist/Antagonist", "Key Character"), (role == "Major", "Major Character")],
+        "Supporting Character",
+    )
+    pivotal = None
+    for n, a, b in lexicon.PIVOTAL_APPEARANCES:
+        t = (name == n) & ep.between(a, b)
+        pivotal = t if pivotal is None else pivotal | t
+    significance = classify([
+        ((role == "Protagonist/Antagonist") & pivotal, "Pivotal"), (role == "Protagonist/Antagonist", "Crucial"),
+        (role == "Major", "Significant"), (role == "Supporting", "Important"),
+    ], "Background")
+    return r.select(
+        surrogate_key("character_id", "film_id").alias("character_film_key"),
+        surrogate_key("character_id").alias("character_key"), surrogate_key("film_id").alias("film_key"),
+        "character_id", "film_id", "character_name", "film_title", "episode_id", "character_role",
+        _trilogy(ep).alias("film_saga"), F.year("release_date").alias("release_year"),
+        "chronological_appearance_number", "release_order_appearance_number",
+        F.col("entity_film_count").alias("character_film_count"),
+        ratio("entity_film_count", "total_films", 100, 1).alias("saga_appearance_percentage"),
+        (F.col("chronological_appearance_number") == 1).alias("is_first_chronological_appearance"),
+        (F.col("release_order_appearance_number") == 1).alias("is_first_release_appearance"),
+        narrative.alias("narrative_role"),
+        _listed(name, lexicon.CHARACTER_ALIGNMENTS, "Neutral").alias("character_alignment"),
+        significance.alias("film_significance"),
+    )
+
+
+def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets: DataFrame, films: DataFrame,
+                               character_edges: DataFrame, starship_edges: DataFrame) -> DataFrame:
+    """Listed pilot-ship pairs that share a film, with both film lists and pilot attributes.
+
+    The listed pairs are applied to both edge sets before the many-to-many
+    join on film, so only candidate pairs are ever joined.
+    """
+    spark = starships.sparkSession
+    pairs = spark.createDataFrame(lexicon.LISTED_PILOT_PAIRS, "pilot_id bigint, starship_id bigint")
+    crew = character_edges.select("film_id", F.col("people_id").alias("pilot_id"))
+    ships = starship_edges.select("film_id", "starship_id")
+    matched = co_occurrence(crew, ships, "film_id", "pilot_id", "starship_id", F.broadcast(pairs))
+    base = matched.join(starships.select("starship_id", F.col("name").alias("starship_name"), "model",
+                                         "manufacturer", "starship_class", F.col("cost_in_credits").alias("cost")),
+                        "starship_id").join(
+        people.select(F.col("people_id").alias("pilot_id"), F.col("name").alias("pilot_name"), "gender",
+                      "birth_year", F.col("homeworld_id").try_cast("bigint").alias("_planet_id")), "pilot_id")
+    pilot_films = film_list_per(character_edges.withColumnRenamed("people_id", "pilot_id"), "pilot_id", films)
+    ship_films = film_list_per(starship_edges, "starship_id", films)
+    stats = base.groupBy("pilot_id").agg(F.count_distinct("starship_id").alias("ships_piloted_count"),
+                                         F.count_distinct("starship_class").alias("ship_class_versatility"))
+    out = (
+        base.join(pilot_films.select("pilot_id", F.col("film_count").alias("pilot_film_count"),
+                                     F.col("film_list").alias("pilot_films")), "pilot_id", "left")
+        .join(ship_films.select("starship_id", F.col("film_count").alias("starship_film_count"),
+                                F.col("film_list").alias("ship_films")), "starship_id", "left")
+        .join(planets.select(F.col("planet_id").alias("_planet_id"), F.col("name").alias("homeworld_name")),
+              "_planet_id", "left")
+        .join(stats, "pilot_id", "left")
+    )
+    pname, sname, scls = F.col("pilot_name"), F.col("starship_name"), F.col("starship_class")
+    iconic = [(pname == p) & sname.like(f"%{s}%") for p, s in lexicon.ICONIC_PAIRINGS]
+
+    def any_of(conds):
+        out_c = None
+        for c in conds:
+            out_c = c if out_c is None else out_c | c
+        return out_c
+
+    age = F.when(F.col("birth_year").rlike(r"\A[0-9]+(\.[0-9]+)?\z"),
+                 F.when(pname == "Yoda", F.lit(900).cast(MEASURE)).otherwise(
+                     F.coalesce(F.col("birth_year").try_cast(MEASURE), F.lit(0).cast(MEASURE)))
+                 ).otherwise(F.lit(0).cast(MEASURE))
+    return out.select(
+        surrogate_key("starship_id", "pilot_id").alias("starship_pilot_id"),
+        surrogate_key("starship_id").alias("starship_key"), surrogate_key("pilot_id").alias("pilot_key"),
+        "starship_id", "starship_name", "pilot_id", "pilot_name", "model", "manufacturer", "starship_class", "cost",
+        "gender", "birth_year", "homeworld_name",
+        F.coalesce(pname.isin(lexicon.FORCE_USER_NAMES), F.lit(False)).alias("force_sensitive"),
+        age.alias("pilot_age"),
+        F.coalesce("pilot_film_count", F.lit(0)).cast("bigint").alias("pilot_film_count"),
+        F.coalesce("starship_film_count", F.lit(0)).cast("bigint").alias("starship_film_count"),
+        F.coalesce("pilot_films", F.lit("None")).alias("pilot_film_appearances"),
+        F.coalesce("ship_films", F.lit("None")).alias("starship_film_appearances"),
+        F.when(F.col("pilot_films").isNotNull() & F.col("ship_films").isNotNull(),
+               F.least(F.col("pilot_film_count"), F.col("starship_film_count"))).otherwise(0).cast("bigint")
+        .alias("film_appearance_overlap"),
+        classify([(pname.isin(n), label) for label, n in lexicon.PILOT_SKILLS]
+                 + [(scls.isin(lexicon.MILITARY_SHIP_CLASSES_TRAINED), "Military Trained")], "Standard")
+        .alias("pilot_skill"),
+        _listed(pname, lexicon.PILOT_EXPERIENCE, "Basic").alias("pilot_experience"),
+        F.coalesce("ships_piloted_count", F.lit(0)).alias("ships_piloted_count"),
+        F.coalesce("ship_class_versatility", F.lit(0)).alias("ship_class_versatility"),
+        F.coalesce(any_of(iconic), F.lit(False)).alias("is_iconic_pairing"),
+        F.coalesce((F.col("ships_piloted_count") == 1) | any_of(iconic[: lexicon.SIGNATURE_PAIRINGS]), F.lit(False))
+        .alias("is_signature_ship"),
+        _listed(pname, lexicon.PILOT_AFFILIATIONS, "Unknown").alias("pilot_affiliation"),
+        _listed(scls, lexicon.STARSHIP_ROLES, "Utility").alias("starship_role"),
+        _listed(pname, lexicon.STORY_ERAS, "Unknown Era").alias("story_era"),
+    )
+
+
+def star_wars_obt(characters: DataFrame, planets: DataFrame, bridge: DataFrame, films: DataFrame) -> DataFrame:
+    """Person-by-film wide table; people with no film keep one row.
+
+    The homeworld is matched by planet name, so a name shared by several
+    planets yields one row per such planet.
+    """
+    c = characters.select("character_key", "people_id", "character_name", "height_cm", "mass_kg", "hair_color",
+                          "skin_color", "eye_color", "birth_year", "gender", "homeworld_name")
+    p = planets.select("planet_key", "planet_id", F.col("planet_name").alias("homeworld_name"), "climate", "terrain",
+                       "population")
+    cf = bridge.select("character_key", "film_key")
+    f = films.select("film_key", "film_id", "film_title", "episode_id", "director", "release_date")
+    out = c.join(p, "homeworld_name", "left").join(cf, "character_key", "left").join(f, "film_key", "left")
+    return out.select(
+        "character_key", "people_id", "character_name", "height_cm", "mass_kg", "hair_color", "skin_color",
+        "eye_color", "birth_year", "gender", "planet_key", "planet_id", F.col("homeworld_name").alias("planet_name"),
+        "climate", "terrain", "population", "film_key", "film_id", "film_title", "episode_id", "director",
+        "release_date",
+    )

@@ -259,3 +259,62 @@ class Warehouse:
     @model
     def stat_percentiles(self):
         return pokemon.stat_percentiles(self.pokemon_profile())
+
+    # ------------------------------------------------------ saga dimensions
+
+    @model
+    def dim_sw_characters(self):
+        return saga_marts.dim_sw_characters(
+            self.people_enriched(), self.stg_swapi_planets(), self.stg_swapi_films(), self.film_character_edges()
+        )
+
+    @model
+    def dim_sw_films(self):
+        crawl = self.raw("swapi_films").select(F.col("id").alias("film_id"), "opening_crawl")
+        return saga_marts.dim_sw_films(
+            self.stg_swapi_films(), crawl, self.film_character_edges(), self.film_planet_edges(),
+            self.film_vehicle_edges(), self.film_starship_edges(), self.film_species_edges(),
+        )
+
+    @model
+    def dim_sw_planets(self):
+        return saga_marts.dim_sw_planets(
+            self.stg_swapi_planets(), self.stg_swapi_films(), self.film_planet_edges(), self.homeworld_edges()
+        )
+
+    @model
+    def dim_sw_species(self):
+        return saga_marts.dim_sw_species(
+            self.stg_swapi_species(), self.film_species_edges(), self.film_character_edges(), self.raw("swapi_species")
+        )
+
+    @model
+    def dim_sw_vehicles(self):
+        return saga_marts.dim_sw_vehicles(self.vehicles_enriched(), self.stg_swapi_films(), self.film_vehicle_edges())
+
+    @model
+    def fact_sw_characters(self):
+        return saga_marts.fact_sw_characters(self.stg_swapi_people())
+
+    @model
+    def bridge_sw_films_planets(self):
+        return saga_marts.bridge_sw_films_planets(self.stg_swapi_films(), self.stg_swapi_planets(), self.film_planet_edges())
+
+    @model
+    def bridge_sw_characters_films(self):
+        return saga_marts.bridge_sw_characters_films(
+            self.stg_swapi_films(), self.people_enriched(), self.film_character_edges()
+        )
+
+    @model
+    def bridge_sw_starships_pilots(self):
+        return saga_marts.bridge_sw_starships_pilots(
+            self.stg_swapi_starships(), self.people_enriched(), self.stg_swapi_planets(), self.stg_swapi_films(),
+            self.film_character_edges(), self.film_starship_edges(),
+        )
+
+    @model
+    def star_wars_obt(self):
+        return saga_marts.star_wars_obt(
+            self.dim_sw_characters(), self.dim_sw_planets(), self.bridge_sw_characters_films(), self.dim_sw_films()
+        )
