@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.landing import read_records
-from . import checks, landing_jobs, reports
+from . import build, checks, landing_jobs, reports
 from .warehouse import Warehouse
 
 
@@ -482,3 +482,60 @@ def bridge_sw_starships_pilots(spark: SparkSession, root: str) -> DataFrame:
 def star_wars_obt(spark: SparkSession, root: str) -> DataFrame:
     """Person-by-film wide table with homeworld matched by name."""
     return _wh(spark, root).star_wars_obt()
+
+
+# -------------------------------------------------------- more reports
+
+
+def character_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Saga appearance rows and creature count."""
+    wh = _wh(spark, root)
+    return reports.character_distribution(wh.bridge_sw_characters_films(), wh.fact_pokemon())
+
+
+def characters_per_film(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct characters per film by significance, role and alignment."""
+    wh = _wh(spark, root)
+    return reports.characters_per_film(wh.dim_sw_films(), wh.bridge_sw_characters_films())
+
+
+def starship_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Starship ratios, clamped effectiveness score and cost and size bands."""
+    return _wh(spark, root).starship_scorecard()
+
+
+def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Every path from planet to resident to film, with distance."""
+    return _wh(spark, root).lineage_closure()
+
+
+def pokemon_obt(spark: SparkSession, root: str) -> DataFrame:
+    """Creatures with each of their abilities (the creature wide table)."""
+    return _wh(spark, root).pokemon_ability_rows()
+
+
+def universe_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Character and location counts per universe, only where present."""
+    wh = _wh(spark, root)
+    return reports.universe_stats(wh.dim_characters(), wh.dim_locations())
+
+
+def headline_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct universes, total characters and total locations."""
+    wh = _wh(spark, root)
+    return reports.headline_totals(wh.dim_characters(), wh.dim_locations())
+
+
+def obt_universe_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Entity count and mean height and weight per universe."""
+    return reports.obt_universe_distribution(_wh(spark, root).universe_obt())
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every model in dependency order; one row per model."""
+    return build.build_warehouse(spark, root)
+
+
+def refresh_report_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute and publish every dashboard source; one row per source."""
+    return build.refresh_report_sources(spark, root)

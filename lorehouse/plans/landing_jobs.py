@@ -73,8 +73,8 @@ def load_raw_tables(spark: SparkSession, records_path: str, out_folder: str | No
     completed attempt folder; a rerun on the same input reuses it.
     """
     records = landing.read_records(spark, records_path)
-    stats = records.agg(F.count(F.lit(1)), F.max("batch_id"), F.max("fetched_at")).first()
-    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/raw_tables/{publish.input_tag(records_path, *stats)}"
+    tag = publish.input_fingerprint(spark, records_path)
+    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/raw_tables/{tag}"
     done = publish.completed_attempt(spark, folder)
     if done is None:
         attempt = publish.new_attempt(folder)
@@ -95,8 +95,8 @@ def export_landed_csv(spark: SparkSession, records_path: str, out_folder: str |
     endpoint carries.  Empty datasets produce no files.
     """
     records = landing.read_records(spark, records_path)
-    stats = records.agg(F.count(F.lit(1)), F.max("batch_id"), F.max("fetched_at")).first()
-    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/landed_csv/{publish.input_tag(records_path, *stats)}"
+    tag = publish.input_fingerprint(spark, records_path)
+    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/landed_csv/{tag}"
     done = publish.completed_attempt(spark, folder)
     if done is None:
         attempt = publish.new_attempt(folder)

@@ -165,3 +165,81 @@ def release_day_spine(films: DataFrame) -> DataFrame:
 
     bounds = films.agg(F.min("release_date").alias("first_day"), F.max("release_date").alias("last_day"))
     return day_spine(bounds, "first_day", "last_day")
+
+
+def character_distribution(bridge: DataFrame, creatures: DataFrame) -> DataFrame:
+    """Saga appearance rows (person-film rows) and the creature count."""
+    saga = bridge.agg(F.count(F.lit(1)).alias("character_count")).select(
+        F.lit("Star Wars").alias("universe"), "character_count")
+    pk = creatures.agg(F.count(F.lit(1)).alias("character_count")).select(
+        F.lit("Pokemon").alias("universe"), "character_count")
+    return saga.unionByName(pk)
+
+
+def characters_per_film(films: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Distinct characters per film, by significance, role and alignment (labels compared case-folded)."""
+    sig, role, align = F.lower("film_significance"), F.lower("character_role"), F.lower("character_alignment")
+
+    def n(cond):
+        return F.count_distinct(F.when(cond, F.col("character_id")))
+
+    per = bridge.groupBy("film_id").agg(
+        F.count_distinct("character_id").alias("character_count"),
+        n(sig == "pivotal").alias("pivotal_characters"),
+        n(role == "major").alias("major_characters"),
+        n(role == "supporting").alias("supporting_characters"),
+        n(align == "hero").alias("heroes"),
+        n(align == "villain").alias("villains"),
+    )
+    counts = ["character_count", "pivotal_characters", "major_characters", "supporting_characters", "heroes", "villains"]
+    out = films.select("film_id", "episode_id", "film_title", "film_saga").join(per, "film_id", "left")
+    return out.select("film_id", "episode_id", "film_title", "film_saga",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def obt_universe_distribution(obt: DataFrame) -> DataFrame:
+    return obt.groupBy("universe").agg(
+        F.count(F.lit(1)).alias("total_entities"),
+        mean_rounded("height_cm").alias("avg_height_cm"),
+        mean_rounded("weight_kg").alias("avg_weight_kg"),
+        F.count("height_category").alias("entities_with_height_band"),
+    )
+
+
+def sw_films(films: DataFrame) -> DataFrame:
+    return films.select("film_id", "episode_id", "film_title", "director", "release_date").orderBy(
+        F.asc_nulls_last("episode_id"), "film_id")
+
+
+def location_details(locations: DataFrame) -> DataFrame:
+    return locations.select("location_key", "universe", "location_name", "location_type", "gravity", "climate",
+                            "terrain", "population").orderBy("universe", F.asc_nulls_last("location_name"), "location_key")
+
+
+def locations_by_type(locations: DataFrame) -> DataFrame:
+    return locations.filter(F.col("location_type").isNotNull()).groupBy("universe", "location_type").agg(
+        F.count(F.lit(1)).alias("location_count"))
+
+
+def locations_by_universe(locations: DataFrame) -> DataFrame:
+    return locations.groupBy("universe").agg(F.count(F.lit(1)).alias("location_count"))
+
+
+def headline_totals(dim_characters: DataFrame, dim_locations: DataFrame) -> DataFrame:
+    """Distinct universes, total characters and total locations in one row."""
+    stats = universe_stats(dim_characters, dim_locations)
+    return stats.agg(
+        F.count_distinct("universe").alias("universes"),
+        F.sum(F.when(F.col("entity_type") == "Characters", F.col("count")).otherwise(0)).alias("total_characters"),
+        F.sum(F.when(F.col("entity_type") == "Locations", F.col("count")).otherwise(0)).alias("total_locations"),
+    )
+
+
+def pokemon_stats_by_ability_rows(rows: DataFrame) -> DataFrame:
+    """Per primary type over creature-by-ability rows (creatures weighted by their ability count)."""
+    return rows.groupBy("primary_type").agg(
+        F.count(F.lit(1)).alias("pokemon_count"),
+        F.round(F.avg("total_stats")).alias("avg_total_stats"),
+        F.min("total_stats").alias("min_total_stats"),
+        F.max("total_stats").alias("max_total_stats"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import core, netrunner, pokemon, saga_links, saga_marts, staging
+from . import core, lineage, netrunner, pokemon, saga_links, saga_marts, scorecards, staging
 
 
 def model(fn):
@@ -318,3 +318,13 @@ class Warehouse:
         return saga_marts.star_wars_obt(
             self.dim_sw_characters(), self.dim_sw_planets(), self.bridge_sw_characters_films(), self.dim_sw_films()
         )
+
+    # ------------------------------------------------------------- others
+
+    @model
+    def starship_scorecard(self):
+        return scorecards.starship_scorecard(self.raw("swapi_starships"))
+
+    @model
+    def lineage_closure(self):
+        return lineage.lineage_closure(self.stg_swapi_people(), self.film_character_edges())

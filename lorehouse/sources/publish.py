@@ -32,6 +32,21 @@ def input_tag(*parts: object) -> str:
     return hashlib.md5("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A tag that changes when any input file changes (sizes and modification times)."""
+    parts = []
+    for path in paths:
+        fs, hpath, _ = _fs(spark, path)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return input_tag(*sorted(parts))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
