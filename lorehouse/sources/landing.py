@@ -123,14 +123,14 @@ def clean_links(fields: Column, keep: Sequence[str] = ("url",)) -> Column:
     return F.transform_values(fields, value)
 
 
-def batch_winners(rows: DataFrame) -> DataFrame:
-    """The first row per (source, endpoint, batch, id) by page and position.
+def batch_winners(rows: DataFrame, identity: str = "id") -> DataFrame:
+    """The first row per (source, endpoint, batch, identity) by page and position.
 
     A ``min_by`` aggregate: a record landed thousands of times in one batch
     is reduced inside each task before the shuffle.
     """
-    slim = rows.select("source", "endpoint", "batch_id", "id", "batch_at", "page", "position", "fields")
-    return first_per_key(slim, ["source", "endpoint", "batch_id", "id"], [F.col("page"), F.col("position")])
+    slim = rows.select("source", "endpoint", "batch_id", identity, "batch_at", "page", "position", "fields")
+    return first_per_key(slim, ["source", "endpoint", "batch_id", identity], [F.col("page"), F.col("position")])
 
 
 def batch_fields(parsed: DataFrame) -> DataFrame:
@@ -142,20 +142,37 @@ def batch_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
+def field_writes(rows: DataFrame, parsed: DataFrame, identity: str = "id") -> DataFrame:
+    """Every (record, field) value a batch writes, stamped with the batch's arrival order.
+
+    A batch's winning row writes every field the batch carries; a field its
+    own body lacks is written as NULL.  The fields-per-batch table is one row
+    per batch and field, so its join is planned as a broadcast.
+    """
+    winners = batch_winners(rows, identity)
+    return winners.join(batch_fields(parsed), ["source", "endpoint", "batch_id"]).select(
+        "source", "endpoint", identity, "field",
+        F.struct(*[F.col(c) for c in BATCH_ORDER]).alias("written_at"),
+        F.col("fields")[F.col("field")].alias("value"),
+    )
+
+
+def latest_writes(writes: DataFrame, identity: str = "id") -> DataFrame:
+    """The last write per (record, field) in arrival order; NULL writes are kept.
+
+    Taking the latest of a set of writes is associative, so states merge
+    incrementally: latest(old state + new writes) equals replaying all batches.
+    """
+    return writes.groupBy("source", "endpoint", identity, "field").agg(
+        F.max_by(F.struct("value", "written_at"), "written_at").alias("_w")
+    ).select("source", "endpoint", identity, "field", "_w.value", "_w.written_at")
+
+
 def replay_upserts(parsed: DataFrame) -> DataFrame:
     """Final raw state in long form: (source, endpoint, id, field, value), non-NULL values only."""
     rows = with_ids(usable(parsed))
-    winners = batch_winners(rows)
-    carried = batch_fields(parsed)
-    writes = winners.join(carried, ["source", "endpoint", "batch_id"]).select(
-        "source", "endpoint", "id", "field",
-        F.struct(*[F.col(c) for c in BATCH_ORDER]).alias("_at"),
-        F.col("fields")[F.col("field")].alias("value"),
-    )
-    final = writes.groupBy("source", "endpoint", "id", "field").agg(
-        F.max_by(F.struct("value"), "_at")["value"].alias("value")
-    )
-    return final.filter(F.col("value").isNotNull())
+    final = latest_writes(field_writes(rows, parsed, "id"), "id")
+    return final.filter(F.col("value").isNotNull()).select("source", "endpoint", "id", "field", "value")
 
 
 # --------------------------------------------------------------- incremental

@@ -1,0 +1,110 @@
+"""Incremental landing: record files stream in, the raw state absorbs each micro-batch.
+
+The raw state is kept in long form, one row per (source, endpoint, key,
+field) with the value last written and the arrival order of the batch that
+wrote it.  A micro-batch's writes merge into the state by keeping the latest
+write per field, which equals replaying every batch in order, whatever order
+the files arrive in.  Each merged state is written as a new version folder
+named after the micro-batch and marked complete; a micro-batch that is
+replayed after a failure finds its version already complete and does
+nothing, so the sink is idempotent.  Integer ids are assigned when the state
+is read, by the same per-endpoint rule as the batch landing.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..sources import landing, publish
+
+STATE_SCHEMA = (
+    "source string, endpoint string, key string, field string, value string, "
+    "written_at struct<batch_at:timestamp,batch_id:bigint>"
+)
+
+
+def _read_marker(fs, jvm, marker) -> str:
+    stream = fs.open(marker)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def _versions(spark: SparkSession, state_folder: str) -> list[tuple[int, str]]:
+    """(epoch, data folder) of every complete state version, oldest first."""
+    fs, hpath, jvm = publish._fs(spark, state_folder)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("epoch-"):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), publish.MARKER)
+            if fs.exists(marker):
+                data = _read_marker(fs, jvm, marker)
+                out.append((int(name.split("-", 1)[1]), f"{status.getPath().toString()}/{data}"))
+    return sorted(out)
+
+
+def read_state(spark: SparkSession, state_folder: str) -> DataFrame:
+    """The latest complete state version (empty before the first micro-batch)."""
+    versions = _versions(spark, state_folder)
+    if not versions:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.parquet(versions[-1][1])
+
+
+def merge_micro_batch(
+    spark: SparkSession, batch: DataFrame, epoch_id: int, state_folder: str,
+    key_fields: Mapping[str, str | None], link_sources: Sequence[str] = (),
+) -> None:
+    """Merge one micro-batch of landed records into the state (idempotent per epoch)."""
+    target = f"{state_folder}/epoch-{epoch_id:012d}"
+    fs, hpath, jvm = publish._fs(spark, target)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, publish.MARKER)):
+        return
+    parsed = landing.parse_records(batch, key_fields, link_sources)
+    writes = landing.field_writes(landing.usable(parsed), parsed, "key")
+    state = read_state(spark, state_folder)
+    merged = landing.latest_writes(state.unionByName(writes), "key")
+    data = f"data-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{target}/{data}")
+    # The marker is written last and names the data folder that completed.
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(hpath, publish.MARKER), False)
+    out.write(bytearray(data.encode()))
+    out.close()
+
+
+def current_raw_state(spark: SparkSession, state_folder: str) -> DataFrame:
+    """Final raw state in long form (source, endpoint, id, field, value)."""
+    versions = _versions(spark, state_folder)
+    if not versions:
+        return spark.createDataFrame([], "source string, endpoint string, id bigint, field string, value string")
+    state = spark.read.parquet(versions[-1][1])
+    ided = landing.with_ids(state)
+    return ided.filter(F.col("value").isNotNull()).select("source", "endpoint", "id", "field", "value")
+
+
+def start_landing_stream(
+    spark: SparkSession, records_folder: str, state_folder: str, checkpoint_location: str,
+    key_fields: Mapping[str, str | None], link_sources: Sequence[str] = (),
+    max_files_per_trigger: int | None = None, available_now: bool = False,
+) -> StreamingQuery:
+    """Stream record files from ``records_folder`` into the raw state."""
+    reader = spark.readStream.schema(landing.RECORD_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    records = reader.parquet(records_folder)
+    writer = records.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(
+        lambda df, epoch: merge_micro_batch(spark, df, epoch, state_folder, key_fields, link_sources)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
