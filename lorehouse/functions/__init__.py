@@ -1,7 +1,7 @@
 """Column functions: every helper returns a Spark ``Column`` built from built-ins."""
 
-from .dates import iso_date, iso_timestamp, years_before
-from .json import id_array, json_array, json_length, json_path
+from .dates import iso_date, iso_timestamp, with_audit, years_before
+from .json import array_total, id_array, json_array, json_length, json_path, pick_element
 from .keys import NULL_PART, hashed_id, surrogate_key
 from .numbers import (
     MEASURE,
@@ -24,6 +24,7 @@ from .rules import bucket, classify, lookup
 from .text import (
     in_list,
     like_any,
+    optional_match,
     regex_capture,
     text_to_flag,
     token_count,
@@ -38,5 +39,6 @@ __all__ = [
     "id_array", "in_list", "iso_date", "iso_timestamp", "json_array", "json_length", "json_path",
     "like_any", "lookup", "ratio", "regex_capture", "safe_add", "safe_subtract", "surrogate_key",
     "text_to_flag", "token_count", "url_host", "url_parameter", "url_path", "weighted_score",
-    "whole_or_null", "width_bucket", "years_before",
+    "whole_or_null", "width_bucket", "years_before", "with_audit", "pick_element", "array_total",
+    "optional_match",
 ]

@@ -22,3 +22,9 @@ def iso_timestamp(c) -> Column:
 def years_before(c, years: int) -> Column:
     """Same month and day ``years`` earlier; 29 February becomes 28 February."""
     return F.add_months(as_col(c), -12 * years)
+
+
+def with_audit(df, name: str = "loaded_at", at=None):
+    """Add a load timestamp column: ``at`` (a literal, for reproducible runs) or the current time."""
+    value = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    return df.withColumn(name, value)

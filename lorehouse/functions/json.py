@@ -34,3 +34,20 @@ def id_array(c) -> Column:
 def json_path(c, *keys: str) -> Column:
     """Text at a path inside a JSON object, such as ``json_path(c, "type", "name")``."""
     return F.get_json_object(as_col(c), "$." + ".".join(keys))
+
+
+def pick_element(arr, cond, field: str | None = None) -> Column:
+    """The first element of an array meeting ``cond`` (or the field of it); NULL if none."""
+    picked = F.get(F.filter(as_col(arr), cond), 0)
+    return picked[field] if field else picked
+
+
+def array_total(arr, field: str | None = None, count: bool = False) -> Column:
+    """Sum (or count) over a row's own array; an empty or NULL array gives NULL."""
+    col = as_col(arr)
+    if count:
+        return F.when(F.size(col) > 0, F.size(col))
+    return F.when(
+        F.size(col) > 0,
+        F.aggregate(col, F.lit(0), lambda acc, x: acc + F.coalesce(x[field] if field else x, F.lit(0))),
+    )

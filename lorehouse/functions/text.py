@@ -64,3 +64,8 @@ def url_path(c) -> Column:
 def url_parameter(c, name: str) -> Column:
     """Value of a query-string parameter, NULL when absent."""
     return regex_capture(c, r"[?&]" + name + r"=([^&#]*)")
+
+
+def optional_match(c, pattern: str, group: int = 1) -> Column:
+    """A regex capture that is NULL when nothing matches (a lateral optional match)."""
+    return regex_capture(c, pattern, group)

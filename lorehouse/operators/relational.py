@@ -261,3 +261,55 @@ def day_spine(bounds: DataFrame, start: str, end: str, name: str = "day") -> Dat
     return ok.select(
         F.explode(F.sequence(F.col(start), F.date_sub(F.col(end), 1), F.expr("INTERVAL 1 DAY"))).alias(name)
     )
+
+
+# ------------------------------------------------------------- helpers
+
+
+def star(df: DataFrame, exclude: Sequence[str] = (), prefix: str = "", suffix: str = "") -> DataFrame:
+    """All columns except ``exclude``, renamed with a prefix and suffix."""
+    return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}{suffix}") for c in df.columns if c not in exclude])
+
+
+def blank_to_null(df: DataFrame) -> DataFrame:
+    """Empty strings become NULL in every string column."""
+    return df.select(*[
+        F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string"
+        else F.col(f"`{f.name}`") for f in df.schema.fields
+    ])
+
+
+def join_on_cast(left: DataFrame, right: DataFrame, left_key: str, right_key: str, cast_to: str = "bigint",
+                 how: str = "inner") -> DataFrame:
+    """Equi join across a text key and a typed key; text that does not cast matches nothing."""
+    return left.join(right, F.col(left_key).try_cast(cast_to) == right[right_key], how)
+
+
+def denormalize(base: DataFrame, joins: Sequence[tuple[DataFrame, object]]) -> DataFrame:
+    """A chain of left joins (fanning out through bridges), rows of ``base`` always kept."""
+    out = base
+    for other, on in joins:
+        out = out.join(other, on, "left")
+    return out
+
+
+def full_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    return left.join(right, on, "full")
+
+
+def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).distinct()
+
+
+def sort_by_rank(df: DataFrame, c: str, order: Sequence, *then: Column) -> DataFrame:
+    """Sort by a custom order of listed values (others last), then by ``then``."""
+    rank = None
+    for i, v in enumerate(order):
+        rank = F.when(F.col(c) == v, F.lit(i)) if rank is None else rank.when(F.col(c) == v, F.lit(i))
+    rank = rank.otherwise(F.lit(len(order))) if rank is not None else F.lit(0)
+    return df.orderBy(rank, *then)
+
+
+def summarize(df: DataFrame, keys: Sequence, aggs: Sequence[Column]) -> DataFrame:
+    """Grouped (or, without keys, global) aggregates."""
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
