@@ -79,8 +79,12 @@ def load_raw_tables(spark: SparkSession, records_path: str, out_folder: str | No
     if done is None:
         attempt = publish.new_attempt(folder)
         parsed = parsed_records(records)
-        landing.replay_upserts(parsed).write.partitionBy("source", "endpoint").parquet(f"{attempt}/tables")
-        landing.landing_losses(parsed).write.parquet(f"{attempt}/losses")
+        # One pass over the landed records: the per-batch digest is written
+        # once and both the winners and the batch field sets read it.
+        landing.digest_batches(parsed).write.parquet(f"{attempt}/digest")
+        digest = spark.read.parquet(f"{attempt}/digest")
+        landing.replay_upserts(parsed, digest).write.partitionBy("source", "endpoint").parquet(f"{attempt}/tables")
+        landing.digest_losses(digest).write.parquet(f"{attempt}/losses")
         publish.mark_complete(spark, attempt)
         done = attempt
     tables = spark.read.parquet(f"{done}/tables")
@@ -101,7 +105,7 @@ def export_landed_csv(spark: SparkSession, records_path: str, out_folder: str |
     if done is None:
         attempt = publish.new_attempt(folder)
         parsed = parsed_records(records)
-        rows = landing.batch_winners(landing.with_ids(landing.usable(parsed)))
+        rows = landing.winners_by_id(landing.digest_batches(parsed))
         endpoints = [tuple(r) for r in rows.select("source", "endpoint").distinct().collect()]
         for source, endpoint in sorted(endpoints):
             mine = rows.filter((F.col("source") == source) & (F.col("endpoint") == endpoint))

@@ -123,34 +123,66 @@ def clean_links(fields: Column, keep: Sequence[str] = ("url",)) -> Column:
     return F.transform_values(fields, value)
 
 
-def batch_winners(rows: DataFrame, identity: str = "id") -> DataFrame:
-    """The first row per (source, endpoint, batch, identity) by page and position.
-
-    A ``min_by`` aggregate: a record landed thousands of times in one batch
-    is reduced inside each task before the shuffle.
+def digest_batches(parsed: DataFrame) -> DataFrame:
+    """One row per (source, endpoint, batch, key): the batch's first row for the key and the
+    field sets its bodies carry.
+
+    This is the only pass over the landed records: bodies are parsed once,
+    on the map side of this aggregation, and the winner is a ``min_by`` that
+    combines map-side, so a record landed thousands of times in one batch
+    costs one row per task.  Rows without a key (or with an unparsable body)
+    form their own group per batch, which still contributes its field names.
     """
-    slim = rows.select("source", "endpoint", "batch_id", identity, "batch_at", "page", "position", "fields")
-    return first_per_key(slim, ["source", "endpoint", "batch_id", identity], [F.col("page"), F.col("position")])
+    return parsed.groupBy("source", "endpoint", "batch_id", "key").agg(
+        F.min_by(F.struct("batch_at", "page", "position", "fields"), F.struct("page", "position")).alias("_w"),
+        F.collect_set(F.map_keys("fields")).alias("_field_sets"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("fields").isNull()).alias("_unparsable"),
+    )
 
 
-def batch_fields(parsed: DataFrame) -> DataFrame:
+def digest_losses(digest: DataFrame) -> DataFrame:
+    """Rows dropped at landing per source, endpoint and batch, read from the digest."""
+    return digest.groupBy("source", "endpoint", "batch_id").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_unparsable").alias("unparsable_bodies"),
+        F.sum(F.when(F.col("key").isNull(), F.col("_rows") - F.col("_unparsable")).otherwise(0)).alias("null_keys"),
+    )
+
+
+def batch_fields(digest: DataFrame) -> DataFrame:
     """The fields each batch carries: the union of the keys of its bodies."""
-    return (
-        parsed.filter(F.col("fields").isNotNull())
-        .select("source", "endpoint", "batch_id", F.explode(F.map_keys("fields")).alias("field"))
-        .distinct()
+    return digest.select(
+        "source", "endpoint", "batch_id", F.explode(F.array_distinct(F.flatten("_field_sets"))).alias("field")
+    ).distinct()
+
+
+def keyed_winners(digest: DataFrame) -> DataFrame:
+    """The winning row of each keyed record in each batch."""
+    return digest.filter(F.col("key").isNotNull() & F.col("_w.fields").isNotNull()).select(
+        "source", "endpoint", "batch_id", "key", "_w.batch_at", "_w.page", "_w.position", "_w.fields"
     )
 
 
-def field_writes(rows: DataFrame, parsed: DataFrame, identity: str = "id") -> DataFrame:
+def batch_winners(rows: DataFrame, identity: str = "id") -> DataFrame:
+    """The first row per (source, endpoint, batch, identity) by page and position."""
+    slim = rows.select("source", "endpoint", "batch_id", identity, "batch_at", "page", "position", "fields")
+    return first_per_key(slim, ["source", "endpoint", "batch_id", identity], [F.col("page"), F.col("position")])
+
+
+def winners_by_id(digest: DataFrame) -> DataFrame:
+    """Batch winners keyed by the integer id (keys that map to one id keep the first row)."""
+    return batch_winners(with_ids(keyed_winners(digest)), "id")
+
+
+def field_writes(winners: DataFrame, fields: DataFrame, identity: str = "id") -> DataFrame:
     """Every (record, field) value a batch writes, stamped with the batch's arrival order.
 
     A batch's winning row writes every field the batch carries; a field its
     own body lacks is written as NULL.  The fields-per-batch table is one row
     per batch and field, so its join is planned as a broadcast.
     """
-    winners = batch_winners(rows, identity)
-    return winners.join(batch_fields(parsed), ["source", "endpoint", "batch_id"]).select(
+    return winners.join(fields, ["source", "endpoint", "batch_id"]).select(
         "source", "endpoint", identity, "field",
         F.struct(*[F.col(c) for c in BATCH_ORDER]).alias("written_at"),
         F.col("fields")[F.col("field")].alias("value"),
@@ -168,10 +200,14 @@ def latest_writes(writes: DataFrame, identity: str = "id") -> DataFrame:
     ).select("source", "endpoint", identity, "field", "_w.value", "_w.written_at")
 
 
-def replay_upserts(parsed: DataFrame) -> DataFrame:
-    """Final raw state in long form: (source, endpoint, id, field, value), non-NULL values only."""
-    rows = with_ids(usable(parsed))
-    final = latest_writes(field_writes(rows, parsed, "id"), "id")
+def replay_upserts(parsed: DataFrame, digest: DataFrame | None = None) -> DataFrame:
+    """Final raw state in long form: (source, endpoint, id, field, value), non-NULL values only.
+
+    Pass a materialised ``digest`` (see ``digest_batches``) to read the landed
+    records only once; otherwise the digest is recomputed per branch.
+    """
+    digest = digest if digest is not None else digest_batches(parsed)
+    final = latest_writes(field_writes(winners_by_id(digest), batch_fields(digest), "id"), "id")
     return final.filter(F.col("value").isNotNull()).select("source", "endpoint", "id", "field", "value")
 
 
@@ -208,8 +244,9 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
 
 def batch_table(parsed_batch: DataFrame) -> DataFrame:
     """One landed batch of one endpoint as a wide table: ``id`` plus one column per field."""
-    rows = batch_winners(with_ids(usable(parsed_batch)))
-    fields = sorted(r[0] for r in batch_fields(parsed_batch).select("field").distinct().collect())
+    digest = digest_batches(parsed_batch)
+    rows = winners_by_id(digest)
+    fields = sorted(r[0] for r in batch_fields(digest).select("field").distinct().collect())
     return rows.select("id", *[F.col("fields")[f].alias(f) for f in fields if f != "id"])
 
 

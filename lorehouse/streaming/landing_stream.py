@@ -71,7 +71,8 @@ def merge_micro_batch(
     if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, publish.MARKER)):
         return
     parsed = landing.parse_records(batch, key_fields, link_sources)
-    writes = landing.field_writes(landing.usable(parsed), parsed, "key")
+    digest = landing.digest_batches(parsed)
+    writes = landing.field_writes(landing.keyed_winners(digest), landing.batch_fields(digest), "key")
     state = read_state(spark, state_folder)
     merged = landing.latest_writes(state.unionByName(writes), "key")
     data = f"data-{uuid.uuid4().hex}"

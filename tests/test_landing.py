@@ -92,3 +92,19 @@ def test_stream_landing_matches_batch_replay(spark, root_odd, scratch_dir):
     replayed = landing_jobs.raw_state(records)
     assert streamed.count() == replayed.count()
     assert streamed.exceptAll(replayed).count() == 0
+
+
+def test_digest_losses_count_dropped_rows(spark):
+    import datetime as dt
+
+    t = dt.datetime(2025, 1, 1)
+    rows = [
+        ("netrunner", "cards", "1", 1, t, 0, 0, t, "u", '{"code": "1"}'),
+        ("netrunner", "cards", "2", 1, t, 0, 1, t, "u", '{"title": "no code"}'),
+        ("netrunner", "cards", "3", 1, t, 0, 2, t, "u", '{"code": '),
+        ("netrunner", "cards", "4", 1, t, 0, 3, t, "u", None),
+    ]
+    digest = landing.digest_batches(landing_jobs.parsed_records(_records(spark, rows)))
+    got = [tuple(r) for r in landing.digest_losses(digest).collect()]
+    assert got == [("netrunner", "cards", 1, 4, 2, 1)]
+    assert [tuple(r) for r in landing.landing_losses(landing_jobs.parsed_records(_records(spark, rows))).collect()] == got
