@@ -1,0 +1,12 @@
+-- Character fact with attributes, placeholders, affiliation and tier by name.
+SELECT md5(concat_ws('-', coalesce(CAST(id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS character_key, id AS character_id, name AS character_name, homeworld AS homeworld_id,
+    CAST(NULL AS BIGINT) AS species_id, CASE WHEN regexp_full_match(height, '[0-9]+') THEN TRY_CAST(height AS BIGINT) END AS height_cm, CASE WHEN regexp_full_match(mass, '[0-9]+') THEN TRY_CAST(mass AS BIGINT) END AS mass_kg,
+    hair_color, eye_color, skin_color, birth_year, gender,
+    CAST(NULL AS BIGINT) AS film_appearances, CAST(NULL AS BIGINT) AS vehicle_count, CAST(NULL AS BIGINT) AS starship_count,
+    CAST(NULL AS VARCHAR) AS film_list, CAST(NULL AS VARCHAR) AS vehicle_list, CAST(NULL AS VARCHAR) AS starship_list,
+    false AS force_sensitive, 'Unknown' AS character_era,
+    CASE WHEN lower(name) IN ('luke skywalker', 'leia organa', 'han solo') THEN 'Rebel Alliance'
+         WHEN lower(name) IN ('darth vader', 'emperor palpatine') THEN 'Empire' ELSE 'Other' END AS affiliation,
+    CASE WHEN lower(name) IN ('luke skywalker', 'darth vader', 'leia organa') THEN 'S' ELSE 'C' END AS character_tier,
+    TRY_CAST(created AS TIMESTAMPTZ) AS fetch_timestamp, TRY_CAST(edited AS TIMESTAMPTZ) AS processed_timestamp
+FROM swapi_people

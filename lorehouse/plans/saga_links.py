@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import bucket, classify, id_array, json_length, surrogate_key
+from ..functions import MEASURE, bucket, classify, id_array, json_length, surrogate_key
 from ..operators.relational import edges, reconcile_edges
 from . import lexicon
 
@@ -239,7 +239,7 @@ def vehicles_enriched(vehicles: DataFrame) -> DataFrame:
         size.alias("vehicle_size"),
         terrain.alias("terrain_capability"),
         F.coalesce(name.isin(lexicon.NOTABLE_VEHICLES), F.lit(False)).alias("is_notable_vehicle"),
-        (F.col("crew") + F.col("passengers")).alias("total_capacity"),
+        (F.col("crew") + F.col("passengers")).cast(MEASURE).alias("total_capacity"),
     )
 
 

@@ -1,0 +1,33 @@
+-- Vehicles with purpose, size band, terrain, notable flag and capacity.
+WITH v AS (
+    SELECT id AS vehicle_id, name AS vehicle_name, model, manufacturer, vehicle_class, lower(vehicle_class) AS cls, lower(name) AS lname,
+        CASE WHEN regexp_full_match(cost_in_credits, '[0-9,.]+') THEN TRY_CAST(replace(cost_in_credits, ',', '') AS DECIMAL(24,6)) END AS cost_in_credits, CASE WHEN regexp_full_match(length, '[0-9,.]+') THEN TRY_CAST(replace(length, ',', '') AS DECIMAL(24,6)) END AS length,
+        CASE WHEN regexp_full_match(max_atmosphering_speed, '[0-9,.]+') THEN TRY_CAST(replace(max_atmosphering_speed, ',', '') AS DECIMAL(24,6)) END AS max_atmosphering_speed, CASE WHEN regexp_full_match(cargo_capacity, '[0-9,.]+') THEN TRY_CAST(replace(cargo_capacity, ',', '') AS DECIMAL(24,6)) END AS cargo_capacity,
+        CASE WHEN regexp_full_match(passengers, '[0-9,.]+') THEN TRY_CAST(replace(passengers, ',', '') AS DECIMAL(24,6)) END AS passengers, CASE WHEN regexp_full_match(crew, '[0-9,.]+') THEN TRY_CAST(replace(crew, ',', '') AS DECIMAL(24,6)) END AS crew
+    FROM swapi_vehicles
+)
+SELECT vehicle_id, vehicle_name, model, manufacturer, vehicle_class, cost_in_credits, length, max_atmosphering_speed,
+    cargo_capacity, passengers, crew,
+    CASE WHEN cls LIKE '%walker%' OR cls LIKE '%tank%' THEN 'Military'
+         WHEN cls LIKE '%fighter%' OR cls LIKE '%bomber%' THEN 'Military'
+         WHEN cls LIKE '%transport%' THEN 'Transport'
+         WHEN cls LIKE '%speeder%' THEN CASE WHEN lname LIKE '%military%' THEN 'Military' ELSE 'Civilian' END
+         WHEN cls LIKE '%airspeeder%' THEN CASE WHEN lname LIKE '%military%' THEN 'Military' ELSE 'Civilian' END
+         WHEN cls LIKE '%shuttle%' THEN 'Transport'
+         WHEN cls LIKE '%barge%' OR cls LIKE '%yacht%' THEN 'Leisure/Luxury'
+         WHEN cls LIKE '%crawler%' OR cls LIKE '%digger%' THEN 'Industrial'
+         ELSE 'Multipurpose' END AS vehicle_purpose,
+    CASE WHEN length > 100 THEN 'Massive' WHEN length > 20 THEN 'Large' WHEN length > 10 THEN 'Medium'
+         WHEN length > 5 THEN 'Small' ELSE 'Tiny' END AS vehicle_size,
+    CASE WHEN cls LIKE '%walker%' THEN 'Ground'
+         WHEN cls LIKE '%speeder%' AND cls NOT LIKE '%airspeeder%' THEN 'Ground'
+         WHEN cls LIKE '%airspeeder%' THEN 'Air'
+         WHEN cls LIKE '%submarine%' THEN 'Water'
+         WHEN cls LIKE '%crawler%' THEN 'Ground'
+         WHEN cls LIKE '%barge%' AND cls LIKE '%sail%' THEN 'Ground/Water'
+         WHEN cls LIKE '%snowspeeder%' OR lname LIKE '%snow%' THEN 'Snow/Ice'
+         WHEN cls LIKE '%repulsor%' THEN 'Air/Ground'
+         ELSE 'Multi-terrain' END AS terrain_capability,
+    coalesce(lname IN ('at-at', 'at-st', 'snowspeeder', 'speeder bike', 'tie bomber', 'tie fighter', 'x-34 landspeeder', 'sand crawler', 'sail barge'), false) AS is_notable_vehicle,
+    CAST(crew + passengers AS DECIMAL(24,6)) AS total_capacity
+FROM v
