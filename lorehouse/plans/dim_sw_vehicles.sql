@@ -1,0 +1,40 @@
+-- Vehicle dimension: distinct films in episode order, size, purpose, terrain, faction and effectiveness.
+WITH ve AS (SELECT film_id, vehicle_id FROM (
+        SELECT f.id AS film_id, TRY_CAST(x AS BIGINT) AS vehicle_id FROM swapi_films f, unnest(CASE WHEN json_valid(f.vehicles) THEN CASE WHEN json_type(f.vehicles) = 'ARRAY' THEN from_json(f.vehicles, '["VARCHAR"]') END END) AS t(x) WHERE regexp_full_match(x, '[0-9]+')
+        UNION ALL
+        SELECT TRY_CAST(x AS BIGINT), c.id FROM swapi_vehicles c, unnest(CASE WHEN json_valid(c.films) THEN CASE WHEN json_type(c.films) = 'ARRAY' THEN from_json(c.films, '["VARCHAR"]') END END) AS t(x) WHERE regexp_full_match(x, '[0-9]+')
+    ) WHERE film_id IN (SELECT id FROM swapi_films) AND vehicle_id IN (SELECT id FROM swapi_vehicles)),
+films AS (SELECT id AS film_id, title, CASE WHEN regexp_full_match(episode_id, '[0-9]+') THEN TRY_CAST(episode_id AS INTEGER) END AS episode_id FROM swapi_films),
+per AS (
+    SELECT vehicle_id, COUNT(*) AS film_count,
+        string_agg(title, ', ' ORDER BY episode_id ASC NULLS LAST, film_id ASC) AS film_list
+    FROM (SELECT DISTINCT vehicle_id, film_id FROM ve) JOIN films USING (film_id) GROUP BY vehicle_id
+),
+v AS (
+    SELECT id AS vehicle_id, name AS vehicle_name, model, manufacturer, vehicle_class, lower(name) AS lname,
+        CASE WHEN vehicle_class ILIKE '%walker%' THEN 'Very Large' WHEN vehicle_class ILIKE '%transport%' THEN 'Large'
+             WHEN vehicle_class ILIKE '%speeder%' THEN 'Medium'
+             WHEN vehicle_class ILIKE '%bike%' OR vehicle_class ILIKE '%pod%' THEN 'Small' ELSE 'Medium' END AS vehicle_size,
+        CASE WHEN vehicle_class ILIKE '%combat%' OR vehicle_class ILIKE '%assault%' OR vehicle_class ILIKE '%walker%'
+                  OR vehicle_class ILIKE '%fighter%' THEN 'Military'
+             WHEN vehicle_class ILIKE '%transport%' OR vehicle_class ILIKE '%cargo%' THEN 'Transport'
+             WHEN vehicle_class ILIKE '%speeder%' THEN 'Civilian' ELSE 'Multipurpose' END AS vehicle_purpose,
+        CASE WHEN vehicle_class ILIKE '%speeder%' AND vehicle_class ILIKE '%snow%' THEN 'Snow'
+             WHEN vehicle_class ILIKE '%speeder%' THEN 'Ground' WHEN vehicle_class ILIKE '%submarine%' THEN 'Water'
+             WHEN vehicle_class ILIKE '%walker%' THEN 'All-Terrain' WHEN vehicle_class ILIKE '%airspeeder%' THEN 'Air'
+             ELSE 'Ground' END AS terrain_capability
+    FROM swapi_vehicles
+)
+SELECT md5(concat_ws('-', coalesce(CAST(vehicle_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS vehicle_key, v.vehicle_id, vehicle_name, model, manufacturer, vehicle_class,
+    vehicle_size, vehicle_purpose, terrain_capability,
+    coalesce(per.film_count, 0) AS film_appearances_count, coalesce(per.film_list, 'None') AS film_appearances,
+    CASE WHEN lname LIKE '%imperial%' OR lname IN ('at-at', 'at-st', 'at-dp', 'tie bomber', 'tie fighter', 'tie interceptor') THEN 'Imperial'
+         WHEN lname LIKE '%republic%' THEN 'Republic'
+         WHEN lname LIKE '%rebel%' OR lname IN ('snowspeeder', 'x-34 landspeeder') THEN 'Rebel Alliance'
+         ELSE 'Civilian/Neutral' END AS faction_affiliation,
+    CAST(CASE WHEN vehicle_purpose = 'Military' THEN greatest(1, least(10, 5 + CASE vehicle_size WHEN 'Very Large' THEN 3
+              WHEN 'Large' THEN 2 WHEN 'Medium' THEN 1 ELSE 0 END))
+         WHEN vehicle_purpose = 'Transport' THEN 5 ELSE 3 END AS INTEGER) AS effectiveness_rating,
+    coalesce(vehicle_name IN ('AT-AT', 'AT-ST', 'Snowspeeder', 'Speeder bike', 'Imperial Speeder Bike', 'Sand Crawler',
+        'TIE bomber', 'TIE fighter', 'X-34 landspeeder'), false) AS is_iconic
+FROM v LEFT JOIN per USING (vehicle_id)
