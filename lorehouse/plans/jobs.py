@@ -539,3 +539,33 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def refresh_report_sources(spark: SparkSession, root: str) -> DataFrame:
     """Recompute and publish every dashboard source; one row per source."""
     return build.refresh_report_sources(spark, root)
+
+
+def sw_films(spark: SparkSession, root: str) -> DataFrame:
+    """Film timeline by episode."""
+    return reports.sw_films(_wh(spark, root).dim_sw_films())
+
+
+def sw_planets(spark: SparkSession, root: str) -> DataFrame:
+    """Saga planets of the location dimension, by name."""
+    return reports.sw_planets(_wh(spark, root).dim_locations())
+
+
+def location_details(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted listing of all conformed locations."""
+    return reports.location_details(_wh(spark, root).dim_locations())
+
+
+def locations_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Location count per universe and type."""
+    return reports.locations_by_type(_wh(spark, root).dim_locations())
+
+
+def locations_by_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Location count per universe."""
+    return reports.locations_by_universe(_wh(spark, root).dim_locations())
+
+
+def pokemon_stats_by_ability_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per primary type over creature-by-ability rows: count and total-stat mean, min and max."""
+    return reports.pokemon_stats_by_ability_rows(_wh(spark, root).pokemon_ability_rows())

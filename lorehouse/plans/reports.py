@@ -243,3 +243,11 @@ def pokemon_stats_by_ability_rows(rows: DataFrame) -> DataFrame:
         F.min("total_stats").alias("min_total_stats"),
         F.max("total_stats").alias("max_total_stats"),
     )
+
+
+def sw_planets(locations: DataFrame) -> DataFrame:
+    """Saga planets of the location dimension, by name."""
+    return locations.filter(F.col("universe") == "star_wars").select(
+        "location_key", "location_name", "location_type", "diameter", "rotation_period", "orbital_period", "gravity",
+        "population", "climate", "terrain", "surface_water",
+    ).orderBy(F.asc_nulls_last("location_name"), "location_key")

@@ -72,3 +72,20 @@ def new_attempt(folder: str) -> str:
 def mark_complete(spark: SparkSession, attempt: str) -> None:
     fs, hpath, jvm = _fs(spark, attempt)
     fs.create(jvm.org.apache.hadoop.fs.Path(hpath, MARKER), False).close()
+
+
+def materialize(df, name: str, kind: str = "view", folder: str | None = None, cluster_by: list[str] | None = None):
+    """Publish a model as a temporary view, or as a table written to a fresh folder.
+
+    Tables are sorted within partitions by ``cluster_by`` so Parquet
+    statistics let readers skip row groups; no global sort is made.
+    Returns the DataFrame to read from (the view, or the written table).
+    """
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    target = f"{folder or shared_root(spark) + '/lorehouse/tables'}/{name}-{uuid.uuid4().hex}"
+    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+    out.write.parquet(target)
+    return spark.read.parquet(target)
