@@ -313,3 +313,50 @@ def sort_by_rank(df: DataFrame, c: str, order: Sequence, *then: Column) -> DataF
 def summarize(df: DataFrame, keys: Sequence, aggs: Sequence[Column]) -> DataFrame:
     """Grouped (or, without keys, global) aggregates."""
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+# ------------------------------------------------------- spread ranking
+
+
+def ordered_position(dim: DataFrame, key: str, *order: Column, name: str = "position") -> DataFrame:
+    """(key, position): a number per row of a dimension that increases with ``order``.
+
+    The dimension is sorted with range partitioning (spread over many tasks)
+    and numbered within the sorted partitions, so positions follow the
+    global order without a single-partition window.  Positions are not
+    consecutive; only their order matters.
+    """
+    return dim.orderBy(*order).select(key, F.monotonically_increasing_id().alias(name))
+
+
+def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "row_number",
+                      count_name: str | None = None, buckets: int = 64) -> DataFrame:
+    """Row number within ``entity`` by ``position``, safe for an entity that holds most rows.
+
+    Positions are cut into ``buckets`` ranges at approximate quantiles of the
+    data.  Rows are counted per (entity, range), running totals over those
+    few counts give each range's offset, and rows are numbered within
+    (entity, range) only, so a hot entity is spread over all ranges.  Ties
+    in ``position`` are numbered in an arbitrary order, as in a window.
+    Optionally adds the entity's row count as ``count_name``.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.select(F.percentile_approx(F.col(position), fractions, 10000)).scalar()
+    # Index of the range holding the position: its place among the sorted bounds.
+    merged = F.sort_array(F.array_union(bounds, F.array(F.col(position))))
+    cut = df.withColumn("_range", F.array_position(merged, F.col(position)) - 1)
+    counts = cut.groupBy(entity, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(entity).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(entity).alias("_entity"), F.col("_range").alias("_o_range"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(entity)).alias("_total"),
+    )
+    local = F.row_number().over(Window.partitionBy(entity, "_range").orderBy(F.col(position)))
+    # NULL entities form a group of their own, as in a window, so the join is NULL-safe.
+    on = F.col(entity).eqNullSafe(F.col("_entity")) & (F.col("_range") == F.col("_o_range"))
+    numbered = cut.withColumn("_local", local).join(offsets, on).drop("_entity", "_o_range")
+    out = numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+    if count_name:
+        out = out.withColumn(count_name, F.col("_total"))
+    return out.drop("_range", "_local", "_offset", "_total")

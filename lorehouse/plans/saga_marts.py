@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MEASURE, classify, ratio, surrogate_key, whole_or_null
-from ..operators.relational import co_occurrence, ordered_concat
+from ..operators.relational import co_occurrence, ordered_concat, ordered_position, spread_row_number
 from . import lexicon
 
 FILM_ORDER = "episode_id ASC NULLS LAST, film_id ASC"
@@ -309,21 +309,24 @@ def fact_sw_characters(people: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bridges
 
 
-def _appearances(rows: DataFrame, entity: str, total_films: DataFrame) -> DataFrame:
+def _appearances(rows: DataFrame, entity: str, films: DataFrame) -> DataFrame:
     """Appearance orders, first flags and the entity's film count on each bridge row.
 
     Orders are per entity: by episode (missing episodes last, as 999) and by
-    release date, both ending in the film id so ties are deterministic.
+    release date (missing last), both ending in the film id.  Films get a
+    position in each order from the film table; rows are then numbered per
+    entity by ``spread_row_number``, so a person or planet present in most
+    films is numbered by many tasks, not one.
     """
-    chrono = Window.partitionBy(entity).orderBy(F.coalesce(F.col("episode_id"), F.lit(999)), F.col("film_id"))
-    release = Window.partitionBy(entity).orderBy(F.asc_nulls_last("release_date"), F.col("film_id"))
-    return rows.select(
-        "*",
-        F.row_number().over(chrono).alias("chronological_appearance_number"),
-        F.row_number().over(release).alias("release_order_appearance_number"),
-        F.count(F.lit(1)).over(Window.partitionBy(entity)).alias("entity_film_count"),
-        total_films.select(F.count_distinct("film_id")).scalar().alias("total_films"),
-    )
+    chrono = ordered_position(films, "film_id", F.coalesce(F.col("episode_id"), F.lit(999)), F.col("film_id"),
+                              name="_chrono_pos")
+    release = ordered_position(films, "film_id", F.asc_nulls_last("release_date"), F.col("film_id"),
+                               name="_release_pos")
+    placed = rows.join(chrono, "film_id").join(release, "film_id")
+    ranked = spread_row_number(placed, entity, "_chrono_pos", "chronological_appearance_number", "entity_film_count")
+    ranked = spread_row_number(ranked, entity, "_release_pos", "release_order_appearance_number")
+    total = films.select(F.count_distinct("film_id")).scalar()
+    return ranked.drop("_chrono_pos", "_release_pos").withColumn("total_films", total)
 
 
 def bridge_sw_films_planets(films: DataFrame, planets: DataFrame, planet_edges: DataFrame) -> DataFrame:

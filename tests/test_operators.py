@@ -87,3 +87,26 @@ def test_co_occurrence_limits_to_listed_pairs_first(spark):
     pairs = spark.createDataFrame([(10, 20), (11, 21)], "ship int, pilot int")
     got = sorted(tuple(x) for x in r.co_occurrence(a, b, "via", "ship", "pilot", pairs).collect())
     assert got == [(10, 20)]
+
+
+def test_spread_row_number_matches_a_window_with_a_hot_entity(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(1, p) for p in rnd.sample(range(100000), 3000)]  # one entity holds most rows
+    rows += [(e, p) for e in range(2, 40) for p in rnd.sample(range(100000), rnd.randint(0, 20))]
+    rows += [(None, 5), (None, 9)]
+    df = spark.createDataFrame(rows, "e int, p long").repartition(9)
+    got = {(x["e"], x["p"]): (x["rn"], x["n"]) for x in r.spread_row_number(df, "e", "p", "rn", "n", buckets=16).collect()}
+    w = Window.partitionBy("e").orderBy("p")
+    brute = df.select("e", "p", F.row_number().over(w).alias("rn"), F.count(F.lit(1)).over(Window.partitionBy("e")).alias("n"))
+    assert got == {(x["e"], x["p"]): (x["rn"], x["n"]) for x in brute.collect()}
+
+
+def test_ordered_position_follows_the_sort(spark):
+    df = spark.createDataFrame([(i, (i * 37) % 101, None if i % 7 == 0 else i % 5) for i in range(300)],
+                               "id int, a int, b int").repartition(5)
+    pos = r.ordered_position(df, "id", F.asc_nulls_last("b"), F.col("a"), F.col("id"), name="pos")
+    by_pos = [x["id"] for x in pos.orderBy("pos").collect()]
+    expected = [x["id"] for x in df.orderBy(F.asc_nulls_last("b"), "a", "id").collect()]
+    assert by_pos == expected

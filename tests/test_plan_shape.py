@@ -65,3 +65,27 @@ def test_results_survive_repartitioning(spark, root_small):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     rows_b = sorted(tuple(r) for r in jobs.fact_sw_films(spark, root_small).collect())
     assert rows_a == rows_b
+
+
+@pytest.mark.parametrize("dataset", ["small", "odd"])
+def test_bridge_appearance_orders_equal_per_entity_windows(spark, root_small, root_odd, dataset):
+    from pyspark.sql import Window
+
+    root = root_small if dataset == "small" else root_odd
+    wh_films = jobs.stg_swapi_films(spark, root)
+    for job, entity in [(jobs.bridge_sw_characters_films, "character_id"), (jobs.bridge_sw_films_planets, "planet_id")]:
+        got = job(spark, root).join(wh_films.select("film_id", "release_date"), "film_id")
+        chrono = Window.partitionBy(entity).orderBy(F.coalesce("episode_id", F.lit(999)), "film_id")
+        release = Window.partitionBy(entity).orderBy(F.asc_nulls_last("release_date"), "film_id")
+        check = got.select(
+            entity, "film_id", "chronological_appearance_number", "release_order_appearance_number",
+            F.rank().over(chrono).alias("c"), F.rank().over(release).alias("r"),
+            F.count(F.lit(1)).over(Window.partitionBy(entity, "film_id")).alias("copies"),
+        )
+        # A film listed twice for an entity takes two consecutive numbers in either order;
+        # a film listed once has exactly its rank.
+        single = check.filter("copies = 1")
+        assert single.count() > 0
+        assert single.filter(
+            (F.col("chronological_appearance_number") != F.col("c")) | (F.col("release_order_appearance_number") != F.col("r"))
+        ).count() == 0
