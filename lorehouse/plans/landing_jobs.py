@@ -41,19 +41,26 @@ def latest_record_version(records: DataFrame) -> DataFrame:
 def landing_batch_profile(records: DataFrame) -> DataFrame:
     """Per batch and endpoint: rows, distinct keys, repeated rows, bad bodies, late rows.
 
-    Whole-row copies are collapsed first (one row per distinct row with its
-    multiplicity), so the second aggregation sees each distinct row once and
+    Whole-row copies are found by a SHA-256 fingerprint of the full row (its
+    JSON rendering, which tells NULL from text), so the shuffle that
+    collapses copies carries a few small columns per row instead of the
+    bodies.  The second aggregation then sees each distinct row once and
     needs a single distinct count.
     """
-    cols = records.columns
-    is_object = F.from_json("body", "map<string,string>").isNotNull()
-    distinct_rows = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in records.columns])), 256)
+    flagged = records.select(
+        "batch_id", "source", "endpoint", "record_key", fingerprint.alias("_row"),
+        F.from_json("body", "map<string,string>").isNull().alias("_bad"),
+        (F.col("fetched_at") < F.col("batch_at")).alias("_late"),
+    )
+    distinct_rows = flagged.groupBy("batch_id", "source", "endpoint", "_row", "record_key", "_bad", "_late").agg(
+        F.count(F.lit(1)).alias("_copies"))
     return distinct_rows.groupBy("batch_id", "source", "endpoint").agg(
         F.sum("_copies").alias("rows"),
         F.count_distinct("record_key").alias("distinct_keys"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("duplicate_rows"),
-        F.sum(F.when(~is_object, F.col("_copies")).otherwise(0)).alias("bad_bodies"),
-        F.sum(F.when(F.col("fetched_at") < F.col("batch_at"), F.col("_copies")).otherwise(0)).alias("late_rows"),
+        F.sum(F.when(F.col("_bad"), F.col("_copies")).otherwise(0)).alias("bad_bodies"),
+        F.sum(F.when(F.col("_late"), F.col("_copies")).otherwise(0)).alias("late_rows"),
     )
 
 
