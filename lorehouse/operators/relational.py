@@ -330,7 +330,8 @@ def ordered_position(dim: DataFrame, key: str, *order: Column, name: str = "posi
 
 
 def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "row_number",
-                      count_name: str | None = None, buckets: int = 64) -> DataFrame:
+                      count_name: str | None = None, buckets: int = 64,
+                      sample: DataFrame | None = None) -> DataFrame:
     """Row number within ``entity`` by ``position``, safe for an entity that holds most rows.
 
     Positions are cut into ``buckets`` ranges at approximate quantiles of the
@@ -339,9 +340,15 @@ def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "ro
     (entity, range) only, so a hot entity is spread over all ranges.  Ties
     in ``position`` are numbered in an arbitrary order, as in a window.
     Optionally adds the entity's row count as ``count_name``.
+
+    ``sample`` (a DataFrame with the same ``position`` column, such as the
+    dimension the positions come from) supplies the quantiles when it is
+    cheaper to scan than ``df``; rows of a hot entity that are distinct
+    dimension members are still spread evenly.
     """
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.select(F.percentile_approx(F.col(position), fractions, 10000)).scalar()
+    source = sample if sample is not None else df
+    bounds = source.select(F.percentile_approx(F.col(position), fractions, 10000)).scalar()
     # Index of the range holding the position: its place among the sorted bounds.
     merged = F.sort_array(F.array_union(bounds, F.array(F.col(position))))
     cut = df.withColumn("_range", F.array_position(merged, F.col(position)) - 1)
@@ -360,3 +367,19 @@ def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "ro
     if count_name:
         out = out.withColumn(count_name, F.col("_total"))
     return out.drop("_range", "_local", "_offset", "_total")
+
+
+def order_code(*parts: tuple[Column, int, int]) -> Column:
+    """An exact ``decimal(38,0)`` whose order equals the order of several integer keys.
+
+    Each part is (column, low, high) with low <= value <= high; the parts are
+    packed most significant first, so comparing codes compares the keys
+    lexicographically.  The packed ranges must fit in 38 digits.
+    """
+    def big(n: int) -> Column:
+        return F.lit(str(n)).cast("decimal(38,0)")
+
+    code = big(0)
+    for col, low, high in parts:
+        code = (code * big(high - low + 1) + (col.cast("decimal(38,0)") - big(low))).cast("decimal(38,0)")
+    return code

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MEASURE, classify, ratio, surrogate_key, whole_or_null
-from ..operators.relational import co_occurrence, ordered_concat, ordered_position, spread_row_number
+from ..operators.relational import co_occurrence, order_code, ordered_concat, spread_row_number
 from . import lexicon
 
 FILM_ORDER = "episode_id ASC NULLS LAST, film_id ASC"
@@ -309,22 +309,32 @@ def fact_sw_characters(people: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bridges
 
 
+LONG_RANGE = (-(2**63), 2**63 - 1)
+INT_RANGE = (-(2**31), 2**31 - 1)
+
+
 def _appearances(rows: DataFrame, entity: str, films: DataFrame) -> DataFrame:
     """Appearance orders, first flags and the entity's film count on each bridge row.
 
     Orders are per entity: by episode (missing episodes last, as 999) and by
-    release date (missing last), both ending in the film id.  Films get a
-    position in each order from the film table; rows are then numbered per
-    entity by ``spread_row_number``, so a person or planet present in most
-    films is numbered by many tasks, not one.
+    release date (missing last), both ending in the film id.  Each order is
+    packed into one exact number per row, and rows are numbered per entity by
+    ``spread_row_number``, so a person or planet present in most films is
+    numbered by many tasks, not one.
     """
-    chrono = ordered_position(films, "film_id", F.coalesce(F.col("episode_id"), F.lit(999)), F.col("film_id"),
-                              name="_chrono_pos")
-    release = ordered_position(films, "film_id", F.asc_nulls_last("release_date"), F.col("film_id"),
-                               name="_release_pos")
-    placed = rows.join(chrono, "film_id").join(release, "film_id")
-    ranked = spread_row_number(placed, entity, "_chrono_pos", "chronological_appearance_number", "entity_film_count")
-    ranked = spread_row_number(ranked, entity, "_release_pos", "release_order_appearance_number")
+    episode = F.coalesce(F.col("episode_id"), F.lit(999))
+    days = F.coalesce(F.datediff(F.col("release_date"), F.lit("1970-01-01").cast("date")), F.lit(INT_RANGE[1]))
+    codes = [
+        order_code((episode, *INT_RANGE), (F.col("film_id"), *LONG_RANGE)).alias("_chrono_pos"),
+        order_code((days, *INT_RANGE), (F.col("film_id"), *LONG_RANGE)).alias("_release_pos"),
+    ]
+    placed = rows.select("*", *codes)
+    # Quantiles come from the film table: an entity's rows are distinct films, so
+    # ranges of films split even the most frequent entity evenly.
+    film_codes = films.select("film_id", "episode_id", "release_date").select(*codes)
+    ranked = spread_row_number(placed, entity, "_chrono_pos", "chronological_appearance_number",
+                               "entity_film_count", sample=film_codes)
+    ranked = spread_row_number(ranked, entity, "_release_pos", "release_order_appearance_number", sample=film_codes)
     total = films.select(F.count_distinct("film_id")).scalar()
     return ranked.drop("_chrono_pos", "_release_pos").withColumn("total_films", total)
 

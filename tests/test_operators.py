@@ -110,3 +110,12 @@ def test_ordered_position_follows_the_sort(spark):
     by_pos = [x["id"] for x in pos.orderBy("pos").collect()]
     expected = [x["id"] for x in df.orderBy(F.asc_nulls_last("b"), "a", "id").collect()]
     assert by_pos == expected
+
+
+def test_order_code_orders_like_the_keys(spark):
+    big = 2**63 - 1
+    rows = [(1, -big - 1), (1, big), (999, 0), (-5, 3), (1, 0), (2**31 - 1, -1)]
+    df = spark.createDataFrame(rows, "a int, b long")
+    code = r.order_code((F.col("a"), -(2**31), 2**31 - 1), (F.col("b"), -(2**63), 2**63 - 1))
+    by_code = [(x["a"], x["b"]) for x in df.orderBy(code).collect()]
+    assert by_code == sorted(rows)
