@@ -331,7 +331,7 @@ def ordered_position(dim: DataFrame, key: str, *order: Column, name: str = "posi
 
 def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "row_number",
                       count_name: str | None = None, buckets: int = 64,
-                      sample: DataFrame | None = None) -> DataFrame:
+                      sample: DataFrame | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Row number within ``entity`` by ``position``, safe for an entity that holds most rows.
 
     Positions are cut into ``buckets`` ranges at approximate quantiles of the
@@ -339,7 +339,8 @@ def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "ro
     few counts give each range's offset, and rows are numbered within
     (entity, range) only, so a hot entity is spread over all ranges.  Ties
     in ``position`` are numbered in an arbitrary order, as in a window.
-    Optionally adds the entity's row count as ``count_name``.
+    Optionally adds the entity's row count as ``count_name``.  Rows with equal
+    positions are ordered by the ``tiebreak`` columns.
 
     ``sample`` (a DataFrame with the same ``position`` column, such as the
     dimension the positions come from) supplies the quantiles when it is
@@ -359,7 +360,8 @@ def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "ro
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy(entity)).alias("_total"),
     )
-    local = F.row_number().over(Window.partitionBy(entity, "_range").orderBy(F.col(position)))
+    local = F.row_number().over(
+        Window.partitionBy(entity, "_range").orderBy(F.col(position), *[F.col(c) for c in tiebreak]))
     # NULL entities form a group of their own, as in a window, so the join is NULL-safe.
     on = F.col(entity).eqNullSafe(F.col("_entity")) & (F.col("_range") == F.col("_o_range"))
     numbered = cut.withColumn("_local", local).join(offsets, on).drop("_entity", "_o_range")

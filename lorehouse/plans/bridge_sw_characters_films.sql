@@ -1,0 +1,37 @@
+-- Person-by-film bridge with role, appearance orders, share of films, narrative role and significance.
+WITH films AS (
+    SELECT id AS film_id, title, CASE WHEN regexp_full_match(episode_id, '[0-9]+') THEN TRY_CAST(episode_id AS INTEGER) END AS episode_id,
+        CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(release_date AS DATE) END AS release_date
+    FROM swapi_films
+),
+ce AS (SELECT f.id AS film_id, TRY_CAST(x AS BIGINT) AS people_id
+        FROM swapi_films f, unnest(CASE WHEN json_valid(f.characters) THEN CASE WHEN json_type(f.characters) = 'ARRAY' THEN from_json(f.characters, '["VARCHAR"]') END END) AS t(x)
+        WHERE regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IN (SELECT id FROM swapi_people)),
+rows0 AS (
+    SELECT ce.film_id, ce.people_id AS character_id, f.title AS film_title, f.episode_id, f.release_date,
+        p.name AS character_name, lower(coalesce(p.gender, 'unknown')) AS gender, p.birth_year
+    FROM ce JOIN films f USING (film_id) JOIN swapi_people p ON p.id = ce.people_id
+),
+rows AS (SELECT *, CASE WHEN character_name IN ('Luke Skywalker', 'Darth Vader', 'Anakin Skywalker', 'Rey', 'Kylo Ren', 'Din Djarin', 'Grogu') THEN 'Protagonist/Antagonist' WHEN character_name IN ('Han Solo', 'Leia Organa', 'Obi-Wan Kenobi', 'Emperor Palpatine', 'Finn', 'Poe Dameron', 'Padmé Amidala', 'Count Dooku', 'Qui-Gon Jinn', 'Darth Maul', 'Jyn Erso', 'Cassian Andor', 'Boba Fett') THEN 'Major' WHEN character_name IN ('Chewbacca', 'C-3PO', 'R2-D2', 'Yoda', 'Lando Calrissian', 'Mace Windu', 'General Grievous', 'Admiral Ackbar', 'BB-8', 'General Hux', 'Rose Tico', 'Moff Gideon', 'Saw Gerrera', 'Jabba the Hutt', 'Ahsoka Tano') THEN 'Supporting' WHEN character_id IN (1, 2, 3, 4, 5, 10, 11, 13) THEN 'Major' WHEN gender IS NOT NULL AND birth_year IS NOT NULL THEN 'Notable' ELSE 'Minor' END AS character_role FROM rows0),
+numbered AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY character_id ORDER BY coalesce(episode_id, 999), film_id, copy) AS chrono,
+        row_number() OVER (PARTITION BY character_id ORDER BY release_date ASC NULLS LAST, film_id, copy) AS rel,
+        COUNT(*) OVER (PARTITION BY character_id) AS n,
+        (SELECT COUNT(DISTINCT id) FROM swapi_films) AS total
+    FROM (SELECT *, row_number() OVER (PARTITION BY character_id, film_id) AS copy FROM rows)
+),
+bridge AS (
+    SELECT md5(concat_ws('-', coalesce(CAST(character_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(film_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS character_film_key, md5(concat_ws('-', coalesce(CAST(character_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS character_key, md5(concat_ws('-', coalesce(CAST(film_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS film_key,
+        character_id, film_id, character_name, film_title, episode_id, character_role, CASE WHEN episode_id BETWEEN 1 AND 3 THEN 'Prequel Trilogy' WHEN episode_id BETWEEN 4 AND 6 THEN 'Original Trilogy' WHEN episode_id BETWEEN 7 AND 9 THEN 'Sequel Trilogy' ELSE 'Anthology Films' END AS film_saga,
+        CAST(year(release_date) AS INTEGER) AS release_year,
+        CAST(chrono AS INTEGER) AS chronological_appearance_number, CAST(rel AS INTEGER) AS release_order_appearance_number,
+        n AS character_film_count,
+        CASE WHEN total <> 0 THEN CAST(CAST(sign(100 * n) * ((abs(CAST(100 * n AS HUGEINT)) * 20 + total) // (2 * total)) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(24,6)) END AS saga_appearance_percentage,
+        chrono = 1 AS is_first_chronological_appearance, rel = 1 AS is_first_release_appearance,
+        CASE WHEN character_name = 'Darth Vader' AND episode_id BETWEEN 1 AND 3 THEN 'Protagonist' WHEN character_name = 'Anakin Skywalker' AND episode_id BETWEEN 1 AND 3 THEN 'Protagonist' WHEN character_name = 'Darth Vader' AND episode_id BETWEEN 4 AND 6 THEN 'Antagonist' WHEN character_name = 'Luke Skywalker' AND episode_id BETWEEN 4 AND 6 THEN 'Protagonist' WHEN character_name = 'Rey' AND episode_id BETWEEN 7 AND 9 THEN 'Protagonist' WHEN character_name = 'Kylo Ren' AND episode_id BETWEEN 7 AND 8 THEN 'Antagonist' WHEN character_name = 'Kylo Ren' AND episode_id BETWEEN 9 AND 9 THEN 'Protagonist' WHEN character_role = 'Protagonist/Antagonist' THEN 'Key Character' WHEN character_role = 'Major' THEN 'Major Character' ELSE 'Supporting Character' END AS narrative_role,
+        CASE WHEN character_name IN ('Darth Vader', 'Emperor Palpatine', 'Darth Maul', 'Count Dooku', 'General Grievous', 'Kylo Ren', 'Captain Phasma', 'General Hux', 'Moff Tarkin', 'Jabba the Hutt', 'Boba Fett', 'Jango Fett') THEN 'Villain' WHEN character_name IN ('Luke Skywalker', 'Leia Organa', 'Han Solo', 'Obi-Wan Kenobi', 'Yoda', 'Rey', 'Finn', 'Poe Dameron', 'Padmé Amidala', 'Qui-Gon Jinn', 'Mace Windu') THEN 'Hero' WHEN character_name IN ('Lando Calrissian', 'Anakin Skywalker') THEN 'Ambiguous' ELSE 'Neutral' END AS character_alignment,
+        CASE WHEN character_role = 'Protagonist/Antagonist' AND ((character_name = 'Luke Skywalker' AND episode_id BETWEEN 4 AND 6) OR (character_name = 'Anakin Skywalker' AND episode_id BETWEEN 1 AND 3) OR (character_name = 'Darth Vader' AND episode_id BETWEEN 4 AND 6) OR (character_name = 'Rey' AND episode_id BETWEEN 7 AND 9) OR (character_name = 'Kylo Ren' AND episode_id BETWEEN 7 AND 9)) THEN 'Pivotal' WHEN character_role = 'Protagonist/Antagonist' THEN 'Crucial' WHEN character_role = 'Major' THEN 'Significant' WHEN character_role = 'Supporting' THEN 'Important' ELSE 'Background' END AS film_significance
+    FROM numbered
+)
+SELECT * FROM bridge

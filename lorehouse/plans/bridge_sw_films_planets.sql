@@ -1,0 +1,37 @@
+-- Film-by-planet bridge with appearance orders, share of films, significance and scene type.
+WITH films AS (
+    SELECT id AS film_id, title, CASE WHEN regexp_full_match(episode_id, '[0-9]+') THEN TRY_CAST(episode_id AS INTEGER) END AS episode_id,
+        CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(release_date AS DATE) END AS release_date
+    FROM swapi_films
+),
+pe AS (SELECT f.id AS film_id, TRY_CAST(x AS BIGINT) AS planet_id
+        FROM swapi_films f, unnest(CASE WHEN json_valid(f.planets) THEN CASE WHEN json_type(f.planets) = 'ARRAY' THEN from_json(f.planets, '["VARCHAR"]') END END) AS t(x)
+        WHERE regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IN (SELECT id FROM swapi_planets)),
+rows AS (
+    SELECT pe.film_id, pe.planet_id, f.title AS film_title, p.name AS planet_name, f.episode_id, f.release_date,
+        p.climate, p.terrain
+    FROM pe JOIN films f USING (film_id) JOIN swapi_planets p ON p.id = pe.planet_id
+),
+numbered AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY planet_id ORDER BY coalesce(episode_id, 999), film_id, copy) AS chrono,
+        row_number() OVER (PARTITION BY planet_id ORDER BY release_date ASC NULLS LAST, film_id, copy) AS rel,
+        COUNT(*) OVER (PARTITION BY planet_id) AS n,
+        (SELECT COUNT(DISTINCT id) FROM swapi_films) AS total
+    FROM (SELECT *, row_number() OVER (PARTITION BY planet_id, film_id) AS copy FROM rows)
+)
+SELECT md5(concat_ws('-', coalesce(CAST(film_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(planet_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS film_planet_key, md5(concat_ws('-', coalesce(CAST(film_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS film_key, md5(concat_ws('-', coalesce(CAST(planet_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS planet_key,
+    film_id, planet_id, film_title, planet_name, episode_id, CASE WHEN episode_id BETWEEN 1 AND 3 THEN 'Prequel Trilogy' WHEN episode_id BETWEEN 4 AND 6 THEN 'Original Trilogy' WHEN episode_id BETWEEN 7 AND 9 THEN 'Sequel Trilogy' ELSE 'Anthology Films' END AS film_saga,
+    CAST(year(release_date) AS INTEGER) AS release_year, climate, terrain,
+    CAST(chrono AS INTEGER) AS chronological_appearance_number, CAST(rel AS INTEGER) AS release_order_appearance_number,
+    CAST(n AS DOUBLE) / CAST(NULLIF(total, 0) AS DOUBLE) * 100 AS saga_appearance_percentage,
+    chrono = 1 AS is_first_chronological_appearance, rel = 1 AS is_first_release_appearance,
+    CASE WHEN planet_name IN ('Tatooine', 'Coruscant', 'Naboo', 'Death Star', 'Hoth', 'Dagobah', 'Endor', 'Bespin', 'Jakku', 'Starkiller Base', 'Exegol', 'Scarif', 'Mustafar') THEN 'Major Setting' ELSE 'Minor Setting' END AS planet_significance,
+    CASE WHEN (climate ILIKE '%arid%' OR climate ILIKE '%desert%') OR terrain ILIKE '%desert%' THEN 'Desert Scene'
+        WHEN (climate ILIKE '%frozen%' OR climate ILIKE '%ice%' OR climate ILIKE '%frigid%') THEN 'Ice Scene'
+        WHEN (terrain ILIKE '%forest%' OR terrain ILIKE '%jungle%' OR terrain ILIKE '%rain%') THEN 'Forest Scene'
+        WHEN (terrain ILIKE '%city%' OR terrain ILIKE '%urban%') THEN 'Urban Scene'
+        WHEN climate ILIKE '%swamp%' OR terrain ILIKE '%swamp%' THEN 'Swamp Scene'
+        WHEN climate ILIKE '%toxic%' OR (terrain ILIKE '%lava%' OR terrain ILIKE '%volcanic%') THEN 'Hostile Environment Scene'
+        ELSE 'Mixed Scene' END AS scene_type
+FROM numbered

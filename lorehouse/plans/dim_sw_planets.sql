@@ -1,0 +1,39 @@
+-- Planet dimension: films, residents, size band, population density, climate, terrain, habitability, importance.
+WITH films AS (
+    SELECT id AS film_id, title, CASE WHEN regexp_full_match(episode_id, '[0-9]+') THEN TRY_CAST(episode_id AS INTEGER) END AS episode_id,
+        CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(release_date AS DATE) END AS release_date
+    FROM swapi_films
+),
+pe AS (SELECT f.id AS film_id, TRY_CAST(x AS BIGINT) AS planet_id
+        FROM swapi_films f, unnest(CASE WHEN json_valid(f.planets) THEN CASE WHEN json_type(f.planets) = 'ARRAY' THEN from_json(f.planets, '["VARCHAR"]') END END) AS t(x)
+        WHERE regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IN (SELECT id FROM swapi_planets)),
+per AS (SELECT planet_id, COUNT(*) AS film_count,
+        string_agg(title, ', ' ORDER BY episode_id ASC NULLS LAST, film_id ASC) AS film_list
+    FROM (SELECT DISTINCT planet_id, film_id FROM pe) JOIN films USING (film_id) GROUP BY planet_id),
+res AS (
+    SELECT planet_id, COUNT(DISTINCT people_id) AS character_count FROM (
+        SELECT id AS people_id, TRY_CAST(homeworld AS BIGINT) AS planet_id FROM swapi_people
+    ) WHERE planet_id IN (SELECT id FROM swapi_planets) GROUP BY planet_id
+),
+p AS (
+    SELECT id AS planet_id, name, CASE WHEN regexp_full_match(rotation_period, '[0-9]+') THEN TRY_CAST(rotation_period AS BIGINT) END AS rotation_period, CASE WHEN regexp_full_match(orbital_period, '[0-9]+') THEN TRY_CAST(orbital_period AS BIGINT) END AS orbital_period,
+        CASE WHEN regexp_full_match(diameter, '[0-9]+') THEN TRY_CAST(diameter AS BIGINT) END AS diameter, climate, gravity, terrain, CASE WHEN regexp_full_match(surface_water, '[0-9]+') THEN TRY_CAST(surface_water AS BIGINT) END AS surface_water,
+        CASE WHEN regexp_full_match(population, '[0-9]+') THEN TRY_CAST(population AS BIGINT) END AS population
+    FROM swapi_planets
+)
+SELECT md5(concat_ws('-', coalesce(CAST(p.planet_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS planet_key, p.planet_id, name AS planet_name, rotation_period, orbital_period, diameter,
+    climate, gravity, terrain, surface_water, population,
+    CASE WHEN diameter > 15000 THEN 'Very Large' WHEN diameter > 10000 THEN 'Large' WHEN diameter > 5000 THEN 'Medium'
+         WHEN diameter > 0 THEN 'Small' ELSE 'Unknown' END AS size_classification,
+    CASE WHEN (climate ILIKE '%temperate%') THEN 'Temperate' WHEN (climate ILIKE '%tropical%') THEN 'Tropical' WHEN (climate ILIKE '%arid%' OR climate ILIKE '%desert%') THEN 'Arid' WHEN (climate ILIKE '%frozen%' OR climate ILIKE '%ice%' OR climate ILIKE '%frigid%') THEN 'Frozen' WHEN (climate ILIKE '%humid%' OR climate ILIKE '%moist%') THEN 'Humid' WHEN (climate ILIKE '%murky%' OR climate ILIKE '%swamp%') THEN 'Swampy' ELSE 'Other' END AS climate_classification,
+    CASE WHEN (terrain ILIKE '%mountain%') THEN 'Mountainous' WHEN (terrain ILIKE '%jungle%') THEN 'Jungle' WHEN (terrain ILIKE '%desert%') THEN 'Desert' WHEN (terrain ILIKE '%forest%') THEN 'Forested' WHEN (terrain ILIKE '%ocean%' OR terrain ILIKE '%sea%') THEN 'Oceanic' WHEN (terrain ILIKE '%swamp%') THEN 'Swamp' WHEN (terrain ILIKE '%city%' OR terrain ILIKE '%urban%') THEN 'Urban' ELSE 'Mixed' END AS primary_terrain_classification,
+    CASE WHEN diameter > 0 AND population > 0 THEN CAST(population AS DOUBLE) / (4 * 3.14159 * power(CAST(diameter AS DOUBLE) / 2, 2)) END AS population_density,
+    coalesce(per.film_count, 0) AS film_count, coalesce(res.character_count, 0) AS character_count,
+    coalesce(per.film_list, 'None') AS film_appearances,
+    CASE WHEN climate ILIKE '%temperate%' AND surface_water > 0 THEN 'High'
+         WHEN climate NOT ILIKE '%frozen%' AND climate NOT ILIKE '%arid%' THEN 'Medium' ELSE 'Low' END AS habitability,
+    coalesce(name IN ('Coruscant', 'Alderaan', 'Corellia', 'Chandrila', 'Hosnian Prime'), false) AS is_core_world,
+    coalesce(name IN ('Coruscant', 'Tatooine', 'Naboo', 'Hoth', 'Endor', 'Dagobah', 'Bespin', 'Mustafar', 'Death Star', 'Jakku', 'Ahch-To', 'Exegol') OR coalesce(per.film_count, 0) >= 3, false) AS is_notable_planet,
+    CASE WHEN coalesce(per.film_count, 0) >= 3 THEN 'Major' WHEN coalesce(per.film_count, 0) >= 2 THEN 'Significant'
+         WHEN coalesce(per.film_count, 0) = 1 THEN 'Featured' ELSE 'Minor' END AS narrative_importance
+FROM p LEFT JOIN per USING (planet_id) LEFT JOIN res USING (planet_id)

@@ -1,0 +1,33 @@
+-- Species dimension: films, co-appearing characters, classification and bands.
+WITH se AS (SELECT f.id AS film_id, TRY_CAST(x AS BIGINT) AS species_id
+        FROM swapi_films f, unnest(CASE WHEN json_valid(f.species) THEN CASE WHEN json_type(f.species) = 'ARRAY' THEN from_json(f.species, '["VARCHAR"]') END END) AS t(x)
+        WHERE regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IN (SELECT id FROM swapi_species)),
+ce AS (SELECT f.id AS film_id, TRY_CAST(x AS BIGINT) AS people_id
+        FROM swapi_films f, unnest(CASE WHEN json_valid(f.characters) THEN CASE WHEN json_type(f.characters) = 'ARRAY' THEN from_json(f.characters, '["VARCHAR"]') END END) AS t(x)
+        WHERE regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IN (SELECT id FROM swapi_people)),
+fc AS (SELECT species_id, COUNT(DISTINCT film_id) AS film_count FROM se GROUP BY species_id),
+cc AS (
+    SELECT species_id, COUNT(DISTINCT people_id) AS character_count
+    FROM (SELECT DISTINCT film_id, species_id FROM se) JOIN (SELECT DISTINCT film_id, people_id FROM ce) USING (film_id)
+    GROUP BY species_id
+),
+s AS (
+    SELECT id AS species_id, name, classification, designation, CASE WHEN regexp_full_match(average_height, '[0-9]+') THEN TRY_CAST(average_height AS BIGINT) END AS average_height,
+        skin_colors, hair_colors, eye_colors, CASE WHEN regexp_full_match(average_lifespan, '[0-9]+') THEN TRY_CAST(average_lifespan AS BIGINT) END AS average_lifespan, language, homeworld
+    FROM swapi_species
+)
+SELECT md5(concat_ws('-', coalesce(CAST(s.species_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS species_key, s.species_id, name AS species_name, classification, designation, average_height,
+    skin_colors, hair_colors, eye_colors, average_lifespan, language, homeworld AS homeworld_id,
+    md5(concat_ws('-', coalesce(CAST(homeworld AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS homeworld_key,
+    coalesce(fc.film_count, 0) AS film_count, coalesce(cc.character_count, 0) AS character_count,
+    CASE WHEN classification ILIKE '%mammal%' THEN 'Mammalian' WHEN classification ILIKE '%reptile%' THEN 'Reptilian' WHEN classification ILIKE '%amphibian%' THEN 'Amphibian' WHEN classification ILIKE '%insect%' THEN 'Insectoid' WHEN classification ILIKE '%sentient%' THEN 'Sentient' ELSE classification END AS species_type,
+    CASE WHEN designation ILIKE '%sentient%' THEN 'Sentient' ELSE 'Non-sentient' END AS sentience_level,
+    CASE WHEN average_height > 200 THEN 'Tall' WHEN average_height BETWEEN 150 AND 200 THEN 'Medium'
+         WHEN average_height > 0 AND average_height < 150 THEN 'Short' ELSE 'Unknown' END AS size_classification,
+    CASE WHEN average_lifespan > 500 THEN 'Very Long-Lived' WHEN average_lifespan > 150 THEN 'Long-Lived'
+         WHEN average_lifespan > 70 THEN 'Standard' WHEN average_lifespan > 0 THEN 'Short-Lived' ELSE 'Unknown' END AS longevity_classification,
+    coalesce(name IN ('Human', 'Wookiee', 'Droid', 'Hutt', 'Yoda''s species', 'Zabrak', 'Twi''lek', 'Mon Calamari', 'Ewok', 'Gungan') OR coalesce(fc.film_count, 0) >= 3, false) AS is_notable_species,
+    CASE WHEN name IN ('Yoda''s species') THEN 'High' WHEN name IN ('Human', 'Zabrak', 'Togruta') THEN 'Medium' ELSE 'Low/Unknown' END AS force_sensitivity_prevalence,
+    CASE WHEN coalesce(fc.film_count, 0) >= 3 THEN 'Major' WHEN coalesce(fc.film_count, 0) >= 2 THEN 'Significant'
+         WHEN coalesce(fc.film_count, 0) = 1 THEN 'Featured' ELSE 'Minor' END AS narrative_importance
+FROM s LEFT JOIN fc USING (species_id) LEFT JOIN cc USING (species_id)

@@ -328,15 +328,19 @@ def _appearances(rows: DataFrame, entity: str, films: DataFrame) -> DataFrame:
         order_code((episode, *INT_RANGE), (F.col("film_id"), *LONG_RANGE)).alias("_chrono_pos"),
         order_code((days, *INT_RANGE), (F.col("film_id"), *LONG_RANGE)).alias("_release_pos"),
     ]
-    placed = rows.select("*", *codes)
+    # A film listed twice for one entity gives identical rows; numbering the
+    # copies makes copy k take the k-th number in both orders.
+    copy = F.row_number().over(Window.partitionBy(entity, "film_id").orderBy("film_id"))
+    placed = rows.select("*", *codes, copy.alias("_copy"))
     # Quantiles come from the film table: an entity's rows are distinct films, so
     # ranges of films split even the most frequent entity evenly.
     film_codes = films.select("film_id", "episode_id", "release_date").select(*codes)
     ranked = spread_row_number(placed, entity, "_chrono_pos", "chronological_appearance_number",
-                               "entity_film_count", sample=film_codes)
-    ranked = spread_row_number(ranked, entity, "_release_pos", "release_order_appearance_number", sample=film_codes)
+                               "entity_film_count", sample=film_codes, tiebreak=["_copy"])
+    ranked = spread_row_number(ranked, entity, "_release_pos", "release_order_appearance_number",
+                               sample=film_codes, tiebreak=["_copy"])
     total = films.select(F.count_distinct("film_id")).scalar()
-    return ranked.drop("_chrono_pos", "_release_pos").withColumn("total_films", total)
+    return ranked.drop("_chrono_pos", "_release_pos", "_copy").withColumn("total_films", total)
 
 
 def bridge_sw_films_planets(films: DataFrame, planets: DataFrame, planet_edges: DataFrame) -> DataFrame:
