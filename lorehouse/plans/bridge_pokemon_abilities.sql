@@ -1,0 +1,42 @@
+-- Creature-by-ability bridge with synergy, relevance and classification.
+WITH profile AS (
+    SELECT pokemon_id, pokemon_name, height, weight, t, s, sp, a,
+        list_filter(t, lambda x: x.slot = 1)[1].type.name AS primary_type,
+        list_filter(t, lambda x: x.slot = 2)[1].type.name AS secondary_type,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'hp')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'hp')[1].base_stat ELSE 0 END AS hp,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'attack')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'attack')[1].base_stat ELSE 0 END AS attack,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'defense')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'defense')[1].base_stat ELSE 0 END AS defense,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'special-attack')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'special-attack')[1].base_stat ELSE 0 END AS special_attack,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'special-defense')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'special-defense')[1].base_stat ELSE 0 END AS special_defense,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'speed')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'speed')[1].base_stat ELSE 0 END AS speed
+    FROM (
+        SELECT id AS pokemon_id, name AS pokemon_name,
+            CASE WHEN regexp_full_match(height, '[0-9]+') THEN TRY_CAST(height AS BIGINT) END AS height, CASE WHEN regexp_full_match(weight, '[0-9]+') THEN TRY_CAST(weight AS BIGINT) END AS weight,
+            CASE WHEN json_valid(types) THEN CASE WHEN json_type(types) = 'ARRAY' THEN from_json(types, '[{"slot":"INTEGER","type":{"name":"VARCHAR"}}]') END END AS t,
+            CASE WHEN json_valid(stats) THEN CASE WHEN json_type(stats) = 'ARRAY' THEN from_json(stats, '[{"base_stat":"INTEGER","stat":{"name":"VARCHAR"}}]') END END AS s,
+            CASE WHEN json_valid(species) THEN species END AS sp,
+            CASE WHEN json_valid(abilities) THEN CASE WHEN json_type(abilities) = 'ARRAY' THEN from_json(abilities, '[{"ability":{"name":"VARCHAR"},"is_hidden":"BOOLEAN","slot":"INTEGER"}]') END END AS a
+        FROM pokeapi_pokemon
+    )
+),
+creature AS (
+    SELECT *, hp + attack + defense + special_attack + special_defense + speed AS total FROM profile
+),
+rows AS (
+    SELECT pokemon_id, pokemon_name, primary_type, secondary_type,
+        TRY_CAST(nullif(regexp_extract(json_extract_string(sp, '$.url'), '/generation/([0-9]+)/', 1), '') AS INTEGER) AS generation_number,
+        coalesce(TRY_CAST(json_extract(sp, '$.is_legendary') AS BOOLEAN), false) AS is_legendary,
+        coalesce(TRY_CAST(json_extract(sp, '$.is_mythical') AS BOOLEAN), false) AS is_mythical,
+        e.ability.name AS ability_name, e.is_hidden AS is_hidden, e.slot AS slot_number
+    FROM (SELECT *, unnest(a) AS e FROM profile WHERE len(a) > 0)
+)
+SELECT md5(concat_ws('-', coalesce(CAST(pokemon_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(ability_name AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS pokemon_ability_id, pokemon_id, pokemon_name, ability_name, is_hidden, slot_number,
+    primary_type, secondary_type, generation_number, is_legendary, is_mythical,
+    CAST(CASE WHEN pokemon_name = 'gengar' AND ability_name = 'levitate' THEN 5 WHEN pokemon_name = 'gyarados' AND ability_name = 'intimidate' THEN 5 WHEN pokemon_name = 'garchomp' AND ability_name = 'rough-skin' THEN 5 WHEN pokemon_name = 'dragonite' AND ability_name = 'multiscale' THEN 5 WHEN ability_name LIKE '%drought%' AND primary_type IN ('fire') THEN 5 WHEN ability_name LIKE '%drizzle%' AND primary_type IN ('water') THEN 5 WHEN ability_name LIKE '%sand-stream%' AND primary_type IN ('rock', 'ground') THEN 5 WHEN ability_name LIKE '%snow-warning%' AND primary_type IN ('ice') THEN 5 WHEN ability_name LIKE '%blaze%' AND primary_type IN ('fire') THEN 4 WHEN ability_name LIKE '%torrent%' AND primary_type IN ('water') THEN 4 WHEN ability_name LIKE '%overgrow%' AND primary_type IN ('grass') THEN 4
+         WHEN (is_legendary OR is_mythical) AND is_hidden = false THEN 4.5
+         WHEN is_hidden AND generation_number >= 5 THEN 4 WHEN is_hidden THEN 3.5 ELSE 3 END AS DECIMAL(3,1)) AS ability_synergy,
+    coalesce(ability_name IN ('speed-boost', 'protean', 'intimidate', 'drought', 'drizzle', 'sand-stream', 'adaptability', 'huge-power', 'multiscale') OR ((is_legendary OR is_mythical) AND is_hidden), false) AS is_competitively_relevant,
+    CASE WHEN ability_name IN ('intimidate', 'levitate', 'chlorophyll', 'swift-swim', 'sand-stream', 'drought', 'drizzle') AND generation_number <= 3 THEN 'Original Ability'
+         WHEN generation_number >= 6 AND is_hidden THEN 'Modern Hidden Ability' WHEN is_hidden THEN 'Hidden Ability'
+         ELSE 'Standard Ability' END AS ability_classification
+FROM rows

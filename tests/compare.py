@@ -71,6 +71,8 @@ def assert_same(df: DataFrame, con, sql: str, check_types: bool = True) -> int:
         for f, t in zip(df.schema.fields, types):
             s = f.dataType.simpleString()
             want = SPARK_TO_DUCK.get(s, s.upper())
+            if s.startswith("array<") and s.endswith(">"):
+                want = SPARK_TO_DUCK.get(s[6:-1], s[6:-1].upper()) + "[]"
             assert want == t or (s.startswith("decimal") and t.startswith("DECIMAL") and s.upper() == t), (
                 f"type of {f.name}: spark {s} vs duckdb {t}"
             )
