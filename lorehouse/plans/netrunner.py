@@ -48,11 +48,13 @@ def dim_netrunner_factions(factions: DataFrame, cards: DataFrame, packs: DataFra
     text, t = F.col("text"), F.col("type_code")
     economy = text.ilike("%gain%credit%") | text.ilike("%take%credit%") | text.ilike("%credit for each%")
 
+    # Card ids are unique in the card table, so plain conditional counts are
+    # distinct counts here (several distinct counts would copy every row per count).
     def n(cond):
-        return F.count_distinct(F.when(cond, F.col("card_id")))
+        return F.count_if(F.coalesce(cond, F.lit(False)))
 
     counts = cards.join(packs_by_code(packs), "pack_code", "left").groupBy("faction_code").agg(
-        F.count_distinct("card_id").alias("num_cards"),
+        F.count(F.lit(1)).alias("num_cards"),
         n(t == "identity").alias("num_identities"),
         n(t == "ice").alias("num_ice"),
         n((t == "program") & text.ilike("%Icebreaker%")).alias("num_icebreakers"),

@@ -177,19 +177,26 @@ def character_distribution(bridge: DataFrame, creatures: DataFrame) -> DataFrame
 
 
 def characters_per_film(films: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Distinct characters per film, by significance, role and alignment (labels compared case-folded)."""
-    sig, role, align = F.lower("film_significance"), F.lower("character_role"), F.lower("character_alignment")
-
-    def n(cond):
-        return F.count_distinct(F.when(cond, F.col("character_id")))
+    """Distinct characters per film, by significance, role and alignment (labels compared case-folded).
 
-    per = bridge.groupBy("film_id").agg(
-        F.count_distinct("character_id").alias("character_count"),
-        n(sig == "pivotal").alias("pivotal_characters"),
-        n(role == "major").alias("major_characters"),
-        n(role == "supporting").alias("supporting_characters"),
-        n(align == "hero").alias("heroes"),
-        n(align == "villain").alias("villains"),
+    The labels are functions of the (film, character) pair, so the pairs are
+    de-duplicated once and counted with plain conditional counts; several
+    conditional distinct counts would instead copy every row once per count.
+    """
+    sig, role, align = F.lower("film_significance"), F.lower("character_role"), F.lower("character_alignment")
+    pairs = bridge.select(
+        "film_id", "character_id",
+        (sig == "pivotal").alias("_pivotal"), (role == "major").alias("_major"),
+        (role == "supporting").alias("_supporting"), (align == "hero").alias("_hero"),
+        (align == "villain").alias("_villain"),
+    ).dropDuplicates(["film_id", "character_id"])
+    per = pairs.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("character_count"),
+        F.count_if("_pivotal").alias("pivotal_characters"),
+        F.count_if("_major").alias("major_characters"),
+        F.count_if("_supporting").alias("supporting_characters"),
+        F.count_if("_hero").alias("heroes"),
+        F.count_if("_villain").alias("villains"),
     )
     counts = ["character_count", "pivotal_characters", "major_characters", "supporting_characters", "heroes", "villains"]
     out = films.select("film_id", "episode_id", "film_title", "film_saga").join(per, "film_id", "left")
