@@ -1,0 +1,55 @@
+-- Creature-by-move bridge: learn method and level, same-type bonus, signature and natural flags, priority.
+WITH profile AS (
+    SELECT pokemon_id, pokemon_name, height, weight, t, s, sp, a,
+        list_filter(t, lambda x: x.slot = 1)[1].type.name AS primary_type,
+        list_filter(t, lambda x: x.slot = 2)[1].type.name AS secondary_type,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'hp')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'hp')[1].base_stat ELSE 0 END AS hp,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'attack')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'attack')[1].base_stat ELSE 0 END AS attack,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'defense')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'defense')[1].base_stat ELSE 0 END AS defense,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'special-attack')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'special-attack')[1].base_stat ELSE 0 END AS special_attack,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'special-defense')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'special-defense')[1].base_stat ELSE 0 END AS special_defense,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'speed')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'speed')[1].base_stat ELSE 0 END AS speed
+    FROM (
+        SELECT id AS pokemon_id, name AS pokemon_name,
+            CASE WHEN regexp_full_match(height, '[0-9]+') THEN TRY_CAST(height AS BIGINT) END AS height, CASE WHEN regexp_full_match(weight, '[0-9]+') THEN TRY_CAST(weight AS BIGINT) END AS weight,
+            CASE WHEN json_valid(types) THEN CASE WHEN json_type(types) = 'ARRAY' THEN from_json(types, '[{"slot":"INTEGER","type":{"name":"VARCHAR"}}]') END END AS t,
+            CASE WHEN json_valid(stats) THEN CASE WHEN json_type(stats) = 'ARRAY' THEN from_json(stats, '[{"base_stat":"INTEGER","stat":{"name":"VARCHAR"}}]') END END AS s,
+            CASE WHEN json_valid(species) THEN species END AS sp,
+            CASE WHEN json_valid(abilities) THEN CASE WHEN json_type(abilities) = 'ARRAY' THEN from_json(abilities, '[{"ability":{"name":"VARCHAR"},"is_hidden":"BOOLEAN","slot":"INTEGER"}]') END END AS a
+        FROM pokeapi_pokemon
+    )
+),
+creature AS (
+    SELECT *, hp + attack + defense + special_attack + special_defense + speed AS total FROM profile
+),
+mv AS (
+    SELECT id AS pokemon_id, CASE WHEN json_valid(moves) THEN CASE WHEN json_type(moves) = 'ARRAY' THEN from_json(moves, '[{"move":{"name":"VARCHAR","type":"VARCHAR"},"version_group_details":[{"level_learned_at":"INTEGER","move_learn_method":{"name":"VARCHAR"}}]}]') END END AS mv FROM pokeapi_pokemon
+),
+catalog AS (
+    SELECT name AS move_name, min(CASE WHEN json_valid(type) THEN json_extract_string(type, '$.name') END) AS catalog_type
+    FROM pokeapi_moves WHERE name IS NOT NULL GROUP BY name
+),
+rows AS (
+    SELECT p.pokemon_id, p.pokemon_name, p.primary_type, p.secondary_type,
+        e.move.name AS move_name, e.move.type AS entry_type,
+        e.version_group_details[1].move_learn_method.name AS learn_method,
+        coalesce(e.version_group_details[1].level_learned_at, 0) AS level_learned_at
+    FROM profile p JOIN (SELECT pokemon_id, unnest(mv) AS e FROM mv WHERE len(mv) > 0) USING (pokemon_id)
+),
+j AS (
+    SELECT rows.*, coalesce(entry_type, catalog_type) AS move_type FROM rows LEFT JOIN catalog USING (move_name)
+),
+flags AS (
+    SELECT *,
+        coalesce(move_type = primary_type OR (move_type = secondary_type AND secondary_type IS NOT NULL), false) AS has_stab,
+        coalesce(move_name LIKE '%' || pokemon_name || '%' OR (pokemon_name = 'pikachu' AND move_name = 'volt-tackle') OR (pokemon_name = 'charizard' AND move_name = 'blast-burn') OR (pokemon_name = 'blastoise' AND move_name = 'hydro-cannon') OR (pokemon_name = 'venusaur' AND move_name = 'frenzy-plant') OR (pokemon_name = 'mewtwo' AND move_name = 'psystrike') OR (pokemon_name = 'lugia' AND move_name = 'aeroblast') OR (pokemon_name = 'ho-oh' AND move_name = 'sacred-fire') OR (pokemon_name = 'kyogre' AND move_name = 'origin-pulse') OR (pokemon_name = 'groudon' AND move_name = 'precipice-blades') OR (pokemon_name = 'rayquaza' AND move_name = 'dragon-ascent') OR (pokemon_name = 'dialga' AND move_name = 'roar-of-time') OR (pokemon_name = 'palkia' AND move_name = 'spacial-rend') OR (pokemon_name = 'giratina' AND move_name = 'shadow-force'), false) AS is_signature_move,
+        coalesce(level_learned_at = 1 OR learn_method = 'evolution', false) AS is_natural_move
+    FROM j
+)
+SELECT md5(concat_ws('-', coalesce(CAST(pokemon_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(move_name AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(learn_method AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(level_learned_at AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS pokemon_move_id,
+    pokemon_id, pokemon_name, move_name, move_type, learn_method, level_learned_at, has_stab, is_signature_move, is_natural_move,
+    CASE WHEN learn_method = 'level-up' THEN 'Level Up' WHEN learn_method = 'machine' THEN 'TM/HM' WHEN learn_method = 'egg' THEN 'Egg Move' WHEN learn_method = 'tutor' THEN 'Move Tutor' WHEN learn_method = 'evolution' THEN 'Evolution' WHEN learn_method = 'form-change' THEN 'Form Change' ELSE 'Other' END AS learn_method_type,
+    CASE WHEN is_signature_move THEN 'Signature' WHEN has_stab AND level_learned_at <= 20 THEN 'Early STAB'
+         WHEN has_stab THEN 'STAB' WHEN learn_method = 'machine' THEN 'TM/HM' WHEN learn_method = 'tutor' THEN 'Tutor'
+         ELSE 'Standard' END AS move_priority
+FROM flags

@@ -1,0 +1,50 @@
+-- Faction dimension: card counts by type, release span, tier, economy share, style and lookups.
+WITH packs AS (
+    SELECT code AS pack_code, cycle_code,
+        CASE WHEN regexp_full_match(date_release, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date_release AS DATE) END AS release_at
+    FROM netrunner_packs WHERE code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY id) = 1
+),
+cards AS (
+    SELECT id AS card_id, code, title AS card_name, type_code, faction_code, pack_code, side_code, keywords, text,
+        CASE WHEN regexp_full_match(agenda_points, '[0-9]+') THEN TRY_CAST(agenda_points AS BIGINT) END AS agenda_points, CASE WHEN regexp_full_match(strength, '[0-9]+') THEN TRY_CAST(strength AS BIGINT) END AS strength, CASE WHEN regexp_full_match(cost, '[0-9]+') THEN TRY_CAST(cost AS BIGINT) END AS cost, CASE WHEN regexp_full_match(advancement_cost, '[0-9]+') THEN TRY_CAST(advancement_cost AS BIGINT) END AS advancement_cost, CASE WHEN regexp_full_match(memory_cost, '[0-9]+') THEN TRY_CAST(memory_cost AS BIGINT) END AS memory_cost, CASE WHEN regexp_full_match(trash_cost, '[0-9]+') THEN TRY_CAST(trash_cost AS BIGINT) END AS trash_cost, CASE WHEN regexp_full_match(faction_cost, '[0-9]+') THEN TRY_CAST(faction_cost AS BIGINT) END AS faction_cost
+    FROM netrunner_cards WHERE code IS NOT NULL
+),
+counts AS (
+    SELECT faction_code, COUNT(*) AS num_cards,
+        CAST(count_if(type_code = 'identity') AS BIGINT) AS num_identities,
+        CAST(count_if(type_code = 'ice') AS BIGINT) AS num_ice,
+        CAST(count_if(type_code = 'program' AND text ILIKE '%Icebreaker%') AS BIGINT) AS num_icebreakers,
+        CAST(count_if(type_code = 'agenda') AS BIGINT) AS num_agendas,
+        CAST(count_if(type_code IN ('event', 'operation')) AS BIGINT) AS num_events_operations,
+        CAST(count_if(text ILIKE '%gain%credit%' OR text ILIKE '%take%credit%' OR text ILIKE '%credit for each%') AS BIGINT) AS num_economy_cards,
+        min(release_at) AS first_release_date, max(release_at) AS latest_release_date
+    FROM cards LEFT JOIN packs USING (pack_code) GROUP BY faction_code
+),
+base AS (
+    SELECT DISTINCT code AS faction_code, name AS faction_name, side_code,
+        CASE WHEN side_code = 'corp' THEN 'Corp' WHEN side_code = 'runner' THEN 'Runner' ELSE 'Unknown' END AS side_name,
+        is_mini AS is_mini_faction, color
+    FROM netrunner_factions WHERE code IS NOT NULL
+),
+j AS (
+    SELECT b.*, coalesce(num_cards, 0) AS num_cards, coalesce(num_identities, 0) AS num_identities, coalesce(num_ice, 0) AS num_ice,
+        coalesce(num_icebreakers, 0) AS num_icebreakers, coalesce(num_agendas, 0) AS num_agendas,
+        coalesce(num_events_operations, 0) AS num_events_operations, coalesce(num_economy_cards, 0) AS num_economy_cards,
+        first_release_date, latest_release_date
+    FROM base b LEFT JOIN counts USING (faction_code)
+)
+SELECT md5(concat_ws('-', coalesce(CAST(faction_code AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS faction_key, faction_code, faction_name, side_code, side_name, is_mini_faction, color,
+    num_cards, num_identities, num_ice, num_icebreakers, num_agendas, num_events_operations, num_economy_cards,
+    first_release_date, latest_release_date,
+    CASE WHEN num_cards > 120 THEN 'Major' WHEN num_cards > 70 THEN 'Standard' WHEN num_cards > 20 THEN 'Minor' ELSE 'Mini' END AS faction_tier,
+    CASE WHEN side_name = 'Corp' AND faction_name ILIKE '%jinteki%' THEN 'Trap Corp' WHEN side_name = 'Corp' AND faction_name ILIKE '%haas-bioroid%' THEN 'Economy Corp' WHEN side_name = 'Corp' AND faction_name ILIKE '%nbn%' THEN 'Tag Corp' WHEN side_name = 'Corp' AND faction_name ILIKE '%weyland%' THEN 'Damage Corp' WHEN side_name = 'Runner' AND faction_name ILIKE '%anarch%' THEN 'Disruption Runner' WHEN side_name = 'Runner' AND faction_name ILIKE '%criminal%' THEN 'Economy Runner' WHEN side_name = 'Runner' AND faction_name ILIKE '%shaper%' THEN 'Rig-Builder Runner' ELSE 'Specialized' END AS play_style,
+    CASE WHEN num_cards = 0 THEN 'Unknown' WHEN (num_economy_cards * 100.0 / num_cards) >= 20 THEN 'Strong Economy' WHEN (num_economy_cards * 100.0 / num_cards) >= 15 THEN 'Good Economy'
+         WHEN (num_economy_cards * 100.0 / num_cards) >= 10 THEN 'Moderate Economy' ELSE 'Weak Economy' END AS economy_strength,
+    CASE WHEN faction_code = 'haas-bioroid' THEN 'Engineering the Future' WHEN faction_code = 'jinteki' THEN 'Personal Evolution' WHEN faction_code = 'nbn' THEN 'Making News' WHEN faction_code = 'weyland-consortium' THEN 'Building a Better World' WHEN faction_code = 'anarch' THEN 'Noise' WHEN faction_code = 'criminal' THEN 'Gabriel Santiago' WHEN faction_code = 'shaper' THEN 'Kate "Mac" McCaffrey' WHEN faction_code = 'adam' THEN 'Adam: Compulsive Hacker' WHEN faction_code = 'apex' THEN 'Apex: Invasive Predator' WHEN faction_code = 'sunny-lebeau' THEN 'Sunny Lebeau: Security Specialist' ELSE 'Various' END AS iconic_identity,
+    CASE WHEN faction_code = 'haas-bioroid' THEN 'Core Set' WHEN faction_code = 'jinteki' THEN 'Core Set' WHEN faction_code = 'nbn' THEN 'Core Set' WHEN faction_code = 'weyland-consortium' THEN 'Core Set' WHEN faction_code = 'anarch' THEN 'Core Set' WHEN faction_code = 'criminal' THEN 'Core Set' WHEN faction_code = 'shaper' THEN 'Core Set' WHEN faction_code = 'adam' THEN 'Data and Destiny' WHEN faction_code = 'apex' THEN 'Data and Destiny' WHEN faction_code = 'sunny-lebeau' THEN 'Data and Destiny' ELSE 'Expansion' END AS release_category,
+    CASE WHEN faction_code = 'haas-bioroid' THEN 'Tier 1' WHEN faction_code = 'jinteki' THEN 'Tier 2' WHEN faction_code = 'nbn' THEN 'Tier 1' WHEN faction_code = 'weyland-consortium' THEN 'Tier 2' WHEN faction_code = 'anarch' THEN 'Tier 2' WHEN faction_code = 'criminal' THEN 'Tier 1' WHEN faction_code = 'shaper' THEN 'Tier 1' WHEN faction_code = 'adam' THEN 'Tier 3' WHEN faction_code = 'apex' THEN 'Tier 3' WHEN faction_code = 'sunny-lebeau' THEN 'Tier 3' ELSE 'Tier 3' END AS meta_position,
+    'faction-' || faction_code AS faction_css_class,
+    CASE WHEN color IS NULL THEN '#000000' WHEN color LIKE '#%' THEN color ELSE '#' || color END AS color_hex,
+    CASE WHEN faction_code = 'haas-bioroid' THEN 'HB' WHEN faction_code = 'jinteki' THEN 'J' WHEN faction_code = 'nbn' THEN 'NBN' WHEN faction_code = 'weyland-consortium' THEN 'W' WHEN faction_code = 'anarch' THEN 'A' WHEN faction_code = 'criminal' THEN 'C' WHEN faction_code = 'shaper' THEN 'S' WHEN faction_code = 'adam' THEN 'Adam' WHEN faction_code = 'apex' THEN 'Apex' WHEN faction_code = 'sunny-lebeau' THEN 'Sunny' ELSE substr(faction_name, 1, 1) END AS faction_abbr
+FROM j

@@ -1,0 +1,48 @@
+-- Card fact: keys, efficiencies, text length, keyword count, popularity, impact, rotation and value.
+WITH packs AS (
+    SELECT code AS pack_code, cycle_code,
+        CASE WHEN regexp_full_match(date_release, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date_release AS DATE) END AS release_at
+    FROM netrunner_packs WHERE code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY id) = 1
+),
+cards AS (
+    SELECT id AS card_id, code, title AS card_name, type_code, faction_code, pack_code, side_code, keywords, text,
+        CASE WHEN regexp_full_match(agenda_points, '[0-9]+') THEN TRY_CAST(agenda_points AS BIGINT) END AS agenda_points, CASE WHEN regexp_full_match(strength, '[0-9]+') THEN TRY_CAST(strength AS BIGINT) END AS strength, CASE WHEN regexp_full_match(cost, '[0-9]+') THEN TRY_CAST(cost AS BIGINT) END AS cost, CASE WHEN regexp_full_match(advancement_cost, '[0-9]+') THEN TRY_CAST(advancement_cost AS BIGINT) END AS advancement_cost, CASE WHEN regexp_full_match(memory_cost, '[0-9]+') THEN TRY_CAST(memory_cost AS BIGINT) END AS memory_cost, CASE WHEN regexp_full_match(trash_cost, '[0-9]+') THEN TRY_CAST(trash_cost AS BIGINT) END AS trash_cost, CASE WHEN regexp_full_match(faction_cost, '[0-9]+') THEN TRY_CAST(faction_cost AS BIGINT) END AS faction_cost
+    FROM netrunner_cards WHERE code IS NOT NULL
+),
+m AS (
+    SELECT c.*, p.release_at, p.cycle_code,
+        CASE WHEN type_code = 'ice' AND cost > 0 AND strength IS NOT NULL THEN CASE WHEN cost <> 0 THEN CAST(CAST(sign(strength) * ((abs(CAST(strength AS HUGEINT)) * 200 + cost) // (2 * cost)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(24,6)) END
+             WHEN type_code = 'agenda' AND advancement_cost > 0 AND agenda_points IS NOT NULL THEN CASE WHEN advancement_cost <> 0 THEN CAST(CAST(sign(agenda_points) * ((abs(CAST(agenda_points AS HUGEINT)) * 200 + advancement_cost) // (2 * advancement_cost)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(24,6)) END
+             WHEN type_code IN ('program', 'hardware') AND cost > 0 AND strength IS NOT NULL THEN CASE WHEN cost <> 0 THEN CAST(CAST(sign(strength) * ((abs(CAST(strength AS HUGEINT)) * 200 + cost) // (2 * cost)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(24,6)) END END AS cost_efficiency_ratio,
+        CASE WHEN faction_cost > 0 AND agenda_points IS NOT NULL THEN CASE WHEN faction_cost <> 0 THEN CAST(CAST(sign(agenda_points) * ((abs(CAST(agenda_points AS HUGEINT)) * 200 + faction_cost) // (2 * faction_cost)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(24,6)) END
+             WHEN faction_cost > 0 AND strength IS NOT NULL THEN CASE WHEN faction_cost <> 0 THEN CAST(CAST(sign(strength) * ((abs(CAST(strength AS HUGEINT)) * 200 + faction_cost) // (2 * faction_cost)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(24,6)) END END AS influence_efficiency,
+        CAST(length(text) AS INTEGER) AS text_length,
+        CAST(CASE WHEN keywords IS NULL OR keywords = '' THEN 0 ELSE len(string_split(keywords, ' - ')) END AS INTEGER) AS keyword_count,
+        CASE WHEN card_name IN ('Account Siphon', 'Desperado', 'SanSan City Grid', 'Astroscript Pilot Program', 'Hedge Fund', 'Sure Gamble') THEN 95
+             WHEN pack_code = 'core' AND faction_code IS NOT NULL THEN 70
+             WHEN faction_code IS NULL THEN 30
+             WHEN p.cycle_code IN ('genesis', 'creation-and-control') THEN 60
+             WHEN p.release_at IS NULL THEN 20
+             WHEN year(p.release_at) <= 2014 THEN 65
+             WHEN year(p.release_at) <= 2016 THEN 50 ELSE 40 END AS popularity_score
+    FROM cards c LEFT JOIN packs p USING (pack_code)
+)
+SELECT md5(concat_ws('-', coalesce(CAST(code AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS card_fact_key, code AS card_code, card_id, md5(concat_ws('-', coalesce(CAST(code AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS card_key, md5(concat_ws('-', coalesce(CAST(faction_code AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS faction_key,
+    md5(concat_ws('-', coalesce(CAST(pack_code AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS pack_key, md5(concat_ws('-', coalesce(CAST(side_code AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(type_code AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS card_type_key,
+    card_name, faction_code, side_code, type_code, pack_code,
+    coalesce(cost, 0) AS cost, coalesce(strength, 0) AS strength, coalesce(advancement_cost, 0) AS advancement_requirement,
+    coalesce(agenda_points, 0) AS agenda_points, coalesce(memory_cost, 0) AS memory_cost, coalesce(trash_cost, 0) AS trash_cost,
+    cost_efficiency_ratio, text_length AS complexity_score, influence_efficiency, keyword_count, popularity_score,
+    CASE WHEN popularity_score >= 80 THEN 'Meta Defining' WHEN popularity_score >= 60 THEN 'Staple'
+         WHEN popularity_score >= 40 THEN 'Playable' ELSE 'Niche' END AS popularity_tier,
+    CASE WHEN card_name IN ('Hedge Fund', 'Sure Gamble', 'IPO', 'Dirty Laundry') THEN 'Auto-include' WHEN popularity_score >= 75 THEN 'High Impact'
+         WHEN popularity_score >= 50 THEN 'Medium Impact' ELSE 'Low Impact' END AS deck_impact,
+    release_at, cycle_code,
+    CASE WHEN cycle_code IN ('core', 'genesis', 'creation-and-control', 'spin') THEN 'First Rotation' WHEN cycle_code IN ('lunar', 'order-and-chaos', 'sansan', 'mumbad') THEN 'Second Rotation'
+         ELSE 'Current' END AS rotation_group,
+    CASE WHEN cycle_code IN ('core', 'genesis', 'creation-and-control', 'spin', 'lunar', 'order-and-chaos', 'sansan', 'mumbad', 'flashpoint', 'red-sand') THEN 'Rotated' WHEN cycle_code IS NULL THEN 'Unknown' ELSE 'Standard' END AS card_pool_status,
+    CAST(round(popularity_score * 0.6 + coalesce(cost_efficiency_ratio, 0) * 20
+        + CASE WHEN type_code = 'identity' THEN 30 ELSE 0 END
+        + CASE WHEN card_name IN ('Account Siphon', 'Astroscript Pilot Program', 'Jackson Howard') THEN 40 ELSE 0 END, 0) AS BIGINT) AS card_value_index
+FROM m

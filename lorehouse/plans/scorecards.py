@@ -52,7 +52,7 @@ def starship_scorecard(raw_starships: DataFrame) -> DataFrame:
                   (c("hyperdrive") <= 1.0, "Very Fast"), (c("hyperdrive") <= 2.0, "Fast"),
                   (c("hyperdrive") <= 3.0, "Average"), (c("hyperdrive") <= 4.0, "Slow")], "Very Slow")
         .alias("hyperspace_rating"),
-        (F.coalesce("crew", zero) + F.coalesce("passengers", zero)).alias("total_capacity"),
+        (F.coalesce("crew", zero) + F.coalesce("passengers", zero)).cast(MEASURE).alias("total_capacity"),
         F.when(c("crew") > 0, F.coalesce(F.round(c("passengers") / c("crew"), 2), zero)).otherwise(zero)
         .cast(MEASURE).alias("passengers_per_crew"),
         F.when(c("length") > 0, F.coalesce(F.round(c("cargo") / c("length"), 2), zero)).otherwise(zero)

@@ -1,0 +1,38 @@
+-- Starship ratios, clamped effectiveness score and cost and size bands.
+WITH s AS (
+    SELECT id AS starship_id, name AS starship_name, model, manufacturer, starship_class,
+        CASE WHEN regexp_full_match(crew, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(crew AS DECIMAL(24,6)) END AS crew, CASE WHEN regexp_full_match(passengers, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(passengers AS DECIMAL(24,6)) END AS passengers, CASE WHEN regexp_full_match(length, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(length AS DECIMAL(24,6)) END AS length,
+        CASE WHEN regexp_full_match(cargo_capacity, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(cargo_capacity AS DECIMAL(24,6)) END AS cargo, CASE WHEN regexp_full_match(hyperdrive_rating, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(hyperdrive_rating AS DECIMAL(24,6)) END AS hyperdrive, CASE WHEN regexp_full_match("MGLT", '[0-9]+(\.[0-9]+)?') THEN TRY_CAST("MGLT" AS DECIMAL(24,6)) END AS mglt,
+        CASE WHEN regexp_full_match(max_atmosphering_speed, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(max_atmosphering_speed AS DECIMAL(24,6)) END AS speed, CASE WHEN regexp_full_match(cost_in_credits, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(cost_in_credits AS DECIMAL(24,6)) END AS cost
+    FROM swapi_starships
+),
+x AS (
+    SELECT *, coalesce(lower(starship_name) IN ('millennium falcon', 'x-wing', 'tie fighter', 'star destroyer', 'death star', 'slave 1', 'executor', 'tantive iv'), false) AS is_iconic FROM s
+)
+SELECT md5(concat_ws('-', coalesce(CAST(starship_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS starship_key, starship_id, starship_name, model, manufacturer, starship_class,
+    CASE WHEN hyperdrive IS NULL THEN 'Unknown' WHEN hyperdrive <= 0.5 THEN 'Ultra Fast' WHEN hyperdrive <= 1.0 THEN 'Very Fast'
+         WHEN hyperdrive <= 2.0 THEN 'Fast' WHEN hyperdrive <= 3.0 THEN 'Average' WHEN hyperdrive <= 4.0 THEN 'Slow' ELSE 'Very Slow' END AS hyperspace_rating,
+    CAST(coalesce(crew, 0) + coalesce(passengers, 0) AS DECIMAL(24,6)) AS total_capacity,
+    CASE WHEN crew > 0 THEN coalesce(CASE WHEN CAST(crew * 1000000 AS HUGEINT) <> 0 THEN CAST(CAST(sign(CAST(passengers * 1000000 AS HUGEINT)) * ((abs(CAST(CAST(passengers * 1000000 AS HUGEINT) AS HUGEINT)) * 200 + CAST(crew * 1000000 AS HUGEINT)) // (2 * CAST(crew * 1000000 AS HUGEINT))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(24,6)) END, 0) ELSE 0 END::DECIMAL(24,6) AS passengers_per_crew,
+    CASE WHEN length > 0 THEN coalesce(CASE WHEN CAST(length * 1000000 AS HUGEINT) <> 0 THEN CAST(CAST(sign(CAST(cargo * 1000000 AS HUGEINT)) * ((abs(CAST(CAST(cargo * 1000000 AS HUGEINT) AS HUGEINT)) * 200 + CAST(length * 1000000 AS HUGEINT)) // (2 * CAST(length * 1000000 AS HUGEINT))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(24,6)) END, 0) ELSE 0 END::DECIMAL(24,6) AS cargo_efficiency,
+    CASE WHEN hyperdrive > 0 THEN CASE WHEN CAST(hyperdrive * 1000000 AS HUGEINT) <> 0 THEN CAST(CAST(sign(CAST(100000000 AS HUGEINT)) * ((abs(CAST(CAST(100000000 AS HUGEINT) AS HUGEINT)) * 20 + CAST(hyperdrive * 1000000 AS HUGEINT)) // (2 * CAST(hyperdrive * 1000000 AS HUGEINT))) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(24,6)) END ELSE 0 END::DECIMAL(24,6) AS hyperdrive_performance_score,
+    CAST(CASE WHEN starship_class IS NOT NULL THEN greatest(0, least(100,
+        50 + CASE WHEN mglt > 0 THEN least(20, mglt / 5) WHEN speed > 1000 THEN 10 ELSE 0 END
+           + CASE WHEN hyperdrive > 0 THEN CASE WHEN hyperdrive <= 1 THEN 20 WHEN hyperdrive <= 2 THEN 10 ELSE 0 END ELSE 0 END
+           + CASE WHEN length > 1000 AND starship_class IN ('Star Destroyer', 'Dreadnought', 'Battlecruiser', 'Star Dreadnought') THEN 20 WHEN length > 500 THEN 10 ELSE 0 END
+           + CASE WHEN cargo > 1000000 THEN 10 ELSE 0 END
+           + CASE WHEN is_iconic THEN 15 ELSE 0 END)) ELSE 50 END AS DECIMAL(24,6)) AS effectiveness_score,
+    is_iconic,
+    CASE WHEN cost IS NULL THEN 'Unknown' WHEN cost >= 1e9 THEN 'Capital Investment' WHEN cost >= 1e8 THEN 'Military Grade'
+         WHEN cost >= 1e7 THEN 'Very Expensive' WHEN cost >= 1e6 THEN 'Expensive' WHEN cost >= 1e5 THEN 'Moderate' ELSE 'Affordable' END AS cost_category,
+    CASE WHEN length IS NULL THEN 'Unknown' WHEN length > 10000 THEN 'Massive (Station)' WHEN length > 1000 THEN 'Huge (Capital Ship)'
+         WHEN length > 500 THEN 'Very Large' WHEN length > 100 THEN 'Large' WHEN length > 50 THEN 'Medium' WHEN length > 20 THEN 'Small' ELSE 'Tiny' END AS size_class,
+    CASE WHEN starship_class LIKE '%fighter%' OR starship_class LIKE '%interceptor%' THEN 'Combat - Fighter'
+         WHEN starship_class LIKE '%destroyer%' OR starship_class LIKE '%cruiser%' OR starship_class LIKE '%battleship%' OR starship_class LIKE '%dreadnought%' THEN 'Combat - Capital Ship'
+         WHEN starship_class LIKE '%bomber%' THEN 'Combat - Bomber' WHEN starship_class LIKE '%transport%' THEN 'Transport'
+         WHEN starship_class LIKE '%shuttle%' OR starship_class LIKE '%yacht%' OR starship_class LIKE '%pleasure craft%' THEN 'Personal/Diplomatic'
+         WHEN starship_class LIKE '%freighter%' THEN 'Cargo'
+         WHEN starship_class LIKE '%station%' OR starship_name LIKE '%death star%' THEN 'Battle Station'
+         ELSE 'Multi-purpose' END AS starship_role,
+    CAST(coalesce(length, 0) AS DECIMAL(24,6)) AS length_m, CAST(coalesce(cost, 0) AS DECIMAL(24,6)) AS cost_in_credits
+FROM x
