@@ -1,0 +1,72 @@
+-- Type dimension: usage as primary and secondary type, the type chart's lists, colour, categories, ratings, score.
+WITH profile AS (
+    SELECT pokemon_id, pokemon_name, height, weight, t, s, sp, a,
+        list_filter(t, lambda x: x.slot = 1)[1].type.name AS primary_type,
+        list_filter(t, lambda x: x.slot = 2)[1].type.name AS secondary_type,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'hp')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'hp')[1].base_stat ELSE 0 END AS hp,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'attack')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'attack')[1].base_stat ELSE 0 END AS attack,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'defense')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'defense')[1].base_stat ELSE 0 END AS defense,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'special-attack')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'special-attack')[1].base_stat ELSE 0 END AS special_attack,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'special-defense')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'special-defense')[1].base_stat ELSE 0 END AS special_defense,
+        CASE WHEN s IS NULL OR len(s) = 0 THEN NULL WHEN len(list_filter(s, lambda x: x.stat.name = 'speed')) > 0 THEN list_filter(s, lambda x: x.stat.name = 'speed')[1].base_stat ELSE 0 END AS speed
+    FROM (
+        SELECT id AS pokemon_id, name AS pokemon_name,
+            CASE WHEN regexp_full_match(height, '[0-9]+') THEN TRY_CAST(height AS BIGINT) END AS height, CASE WHEN regexp_full_match(weight, '[0-9]+') THEN TRY_CAST(weight AS BIGINT) END AS weight,
+            CASE WHEN json_valid(types) THEN CASE WHEN json_type(types) = 'ARRAY' THEN from_json(types, '[{"slot":"INTEGER","type":{"name":"VARCHAR"}}]') END END AS t,
+            CASE WHEN json_valid(stats) THEN CASE WHEN json_type(stats) = 'ARRAY' THEN from_json(stats, '[{"base_stat":"INTEGER","stat":{"name":"VARCHAR"}}]') END END AS s,
+            CASE WHEN json_valid(species) THEN species END AS sp,
+            CASE WHEN json_valid(abilities) THEN CASE WHEN json_type(abilities) = 'ARRAY' THEN from_json(abilities, '[{"ability":{"name":"VARCHAR"},"is_hidden":"BOOLEAN","slot":"INTEGER"}]') END END AS a
+        FROM pokeapi_pokemon
+    )
+),
+creature AS (
+    SELECT *, hp + attack + defense + special_attack + special_defense + speed AS total FROM profile
+),
+chart AS (
+    SELECT * FROM (VALUES
+        ('normal', ['Fighting']::VARCHAR[], []::VARCHAR[], ['Ghost']::VARCHAR[], []::VARCHAR[], ['Ghost', 'Rock', 'Steel']::VARCHAR[], '#A8A77A', 'Normal', 'Physical', 1, 3, 8),
+        ('fire', ['Water', 'Ground', 'Rock']::VARCHAR[], ['Fire', 'Grass', 'Ice', 'Bug', 'Steel', 'Fairy']::VARCHAR[], []::VARCHAR[], ['Grass', 'Ice', 'Bug', 'Steel']::VARCHAR[], ['Water', 'Rock', 'Dragon']::VARCHAR[], '#EE8130', 'Primary Elemental', 'Special', 1, 9, 7),
+        ('water', ['Electric', 'Grass']::VARCHAR[], ['Fire', 'Water', 'Ice', 'Steel']::VARCHAR[], []::VARCHAR[], ['Fire', 'Ground', 'Rock']::VARCHAR[], ['Fire', 'Ground', 'Flying']::VARCHAR[], '#6390F0', 'Primary Elemental', 'Special', 1, 7, 8),
+        ('electric', ['Ground']::VARCHAR[], ['Electric', 'Flying', 'Steel']::VARCHAR[], []::VARCHAR[], ['Water', 'Flying']::VARCHAR[], ['Flying', 'Steel', 'Fairy']::VARCHAR[], '#F7D02C', 'Primary Elemental', 'Special', 1, 8, 5),
+        ('grass', ['Fire', 'Ice', 'Poison', 'Flying', 'Bug']::VARCHAR[], ['Water', 'Electric', 'Grass', 'Ground']::VARCHAR[], []::VARCHAR[], ['Water', 'Ground', 'Rock']::VARCHAR[], ['Poison', 'Flying', 'Bug']::VARCHAR[], '#7AC74C', 'Secondary Elemental', 'Special', 1, 7, 3),
+        ('ice', ['Fire', 'Fighting', 'Rock', 'Steel']::VARCHAR[], ['Ice']::VARCHAR[], []::VARCHAR[], ['Grass', 'Ground', 'Flying', 'Dragon']::VARCHAR[], ['Steel', 'Fire', 'Water']::VARCHAR[], '#96D9D6', 'Secondary Elemental', 'Special', 1, 8, 3),
+        ('fighting', ['Flying', 'Psychic', 'Fairy']::VARCHAR[], ['Bug', 'Rock', 'Dark']::VARCHAR[], []::VARCHAR[], ['Normal', 'Ice', 'Rock', 'Dark', 'Steel']::VARCHAR[], ['Flying', 'Psychic', 'Fairy']::VARCHAR[], '#C22E28', 'Physical', 'Physical', 1, 9, 5),
+        ('poison', ['Ground', 'Psychic']::VARCHAR[], ['Grass', 'Fighting', 'Poison', 'Bug', 'Fairy']::VARCHAR[], []::VARCHAR[], ['Grass', 'Fairy']::VARCHAR[], ['Ground', 'Ghost', 'Steel']::VARCHAR[], '#A33EA1', 'Biological', 'Physical', 1, 5, 7),
+        ('ground', ['Water', 'Grass', 'Ice']::VARCHAR[], ['Poison', 'Rock']::VARCHAR[], ['Electric']::VARCHAR[], ['Fire', 'Electric', 'Poison', 'Rock', 'Steel']::VARCHAR[], ['Flying', 'Bug', 'Grass']::VARCHAR[], '#E2BF65', 'Physical', 'Physical', 1, 9, 7),
+        ('flying', ['Electric', 'Ice', 'Rock']::VARCHAR[], ['Grass', 'Fighting', 'Bug']::VARCHAR[], ['Ground']::VARCHAR[], ['Grass', 'Fighting', 'Bug']::VARCHAR[], ['Steel', 'Electric', 'Rock']::VARCHAR[], '#A98FF3', 'Biological', 'Physical', 1, 8, 7),
+        ('psychic', ['Bug', 'Ghost', 'Dark']::VARCHAR[], ['Fighting', 'Psychic']::VARCHAR[], []::VARCHAR[], ['Fighting', 'Poison']::VARCHAR[], ['Steel', 'Dark', 'Normal']::VARCHAR[], '#F95587', 'Special', 'Special', 1, 7, 5),
+        ('bug', ['Fire', 'Flying', 'Rock']::VARCHAR[], ['Grass', 'Fighting', 'Ground']::VARCHAR[], []::VARCHAR[], ['Grass', 'Psychic', 'Dark']::VARCHAR[], ['Flying', 'Steel', 'Fire']::VARCHAR[], '#A6B91A', 'Biological', 'Physical', 1, 5, 3),
+        ('rock', ['Water', 'Grass', 'Fighting', 'Ground', 'Steel']::VARCHAR[], ['Normal', 'Fire', 'Poison', 'Flying']::VARCHAR[], []::VARCHAR[], ['Fire', 'Ice', 'Flying', 'Bug']::VARCHAR[], ['Fighting', 'Ground', 'Steel']::VARCHAR[], '#B6A136', 'Physical', 'Physical', 1, 8, 5),
+        ('ghost', ['Ghost', 'Dark']::VARCHAR[], ['Poison', 'Bug']::VARCHAR[], ['Normal', 'Fighting']::VARCHAR[], ['Psychic', 'Ghost']::VARCHAR[], ['Dark', 'Normal', 'Poison']::VARCHAR[], '#735797', 'Special', 'Physical', 1, 8, 8),
+        ('dragon', ['Ice', 'Dragon', 'Fairy']::VARCHAR[], ['Fire', 'Water', 'Electric', 'Grass']::VARCHAR[], []::VARCHAR[], ['Dragon']::VARCHAR[], ['Steel', 'Fairy']::VARCHAR[], '#6F35FC', 'Advanced', 'Special', 1, 7, 8),
+        ('dark', ['Fighting', 'Bug', 'Fairy']::VARCHAR[], ['Ghost', 'Dark']::VARCHAR[], ['Psychic']::VARCHAR[], ['Psychic', 'Ghost']::VARCHAR[], ['Fighting', 'Fairy', 'Bug']::VARCHAR[], '#705746', 'Special', 'Special', 2, 8, 7),
+        ('steel', ['Fire', 'Fighting', 'Ground']::VARCHAR[], ['Normal', 'Grass', 'Ice', 'Flying', 'Psychic', 'Bug', 'Rock', 'Dragon', 'Steel', 'Fairy']::VARCHAR[], ['Poison']::VARCHAR[], ['Ice', 'Rock', 'Fairy']::VARCHAR[], ['Fire', 'Electric', 'Water']::VARCHAR[], '#B7B7CE', 'Advanced', 'Physical', 2, 7, 10),
+        ('fairy', ['Poison', 'Steel']::VARCHAR[], ['Fighting', 'Bug', 'Dark']::VARCHAR[], ['Dragon']::VARCHAR[], ['Fighting', 'Dragon', 'Dark']::VARCHAR[], ['Poison', 'Steel', 'Fire']::VARCHAR[], '#D685AD', 'Special', 'Special', 6, 8, 10)
+    ) AS v(k, weaknesses, resistances, immunities, super_effective, defensive_synergy, type_color, type_category,
+           damage_category, generation_introduced, offensive_rating, defensive_rating)
+),
+prim AS (SELECT primary_type AS type_name, COUNT(*) AS num_primary FROM profile WHERE primary_type IS NOT NULL GROUP BY primary_type),
+sec AS (SELECT secondary_type AS type_name, COUNT(*) AS num_secondary FROM profile WHERE secondary_type IS NOT NULL GROUP BY secondary_type),
+c AS (
+    SELECT prim.type_name, num_primary, coalesce(num_secondary, 0) AS num_secondary,
+        num_primary + coalesce(num_secondary, 0) AS total_usage
+    FROM prim LEFT JOIN sec USING (type_name)
+),
+j AS (
+    SELECT c.*,
+        coalesce(weaknesses, []::VARCHAR[]) AS weaknesses, coalesce(resistances, []::VARCHAR[]) AS resistances,
+        coalesce(immunities, []::VARCHAR[]) AS immunities, coalesce(super_effective, []::VARCHAR[]) AS super_effective,
+        coalesce(defensive_synergy, []::VARCHAR[]) AS defensive_synergy,
+        coalesce(type_color, '#CCCCCC') AS type_color, coalesce(type_category, 'Other') AS type_category,
+        coalesce(damage_category, 'Physical') AS damage_category, coalesce(generation_introduced, 1) AS generation_introduced,
+        coalesce(offensive_rating, 6) AS offensive_rating, coalesce(defensive_rating, 6) AS defensive_rating
+    FROM c LEFT JOIN chart ON chart.k = lower(replace(trim(c.type_name), ' ', '-'))
+)
+SELECT md5(concat_ws('-', coalesce(CAST(type_name AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS type_key, CAST(row_number() OVER (ORDER BY type_name) AS INTEGER) AS type_id, type_name,
+    num_primary, num_secondary, total_usage, weaknesses, resistances, immunities, super_effective, defensive_synergy,
+    CAST(len(weaknesses) AS INTEGER) AS weakness_count, CAST(len(resistances) AS INTEGER) AS resistance_count,
+    CAST(len(immunities) AS INTEGER) AS immunity_count, CAST(len(super_effective) AS INTEGER) AS super_effective_count,
+    type_color, type_category, damage_category, CAST(generation_introduced AS INTEGER) AS generation_introduced,
+    CAST(offensive_rating AS INTEGER) AS offensive_rating, CAST(defensive_rating AS INTEGER) AS defensive_rating,
+    CAST(len(resistances) * 5 + len(immunities) * 10 - len(weaknesses) * 5 + len(super_effective) * 3 AS INTEGER) AS composite_value_score
+FROM j
