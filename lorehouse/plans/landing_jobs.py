@@ -99,11 +99,12 @@ def load_raw_tables(spark: SparkSession, records_path: str, out_folder: str | No
 
 
 def export_landed_csv(spark: SparkSession, records_path: str, out_folder: str | None = None) -> DataFrame:
-    """Write each dataset of each batch as CSV with a header; return what was written.
+    """Write each dataset of each batch as one CSV file with a header; return what was written.
 
     A dataset is the batch's usable records of one endpoint, one row per id
     (the first by page and position), with one column per field the
-    endpoint carries.  Empty datasets produce no files.
+    endpoint carries.  Empty datasets produce no files.  Files land in
+    ``<source>_<endpoint>/batch_id=<n>/`` under the job's attempt folder.
     """
     records = landing.read_records(spark, records_path)
     tag = publish.input_fingerprint(spark, records_path)
@@ -120,7 +121,9 @@ def export_landed_csv(spark: SparkSession, records_path: str, out_folder: str |
                 r[0] for r in mine.select(F.explode(F.map_keys("fields"))).distinct().collect() if r[0] != "id"
             )
             wide = mine.select("batch_id", "id", *[F.col("fields")[f].alias(f) for f in fields])
-            wide.write.partitionBy("batch_id").option("header", True).csv(f"{attempt}/{source}_{endpoint}")
+            # One file per batch: a file has one writer, so each batch's rows go to one task.
+            wide.repartition("batch_id").write.partitionBy("batch_id").option("header", True).csv(
+                f"{attempt}/{source}_{endpoint}")
         publish.mark_complete(spark, attempt)
         done = attempt
     return written_csv_summary(spark, done)

@@ -108,3 +108,20 @@ def test_digest_losses_count_dropped_rows(spark):
     got = [tuple(r) for r in landing.digest_losses(digest).collect()]
     assert got == [("netrunner", "cards", 1, 4, 2, 1)]
     assert [tuple(r) for r in landing.landing_losses(landing_jobs.parsed_records(_records(spark, rows))).collect()] == got
+
+
+def test_export_writes_one_csv_file_per_dataset_and_batch(spark, root_odd, scratch_dir):
+    out = os.path.join(scratch_dir, "csv")
+    summary = landing_jobs.export_landed_csv(spark, landing_jobs.records_path(root_odd), out)
+    attempt = [d for d in os.listdir(out) if d.startswith("attempt-")][0]
+    datasets = 0
+    for dataset in os.listdir(os.path.join(out, attempt)):
+        folder = os.path.join(out, attempt, dataset)
+        if not os.path.isdir(folder):
+            continue
+        for batch in os.listdir(folder):
+            if batch.startswith("batch_id="):
+                files = [f for f in os.listdir(os.path.join(folder, batch)) if f.endswith(".csv")]
+                assert len(files) == 1, (dataset, batch, files)
+                datasets += 1
+    assert datasets == summary.count()
