@@ -32,9 +32,15 @@ def build_session(
     app_name: str = "lorehouse",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    web_ui: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the models rely on."""
+    """Create (or reuse) a session with the settings the models rely on.
+
+    The Spark web UI stays off unless ``web_ui`` is set, so batch runs open
+    no port of their own.
+    """
     builder = SparkSession.builder.appName(app_name)
+    builder = builder.config("spark.ui.enabled", "true" if web_ui else "false")
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
