@@ -70,12 +70,24 @@ def _summary(spark: SparkSession, attempt: str, names: list[str], label: str) ->
     return out
 
 
-def build_warehouse(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
-    """Write every model in dependency order; one row per model with its row count and location."""
+def published_warehouse(spark: SparkSession, root: str, out_folder: str | None = None) -> tuple[Warehouse, str]:
+    """The warehouse with every model bound to its written table (built first when needed).
+
+    Returns the bound warehouse and the completed attempt folder.
+    """
     wh = Warehouse(spark, root)
     tag = publish.input_fingerprint(spark, *[table_path(root, t) for t in RAW_TABLES])
     folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/warehouse/{tag}"
     attempt = _publish(spark, folder, [(n, getattr(wh, n)) for n in WAREHOUSE_MODELS], wh.replace)
+    bound = Warehouse(spark, root)
+    for name in WAREHOUSE_MODELS:
+        bound.replace(name, spark.read.parquet(f"{attempt}/{name}"))
+    return bound, attempt
+
+
+def build_warehouse(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
+    """Write every model in dependency order; one row per model with its row count and location."""
+    _, attempt = published_warehouse(spark, root, out_folder)
     return _summary(spark, attempt, WAREHOUSE_MODELS, "model_name")
 
 
@@ -112,8 +124,13 @@ def report_sources(wh: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
 
 
 def refresh_report_sources(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
-    """Recompute and publish every dashboard source; one row per source with its row count."""
-    wh = Warehouse(spark, root)
+    """Recompute and publish every dashboard source from the published marts; one row per source.
+
+    The marts are read from the warehouse build (which runs first when its
+    input has no completed build), so each report reads written tables
+    instead of recomputing the models it depends on.
+    """
+    wh, _ = published_warehouse(spark, root)
     sources = report_sources(wh)
     tag = publish.input_fingerprint(spark, *[table_path(root, t) for t in RAW_TABLES])
     folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/report_sources/{tag}"

@@ -432,8 +432,12 @@ def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets:
                         "starship_id").join(
         people.select(F.col("people_id").alias("pilot_id"), F.col("name").alias("pilot_name"), "gender",
                       "birth_year", F.col("homeworld_id").try_cast("bigint").alias("_planet_id")), "pilot_id")
-    pilot_films = film_list_per(character_edges.withColumnRenamed("people_id", "pilot_id"), "pilot_id", films)
-    ship_films = film_list_per(starship_edges, "starship_id", films)
+    # Film lists only for the matched pilots and ships, not for everyone.
+    pilot_edges = character_edges.withColumnRenamed("people_id", "pilot_id").join(
+        matched.select("pilot_id").distinct(), "pilot_id", "left_semi")
+    ship_edges = starship_edges.join(matched.select("starship_id").distinct(), "starship_id", "left_semi")
+    pilot_films = film_list_per(pilot_edges, "pilot_id", films)
+    ship_films = film_list_per(ship_edges, "starship_id", films)
     stats = base.groupBy("pilot_id").agg(F.count_distinct("starship_id").alias("ships_piloted_count"),
                                          F.count_distinct("starship_class").alias("ship_class_versatility"))
     out = (
