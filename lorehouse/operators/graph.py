@@ -25,6 +25,10 @@ def closure(edges: DataFrame, max_depth: int = 32, checkpoint: bool = True) -> D
         F.col("node").alias("start_node"), F.col("node").alias("end_node"),
         F.lit(0).alias("distance"), F.array(F.col("node")).alias("path"),
     )
+    if checkpoint:
+        from ..sources.publish import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(edges.sparkSession)
     rounds = [frontier]
     for _ in range(max_depth):
         step = frontier.join(e, frontier["end_node"] == e["parent"]).select(

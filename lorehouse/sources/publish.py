@@ -89,3 +89,19 @@ def materialize(df, name: str, kind: str = "view", folder: str | None = None, cl
     out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
     out.write.parquet(target)
     return spark.read.parquet(target)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to.
+
+    Uses the session's checkpoint folder; only when none is set does it set
+    one under the shared warehouse folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or f"{shared_root(spark)}/lorehouse/checkpoints"
+    sc.setCheckpointDir(target)
+    return target
