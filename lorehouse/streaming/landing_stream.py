@@ -4,15 +4,21 @@ The raw state is kept in long form, one row per (source, endpoint, key,
 field) with the value last written and the arrival order of the batch that
 wrote it.  A micro-batch's writes merge into the state by keeping the latest
 write per field, which equals replaying every batch in order, whatever order
-the files arrive in.  Each merged state is written as a new version folder
-named after the micro-batch and marked complete; a micro-batch that is
-replayed after a failure finds its version already complete and does
-nothing, so the sink is idempotent.  Integer ids are assigned when the state
-is read, by the same per-endpoint rule as the batch landing.
+the files arrive in.
+
+The state is split into buckets by a hash of the record key.  A micro-batch
+rewrites only the buckets its records fall in: each epoch writes a new
+folder holding those buckets and, last, a marker naming the folder and the
+buckets it holds.  The current state takes every bucket from the latest
+complete epoch that wrote it.  A micro-batch replayed after a failure finds
+its epoch already complete and does nothing, so the sink is idempotent.
+Integer ids are assigned when the state is read, by the same per-endpoint
+rule as the batch landing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -26,19 +32,23 @@ STATE_SCHEMA = (
     "source string, endpoint string, key string, field string, value string, "
     "written_at struct<batch_at:timestamp,batch_id:bigint>"
 )
+DEFAULT_BUCKETS = 256
 
 
-def _read_marker(fs, jvm, marker) -> str:
-    stream = fs.open(marker)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("source", "endpoint", "key"), F.lit(buckets)).cast("int")
+
+
+def _read_text(fs, jvm, path) -> str:
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path)))
     try:
         return reader.readLine()
     finally:
         reader.close()
 
 
-def _versions(spark: SparkSession, state_folder: str) -> list[tuple[int, str]]:
-    """(epoch, data folder) of every complete state version, oldest first."""
+def _epochs(spark: SparkSession, state_folder: str) -> list[tuple[int, str, list[int]]]:
+    """(epoch, data folder, buckets written) of every complete epoch, oldest first."""
     fs, hpath, jvm = publish._fs(spark, state_folder)
     if not fs.exists(hpath):
         return []
@@ -48,22 +58,31 @@ def _versions(spark: SparkSession, state_folder: str) -> list[tuple[int, str]]:
         if status.isDirectory() and name.startswith("epoch-"):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), publish.MARKER)
             if fs.exists(marker):
-                data = _read_marker(fs, jvm, marker)
-                out.append((int(name.split("-", 1)[1]), f"{status.getPath().toString()}/{data}"))
+                info = json.loads(_read_text(fs, jvm, marker))
+                out.append((int(name.split("-", 1)[1]), f"{status.getPath().toString()}/{info['data']}", info["buckets"]))
     return sorted(out)
 
 
-def read_state(spark: SparkSession, state_folder: str) -> DataFrame:
-    """The latest complete state version (empty before the first micro-batch)."""
-    versions = _versions(spark, state_folder)
-    if not versions:
+def _latest_bucket_paths(spark: SparkSession, state_folder: str, only: set[int] | None = None) -> list[str]:
+    latest: dict[int, str] = {}
+    for _, data, buckets in _epochs(spark, state_folder):
+        for b in buckets:
+            if only is None or b in only:
+                latest[b] = f"{data}/bucket={b}"
+    return [latest[b] for b in sorted(latest)]
+
+
+def read_state(spark: SparkSession, state_folder: str, buckets: set[int] | None = None) -> DataFrame:
+    """The current state (of the given buckets only, when named)."""
+    paths = _latest_bucket_paths(spark, state_folder, buckets)
+    if not paths:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(versions[-1][1])
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
 def merge_micro_batch(
     spark: SparkSession, batch: DataFrame, epoch_id: int, state_folder: str,
-    key_fields: Mapping[str, str | None], link_sources: Sequence[str] = (),
+    key_fields: Mapping[str, str | None], link_sources: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge one micro-batch of landed records into the state (idempotent per epoch)."""
     target = f"{state_folder}/epoch-{epoch_id:012d}"
@@ -73,22 +92,22 @@ def merge_micro_batch(
     parsed = landing.parse_records(batch, key_fields, link_sources)
     digest = landing.digest_batches(parsed)
     writes = landing.field_writes(landing.keyed_winners(digest), landing.batch_fields(digest), "key")
-    state = read_state(spark, state_folder)
-    merged = landing.latest_writes(state.unionByName(writes), "key")
+    writes = writes.withColumn("bucket", _bucket(buckets))
+    # The touched bucket numbers are at most ``buckets`` small integers.
+    touched = sorted(r[0] for r in writes.select("bucket").distinct().collect())
+    state = read_state(spark, state_folder, set(touched)).withColumn("bucket", _bucket(buckets))
+    merged = landing.latest_writes(state.unionByName(writes), "key").withColumn("bucket", _bucket(buckets))
     data = f"data-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{target}/{data}")
-    # The marker is written last and names the data folder that completed.
+    merged.write.partitionBy("bucket").parquet(f"{target}/{data}")
+    # The marker is written last and names the data folder and its buckets.
     out = fs.create(jvm.org.apache.hadoop.fs.Path(hpath, publish.MARKER), False)
-    out.write(bytearray(data.encode()))
+    out.write(bytearray(json.dumps({"data": data, "buckets": touched}).encode()))
     out.close()
 
 
 def current_raw_state(spark: SparkSession, state_folder: str) -> DataFrame:
     """Final raw state in long form (source, endpoint, id, field, value)."""
-    versions = _versions(spark, state_folder)
-    if not versions:
-        return spark.createDataFrame([], "source string, endpoint string, id bigint, field string, value string")
-    state = spark.read.parquet(versions[-1][1])
+    state = read_state(spark, state_folder)
     ided = landing.with_ids(state)
     return ided.filter(F.col("value").isNotNull()).select("source", "endpoint", "id", "field", "value")
 
@@ -96,7 +115,7 @@ def current_raw_state(spark: SparkSession, state_folder: str) -> DataFrame:
 def start_landing_stream(
     spark: SparkSession, records_folder: str, state_folder: str, checkpoint_location: str,
     key_fields: Mapping[str, str | None], link_sources: Sequence[str] = (),
-    max_files_per_trigger: int | None = None, available_now: bool = False,
+    max_files_per_trigger: int | None = None, available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Stream record files from ``records_folder`` into the raw state."""
     reader = spark.readStream.schema(landing.RECORD_SCHEMA)
@@ -104,7 +123,7 @@ def start_landing_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(records_folder)
     writer = records.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(
-        lambda df, epoch: merge_micro_batch(spark, df, epoch, state_folder, key_fields, link_sources)
+        lambda df, epoch: merge_micro_batch(spark, df, epoch, state_folder, key_fields, link_sources, buckets)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -85,7 +85,7 @@ def test_stream_landing_matches_batch_replay(spark, root_odd, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     query = landing_stream.start_landing_stream(
         spark, incoming, state, os.path.join(scratch_dir, "stream-ck"), landing_jobs.KEY_FIELDS,
-        landing_jobs.LINK_SOURCES, max_files_per_trigger=1, available_now=True,
+        landing_jobs.LINK_SOURCES, max_files_per_trigger=1, available_now=True, buckets=8,
     )
     query.awaitTermination()
     streamed = landing_stream.current_raw_state(spark, state)
@@ -125,3 +125,15 @@ def test_export_writes_one_csv_file_per_dataset_and_batch(spark, root_odd, scrat
                 assert len(files) == 1, (dataset, batch, files)
                 datasets += 1
     assert datasets == summary.count()
+
+
+def test_stream_epoch_rerun_is_a_no_op(spark, root_odd, scratch_dir):
+    records = landing.read_records(spark, landing_jobs.records_path(root_odd)).filter("batch_id <= 2")
+    state = os.path.join(scratch_dir, "state")
+    landing_stream.merge_micro_batch(spark, records, 0, state, landing_jobs.KEY_FIELDS, landing_jobs.LINK_SOURCES, 8)
+    first = sorted(tuple(r) for r in landing_stream.current_raw_state(spark, state).collect())
+    # the same epoch delivered again, as after a restart, changes nothing
+    landing_stream.merge_micro_batch(spark, records, 0, state, landing_jobs.KEY_FIELDS, landing_jobs.LINK_SOURCES, 8)
+    assert sorted(tuple(r) for r in landing_stream.current_raw_state(spark, state).collect()) == first
+    written = [d for d in os.listdir(os.path.join(state, "epoch-000000000000")) if d.startswith("data-")]
+    assert len(written) == 1
