@@ -490,13 +490,13 @@ def star_wars_obt(spark: SparkSession, root: str) -> DataFrame:
 def character_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Saga appearance rows and creature count."""
     wh = _wh(spark, root)
-    return reports.character_distribution(wh.bridge_sw_characters_films(), wh.fact_pokemon())
+    return reports.character_distribution(wh.character_film_labels(), wh.fact_pokemon())
 
 
 def characters_per_film(spark: SparkSession, root: str) -> DataFrame:
     """Distinct characters per film by significance, role and alignment."""
     wh = _wh(spark, root)
-    return reports.characters_per_film(wh.dim_sw_films(), wh.bridge_sw_characters_films())
+    return reports.characters_per_film(wh.dim_sw_films(), wh.character_film_labels())
 
 
 def starship_scorecard(spark: SparkSession, root: str) -> DataFrame:

@@ -372,7 +372,8 @@ def bridge_sw_films_planets(films: DataFrame, planets: DataFrame, planet_edges:
     )
 
 
-def bridge_sw_characters_films(films: DataFrame, people: DataFrame, character_edges: DataFrame) -> DataFrame:
+def character_film_labels(films: DataFrame, people: DataFrame, character_edges: DataFrame) -> DataFrame:
+    """Person-by-film rows with the person's role, before appearance numbering."""
     rows = character_edges.select("film_id", F.col("people_id").alias("character_id")).join(
         films.select("film_id", F.col("title").alias("film_title"), "episode_id", "release_date"), "film_id"
     ).join(people.select(F.col("people_id").alias("character_id"), F.col("name").alias("character_name"),
@@ -384,13 +385,7 @@ def bridge_sw_characters_films(films: DataFrame, people: DataFrame, character_ed
            (F.col("gender").isNotNull() & F.col("birth_year").isNotNull(), "Notable")],
         "Minor",
     )
-    r = _appearances(rows.withColumn("character_role", tier), "character_id", films)
     role = F.col("character_role")
-    narrative = classify(
-        [((name == n) & ep.between(a, b), label) for n, a, b, label in lexicon.NARRATIVE_ROLES]
-        + [(role == "Protagonist/Antagonist", "Key Character"), (role == "Major", "Major Character")],
-        "Supporting Character",
-    )
     pivotal = None
     for n, a, b in lexicon.PIVOTAL_APPEARANCES:
         t = (name == n) & ep.between(a, b)
@@ -399,6 +394,22 @@ def bridge_sw_characters_films(films: DataFrame, people: DataFrame, character_ed
         ((role == "Protagonist/Antagonist") & pivotal, "Pivotal"), (role == "Protagonist/Antagonist", "Crucial"),
         (role == "Major", "Significant"), (role == "Supporting", "Important"),
     ], "Background")
+    labelled = rows.withColumn("character_role", tier)
+    return labelled.select(
+        "*",
+        _listed(name, lexicon.CHARACTER_ALIGNMENTS, "Neutral").alias("character_alignment"),
+        significance.alias("film_significance"),
+    )
+
+
+def bridge_sw_characters_films(films: DataFrame, labels: DataFrame) -> DataFrame:
+    r = _appearances(labels, "character_id", films)
+    name, ep, role = F.col("character_name"), F.col("episode_id"), F.col("character_role")
+    narrative = classify(
+        [((name == n) & ep.between(a, b), label) for n, a, b, label in lexicon.NARRATIVE_ROLES]
+        + [(role == "Protagonist/Antagonist", "Key Character"), (role == "Major", "Major Character")],
+        "Supporting Character",
+    )
     return r.select(
         surrogate_key("character_id", "film_id").alias("character_film_key"),
         surrogate_key("character_id").alias("character_key"), surrogate_key("film_id").alias("film_key"),
@@ -410,8 +421,8 @@ def bridge_sw_characters_films(films: DataFrame, people: DataFrame, character_ed
         (F.col("chronological_appearance_number") == 1).alias("is_first_chronological_appearance"),
         (F.col("release_order_appearance_number") == 1).alias("is_first_release_appearance"),
         narrative.alias("narrative_role"),
-        _listed(name, lexicon.CHARACTER_ALIGNMENTS, "Neutral").alias("character_alignment"),
-        significance.alias("film_significance"),
+        "character_alignment",
+        "film_significance",
     )
 
 
@@ -491,19 +502,20 @@ def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets:
     )
 
 
-def star_wars_obt(characters: DataFrame, planets: DataFrame, bridge: DataFrame, films: DataFrame) -> DataFrame:
+def star_wars_obt(characters: DataFrame, planets: DataFrame, character_edges: DataFrame, films: DataFrame) -> DataFrame:
     """Person-by-film wide table; people with no film keep one row.
 
     The homeworld is matched by planet name, so a name shared by several
-    planets yields one row per such planet.
+    planets yields one row per such planet.  Person-film pairs come straight
+    from the film-character links (one row per link, as in the bridge).
     """
     c = characters.select("character_key", "people_id", "character_name", "height_cm", "mass_kg", "hair_color",
                           "skin_color", "eye_color", "birth_year", "gender", "homeworld_name")
     p = planets.select("planet_key", "planet_id", F.col("planet_name").alias("homeworld_name"), "climate", "terrain",
                        "population")
-    cf = bridge.select("character_key", "film_key")
+    cf = character_edges.select("people_id", surrogate_key("film_id").alias("film_key"))
     f = films.select("film_key", "film_id", "film_title", "episode_id", "director", "release_date")
-    out = c.join(p, "homeworld_name", "left").join(cf, "character_key", "left").join(f, "film_key", "left")
+    out = c.join(p, "homeworld_name", "left").join(cf, "people_id", "left").join(f, "film_key", "left")
     return out.select(
         "character_key", "people_id", "character_name", "height_cm", "mass_kg", "hair_color", "skin_color",
         "eye_color", "birth_year", "gender", "planet_key", "planet_id", F.col("homeworld_name").alias("planet_name"),

@@ -301,11 +301,15 @@ class Warehouse:
         return saga_marts.bridge_sw_films_planets(self.stg_swapi_films(), self.stg_swapi_planets(), self.film_planet_edges())
 
     @model
-    def bridge_sw_characters_films(self):
-        return saga_marts.bridge_sw_characters_films(
+    def character_film_labels(self):
+        return saga_marts.character_film_labels(
             self.stg_swapi_films(), self.people_enriched(), self.film_character_edges()
         )
 
+    @model
+    def bridge_sw_characters_films(self):
+        return saga_marts.bridge_sw_characters_films(self.stg_swapi_films(), self.character_film_labels())
+
     @model
     def bridge_sw_starships_pilots(self):
         return saga_marts.bridge_sw_starships_pilots(
@@ -316,7 +320,7 @@ class Warehouse:
     @model
     def star_wars_obt(self):
         return saga_marts.star_wars_obt(
-            self.dim_sw_characters(), self.dim_sw_planets(), self.bridge_sw_characters_films(), self.dim_sw_films()
+            self.dim_sw_characters(), self.dim_sw_planets(), self.film_character_edges(), self.dim_sw_films()
         )
 
     # ------------------------------------------------------------- others
