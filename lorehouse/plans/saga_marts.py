@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import MEASURE, classify, ratio, surrogate_key, whole_or_null
 from ..operators.relational import co_occurrence, order_code, ordered_concat, spread_row_number
+from ..sources.publish import ensure_checkpoint_dir
 from . import lexicon
 
 FILM_ORDER = "episode_id ASC NULLS LAST, film_id ASC"
@@ -438,6 +439,10 @@ def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets:
     crew = character_edges.select("film_id", F.col("people_id").alias("pilot_id"))
     ships = starship_edges.select("film_id", "starship_id")
     matched = co_occurrence(crew, ships, "film_id", "pilot_id", "starship_id", F.broadcast(pairs))
+    # At most one row per listed pair: written once to the checkpoint folder so the
+    # three uses below do not each recompute the film links.
+    ensure_checkpoint_dir(spark)
+    matched = matched.checkpoint()
     base = matched.join(starships.select("starship_id", F.col("name").alias("starship_name"), "model",
                                          "manufacturer", "starship_class", F.col("cost_in_credits").alias("cost")),
                         "starship_id").join(
