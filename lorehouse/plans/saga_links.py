@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import MEASURE, bucket, classify, id_array, json_length, surrogate_key
+from ..functions import MEASURE, bucket, classify, json_length, surrogate_key
 from ..operators.relational import edges, reconcile_edges
 from . import lexicon
 
