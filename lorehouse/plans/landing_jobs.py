@@ -76,8 +76,10 @@ def raw_state(records: DataFrame) -> DataFrame:
 def load_raw_tables(spark: SparkSession, records_path: str, out_folder: str | None = None) -> DataFrame:
     """Land records into one raw table per endpoint and return the final state in long form.
 
-    The tables are written as one folder per (source, endpoint) under a
-    completed attempt folder; a rerun on the same input reuses it.
+    Written under a completed attempt folder (a rerun on the same input
+    reuses it): ``tables/`` the long-form state by source and endpoint,
+    ``raw/<source>_<endpoint>.parquet`` the wide raw tables, ``losses/`` the
+    dropped rows per batch.
     """
     records = landing.read_records(spark, records_path)
     tag = publish.input_fingerprint(spark, records_path)
@@ -92,6 +94,13 @@ def load_raw_tables(spark: SparkSession, records_path: str, out_folder: str | No
         digest = spark.read.parquet(f"{attempt}/digest")
         landing.replay_upserts(parsed, digest).write.partitionBy("source", "endpoint").parquet(f"{attempt}/tables")
         landing.digest_losses(digest).write.parquet(f"{attempt}/losses")
+        # One wide raw table per endpoint (id plus one text column per field), as
+        # the staging models read them.
+        long = spark.read.parquet(f"{attempt}/tables")
+        field_lists = long.groupBy("source", "endpoint").agg(F.sort_array(F.collect_set("field")).alias("fields"))
+        for row in field_lists.collect():
+            mine = long.filter((F.col("source") == row["source"]) & (F.col("endpoint") == row["endpoint"]))
+            landing.to_wide(mine, row["fields"]).write.parquet(f"{attempt}/raw/{row['source']}_{row['endpoint']}.parquet")
         publish.mark_complete(spark, attempt)
         done = attempt
     tables = spark.read.parquet(f"{done}/tables")

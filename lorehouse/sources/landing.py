@@ -259,3 +259,16 @@ def to_long(table: DataFrame, source: str, endpoint: str) -> DataFrame:
     return long.filter(F.col("value").isNotNull()).select(
         F.lit(source).alias("source"), F.lit(endpoint).alias("endpoint"), "id", "field", "value"
     )
+
+
+def to_wide(long: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One endpoint's long-form state as a raw table: ``id`` plus one text column per field.
+
+    A field an older record never received is NULL for it, so a field that
+    appears in a later batch becomes a new column.  ``fields`` is the
+    endpoint's field list (metadata, a few dozen names).
+    """
+    values = [f for f in fields if f != "id"]
+    return long.groupBy("id").pivot("field", values).agg(F.first("value")).select(
+        "id", *[F.col(f"`{f}`").cast("string").alias(f) for f in values]
+    )

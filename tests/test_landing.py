@@ -137,3 +137,26 @@ def test_stream_epoch_rerun_is_a_no_op(spark, root_odd, scratch_dir):
     assert sorted(tuple(r) for r in landing_stream.current_raw_state(spark, state).collect()) == first
     written = [d for d in os.listdir(os.path.join(state, "epoch-000000000000")) if d.startswith("data-")]
     assert len(written) == 1
+
+
+def test_wide_raw_tables_round_trip_to_the_long_state(spark, root_odd, scratch_dir):
+    out = os.path.join(scratch_dir, "landed")
+    long = landing_jobs.load_raw_tables(spark, landing_jobs.records_path(root_odd), out)
+    attempt = [d for d in os.listdir(out) if d.startswith("attempt-")][0]
+    raw = os.path.join(out, attempt, "raw")
+    tables = sorted(os.listdir(raw))
+    assert "swapi_people.parquet" in tables
+    back = None
+    for t in tables:
+        source, endpoint = t[: -len(".parquet")].split("_", 1)
+        wide = spark.read.parquet(os.path.join(raw, t))
+        assert wide.columns[0] == "id" and wide.select("id").distinct().count() == wide.count()
+        cols = [c for c in wide.columns if c != "id"]
+        one = wide.unpivot(["id"], cols, "field", "value").filter("value IS NOT NULL").select(
+            F.lit(source).alias("source"), F.lit(endpoint).alias("endpoint"), "id", "field", "value")
+        back = one if back is None else back.unionByName(one)
+    # A body's own "id" field is the table's integer id column, so it is compared apart.
+    fields = long.filter("field <> 'id'")
+    assert back.count() == fields.count() and back.exceptAll(fields).count() == 0
+    body_ids = long.filter("field = 'id'")
+    assert body_ids.filter(F.col("value") != F.col("id").cast("string")).count() == 0
