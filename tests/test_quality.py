@@ -57,3 +57,38 @@ def test_check_report_fuses_rules_and_sets_status(spark):
     )
     got = {r["check_name"]: (r["failures"], r["status"]) for r in q.check_report([suite]).collect()}
     assert got == {"v_not_null": (1, "warn"), "v_not_negative": (1, "error"), "unique_k": (1, "error")}
+
+
+def test_remaining_checks_catch_planted_rows(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y"), (4, None)], "k int, g string")
+    b = spark.createDataFrame([(1, "x"), (2, "y"), (3, "y")], "k int, g string")
+    assert q.cardinality_equality(a, "g", b, "g").count() > 0
+    assert q.cardinality_equality(a, "g", a, "g").count() == 0
+
+    groups = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "grp string, v int")
+    assert [r["grp"] for r in q.at_least_one(groups, "v", ["grp"]).collect()] == ["a"]
+    const = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2)], "grp string, v int")
+    assert [r["grp"] for r in q.not_constant(const, "v", ["grp"]).collect()] == ["a"]
+    assert [r["g"] for r in q.not_accepted_values(a, "g", ["y", None]).collect()] == ["y"]
+
+    ranges = spark.createDataFrame(
+        [("p", 0, 5), ("p", 5, 9), ("p", 8, 12), ("q", 3, 1), ("r", None, 4), ("s", 0, 2), ("s", 3, 4)],
+        "part string, lo int, hi int",
+    )
+    bad = sorted((r["part"], r["lo"]) for r in q.mutually_exclusive_ranges(ranges, "lo", "hi", ["part"]).collect())
+    assert bad == [("p", 5), ("q", 3), ("r", None)]
+    gaps = sorted((r["part"], r["lo"]) for r in
+                  q.mutually_exclusive_ranges(ranges, "lo", "hi", ["part"], gaps="not_allowed").collect())
+    assert ("s", 0) in gaps
+
+
+def test_freshness_passes_and_warns(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("2020-05-01",), ("2011-01-01",), (None,)], "d string").select(F.to_date("d").alias("d"))
+    ok = q.freshness(df, "d", F.to_date(F.lit("2029-06-30"))).first()
+    assert ok["status"] == "pass" and str(ok["comparison_date"]) == "2019-06-30"
+    late = q.freshness(df, "d", F.to_date(F.lit("2031-01-01"))).first()
+    assert late["status"] == "warn"
+    empty = q.freshness(df.filter("d IS NULL"), "d", F.to_date(F.lit("2020-01-01"))).first()
+    assert empty["status"] == "warn"
