@@ -178,6 +178,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     Implemented as a ``min_by`` aggregate over a struct of the row rather than
     a ranking window: the partial aggregate keeps one row per key and task
     before the shuffle, so a key with millions of copies costs one row.
+    ``order`` holds plain columns (not ``asc``/``desc`` sort orders).
     """
     others = [c for c in df.columns if c not in keys]
     ordering = F.struct(*[o for o in order])
@@ -192,8 +193,14 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return picked.select(*keys, "_row.*")
 
 
-def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    return first_per_key(df, partition_by, order_by)
+def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
+                descending: bool = False) -> DataFrame:
+    """The best row per key: the first by ``order_by`` (plain columns, compared together),
+    or the last when ``descending``.  End ``order_by`` in a unique column for a
+    deterministic pick.
+    """
+    pick = last_per_key if descending else first_per_key
+    return pick(df, partition_by, order_by)
 
 
 def appearance_order(df: DataFrame, entity: str, *order: Column) -> Column:

@@ -119,3 +119,42 @@ def test_order_code_orders_like_the_keys(spark):
     code = r.order_code((F.col("a"), -(2**31), 2**31 - 1), (F.col("b"), -(2**63), 2**63 - 1))
     by_code = [(x["a"], x["b"]) for x in df.orderBy(code).collect()]
     assert by_code == sorted(rows)
+
+
+def test_general_pivot_and_column_values(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (2, "b"), (3, None)], "k int, c string")
+    got = {x["k"]: (x["n_a"], x["n_b"]) for x in r.pivot(df, ["k"], "c", ["a", "b"], prefix="n_").collect()}
+    assert got == {1: (2, 1), 2: (0, 1), 3: (0, 0)}
+    top = [(x["c"], x["count"]) for x in r.column_values(df, "c", limit=2).collect()]
+    assert top == [("a", 2), ("b", 2)]
+
+
+def test_union_helpers(spark):
+    a = spark.createDataFrame([(1, "x")], "k int, s string")
+    b = spark.createDataFrame([(2, 3.5)], "k int, d double")
+    u = r.union_relations({"a": a, "b": b}, "_source")
+    assert sorted(u.columns) == ["_source", "d", "k", "s"]
+    assert sorted((x["_source"], x["k"]) for x in u.collect()) == [("a", 1), ("b", 2)]
+    conformed = r.conform_union([a.withColumnRenamed("s", "v"), b.withColumnRenamed("d", "v")], [("k", "bigint"), ("v", "string")])
+    assert sorted(tuple(x) for x in conformed.collect()) == [(1, "x"), (2, "3.5")]
+    assert r.except_distinct(conformed, conformed.filter("k = 1")).count() == 1
+
+
+def test_neighbour_and_deduplicate(spark):
+    df = spark.createDataFrame([("u", 1, "a"), ("u", 2, "b"), ("v", 1, "c")], "user string, version int, val string")
+    prev = {(x["user"], x["version"]): x["p"] for x in df.select("user", "version", r.neighbour("val", ["user"], [F.col("version")]).alias("p")).collect()}
+    assert prev == {("u", 1): None, ("u", 2): "a", ("v", 1): None}
+    newest = {x["user"]: x["version"] for x in r.deduplicate(df, ["user"], [F.col("version")], descending=True).collect()}
+    assert newest == {"u": 2, "v": 1}
+
+
+def test_humanize_extract_digits_width_bucket(spark):
+    from decimal import Decimal
+
+    from lorehouse import functions as lf
+
+    df = spark.createDataFrame([(1500.0, "12abc34", 5.0), (2500000.0, "x7", 12.0), (None, None, -1.0)], "v double, s string, w double")
+    got = [tuple(x) for x in df.select(lf.humanize("v"), lf.extract_digits("s"), lf.extract_digits("s", "all"),
+                                       lf.width_bucket("w", 0, 10, 5)).collect()]
+    assert got == [("1.5K", 12, 1234, 3), ("2.5M", None, 7, 6), (None, None, None, 0)]
+    assert Decimal("1") == Decimal("1")
