@@ -349,7 +349,8 @@ def bridge_pokemon_moves(profile: DataFrame, moves: DataFrame) -> DataFrame:
         F.coalesce(F.get(F.col("m.version_group_details"), 0)["level_learned_at"], F.lit(0)).alias("level_learned_at"),
     )
     move_types = moves.select(F.col("move_name"), json_path("type", "name").alias("catalog_type"))
-    move_types = first_per_key(move_types.filter(F.col("move_name").isNotNull()), ["move_name"], [F.col("catalog_type")])
+    known = move_types.filter(F.col("move_name").isNotNull() & F.col("catalog_type").isNotNull())
+    move_types = first_per_key(known, ["move_name"], [F.col("catalog_type")])
     joined = rows.join(move_types, "move_name", "left").withColumn(
         "move_type", F.coalesce("entry_type", "catalog_type"))
     mt, name, pname, method = F.col("move_type"), F.col("move_name"), F.col("pokemon_name"), F.col("learn_method")
