@@ -336,46 +336,69 @@ def ordered_position(dim: DataFrame, key: str, *order: Column, name: str = "posi
     return dim.orderBy(*order).select(key, F.monotonically_increasing_id().alias(name))
 
 
-def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "row_number",
-                      count_name: str | None = None, buckets: int = 64,
-                      sample: DataFrame | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Row number within ``entity`` by ``position``, safe for an entity that holds most rows.
-
-    Positions are cut into ``buckets`` ranges at approximate quantiles of the
-    data.  Rows are counted per (entity, range), running totals over those
-    few counts give each range's offset, and rows are numbered within
-    (entity, range) only, so a hot entity is spread over all ranges.  Ties
-    in ``position`` are numbered in an arbitrary order, as in a window.
-    Optionally adds the entity's row count as ``count_name``.  Rows with equal
-    positions are ordered by the ``tiebreak`` columns.
-
-    ``sample`` (a DataFrame with the same ``position`` column, such as the
-    dimension the positions come from) supplies the quantiles when it is
-    cheaper to scan than ``df``; rows of a hot entity that are distinct
-    dimension members are still spread evenly.
+def spread_row_numbers(df: DataFrame, entity: str, orders: Sequence[tuple[str, str]],
+                       count_name: str | None = None, buckets: int = 64,
+                       sample: DataFrame | None = None, tiebreak: Sequence[str] = (),
+                       checkpoint: bool = True) -> DataFrame:
+    """Row numbers within ``entity`` for several orders at once, safe for a hot entity.
+
+    ``orders`` lists (position column, output name).  Each position is cut
+    into ``buckets`` ranges at approximate quantiles (of ``sample`` when
+    given, such as the dimension the positions come from, else of ``df``).
+    One aggregation counts rows per (entity, order, range); running totals
+    over those few counts give each range's offset; rows are numbered within
+    (entity, range) only, so a hot entity is spread over all ranges.  Rows
+    with equal positions are ordered by the ``tiebreak`` columns.  The counts
+    are checkpointed (unless ``checkpoint`` is false), so the input is read
+    twice (counts and numbering) whatever the number of orders.  Optionally
+    adds the entity's row count as ``count_name``.
     """
     fractions = [i / buckets for i in range(1, buckets)]
     source = sample if sample is not None else df
-    bounds = source.select(F.percentile_approx(F.col(position), fractions, 10000)).scalar()
-    # Index of the range holding the position: its place among the sorted bounds.
-    merged = F.sort_array(F.array_union(bounds, F.array(F.col(position))))
-    cut = df.withColumn("_range", F.array_position(merged, F.col(position)) - 1)
-    counts = cut.groupBy(entity, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(entity).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = source.select(*[
+        F.percentile_approx(F.col(pos), fractions, 10000).alias(f"_b{i}") for i, (pos, _) in enumerate(orders)
+    ])
+    cut = df
+    for i, (pos, _) in enumerate(orders):
+        # Index of the range holding the position: its place among the sorted bounds.
+        merged = F.sort_array(F.array_union(bounds.select(f"_b{i}").scalar(), F.array(F.col(pos))))
+        cut = cut.withColumn(f"_range{i}", F.array_position(merged, F.col(pos)) - 1)
+    per_order = cut.select(entity, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_order"), F.col(f"_range{i}").alias("_range")) for i in range(len(orders))
+    ])).alias("_o")).select(entity, "_o._order", "_o._range")
+    counts = per_order.groupBy(entity, "_order", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    if checkpoint:
+        # The counts (a few rows per entity) are written once, so the offsets of
+        # every order read them instead of recomputing the input.
+        from ..sources.publish import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(df.sparkSession)
+        counts = counts.checkpoint()
+    before = Window.partitionBy(entity, "_order").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col(entity).alias("_entity"), F.col("_range").alias("_o_range"),
+        F.col(entity).alias("_entity"), "_order", F.col("_range").alias("_o_range"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(entity)).alias("_total"),
+        F.sum("_n").over(Window.partitionBy(entity, "_order")).alias("_total"),
     )
-    local = F.row_number().over(
-        Window.partitionBy(entity, "_range").orderBy(F.col(position), *[F.col(c) for c in tiebreak]))
-    # NULL entities form a group of their own, as in a window, so the join is NULL-safe.
-    on = F.col(entity).eqNullSafe(F.col("_entity")) & (F.col("_range") == F.col("_o_range"))
-    numbered = cut.withColumn("_local", local).join(offsets, on).drop("_entity", "_o_range")
-    out = numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-    if count_name:
-        out = out.withColumn(count_name, F.col("_total"))
-    return out.drop("_range", "_local", "_offset", "_total")
+    out = cut
+    for i, (pos, name) in enumerate(orders):
+        w = Window.partitionBy(entity, f"_range{i}").orderBy(F.col(pos), *[F.col(c) for c in tiebreak])
+        mine = offsets.filter(F.col("_order") == i).drop("_order")
+        # NULL entities form a group of their own, as in a window, so the join is NULL-safe.
+        on = F.col(entity).eqNullSafe(F.col("_entity")) & (F.col(f"_range{i}") == F.col("_o_range"))
+        out = out.withColumn("_local", F.row_number().over(w)).join(mine, on)
+        out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        if i == 0 and count_name:
+            out = out.withColumn(count_name, F.col("_total"))
+        out = out.drop("_entity", "_o_range", "_offset", "_total", "_local")
+    return out.drop(*[f"_range{i}" for i in range(len(orders))])
+
+
+def spread_row_number(df: DataFrame, entity: str, position: str, name: str = "row_number",
+                      count_name: str | None = None, buckets: int = 64,
+                      sample: DataFrame | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Row number within ``entity`` by ``position``; see ``spread_row_numbers``."""
+    return spread_row_numbers(df, entity, [(position, name)], count_name, buckets, sample, tiebreak)
 
 
 def order_code(*parts: tuple[Column, int, int]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MEASURE, classify, ratio, surrogate_key, whole_or_null
-from ..operators.relational import co_occurrence, order_code, ordered_concat, spread_row_number
+from ..operators.relational import co_occurrence, order_code, ordered_concat, spread_row_numbers
 from ..sources.publish import ensure_checkpoint_dir
 from . import lexicon
 
@@ -336,10 +336,11 @@ def _appearances(rows: DataFrame, entity: str, films: DataFrame) -> DataFrame:
     # Quantiles come from the film table: an entity's rows are distinct films, so
     # ranges of films split even the most frequent entity evenly.
     film_codes = films.select("film_id", "episode_id", "release_date").select(*codes)
-    ranked = spread_row_number(placed, entity, "_chrono_pos", "chronological_appearance_number",
-                               "entity_film_count", sample=film_codes, tiebreak=["_copy"])
-    ranked = spread_row_number(ranked, entity, "_release_pos", "release_order_appearance_number",
-                               sample=film_codes, tiebreak=["_copy"])
+    ranked = spread_row_numbers(
+        placed, entity,
+        [("_chrono_pos", "chronological_appearance_number"), ("_release_pos", "release_order_appearance_number")],
+        "entity_film_count", sample=film_codes, tiebreak=["_copy"],
+    )
     total = films.select(F.count_distinct("film_id")).scalar()
     return ranked.drop("_chrono_pos", "_release_pos", "_copy").withColumn("total_films", total)
 
