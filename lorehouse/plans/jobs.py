@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.landing import read_records
-from . import build, checks, landing_jobs, reports
+from . import build, checks, landing_jobs, reports, saga_links
 from .warehouse import Warehouse
 
 
@@ -146,9 +146,7 @@ def homeworld_edges(spark: SparkSession, root: str) -> DataFrame:
 def homeworld_orphans(spark: SparkSession, root: str) -> DataFrame:
     """People whose homeworld names no planet."""
     wh = _wh(spark, root)
-    from .saga_links import homeworld_orphans as orphans
-
-    return orphans(wh.raw("swapi_people"), wh.stg_swapi_planets())
+    return saga_links.homeworld_orphans(wh.raw("swapi_people"), wh.stg_swapi_planets())
 
 
 def starship_pilot_edges(spark: SparkSession, root: str) -> DataFrame:

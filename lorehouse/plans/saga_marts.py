@@ -18,11 +18,14 @@ from . import lexicon
 FILM_ORDER = "episode_id ASC NULLS LAST, film_id ASC"
 
 
-def film_list_per(edges: DataFrame, key: str, films: DataFrame) -> DataFrame:
-    """(key, film_count, film_list): distinct films per entity, titles in episode order."""
-    linked = edges.select(key, "film_id").distinct().join(
-        films.select("film_id", "title", "episode_id"), "film_id"
-    )
+def film_list_per(edges: DataFrame, key: str, films: DataFrame, distinct: bool = True) -> DataFrame:
+    """(key, film_count, film_list): distinct films per entity, titles in episode order.
+
+    Pass ``distinct=False`` for edge sets that hold each pair once already
+    (reconciled craft links), which saves a shuffle.
+    """
+    pairs = edges.select(key, "film_id")
+    linked = (pairs.distinct() if distinct else pairs).join(films.select("film_id", "title", "episode_id"), "film_id")
     return linked.groupBy(key).agg(
         F.count(F.lit(1)).alias("film_count"),
         ordered_concat("title", ", ", FILM_ORDER).alias("film_list"),
@@ -30,7 +33,7 @@ def film_list_per(edges: DataFrame, key: str, films: DataFrame) -> DataFrame:
 
 
 def fact_starships(starships: DataFrame, films: DataFrame, film_starship_edges: DataFrame) -> DataFrame:
-    per_ship = film_list_per(film_starship_edges, "starship_id", films)
+    per_ship = film_list_per(film_starship_edges, "starship_id", films, distinct=False)
     ships = starships.select(
         "starship_id",
         F.col("name").alias("starship_name"),
@@ -118,8 +121,8 @@ def _trilogy(ep, other="Anthology Films"):
                      (ep.between(7, 9), "Sequel Trilogy")], other)
 
 
-def _with_film_list(base: DataFrame, key: str, edges: DataFrame, films: DataFrame) -> DataFrame:
-    per = film_list_per(edges, key, films)
+def _with_film_list(base: DataFrame, key: str, edges: DataFrame, films: DataFrame, distinct: bool = True) -> DataFrame:
+    per = film_list_per(edges, key, films, distinct)
     out = base.join(per, key, "left")
     return out.withColumn("film_count", F.coalesce("film_count", F.lit(0)).cast("bigint")).withColumn(
         "film_list", F.coalesce("film_list", F.lit("None")))
@@ -257,7 +260,7 @@ def dim_sw_species(species: DataFrame, species_edges: DataFrame, character_edges
 
 def dim_sw_vehicles(vehicles: DataFrame, films: DataFrame, vehicle_edges: DataFrame) -> DataFrame:
     """Vehicle dimension with its own size, purpose, terrain and faction rules and an effectiveness score."""
-    out = _with_film_list(vehicles, "vehicle_id", vehicle_edges, films)
+    out = _with_film_list(vehicles, "vehicle_id", vehicle_edges, films, distinct=False)
     cls, name = F.col("vehicle_class"), F.col("vehicle_name")
     lname = F.lower(name)
     size = classify([(cls.ilike("%walker%"), "Very Large"), (cls.ilike("%transport%"), "Large"),
@@ -454,7 +457,7 @@ def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets:
         matched.select("pilot_id").distinct(), "pilot_id", "left_semi")
     ship_edges = starship_edges.join(matched.select("starship_id").distinct(), "starship_id", "left_semi")
     pilot_films = film_list_per(pilot_edges, "pilot_id", films)
-    ship_films = film_list_per(ship_edges, "starship_id", films)
+    ship_films = film_list_per(ship_edges, "starship_id", films, distinct=False)
     stats = base.groupBy("pilot_id").agg(F.count_distinct("starship_id").alias("ships_piloted_count"),
                                          F.count_distinct("starship_class").alias("ship_class_versatility"))
     out = (
