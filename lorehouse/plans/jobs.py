@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources import landing
 from ..sources.landing import read_records
 from . import build, checks, landing_jobs, reports, saga_links
 from .warehouse import Warehouse
@@ -567,3 +568,9 @@ def locations_by_universe(spark: SparkSession, root: str) -> DataFrame:
 def pokemon_stats_by_ability_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per primary type over creature-by-ability rows: count and total-stat mean, min and max."""
     return reports.pokemon_stats_by_ability_rows(_wh(spark, root).pokemon_ability_rows())
+
+
+def landing_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Rows dropped at landing per source, endpoint and batch: unparsable bodies and NULL keys."""
+    records = read_records(spark, landing_jobs.records_path(root))
+    return landing.digest_losses(landing.digest_batches(landing_jobs.parsed_records(records)))
