@@ -160,3 +160,31 @@ def test_wide_raw_tables_round_trip_to_the_long_state(spark, root_odd, scratch_d
     assert back.count() == fields.count() and back.exceptAll(fields).count() == 0
     body_ids = long.filter("field = 'id'")
     assert body_ids.filter(F.col("value") != F.col("id").cast("string")).count() == 0
+
+
+def test_clean_links_on_odd_values(spark):
+    # made-up record fields for the test
+    df = spark.createDataFrame([({
+        "homeworld": "https://x.example/api/planets/12",
+        "films": '["https://x.example/api/films/3/","https://x.example/api/films/4"]',
+        "url": "https://x.example/api/people/1",
+        "name": "[not a list",
+        "note": "plain text",
+        "kept": "https://x.example/api/planets/",
+    },)], "fields map<string,string>")
+    got = df.select(landing.clean_links(F.col("fields")).alias("f")).first()["f"]
+    assert got["homeworld"] == "12"
+    assert got["films"] == '["https://x.example/api/films/3/","4"]'
+    assert got["url"] == "https://x.example/api/people/1"
+    assert got["name"] == "[not a list" and got["note"] == "plain text"
+    assert got["kept"] == "https://x.example/api/planets/"
+
+
+def test_to_wide_adds_later_fields_as_null_columns(spark):
+    long = spark.createDataFrame(
+        [(1, "name", "A"), (1, "mass", "70"), (2, "name", "B"), (2, "affiliation", "x")],
+        "id bigint, field string, value string",
+    )
+    wide = landing.to_wide(long, ["affiliation", "id", "mass", "name"])
+    assert wide.columns == ["id", "affiliation", "mass", "name"]
+    assert sorted(tuple(x) for x in wide.collect()) == [(1, None, "70", "A"), (2, "x", None, "B")]

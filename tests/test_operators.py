@@ -158,3 +158,18 @@ def test_humanize_extract_digits_width_bucket(spark):
                                        lf.width_bucket("w", 0, 10, 5)).collect()]
     assert got == [("1.5K", 12, 1234, 3), ("2.5M", None, 7, 6), (None, None, None, 0)]
     assert Decimal("1") == Decimal("1")
+
+
+def test_spread_row_numbers_two_orders_match_windows(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(1 if i % 3 else rnd.randint(2, 30), rnd.randint(0, 10**6), rnd.randint(0, 10**6), i) for i in range(2500)]
+    df = spark.createDataFrame(rows, "e int, a long, b long, t int")
+    got = r.spread_row_numbers(df, "e", [("a", "ra"), ("b", "rb")], "n", buckets=8, tiebreak=["t"], checkpoint=False)
+    got = {x["t"]: (x["ra"], x["rb"], x["n"]) for x in got.collect()}
+    wa = Window.partitionBy("e").orderBy("a", "t")
+    wb = Window.partitionBy("e").orderBy("b", "t")
+    brute = df.select("t", F.row_number().over(wa).alias("ra"), F.row_number().over(wb).alias("rb"),
+                      F.count(F.lit(1)).over(Window.partitionBy("e")).alias("n"))
+    assert got == {x["t"]: (x["ra"], x["rb"], x["n"]) for x in brute.collect()}
