@@ -100,3 +100,15 @@ def test_iso_date_and_ten_years_before(spark):
 
 def test_text_to_flag(spark):
     assert _one_col(spark, ["true", "T", "1", "True", "no", None], lf.text_to_flag) == [True, True, True, True, False, False]
+
+
+def test_guards_with_defaults_and_lookups(spark):
+    df = spark.createDataFrame([("12",), ("x",), (None,)], "v string")
+    got = [r[0] for r in df.select(lf.guarded_number("v", r"\A[0-9]+\z", "int", default=0)).collect()]
+    assert got == [12, 0, 0]
+    codes = spark.createDataFrame([("a",), ("z",), (None,)], "c string")
+    got = [tuple(r) for r in codes.select(lf.lookup("c", {"a": "Alpha"}), lf.lookup("c", {"a": "Alpha"}, "Other")).collect()]
+    assert got == [("Alpha", "Alpha"), (None, "Other"), (None, "Other")]
+    b = spark.createDataFrame([(5,), (50,), (None,)], "x int")
+    bands = [r[0] for r in b.select(lf.bucket("x", [(">=", 40, "High")], "Low", null_label="None")).collect()]
+    assert bands == ["Low", "High", "None"]

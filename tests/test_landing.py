@@ -188,3 +188,21 @@ def test_to_wide_adds_later_fields_as_null_columns(spark):
     wide = landing.to_wide(long, ["affiliation", "id", "mass", "name"])
     assert wide.columns == ["id", "affiliation", "mass", "name"]
     assert sorted(tuple(x) for x in wide.collect()) == [(1, None, "70", "A"), (2, "x", None, "B")]
+
+
+def test_batch_table_and_evolving_upserts_match_the_replay(spark):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    rows = [
+        ("netrunner", "cards", "1", 1, t1, 0, 0, t1, "u", '{"code": "1", "title": "A", "cost": 2}'),
+        ("netrunner", "cards", "2", 1, t1, 0, 1, t1, "u", '{"code": "2", "title": "B", "cost": 3}'),
+        ("netrunner", "cards", "1", 2, t2, 0, 0, t2, "u", '{"code": "1", "title": "A2", "flavor": "new"}'),
+    ]
+    records = _records(spark, rows)
+    first = landing.batch_table(landing_jobs.parsed_records(records.filter("batch_id = 1")))
+    second = landing.batch_table(landing_jobs.parsed_records(records.filter("batch_id = 2")))
+    state = landing.upsert(first, second)
+    long = landing.to_long(state, "netrunner", "cards").filter("field <> 'code'")
+    replay = landing.replay_upserts(landing_jobs.parsed_records(records)).filter("field <> 'code'")
+    assert sorted(tuple(x) for x in long.collect()) == sorted(tuple(x) for x in replay.collect())
