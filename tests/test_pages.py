@@ -60,3 +60,15 @@ def test_sort_by_rank_and_union_distinct(spark):
 def test_with_audit_literal(spark):
     df = lf.with_audit(spark.range(1), "loaded_at", "2025-01-01 00:00:00")
     assert str(df.select(F.col("loaded_at").cast("string")).first()[0]) == "2025-01-01 00:00:00"
+
+
+def test_export_csv_skips_empty_frames_and_writes_headers(spark, scratch_dir):
+    frames = {
+        "cards": spark.createDataFrame([(1, "a")], "id bigint, title string"),
+        "rulings": spark.createDataFrame([], "id bigint, text string"),
+    }
+    folder = os.path.join(scratch_dir, "export")
+    assert pages.export_csv(frames, folder) == ["cards"]
+    back = spark.read.option("header", True).csv(os.path.join(folder, "cards"))
+    assert back.columns == ["id", "title"] and back.count() == 1
+    assert not os.path.exists(os.path.join(folder, "rulings"))
