@@ -72,3 +72,16 @@ def test_export_csv_skips_empty_frames_and_writes_headers(spark, scratch_dir):
     back = spark.read.option("header", True).csv(os.path.join(folder, "cards"))
     assert back.columns == ["id", "title"] and back.count() == 1
     assert not os.path.exists(os.path.join(folder, "rulings"))
+
+
+def test_materialize_series_and_with_total(spark, scratch_dir):
+    from lorehouse.sources import publish
+
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "k int, v string")
+    view = publish.materialize(df, "lorehouse_test_view", "view")
+    assert spark.table("lorehouse_test_view").count() == 2 and view.count() == 2
+    table = publish.materialize(df, "things", "table", folder=os.path.join(scratch_dir, "tables"), cluster_by=["k"])
+    assert sorted(tuple(x) for x in table.collect()) == [(1, "a"), (2, "b")]
+    assert [x[0] for x in r.series(spark, 4).collect()] == [1, 2, 3, 4]
+    totals = r.with_total(df, df.groupBy().count(), "n").collect()
+    assert {x["n"] for x in totals} == {2}
