@@ -8,6 +8,9 @@ runtime statistics.
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -53,16 +56,18 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
+    """The shared folder the session names for checkpoints and staged tables.
 
-    Jobs that cut lineage write there, never to a machine-local folder.
+    Jobs that cut lineage write there.  Where none is named, a session that
+    runs in this one process gets a scratch folder; on a cluster, where
+    executors could not see such a folder, that is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(configured)
+        if not re.fullmatch(r"local(\[[^-]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="lorehouse-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
