@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from lorehouse.llm.storage import stored
 from lorehouse.llm.words import WORD_PATTERN
 
-RANGE_ROWS = 20_000
+RANGE_ROWS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -54,7 +55,7 @@ def _laid_out(rows: DataFrame, weights: tuple[int, ...], most: float, seed: int)
         .withColumn("spot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "tie", "size"), 11))
         .withColumn("range", F.floor(F.col("spot") * F.lit(ranges / 2.0**53)))
     )
-    sums = placed.groupBy("group", "range").agg(F.sum("size").alias("range_size"), F.first("source").alias("source"))
+    sums = stored(placed.groupBy("group", "range").agg(F.sum("size").alias("range_size"), F.first("source").alias("source")), "ranges")
     sizes = sums.groupBy("group").agg(F.sum("range_size").alias("source_size"), F.first("source").alias("source"))
     targets = source_targets(sizes, weights, most).select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("group"), "source_size", "target")
     begins = (

@@ -148,7 +148,7 @@ def text_scores(
     common = singles.orderBy(F.desc("seen"), "word").limit(common_words).toArrow()
     order = np.argsort(common.column("word").to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast(
-        (build_filter(grams, filter_bytes), np.append(common.column("word").to_numpy().view(np.uint64)[order], 0), np.append(common.column("seen").to_numpy()[order], 0))
+        (build_filter(grams, filter_bytes), np.append(common.column("word").to_numpy().view(np.uint64)[order], np.uint64(0)), np.append(common.column("seen").to_numpy()[order], 0))
     )
     floor = float(total + distinct + 1)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorehouse.llm import language, mixture, ngrams, quality, search, simhash, toxicity, vectors
+from lorehouse.llm import language, lines, mixture, ngrams, pieces, quality, search, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,11 +19,23 @@ def _remainder(divisor: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
 
 
+def vocabulary(folder: str | None = None, name: str = "piece_bpe_32k.model") -> pieces.Vocabulary:
+    """The piece vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return pieces.Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
 def top_k_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     return search.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document and the text they decode to."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    known = vocabulary()
+    return pieces.decode(pieces.encode(documents, known), known).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is held out."""
     labels = _table(spark, root, "labels").filter(_remainder(4) != 2)
@@ -63,3 +77,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Number of near duplicates and group of every embedding."""
     return vectors.near_vectors(_table(spark, root, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that occur earlier, and how many those were."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    count = lambda text: F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0))
+    cut = lines.without_repeated_lines(documents.withColumn("n_lines", count(F.col("text"))))
+    return cut.select("doc_id", "n_lines", "text")

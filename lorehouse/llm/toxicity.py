@@ -141,7 +141,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
                 terms, owners = terms_of(words)
                 likely = np.flatnonzero(marks[terms >> np.uint64(44)])
                 place = np.searchsorted(vocabulary, terms[likely])
-                real = np.append(vocabulary, 0)[place] == terms[likely]
+                real = np.append(vocabulary, np.uint64(0))[place] == terms[likely]
                 pairs, counts = np.unique(owners[likely[real]] * len(vocabulary) + place[real], return_counts=True)
                 owner, term = np.divmod(pairs, max(1, len(vocabulary)))
                 offsets = pa.array(np.searchsorted(owner, np.arange(size + 1)), pa.int32())
