@@ -82,8 +82,8 @@ class Lines:
         return total[np.maximum(self.ends[chosen] - 1, self.starts[chosen])] ^ total[self.starts[chosen]]
 
 
-def lines_of(texts: pa.Array, most: int = 4_000_000) -> Iterator[tuple[int, Lines]]:
-    """Lines of consecutive texts, a few million characters at a time, with the number of the first text."""
+def lines_of(texts: pa.Array, most: int = 1_500_000) -> Iterator[tuple[int, Lines]]:
+    """Lines of consecutive texts, about a million characters at a time, with the number of the first text."""
     begin, waiting, held = 0, [], 0
     for i, text in enumerate(texts.to_pylist()):
         waiting.append(text or "")

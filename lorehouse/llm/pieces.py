@@ -95,7 +95,7 @@ class Vocabulary:
         return out
 
 
-def parts_of(texts: pa.Array, joined: np.ndarray, most_bytes: int = 4 << 20) -> Iterator[Words]:
+def parts_of(texts: pa.Array, joined: np.ndarray, most_bytes: int = 2 << 20) -> Iterator[Words]:
     """The parts of consecutive texts, each text preceded by a space; null and empty texts have none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     texts = pc.replace_substring(texts, SPACE, " ")
@@ -192,7 +192,7 @@ def distinct_parts(documents: DataFrame, joined: np.ndarray) -> DataFrame:
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in parts_of(batch.column(0), joined, 16 << 20):
+            for words in parts_of(batch.column(0), joined):
                 found, first, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
                 data = words.data.tobytes()
                 texts = [data[b:e] for b, e in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
@@ -284,19 +284,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", t
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(at)
-            offsets = lists.offsets.to_numpy()
-            texts: list[str | None] = []
-            for begin in range(0, len(lists), 256):
-                edges = offsets[begin : begin + 257]
+            for begin in range(0, len(batch), 512):
+                part = batch.slice(begin, 512)
+                lists = part.column(at)
+                edges = lists.offsets.to_numpy()
                 known = lists.values.to_numpy()[edges[0] : edges[-1]]
                 widths = sizes[known]
                 ends = np.append(0, np.cumsum(widths))
                 data = flat[np.repeat(begins[known] - ends[:-1], widths) + np.arange(ends[-1])].tobytes()
                 places = ends[edges - edges[0]].tolist()
-                texts += [data[b:e].decode(errors="replace").removeprefix(" ") for b, e in zip(places, places[1:], strict=False)]
-            valid = pc.is_valid(lists).to_pylist()
-            texts = [spelled if there else None for spelled, there in zip(texts, valid, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, text])
+                spans = zip(places, places[1:], pc.is_valid(lists).to_pylist(), strict=False)
+                texts = [data[b:e].decode(errors="replace").removeprefix(" ") if there else None for b, e, there in spans]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, text])
 
     return encoded.mapInArrow(spell, T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())]))

@@ -91,7 +91,7 @@ def hash_of(word: bytes) -> int:
     return int(mix(np.array([total], np.uint64))[0])
 
 
-def words_of(texts: pa.Array, lower: bool = True, most_bytes: int = 4 << 20) -> Iterator[Words]:
+def words_of(texts: pa.Array, lower: bool = True, most_bytes: int = 2 << 20) -> Iterator[Words]:
     """The words of ``texts``, a few megabytes at a time; whole texts stay together. Nulls count as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
