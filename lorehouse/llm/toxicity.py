@@ -129,6 +129,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     """
     known = labels_by_key(labels, key, label)
     known = known.filter(chosen("labelled", min(1.0, sample_rows / max(1, known.count()))))
+    # The sample has a bounded size; sending it to every task spares the texts a shuffle.
+    known = F.broadcast(stored(known, "sample"))
     examples = documents.select(F.col(key).alias("key"), "text").join(known, F.col("key") == F.col("labelled")).select("key", "text", "label")
     vocabulary = toxic_terms(examples)
     marks = np.zeros(1 << 20, bool)
