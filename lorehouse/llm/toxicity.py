@@ -23,7 +23,7 @@ from lorehouse.llm.storage import stored
 from lorehouse.llm.words import Words, words_of
 
 BEGINNINGS = (4, 5, 6, 7, 8)
-BLOCK = 64
+BLOCK = 256
 
 
 def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -99,10 +99,11 @@ class BlockMaxIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-12:
                 break
-            scores = np.zeros(BLOCK)
-            for entry, factor in zip(entries[edges[block] : edges[block + 1]], factors[edges[block] : edges[block + 1]], strict=True):
-                part = slice(self.begins[entry], self.ends[entry])
-                scores[self.rows[part] - block * BLOCK] += self.weights[part] * factor
+            part = slice(edges[block], edges[block + 1])
+            begins = self.begins[entries[part]]
+            sizes = self.ends[entries[part]] - begins
+            spots = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores = np.bincount(self.rows[spots] - block * BLOCK, self.weights[spots] * np.repeat(factors[part], sizes), BLOCK)
             hits = np.flatnonzero(scores)
             best_rows, best = np.append(best_rows, hits + block * BLOCK), np.append(best, scores[hits])
             top = np.lexsort((best_rows, -best))[:k]
