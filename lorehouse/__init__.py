@@ -6,4 +6,4 @@ facts, bridges, wide tables and report queries.  Every step is a DataFrame
 transformation that Catalyst plans; nothing runs row by row in Python.
 """
 
-__all__ = ["session", "functions", "operators", "sources", "plans", "streaming"]
+__all__ = ["session", "functions", "operators", "sources", "plans"]

@@ -15,14 +15,24 @@ from ._col import as_col
 ID_LIST = "array<string>"
 
 
+def strict_json(c, schema: str) -> Column:
+    """Parse JSON text; NULL unless all of it is one value of the schema.
+
+    ``from_json`` stops after the first value and ignores what follows it.
+    Within brackets, following text either breaks the list or adds to it.
+    """
+    values = F.from_json(F.concat(F.lit("["), as_col(c), F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def json_array(c, schema: str) -> Column:
     """Parse a JSON array; SQL NULL, JSON null and malformed text give ``[]``."""
-    return F.coalesce(F.from_json(as_col(c), schema), F.array().cast(schema))
+    return F.coalesce(strict_json(c, schema), F.array().cast(schema))
 
 
 def json_length(c) -> Column:
     """Element count of a JSON array, 0 for NULL or unparsable text."""
-    return F.coalesce(F.json_array_length(as_col(c)), F.lit(0))
+    return F.size(json_array(c, ID_LIST))
 
 
 def id_array(c) -> Column:

@@ -3,7 +3,7 @@
 Paths are grown one edge per round with an equi-join on the path's last
 node; each round's result is checkpointed to the cluster's shared folder so
 lineage stays short however deep the graph is.  The number of rounds is the
-graph's depth (bounded by ``max_depth``), not its size.
+graph's depth, not its size.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def closure(edges: DataFrame, max_depth: int = 32, checkpoint: bool = True) -> DataFrame:
+def closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Every path over ``edges`` (parent, child), with distance and node list.
 
-    Distance-0 rows give each node a path to itself.  The edge table must be
-    acyclic; ``max_depth`` bounds the rounds for safety.
+    Distance-0 rows give each node a path to itself.  Every path is
+    followed to its end; a path that comes back to a node it holds raises
+    ``ValueError``, as it would never end.
     """
     e = edges.select(F.col("parent").cast("string").alias("parent"), F.col("child").cast("string").alias("child"))
     e = e.filter(F.col("parent").isNotNull() & F.col("child").isNotNull()).distinct()
@@ -30,15 +31,19 @@ def closure(edges: DataFrame, max_depth: int = 32, checkpoint: bool = True) -> D
 
         ensure_checkpoint_dir(edges.sparkSession)
     rounds = [frontier]
-    for _ in range(max_depth):
+    while True:
         step = frontier.join(e, frontier["end_node"] == e["parent"]).select(
             "start_node", F.col("child").alias("end_node"), (F.col("distance") + 1).alias("distance"),
-            F.concat("path", F.array(F.col("child"))).alias("path"),
+            F.concat("path", F.array(F.col("child"))).alias("path"), F.array_contains("path", F.col("child")).alias("returns"),
         )
         if checkpoint:
             step = step.checkpoint()
-        if step.isEmpty():
+        longest = step.agg(F.bool_or("returns").alias("returns")).first()["returns"]
+        if longest is None:
             break
+        if longest:
+            raise ValueError("the edges form a cycle")
+        step = step.drop("returns")
         rounds.append(step)
         frontier = step
     out = rounds[0]

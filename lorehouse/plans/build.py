@@ -14,17 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources import publish
-from ..sources.tables import table_path
 from . import reports
 from .warehouse import Warehouse
 
-# Raw tables the warehouse reads.
-RAW_TABLES = [
-    "swapi_people", "swapi_planets", "swapi_species", "swapi_films", "swapi_starships", "swapi_vehicles",
-    "pokeapi_pokemon", "pokeapi_moves", "netrunner_cards", "netrunner_packs", "netrunner_factions",
-]
-
 # Published models, in an order where every model comes after its inputs.
 WAREHOUSE_MODELS = [
     "stg_swapi_people", "stg_swapi_planets", "stg_swapi_species", "stg_swapi_films", "stg_swapi_starships",
@@ -48,16 +42,12 @@ WAREHOUSE_MODELS = [
 
 def _publish(spark: SparkSession, folder: str, tables: list[tuple[str, Callable[[], DataFrame]]],
              on_written: Callable[[str, DataFrame], None] | None = None) -> str:
-    done = publish.completed_attempt(spark, folder)
-    if done is not None:
-        return done
     attempt = publish.new_attempt(folder)
     for name, build in tables:
         path = f"{attempt}/{name}"
         build().write.parquet(path)
         if on_written:
             on_written(name, spark.read.parquet(path))
-    publish.mark_complete(spark, attempt)
     return attempt
 
 
@@ -71,13 +61,12 @@ def _summary(spark: SparkSession, attempt: str, names: list[str], label: str) ->
 
 
 def published_warehouse(spark: SparkSession, root: str, out_folder: str | None = None) -> tuple[Warehouse, str]:
-    """The warehouse with every model bound to its written table (built first when needed).
+    """The warehouse with every model bound to its written table (built first).
 
-    Returns the bound warehouse and the completed attempt folder.
+    Returns the bound warehouse and the folder written.
     """
     wh = Warehouse(spark, root)
-    tag = publish.input_fingerprint(spark, *[table_path(root, t) for t in RAW_TABLES])
-    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/warehouse/{tag}"
+    folder = out_folder or f"{checkpoint_root(spark)}/lorehouse/warehouse"
     attempt = _publish(spark, folder, [(n, getattr(wh, n)) for n in WAREHOUSE_MODELS], wh.replace)
     bound = Warehouse(spark, root)
     for name in WAREHOUSE_MODELS:
@@ -126,13 +115,11 @@ def report_sources(wh: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
 def refresh_report_sources(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
     """Recompute and publish every dashboard source from the published marts; one row per source.
 
-    The marts are read from the warehouse build (which runs first when its
-    input has no completed build), so each report reads written tables
+    The marts are read from a warehouse build, which runs first, so each report reads written tables
     instead of recomputing the models it depends on.
     """
     wh, _ = published_warehouse(spark, root)
     sources = report_sources(wh)
-    tag = publish.input_fingerprint(spark, *[table_path(root, t) for t in RAW_TABLES])
-    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/report_sources/{tag}"
+    folder = out_folder or f"{checkpoint_root(spark)}/lorehouse/report_sources"
     attempt = _publish(spark, folder, sources)
     return _summary(spark, attempt, [n for n, _ in sources], "report_name")

@@ -10,8 +10,8 @@ usage AS (
 r AS (SELECT *, percent_rank() OVER (ORDER BY num_pokemon) AS pr, CASE WHEN ability_name IN ('intimidate', 'moxie', 'guts', 'huge-power', 'pure-power', 'beast-boost', 'defiant', 'contrary', 'simple', 'competitive', 'anger-point', 'weak-armor', 'speed-boost', 'moody', 'hustle', 'sheer-force', 'no-guard', 'technician', 'tinted-lens', 'unburden', 'victory-star') THEN 'Stat Modifier' WHEN ability_name IN ('levitate', 'immunity', 'water-absorb', 'volt-absorb', 'flash-fire', 'motor-drive', 'lightning-rod', 'storm-drain', 'sap-sipper', 'dry-skin', 'earth-eater', 'wonder-guard', 'soundproof', 'water-bubble', 'fluffy', 'disguise', 'thick-fat', 'heatproof', 'justified', 'bulletproof', 'filter', 'solid-rock', 'prism-armor', 'magic-bounce') THEN 'Immunity' WHEN ability_name IN ('speed-boost', 'chlorophyll', 'swift-swim', 'sand-rush', 'slush-rush', 'surge-surfer', 'quick-feet', 'unburden', 'steadfast', 'slow-start', 'quick-draw', 'gale-wings') THEN 'Speed' WHEN ability_name IN ('drought', 'drizzle', 'sand-stream', 'snow-warning', 'desolate-land', 'primordial-sea', 'delta-stream', 'sand-spit', 'ice-face') THEN 'Weather' WHEN ability_name IN ('blaze', 'torrent', 'overgrow', 'swarm', 'iron-fist', 'adaptability', 'aerilate', 'pixilate', 'refrigerate', 'galvanize', 'solar-power', 'steelworker', 'reckless', 'mega-launcher', 'strong-jaw', 'tough-claws', 'technician', 'analytic', 'punk-rock', 'dragon''s-maw', 'transistor') THEN 'Damage Boost' WHEN ability_name IN ('pressure', 'unnerve', 'intimidate', 'mummy', 'gooey', 'tangling-hair', 'shadow-tag', 'arena-trap', 'magnet-pull', 'stall', 'cute-charm', 'rivalry', 'slow-start', 'truant', 'cotton-down', 'neutralizing-gas', 'perish-body', 'gorilla-tactics', 'intrepid-sword') THEN 'Opponent Effect' WHEN ability_name IN ('synchronize', 'effect-spore', 'static', 'flame-body', 'poison-point', 'rough-skin', 'iron-barbs', 'pickpocket', 'gooey', 'tangling-hair', 'wandering-spirit', 'cotton-down', 'mummy', 'cursed-body', 'perish-body') THEN 'Contact Effect' WHEN ability_name IN ('regenerator', 'natural-cure', 'shed-skin', 'poison-heal', 'hydration', 'ice-body', 'rain-dish', 'healer', 'water-bubble', 'ice-face', 'disguise') THEN 'Healing' WHEN ability_name IN ('spikes', 'stealth-rock', 'sticky-web', 'toxic-spikes') THEN 'Entry Hazard' WHEN ability_name IN ('protean', 'libero', 'color-change', 'forecast', 'mimicry', 'stance-change', 'battle-bond', 'power-construct', 'shields-down', 'schooling') THEN 'Form Change' WHEN ability_name IN ('multiscale', 'shadow-shield', 'sturdy', 'battle-armor', 'shell-armor', 'filter', 'solid-rock', 'prism-armor', 'fluffy', 'thick-fat', 'magic-guard', 'disguise', 'ice-face', 'marvel-scale', 'friend-guard', 'dauntless-shield') THEN 'Defensive' WHEN ability_name IN ('pickup', 'honey-gather', 'frisk', 'magician', 'pickpocket', 'sticky-hold', 'unburden', 'klutz', 'harvest', 'cheek-pouch', 'ripen', 'ball-fetch') THEN 'Item Effect' WHEN ability_name IN ('immunity', 'limber', 'insomnia', 'vital-spirit', 'water-veil', 'magma-armor', 'oblivious', 'own-tempo', 'inner-focus', 'shield-dust', 'leaf-guard', 'pastel-veil', 'good-as-gold') THEN 'Status Prevention' WHEN ability_name IN ('prankster', 'gale-wings', 'triage', 'queenly-majesty', 'dazzling', 'armor-tail') THEN 'Priority' ELSE 'Other' END AS effect_type FROM usage)
 SELECT md5(concat_ws('-', coalesce(CAST(ability_name AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS ability_key, CAST(row_number() OVER (ORDER BY ability_name) AS INTEGER) AS ability_id,
     ability_name, num_pokemon, effect_type, CASE WHEN ability_name IN ('wonder-guard', 'huge-power', 'pure-power', 'speed-boost', 'drought', 'drizzle', 'sand-stream', 'snow-warning', 'shadow-tag', 'intimidate', 'beast-boost', 'protean', 'magic-guard', 'prankster', 'unaware', 'imposter', 'desolate-land', 'primordial-sea', 'delta-stream', 'soul-heart', 'libero', 'intrepid-sword', 'gorilla-tactics', 'as-one') THEN 'S' WHEN ability_name IN ('moxie', 'adaptability', 'serene-grace', 'guts', 'levitate', 'multiscale', 'regenerator', 'unaware', 'water-absorb', 'volt-absorb', 'disguise', 'slush-rush', 'swift-swim', 'sand-rush', 'chlorophyll', 'queenly-majesty', 'dazzling', 'sturdy', 'electric-surge', 'psychic-surge', 'grassy-surge', 'misty-surge', 'power-construct', 'shields-down', 'contrary', 'mold-breaker', 'parental-bond') THEN 'A' WHEN ability_name IN ('flash-fire', 'poison-heal', 'thick-fat', 'technician', 'sheer-force', 'tinted-lens', 'fairy-aura', 'dark-aura', 'aura-break', 'no-guard', 'competitive', 'simple', 'unburden', 'mummy', 'iron-barbs', 'rough-skin', 'solar-power', 'analytic', 'steelworker', 'aerilate', 'pixilate', 'refrigerate', 'neuroforce', 'galvanize', 'trace') THEN 'B' WHEN ability_name IN ('blaze', 'torrent', 'overgrow', 'swarm', 'natural-cure', 'clear-body', 'sticky-hold', 'shed-skin', 'mold-breaker', 'pressure', 'synchronize', 'ice-body', 'rain-dish', 'hustle', 'filter', 'solid-rock', 'infiltrator', 'super-luck', 'harvest', 'big-pecks', 'early-bird', 'frisk', 'rock-head', 'steadfast', 'sniper', 'heavy-metal', 'light-metal', 'hydration') THEN 'C' WHEN ability_name IN ('run-away', 'honey-gather', 'illuminate', 'stench', 'stall', 'suction-cups', 'shell-armor', 'battle-armor', 'ball-fetch', 'pickup', 'klutz', 'slow-start', 'truant', 'defeatist', 'forecast', 'healer', 'friend-guard', 'minus', 'plus', 'anticipation', 'flower-gift', 'forewarn', 'rivalry', 'victory-star', 'leaf-guard', 'tangled-feet') THEN 'D' WHEN ability_name IN ('defeatist', 'slow-start', 'truant', 'stall', 'klutz', 'illuminate', 'minus', 'plus', 'flower-veil', 'friend-guard') THEN 'F' ELSE 'Unclassified' END AS tier,
-    CASE WHEN pr >= 0.95 THEN 'Ultra Rare' WHEN pr >= 0.80 THEN 'Very Rare' WHEN pr >= 0.60 THEN 'Rare'
-         WHEN pr >= 0.40 THEN 'Uncommon' WHEN pr >= 0.20 THEN 'Common' ELSE 'Very Common' END AS rarity,
+    CASE WHEN pr <= 0.05 THEN 'Ultra Rare' WHEN pr <= 0.20 THEN 'Very Rare' WHEN pr <= 0.4 THEN 'Rare'
+         WHEN pr <= 0.6 THEN 'Uncommon' WHEN pr <= 0.8 THEN 'Common' ELSE 'Very Common' END AS rarity,
     ability_name IN ('analytic', 'chlorophyll', 'cloud-nine', 'damp', 'defiant', 'drought', 'drizzle', 'intimidate', 'lightningrod', 'moody', 'moxie', 'multiscale', 'overcoat', 'poison-touch', 'prankster', 'rain-dish', 'regenerator', 'sand-force', 'sand-rush', 'sand-veil', 'serene-grace', 'sheer-force', 'sniper', 'snow-warning', 'speed-boost', 'technician', 'telepathy', 'unaware', 'unnerve', 'gale-wings', 'protean', 'magic-guard', 'magic-bounce', 'harvest', 'infiltrator', 'tinted-lens', 'gooey', 'aroma-veil', 'bulletproof', 'magician', 'pickpocket', 'power-of-alchemy', 'beast-boost', 'rks-system', 'slush-rush', 'surge-surfer', 'water-compaction', 'queenly-majesty', 'stamina', 'water-bubble', 'steelworker', 'libero', 'quick-draw', 'ice-scales', 'punk-rock', 'mirror-armor', 'neutralizing-gas', 'power-spot', 'ripen', 'steam-engine', 'sand-spit', 'cotton-down', 'gorilla-tactics', 'adaptability', 'competitive', 'contrary', 'cursed-body', 'guts', 'hustle', 'marvel-scale', 'no-guard', 'poison-heal', 'solar-power', 'swift-swim', 'thick-fat', 'unburden', 'water-absorb', 'wonder-skin') AS likely_hidden,
     CASE WHEN effect_type IN ('Damage Boost', 'Speed') OR ability_name IN ('moxie', 'adaptability', 'beast-boost', 'huge-power', 'pure-power', 'sheer-force', 'tough-claws', 'strong-jaw', 'technician', 'gorilla-tactics', 'intrepid-sword', 'contrary', 'aerilate', 'pixilate', 'refrigerate', 'galvanize', 'steelworker', 'protean', 'libero', 'dragon''s-maw', 'transistor', 'guts', 'no-guard', 'solar-power', 'tinted-lens', 'mega-launcher', 'sniper') THEN 'Offensive' WHEN effect_type IN ('Immunity', 'Defensive', 'Status Prevention', 'Healing') OR ability_name IN ('multiscale', 'shadow-shield', 'fur-coat', 'fluffy', 'ice-face', 'disguise', 'intimidate', 'filter', 'solid-rock', 'prism-armor', 'sturdy', 'magic-guard', 'thick-fat', 'wonder-guard', 'levitate', 'water-absorb', 'volt-absorb', 'flash-fire', 'bulletproof', 'heatproof', 'storm-drain', 'water-bubble', 'ice-body', 'marvel-scale', 'regenerator') THEN 'Defensive' WHEN effect_type IN ('Weather', 'Entry Hazard', 'Form Change', 'Item Effect', 'Priority') OR ability_name IN ('drought', 'drizzle', 'sand-stream', 'snow-warning', 'prankster', 'serene-grace', 'queenly-majesty', 'dazzling', 'magic-bounce', 'trace', 'natural-cure', 'shed-skin', 'grassy-surge', 'electric-surge', 'psychic-surge', 'misty-surge', 'harvest', 'pickpocket', 'magician', 'unburden', 'hydration', 'lightning-rod', 'magnet-pull', 'sticky-hold', 'stealth-rock') THEN 'Utility' WHEN effect_type IN ('Opponent Effect', 'Contact Effect') OR ability_name IN ('intimidate', 'unnerve', 'pressure', 'mummy', 'synchronize', 'effect-spore', 'static', 'flame-body', 'poison-point', 'gooey', 'friend-guard', 'healer', 'cursed-body', 'iron-barbs', 'rough-skin', 'aftermath', 'frisk', 'ice-face', 'cotton-down', 'neutralizing-gas', 'arena-trap', 'shadow-tag', 'speed-boost', 'immunity', 'rain-dish') THEN 'Support' ELSE 'Balanced' END AS battle_style,
     CAST(CASE WHEN ability_name IN ('blaze', 'torrent', 'overgrow', 'swarm', 'static', 'thick-fat', 'shell-armor', 'battle-armor', 'early-bird', 'chlorophyll', 'rock-head', 'sturdy', 'guts', 'run-away', 'intimidate', 'clear-body') THEN 1 WHEN ability_name IN ('flash-fire', 'swift-swim', 'inner-focus', 'levitate', 'forecast', 'intimidate', 'shed-skin', 'rough-skin', 'pressure', 'trace', 'pure-power', 'huge-power', 'shadow-tag', 'wonder-guard', 'synchronize', 'natural-cure', 'lightning-rod', 'drizzle', 'drought') THEN 2 WHEN ability_name IN ('sand-stream', 'truant', 'slaking', 'soundproof', 'magic-guard', 'compoundeyes', 'speed-boost', 'marvel-scale', 'steadfast', 'poison-point', 'air-lock', 'filter', 'solid-rock', 'levitate') THEN 3 WHEN ability_name IN ('adaptability', 'technician', 'download', 'motor-drive', 'ice-body', 'snow-warning', 'snow-cloak', 'slow-start', 'bad-dreams', 'multitype', 'flower-gift', 'iron-fist', 'tinted-lens', 'scrappy') THEN 4 WHEN ability_name IN ('teravolt', 'turboblaze', 'analytic', 'sand-force', 'sand-rush', 'victory-star', 'zen-mode', 'defiant', 'prankster', 'illusion', 'moxie', 'justified', 'unaware', 'magic-bounce', 'heavy-metal') THEN 5 WHEN ability_name IN ('protean', 'aerilate', 'pixilate', 'refrigerate', 'parental-bond', 'dark-aura', 'fairy-aura', 'aura-break', 'stance-change', 'gale-wings', 'sweet-veil', 'gooey', 'bulletproof', 'competitive', 'cheek-pouch') THEN 6 WHEN ability_name IN ('beast-boost', 'disguise', 'rks-system', 'electric-surge', 'psychic-surge', 'grassy-surge', 'misty-surge', 'full-metal-body', 'neuroforce', 'soul-heart', 'schooling', 'shields-down', 'fluffy') THEN 7 ELSE 8 END AS INTEGER) AS generation_affinity,

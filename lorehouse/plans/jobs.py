@@ -63,6 +63,21 @@ def stg_pokeapi_moves(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).stg_pokeapi_moves()
 
 
+def stg_pokeapi_abilities(spark: SparkSession, root: str) -> DataFrame:
+    """Creature abilities with their JSON passed through."""
+    return _wh(spark, root).stg_pokeapi_abilities()
+
+
+def stg_pokeapi_types(spark: SparkSession, root: str) -> DataFrame:
+    """Creature types with their damage relations passed through."""
+    return _wh(spark, root).stg_pokeapi_types()
+
+
+def stg_pokeapi_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items with digit-guarded cost and fling power."""
+    return _wh(spark, root).stg_pokeapi_items()
+
+
 def stg_netrunner_cards(spark: SparkSession, root: str) -> DataFrame:
     """Typed cards with thirteen digit-guarded measures."""
     return _wh(spark, root).stg_netrunner_cards()

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import url_host, url_path
+from ..functions import strict_json, url_host, url_path
 from ..operators.relational import last_per_key
+from ..session import checkpoint_root
 from ..sources import landing, publish
 from ..sources.tables import table_path
 
@@ -47,10 +48,10 @@ def landing_batch_profile(records: DataFrame) -> DataFrame:
     bodies.  The second aggregation then sees each distinct row once and
     needs a single distinct count.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in records.columns])), 256)
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in records.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
     flagged = records.select(
         "batch_id", "source", "endpoint", "record_key", fingerprint.alias("_row"),
-        F.from_json("body", "map<string,string>").isNull().alias("_bad"),
+        strict_json("body", "map<string,string>").isNull().alias("_bad"),
         (F.col("fetched_at") < F.col("batch_at")).alias("_late"),
     )
     distinct_rows = flagged.groupBy("batch_id", "source", "endpoint", "_row", "record_key", "_bad", "_late").agg(
@@ -76,34 +77,28 @@ def raw_state(records: DataFrame) -> DataFrame:
 def load_raw_tables(spark: SparkSession, records_path: str, out_folder: str | None = None) -> DataFrame:
     """Land records into one raw table per endpoint and return the final state in long form.
 
-    Written under a completed attempt folder (a rerun on the same input
-    reuses it): ``tables/`` the long-form state by source and endpoint,
+    Written under a new folder on every call: ``tables/`` the long-form state by source and endpoint,
     ``raw/<source>_<endpoint>.parquet`` the wide raw tables, ``losses/`` the
     dropped rows per batch.
     """
     records = landing.read_records(spark, records_path)
-    tag = publish.input_fingerprint(spark, records_path)
-    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/raw_tables/{tag}"
-    done = publish.completed_attempt(spark, folder)
-    if done is None:
-        attempt = publish.new_attempt(folder)
-        parsed = parsed_records(records)
-        # One pass over the landed records: the per-batch digest is written
-        # once and both the winners and the batch field sets read it.
-        landing.digest_batches(parsed).write.parquet(f"{attempt}/digest")
-        digest = spark.read.parquet(f"{attempt}/digest")
-        landing.replay_upserts(parsed, digest).write.partitionBy("source", "endpoint").parquet(f"{attempt}/tables")
-        landing.digest_losses(digest).write.parquet(f"{attempt}/losses")
-        # One wide raw table per endpoint (id plus one text column per field), as
-        # the staging models read them.
-        long = spark.read.parquet(f"{attempt}/tables")
-        field_lists = long.groupBy("source", "endpoint").agg(F.sort_array(F.collect_set("field")).alias("fields"))
-        for row in field_lists.collect():
-            mine = long.filter((F.col("source") == row["source"]) & (F.col("endpoint") == row["endpoint"]))
-            landing.to_wide(mine, row["fields"]).write.parquet(f"{attempt}/raw/{row['source']}_{row['endpoint']}.parquet")
-        publish.mark_complete(spark, attempt)
-        done = attempt
-    tables = spark.read.parquet(f"{done}/tables")
+    folder = out_folder or f"{checkpoint_root(spark)}/lorehouse/raw_tables"
+    attempt = publish.new_attempt(folder)
+    parsed = parsed_records(records)
+    # One pass over the landed records: the per-batch digest is written
+    # once and both the winners and the batch field sets read it.
+    landing.digest_batches(parsed).write.parquet(f"{attempt}/digest")
+    digest = spark.read.parquet(f"{attempt}/digest")
+    landing.replay_upserts(parsed, digest).write.partitionBy("source", "endpoint").parquet(f"{attempt}/tables")
+    landing.digest_losses(digest).write.parquet(f"{attempt}/losses")
+    # One wide raw table per endpoint (id plus one text column per field), as
+    # the staging models read them.
+    long = spark.read.parquet(f"{attempt}/tables")
+    field_lists = long.groupBy("source", "endpoint").agg(F.sort_array(F.collect_set("field")).alias("fields"))
+    for row in field_lists.collect():
+        mine = long.filter((F.col("source") == row["source"]) & (F.col("endpoint") == row["endpoint"]))
+        landing.to_wide(mine, row["fields"]).write.parquet(f"{attempt}/raw/{row['source']}_{row['endpoint']}.parquet")
+    tables = spark.read.parquet(f"{attempt}/tables")
     return tables.select("source", "endpoint", "id", "field", "value")
 
 
@@ -116,45 +111,20 @@ def export_landed_csv(spark: SparkSession, records_path: str, out_folder: str |
     ``<source>_<endpoint>/batch_id=<n>/`` under the job's attempt folder.
     """
     records = landing.read_records(spark, records_path)
-    tag = publish.input_fingerprint(spark, records_path)
-    folder = out_folder or f"{publish.shared_root(spark)}/lorehouse/landed_csv/{tag}"
-    done = publish.completed_attempt(spark, folder)
-    if done is None:
-        attempt = publish.new_attempt(folder)
-        parsed = parsed_records(records)
-        rows = landing.winners_by_id(landing.digest_batches(parsed))
-        endpoints = [tuple(r) for r in rows.select("source", "endpoint").distinct().collect()]
-        for source, endpoint in sorted(endpoints):
-            mine = rows.filter((F.col("source") == source) & (F.col("endpoint") == endpoint))
-            fields = sorted(
-                r[0] for r in mine.select(F.explode(F.map_keys("fields"))).distinct().collect() if r[0] != "id"
-            )
-            wide = mine.select("batch_id", "id", *[F.col("fields")[f].alias(f) for f in fields])
-            # One file per batch: a file has one writer, so each batch's rows go to one task.
-            wide.repartition("batch_id").write.partitionBy("batch_id").option("header", True).csv(
-                f"{attempt}/{source}_{endpoint}")
-        publish.mark_complete(spark, attempt)
-        done = attempt
-    return written_csv_summary(spark, done)
-
-
-def written_csv_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """(source, endpoint, batch_id, records) read back from written CSV datasets."""
-    fs, hpath, _ = publish._fs(spark, folder)
-    out = None
-    for status in fs.listStatus(hpath):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        source, endpoint = name.split("_", 1)
-        counted = (
-            spark.read.option("header", True).csv(status.getPath().toString())
-            .groupBy(F.col("batch_id").cast("bigint").alias("batch_id"))
-            .agg(F.count_distinct("id").alias("records"))
-            .select(F.lit(source).alias("source"), F.lit(endpoint).alias("endpoint"), "batch_id", "records")
-        )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    folder = out_folder or f"{checkpoint_root(spark)}/lorehouse/landed_csv"
+    attempt = publish.new_attempt(folder)
+    # Written once: the field lists, the files and the counts all read these rows.
+    stored = f"{folder}/rows-{attempt[-32:]}"
+    landing.winners_by_id(landing.digest_batches(parsed_records(records))).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    field_lists = rows.select("source", "endpoint", F.explode_outer(F.map_keys("fields")).alias("field")).groupBy("source", "endpoint").agg(
+        F.sort_array(F.collect_set("field")).alias("fields"))
+    for source, endpoint, fields in sorted(tuple(row) for row in field_lists.collect()):
+        mine = rows.filter((F.col("source") == source) & (F.col("endpoint") == endpoint))
+        wide = mine.select("batch_id", "id", *[F.col("fields")[f].alias(f) for f in fields if f != "id"])
+        # One file per batch: a file has one writer, so each batch's rows go to one task.
+        wide.repartition("batch_id").write.partitionBy("batch_id").option("header", True).csv(f"{attempt}/{source}_{endpoint}")
+    return rows.groupBy("source", "endpoint", "batch_id").agg(F.count_distinct("id").alias("records"))
 
 
 def records_path(root: str) -> str:

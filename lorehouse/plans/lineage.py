@@ -27,5 +27,5 @@ def saga_lineage_edges(people: DataFrame, character_edges: DataFrame) -> DataFra
     return planet_person.unionByName(person_film)
 
 
-def lineage_closure(people: DataFrame, character_edges: DataFrame, max_depth: int = 8) -> DataFrame:
-    return closure(saga_lineage_edges(people, character_edges), max_depth=max_depth)
+def lineage_closure(people: DataFrame, character_edges: DataFrame) -> DataFrame:
+    return closure(saga_lineage_edges(people, character_edges))

@@ -11,6 +11,7 @@ SELECT planet_id, name, climate, gravity, terrain, surface_water, rotation_perio
     terrain LIKE '%forest%' OR terrain LIKE '%jungle%' OR terrain LIKE '%grassland%' AS has_vegetation,
     terrain LIKE '%ocean%' OR terrain LIKE '%lake%' OR surface_water = 100 AS is_water_world,
     terrain LIKE '%desert%' AS is_desert_world,
-    terrain LIKE '%ice%' OR terrain LIKE '%tundra%' OR terrain LIKE '%glacier%' AS is_ice_world,
+    terrain LIKE '%forest%' AS is_forest_world,
+    terrain LIKE '%ice%' AS is_ice_world,
     created, updated_at
 FROM p

@@ -233,8 +233,8 @@ def dim_pokemon_abilities(pokemon: DataFrame) -> DataFrame:
         surrogate_key("ability_name").alias("ability_key"), "ability_id", "ability_name", "num_pokemon",
         "effect_type",
         F.coalesce(_first_listed(name, cl.ABILITY_TIERS), F.lit("Unclassified")).alias("tier"),
-        classify([(pr >= 0.95, "Ultra Rare"), (pr >= 0.80, "Very Rare"), (pr >= 0.60, "Rare"),
-                  (pr >= 0.40, "Uncommon"), (pr >= 0.20, "Common")], "Very Common").alias("rarity"),
+        classify([(pr <= 0.05, "Ultra Rare"), (pr <= 0.20, "Very Rare"), (pr <= 0.40, "Rare"),
+                  (pr <= 0.60, "Uncommon"), (pr <= 0.80, "Common")], "Very Common").alias("rarity"),
         name.isin(_names(cl.LIKELY_HIDDEN_ABILITIES)).alias("likely_hidden"),
         style.alias("battle_style"),
         gen.cast("int").alias("generation_affinity"),

@@ -153,7 +153,8 @@ def planets_flags(planets: DataFrame) -> DataFrame:
         (t.like("%forest%") | t.like("%jungle%") | t.like("%grassland%")).alias("has_vegetation"),
         (t.like("%ocean%") | t.like("%lake%") | (F.col("surface_water") == 100)).alias("is_water_world"),
         t.like("%desert%").alias("is_desert_world"),
-        (t.like("%ice%") | t.like("%tundra%") | t.like("%glacier%")).alias("is_ice_world"),
+        t.like("%forest%").alias("is_forest_world"),
+        t.like("%ice%").alias("is_ice_world"),
         "created",
         "updated_at",
     )

@@ -165,6 +165,22 @@ def stg_pokeapi_moves(raw: DataFrame) -> DataFrame:
     )
 
 
+def _renamed(raw: DataFrame, kind: str) -> DataFrame:
+    return raw.withColumnsRenamed({"id": f"{kind}_id", "name": f"{kind}_name"})
+
+
+def stg_pokeapi_abilities(raw: DataFrame) -> DataFrame:
+    return _renamed(raw, "ability")
+
+
+def stg_pokeapi_types(raw: DataFrame) -> DataFrame:
+    return _renamed(raw, "type")
+
+
+def stg_pokeapi_items(raw: DataFrame) -> DataFrame:
+    return _renamed(raw, "item").withColumns({"cost": digits("cost"), "fling_power": digits("fling_power")})
+
+
 # Card measures landed as text and guarded to whole numbers.
 CARD_MEASURES = [
     "agenda_points", "position", "quantity", "deck_limit", "minimum_deck_size", "memory_cost",

@@ -80,6 +80,15 @@ class Warehouse:
         return staging.stg_pokeapi_pokemon(self.raw("pokeapi_pokemon"))
 
     @model
+    def stg_pokeapi_abilities(self):
+        return staging.stg_pokeapi_abilities(self.raw("pokeapi_abilities"))
+
+    def stg_pokeapi_types(self):
+        return staging.stg_pokeapi_types(self.raw("pokeapi_types"))
+
+    def stg_pokeapi_items(self):
+        return staging.stg_pokeapi_items(self.raw("pokeapi_items"))
+
     def stg_pokeapi_moves(self):
         return staging.stg_pokeapi_moves(self.raw("pokeapi_moves"))
 

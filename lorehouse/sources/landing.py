@@ -29,6 +29,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import strict_json
 from ..functions.keys import hashed_id
 from ..operators.relational import first_per_key
 
@@ -56,7 +57,7 @@ def parse_records(
     ``None`` when the source's ``record_key`` column is the key.  Values of
     the sources in ``link_sources`` have their API links reduced to ids.
     """
-    fields = F.from_json("body", "map<string,string>")
+    fields = strict_json("body", "map<string,string>")
     if link_sources:
         fields = F.when(F.col("source").isin(list(link_sources)), clean_links(fields)).otherwise(fields)
     parsed = records.withColumn("fields", fields)
@@ -82,9 +83,9 @@ def landing_losses(parsed: DataFrame) -> DataFrame:
 
 
 def endpoint_id_rule(rows: DataFrame) -> DataFrame:
-    """Per endpoint: whether every key is all digits (one row per endpoint)."""
+    """Per endpoint: whether every key is a whole number that fits an id (one row per endpoint)."""
     return rows.groupBy("source", "endpoint").agg(
-        F.bool_and(F.col("key").rlike(r"\A[0-9]+\z")).alias("numeric_keys")
+        F.bool_and(F.col("key").rlike(r"\A[0-9]+\z") & F.col("key").try_cast("bigint").isNotNull()).alias("numeric_keys")
     )
 
 
@@ -107,16 +108,18 @@ def clean_links(fields: Column, keep: Sequence[str] = ("url",)) -> Column:
     in ``keep`` are left as they are.
     """
 
+    def is_link(v: Column) -> Column:
+        return v.rlike(r"\Ahttps?://") & ~v.endswith("/")
+
     def one(v: Column) -> Column:
-        is_link = v.rlike(r"\Ahttps?://") & ~v.endswith("/")
-        return F.when(is_link, F.substring_index(v, "/", -1)).otherwise(v)
+        return F.when(is_link(v), F.substring_index(v, "/", -1)).otherwise(v)
 
     def value(k: Column, v: Column) -> Column:
         as_list = F.from_json(v, "array<string>")
         cleaned_list = F.to_json(F.transform(as_list, one))
         return (
             F.when(k.isin(list(keep)), v)
-            .when(v.startswith("[") & as_list.isNotNull(), cleaned_list)
+            .when(v.startswith("[") & F.exists(as_list, is_link), cleaned_list)
             .otherwise(one(v))
         )
 

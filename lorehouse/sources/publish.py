@@ -1,79 +1,24 @@
 """Publishing tables under the cluster's shared folder.
 
-Jobs that must write (raw tables, CSV exports, a warehouse build) write
-under the folder the session names in ``spark.checkpoint.dir`` (or the SQL
-warehouse folder when that is unset).  Each run writes a fresh attempt
-folder and marks it complete last; readers take only completed attempts.
-Nothing is deleted or overwritten, so a run stopped half-way leaves an
-unmarked attempt that is ignored, and a rerun of the same input reuses the
-completed one.
+Jobs that must write (raw tables, CSV exports, a warehouse build) write a
+folder of their own on every call, under the folder that the session names
+in ``spark.checkpoint.dir``, and return what they wrote.  Nothing is deleted
+or overwritten.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
-MARKER = "_COMPLETE"
-
-
-def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
-
-
-def input_tag(*parts: object) -> str:
-    return hashlib.md5("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
-
-
-def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A tag that changes when any input file changes (sizes and modification times)."""
-    parts = []
-    for path in paths:
-        fs, hpath, _ = _fs(spark, path)
-        if not fs.exists(hpath):
-            parts.append(f"{path}:missing")
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return input_tag(*sorted(parts))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def completed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """A completed attempt folder under ``folder``, or None."""
-    fs, hpath, jvm = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return None
-    for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
-        attempt = status.getPath()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, MARKER)):
-            return attempt.toString()
-    return None
+from ..session import checkpoint_root
 
 
 def new_attempt(folder: str) -> str:
     return f"{folder}/attempt-{uuid.uuid4().hex}"
 
 
-def mark_complete(spark: SparkSession, attempt: str) -> None:
-    fs, hpath, jvm = _fs(spark, attempt)
-    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, MARKER), False).close()
-
-
 def materialize(df, name: str, kind: str = "view", folder: str | None = None, cluster_by: list[str] | None = None):
     """Publish a model as a temporary view, or as a table written to a fresh folder.
 
@@ -85,23 +30,12 @@ def materialize(df, name: str, kind: str = "view", folder: str | None = None, cl
     if kind == "view":
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    target = f"{folder or shared_root(spark) + '/lorehouse/tables'}/{name}-{uuid.uuid4().hex}"
+    target = f"{folder or checkpoint_root(spark) + '/lorehouse/tables'}/{name}-{uuid.uuid4().hex}"
     out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
     out.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The folder ``DataFrame.checkpoint`` writes to.
-
-    Uses the session's checkpoint folder; only when none is set does it set
-    one under the shared warehouse folder.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{shared_root(spark)}/lorehouse/checkpoints"
-    sc.setCheckpointDir(target)
-    return target
+    """The folder ``DataFrame.checkpoint`` writes to."""
+    return checkpoint_root(spark)

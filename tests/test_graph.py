@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from lorehouse.operators import graph
 
 
@@ -40,3 +42,10 @@ def test_audits(spark):
     assert [r["parent"] for r in graph.fan_out(nodes, edges, threshold=1).collect() if r["parent"] == "s"] == ["s"]
     assert [r["child"] for r in graph.fan_in(edges, threshold=3).collect()] == ["x"]
     assert [r["child"] for r in graph.multiple_parent_kinds(nodes, edges).collect()] == ["x"]
+
+
+def test_closure_follows_long_chains_and_refuses_cycles(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(12)], "parent int, child int")
+    assert graph.closure(chain).agg({"distance": "max"}).first()[0] == 12
+    with pytest.raises(ValueError):
+        graph.closure(chain.union(spark.createDataFrame([(12, 0)], chain.schema)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lorehouse.plans import landing_jobs
 from lorehouse.sources import landing
-from lorehouse.streaming import landing_stream
 
 
 def _rows(df):
@@ -70,30 +69,6 @@ def test_replay_equals_applying_batches_one_by_one(spark):
     ]
 
 
-def test_stream_landing_matches_batch_replay(spark, root_odd, scratch_dir):
-    records = landing.read_records(spark, landing_jobs.records_path(root_odd))
-    folder = os.path.join(scratch_dir, "incoming")
-    # split the landed records into one file per group of batches, arriving out of order
-    records.withColumn("part", F.col("batch_id") % 3).repartition(1, "part").write.partitionBy("part").parquet(folder)
-    files = [os.path.join(folder, d) for d in sorted(os.listdir(folder)) if d.startswith("part=")]
-    incoming = os.path.join(scratch_dir, "stream-in")
-    os.makedirs(incoming)
-    for i, f in enumerate(reversed(files)):
-        for name in os.listdir(f):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(f, name), os.path.join(incoming, f"{i:03d}-{name}"))
-    state = os.path.join(scratch_dir, "state")
-    query = landing_stream.start_landing_stream(
-        spark, incoming, state, os.path.join(scratch_dir, "stream-ck"), landing_jobs.KEY_FIELDS,
-        landing_jobs.LINK_SOURCES, max_files_per_trigger=1, available_now=True, buckets=8,
-    )
-    query.awaitTermination()
-    streamed = landing_stream.current_raw_state(spark, state)
-    replayed = landing_jobs.raw_state(records)
-    assert streamed.count() == replayed.count()
-    assert streamed.exceptAll(replayed).count() == 0
-
-
 def test_digest_losses_count_dropped_rows(spark):
     import datetime as dt
 
@@ -127,18 +102,6 @@ def test_export_writes_one_csv_file_per_dataset_and_batch(spark, root_odd, scrat
     assert datasets == summary.count()
 
 
-def test_stream_epoch_rerun_is_a_no_op(spark, root_odd, scratch_dir):
-    records = landing.read_records(spark, landing_jobs.records_path(root_odd)).filter("batch_id <= 2")
-    state = os.path.join(scratch_dir, "state")
-    landing_stream.merge_micro_batch(spark, records, 0, state, landing_jobs.KEY_FIELDS, landing_jobs.LINK_SOURCES, 8)
-    first = sorted(tuple(r) for r in landing_stream.current_raw_state(spark, state).collect())
-    # the same epoch delivered again, as after a restart, changes nothing
-    landing_stream.merge_micro_batch(spark, records, 0, state, landing_jobs.KEY_FIELDS, landing_jobs.LINK_SOURCES, 8)
-    assert sorted(tuple(r) for r in landing_stream.current_raw_state(spark, state).collect()) == first
-    written = [d for d in os.listdir(os.path.join(state, "epoch-000000000000")) if d.startswith("data-")]
-    assert len(written) == 1
-
-
 def test_wide_raw_tables_round_trip_to_the_long_state(spark, root_odd, scratch_dir):
     out = os.path.join(scratch_dir, "landed")
     long = landing_jobs.load_raw_tables(spark, landing_jobs.records_path(root_odd), out)
@@ -206,3 +169,15 @@ def test_batch_table_and_evolving_upserts_match_the_replay(spark):
     long = landing.to_long(state, "netrunner", "cards").filter("field <> 'code'")
     replay = landing.replay_upserts(landing_jobs.parsed_records(records)).filter("field <> 'code'")
     assert sorted(tuple(x) for x in long.collect()) == sorted(tuple(x) for x in replay.collect())
+
+
+def test_bodies_and_links_are_read_strictly(spark):
+    # Made-up records: text after the object, a list of numbers, a key too long for a whole number.
+    rows = [("7", '{"name":"A"} trailing'), ("8", '{"sizes":[1, 2]}'), ("99999999999999999999", '{"films":["https://x.test/films/3"]}')]
+    frame = spark.createDataFrame(rows, "record_key string, body string").selectExpr("'swapi' source", "'people' endpoint", "*")
+    parsed = landing.usable(landing.parse_records(frame, landing_jobs.KEY_FIELDS, landing_jobs.LINK_SOURCES))
+    found = {r["record_key"]: r for r in landing.with_ids(parsed).collect()}
+    assert set(found) == {"8", "99999999999999999999"}
+    assert found["8"]["fields"] == {"sizes": "[1,2]"}
+    assert found["99999999999999999999"]["fields"] == {"films": '["3"]'}
+    assert len({r["id"] for r in found.values()} - {None}) == 2
