@@ -217,19 +217,22 @@ def neighbour(c, partition_by: Sequence[str], order_by: Sequence[Column], offset
     return F.lag(as_col(c), -offset).over(w) if offset < 0 else F.lead(as_col(c), offset).over(w)
 
 
-def percent_rank_of(df: DataFrame, c: str, name: str = "percent_rank", nulls_last: bool = True) -> DataFrame:
+def percent_rank_of(df: DataFrame, c: str, name: str = "percent_rank", nulls_last: bool = True,
+                    source: DataFrame | None = None) -> DataFrame:
     """Global ``PERCENT_RANK`` ascending, without a single-partition window over all rows.
 
     Rows are counted per distinct value; cumulative counts come from a
     window over the distinct values only (a few hundred stat values, say,
     however many rows), and the rank is joined back.  The rank is
-    ``(rows ordered before) / (n - 1)``, 0 for a single row.
+    ``(rows ordered before) / (n - 1)``, 0 for a single row.  ``source`` may
+    name a cheaper DataFrame with the same rows to count from.
     """
-    counts = df.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+    source = df if source is None else source
+    counts = source.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
     order = F.asc_nulls_last(c) if nulls_last else F.asc_nulls_first(c)
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     below = counts.select(F.col(c).alias("_value"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_below"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = source.select(F.count(F.lit(1))).scalar()
     ranked = below.select(
         "_value", F.when(total > 1, F.col("_below") / (total - 1)).otherwise(F.lit(0.0)).alias(name)
     )

@@ -22,7 +22,8 @@ from .warehouse import Warehouse
 # Published models, in an order where every model comes after its inputs.
 WAREHOUSE_MODELS = [
     "stg_swapi_people", "stg_swapi_planets", "stg_swapi_species", "stg_swapi_films", "stg_swapi_starships",
-    "stg_swapi_vehicles", "stg_pokeapi_pokemon", "stg_pokeapi_moves", "stg_netrunner_cards",
+    "stg_swapi_vehicles", "stg_pokeapi_pokemon", "stg_pokeapi_moves", "stg_pokeapi_abilities",
+    "stg_pokeapi_types", "stg_pokeapi_items", "stg_netrunner_cards",
     "stg_netrunner_packs", "stg_netrunner_factions",
     "films_enriched", "people_enriched", "planets_flags", "starships_enriched", "vehicles_enriched",
     "film_character_edges", "film_planet_edges", "film_species_edges", "film_starship_edges",
@@ -33,7 +34,7 @@ WAREHOUSE_MODELS = [
     "bridge_sw_characters_films", "bridge_sw_starships_pilots",
     "pokemon_profile", "fact_pokemon", "fact_pokemon_stats", "fact_pokemon_matchups", "dim_pokemon_types",
     "dim_pokemon_abilities", "dim_pokemon_moves", "bridge_pokemon_abilities", "bridge_pokemon_moves",
-    "pokemon_ability_rows", "stat_percentiles",
+    "pokemon_ability_rows", "pokemon_obt", "stat_percentiles",
     "dim_netrunner_cards", "fact_netrunner_card_power", "dim_netrunner_factions", "fact_netrunner_cards",
     "dim_characters", "dim_locations", "fact_power_ratings",
     "star_wars_obt", "universe_obt",

@@ -524,8 +524,8 @@ def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pokemon_obt(spark: SparkSession, root: str) -> DataFrame:
-    """Creatures with each of their abilities (the creature wide table)."""
-    return _wh(spark, root).pokemon_ability_rows()
+    """Creatures with size, types and stats, one row per ability (the creature wide table)."""
+    return _wh(spark, root).pokemon_obt()
 
 
 def universe_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Creature models: per-creature facts, stats, abilities and moves.
+"""Creature models: per-creature facts, stats and abilities.
 
 All creature facts are projections of one staged row, so they are computed
 from a single parsed profile without joins: the JSON columns are parsed once
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import MEASURE, bucket, classify, json_array, json_path, like_any, lookup, regex_capture, surrogate_key
-from ..operators.relational import first_per_key, percent_rank_of, sequential_id
-from . import creature_lexicon as cl
+from ..functions import MEASURE, bucket, classify, json_array, surrogate_key
+from ..operators.relational import percent_rank_of
 
 TYPES = "array<struct<slot:int,type:struct<name:string,url:string>>>"
 STATS = "array<struct<base_stat:int,stat:struct<name:string>>>"
@@ -114,267 +113,12 @@ def pokemon_ability_rows(profile: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- marts
-
-MOVES = (
-    "array<struct<move:struct<name:string,url:string,type:string>,"
-    "version_group_details:array<struct<level_learned_at:int,move_learn_method:struct<name:string>>>>>"
-)
-
-
-def _names(names) -> list[str]:
-    return [cl.key_of(n) for n in names]
-
-
 def _stat_sum(stats_json: str = "stats") -> Column:
     """Sum of every listed base stat; NULL for an empty or missing list."""
     stats = json_array(stats_json, STATS)
     return F.when(F.size(stats) > 0, F.aggregate(stats, F.lit(0), lambda acc, s: acc + F.coalesce(s["base_stat"], F.lit(0))))
 
 
-def fact_pokemon_matchups(profile: DataFrame) -> DataFrame:
-    """Attacker-defender multipliers for the defending types that occur in the data."""
-    spark = profile.sparkSession
-    chart = spark.createDataFrame(cl.TYPE_MATCHUPS, "attacker_type string, defender_type string, effectiveness double")
-    present = (
-        profile.select(F.explode(json_array("types", TYPES)).alias("t"))
-        .select(F.col("t.type.name").alias("defender_type")).filter(F.col("defender_type").isNotNull()).distinct()
-    )
-    primary = profile.filter(F.col("primary_type").isNotNull()).groupBy(
-        F.col("primary_type").alias("defender_type")
-    ).agg(F.count(F.lit(1)).alias("defending_pokemon_count"))
-    total = profile.select(F.count(F.lit(1))).scalar()
-    e = F.col("effectiveness")
-    out = F.broadcast(chart).join(present, "defender_type", "left_semi").join(primary, "defender_type", "left")
-    n = F.col("defending_pokemon_count")
-    return out.select(
-        surrogate_key("attacker_type", "defender_type").alias("matchup_key"),
-        "attacker_type", "defender_type", "effectiveness",
-        classify([(e == 0.0, "No effect"), (e == 0.5, "Not very effective"), (e == 1.0, "Normal effectiveness"),
-                  (e == 2.0, "Super effective")], "Unknown").alias("effectiveness_category"),
-        classify([(n > 60, "High"), (n > 30, "Medium")], "Low").alias("strategic_importance"),
-        n,
-        F.round(n.cast(MEASURE) * 100 / total, 1).cast(MEASURE).alias("pct_pokemon_with_type"),
-    )
-
-
-def type_chart(spark) -> DataFrame:
-    rows = [(cl.key_of(t[0]),) + tuple(t[1:]) for t in cl.TYPE_CHART]
-    schema = (
-        "type_key_name string, weaknesses array<string>, resistances array<string>, immunities array<string>, "
-        "super_effective array<string>, defensive_synergy array<string>, type_color string, type_category string, "
-        "damage_category string, generation_introduced int, offensive_rating int, defensive_rating int"
-    )
-    return spark.createDataFrame(rows, schema)
-
-
-def dim_pokemon_types(profile: DataFrame) -> DataFrame:
-    """One row per primary type: usage, the type chart's arrays, colour, categories and score."""
-    primary = profile.filter(F.col("primary_type").isNotNull()).groupBy(F.col("primary_type").alias("type_name")).agg(
-        F.count(F.lit(1)).alias("num_primary"))
-    secondary = profile.filter(F.col("secondary_type").isNotNull()).groupBy(
-        F.col("secondary_type").alias("type_name")).agg(F.count(F.lit(1)).alias("num_secondary"))
-    counts = primary.join(secondary, "type_name", "left").select(
-        "type_name", "num_primary", F.coalesce("num_secondary", F.lit(0)).alias("num_secondary"),
-    ).withColumn("total_usage", F.col("num_primary") + F.col("num_secondary"))
-    chart = type_chart(profile.sparkSession)
-    key = F.lower(F.regexp_replace(F.trim("type_name"), " ", "-"))
-    joined = counts.join(F.broadcast(chart), key == F.col("type_key_name"), "left")
-    d = cl.TYPE_DEFAULTS
-    arrays = ["weaknesses", "resistances", "immunities", "super_effective", "defensive_synergy"]
-    filled = joined.select(
-        "type_name", "num_primary", "num_secondary", "total_usage",
-        *[F.coalesce(a, F.array().cast("array<string>")).alias(a) for a in arrays],
-        F.coalesce("type_color", F.lit(d[0])).alias("type_color"),
-        F.coalesce("type_category", F.lit(d[1])).alias("type_category"),
-        F.coalesce("damage_category", F.lit(d[2])).alias("damage_category"),
-        F.coalesce("generation_introduced", F.lit(d[3])).alias("generation_introduced"),
-        F.coalesce("offensive_rating", F.lit(d[4])).alias("offensive_rating"),
-        F.coalesce("defensive_rating", F.lit(d[5])).alias("defensive_rating"),
-    )
-    size = F.array_size
-    out = sequential_id(filled, "type_id", F.asc("type_name"))
-    return out.select(
-        surrogate_key("type_name").alias("type_key"), "type_id", "type_name", "num_primary", "num_secondary",
-        "total_usage", *arrays,
-        size("weaknesses").alias("weakness_count"), size("resistances").alias("resistance_count"),
-        size("immunities").alias("immunity_count"), size("super_effective").alias("super_effective_count"),
-        "type_color", "type_category", "damage_category", "generation_introduced", "offensive_rating",
-        "defensive_rating",
-        (size("resistances") * 5 + size("immunities") * 10 - size("weaknesses") * 5 + size("super_effective") * 3)
-        .alias("composite_value_score"),
-    )
-
-
-def _first_listed(name: Column, table) -> Column:
-    return classify([(name.isin(_names(names)), label) for label, names in table])
-
-
-def dim_pokemon_abilities(pokemon: DataFrame) -> DataFrame:
-    """One row per ability: usage, rarity by percent rank of usage, effect type, tier and style."""
-    entries = pokemon.select(F.explode(json_array("abilities", ABILITIES)).alias("a")).filter(
-        F.col("a.ability.name").isNotNull())
-    usage = entries.groupBy(F.lower("a.ability.name").alias("ability_name")).agg(
-        F.count(F.lit(1)).alias("num_pokemon"))
-    ranked = percent_rank_of(usage, "num_pokemon", "rarity_percentile")
-    name = F.col("ability_name")
-    effect = F.coalesce(_first_listed(name, cl.ABILITY_EFFECT_TYPES), F.lit("Other"))
-    with_effect = ranked.withColumn("effect_type", effect)
-    pr = F.col("rarity_percentile")
-    style = classify([
-        (F.col("effect_type").isin(types) | name.isin(_names(names)), label)
-        for label, types, names in cl.ABILITY_BATTLE_STYLES
-    ], "Balanced")
-    gen = F.coalesce(_first_listed(name, cl.ABILITY_GENERATIONS), F.lit(cl.DEFAULT_ABILITY_GENERATION))
-    primary_stat = F.when(F.col("effect_type") == "Stat Modifier",
-                          F.coalesce(_first_listed(name, cl.ABILITY_PRIMARY_STATS), F.lit("Mixed")))
-    out = sequential_id(with_effect, "ability_id", F.asc("ability_name"))
-    return out.select(
-        surrogate_key("ability_name").alias("ability_key"), "ability_id", "ability_name", "num_pokemon",
-        "effect_type",
-        F.coalesce(_first_listed(name, cl.ABILITY_TIERS), F.lit("Unclassified")).alias("tier"),
-        classify([(pr <= 0.05, "Ultra Rare"), (pr <= 0.20, "Very Rare"), (pr <= 0.40, "Rare"),
-                  (pr <= 0.60, "Uncommon"), (pr <= 0.80, "Common")], "Very Common").alias("rarity"),
-        name.isin(_names(cl.LIKELY_HIDDEN_ABILITIES)).alias("likely_hidden"),
-        style.alias("battle_style"),
-        gen.cast("int").alias("generation_affinity"),
-        primary_stat.alias("primary_stat"),
-    )
-
-
-def dim_pokemon_moves(moves: DataFrame) -> DataFrame:
-    """One row per move and effect entry (a move without entries has no row)."""
-    entries = moves.select(
-        "move_id", "move_name", "power", "pp", "accuracy", "priority", "effect_chance",
-        json_path("type", "name").alias("move_type"),
-        json_path("damage_class", "name").alias("damage_class"),
-        json_path("generation", "url").alias("_gen_url"),
-        F.explode(json_array("effect_entries", "array<struct<effect:string>>")).alias("_e"),
-    ).withColumn("effect_text", F.col("_e.effect"))
-    text, power, acc, dmg = F.col("effect_text"), F.col("power"), F.col("accuracy"), F.col("damage_class")
-    priority = F.coalesce(F.col("priority"), F.lit(0))
-    effect = classify(
-        [(like_any(text, [f"%{k}%" for k in keys]), label) for label, keys in cl.MOVE_EFFECT_KEYWORDS]
-        + [(text.like("%priority%") | (priority > 0), "Priority"), (dmg == "status", "Status Effect"),
-           (power > 0, "Direct Damage")],
-        "Other",
-    )
-    name = F.col("move_name")
-    s = cl.MOVE_SCORE_NAMES
-    score = classify([
-        (name.isin(s[10]), 10),
-        (((power > 100) & (acc >= 90)) | name.isin(s[9]), 9),
-        (((power >= 80) & (acc >= 85)) | name.isin(s[8]), 8),
-        (((power >= 70) & (acc >= 80)) | name.isin(s[7]), 7),
-        ((power >= 60) & (acc >= 90), 6),
-        (dmg == "status", 5),
-        ((power < 60) & (acc > 90), 4),
-        ((acc < 80) & (power > 0), 3),
-        (power < 40, 2),
-    ], 1)
-    rarity = classify([(name.isin(names), label) for label, names in cl.MOVE_RARITY_NAMES]
-                      + [(dmg == "status", "Status")], "Standard")
-    generation = F.coalesce(regex_capture("_gen_url", r"generation/([0-9]+)/").cast("int"), F.lit(1))
-    return entries.select(
-        surrogate_key("move_id").alias("move_key"), "move_id", "move_name", "move_type",
-        F.coalesce(power, F.lit(0)).alias("power"), F.coalesce("pp", F.lit(0)).alias("pp"),
-        F.coalesce(acc, F.lit(0)).alias("accuracy"), priority.alias("priority"),
-        F.coalesce(dmg, F.lit("physical")).alias("damage_class"), "effect_text",
-        F.coalesce("effect_chance", F.lit(0)).alias("effect_chance"),
-        generation.alias("generation_id"),
-        classify([(dmg == "status", "Status"), (power.isNull() | (power == 0), "Status"), (power < 40, "Weak"),
-                  (power < 70, "Medium"), (power < 90, "Strong"), (power < 110, "Very Strong")], "Extreme")
-        .alias("power_category"),
-        classify([(acc.isNull(), "Always Hits"), (acc < 50, "Very Inaccurate"), (acc < 70, "Inaccurate"),
-                  (acc < 85, "Moderate"), (acc < 95, "Accurate"), (acc < 100, "Very Accurate"),
-                  (acc == 100, "Perfect")], "Unknown").alias("accuracy_category"),
-        effect.alias("effect_category"),
-        score.alias("competitive_score"),
-        rarity.alias("move_rarity"),
-    )
-
-
-def _generation_from_species(url: Column) -> Column:
-    return regex_capture(url, r"/generation/([0-9]+)/").cast("int")
-
-
-def bridge_pokemon_abilities(profile: DataFrame) -> DataFrame:
-    """One row per creature and ability entry, with synergy, relevance and classification."""
-    rows = profile.select(
-        "pokemon_id", "pokemon_name", "primary_type", "secondary_type", "is_legendary", "is_mythical",
-        _generation_from_species(F.col("species_url")).alias("generation_number"),
-        F.explode(json_array("abilities", ABILITIES)).alias("a"),
-    ).select(
-        "*", F.col("a.ability.name").alias("ability_name"), F.col("a.is_hidden").alias("is_hidden"),
-        F.col("a.slot").alias("slot_number"),
-    ).drop("a")
-    name, ptype, hidden, gen = F.col("ability_name"), F.col("primary_type"), F.col("is_hidden"), F.col("generation_number")
-    special = F.col("is_legendary") | F.col("is_mythical")
-    synergy = classify(
-        [((F.col("pokemon_name") == p) & (name == a), 5) for p, a in cl.SYNERGY_PAIRS]
-        + [(name.like(f"%{frag}%") & ptype.isin(types), v) for frag, types, v in cl.ABILITY_TYPE_SYNERGY]
-        + [(special & (hidden == F.lit(False)), 4.5), (hidden & (gen >= 5), 4), (hidden, 3.5)],
-        3,
-    ).cast("decimal(3,1)")
-    relevant = F.coalesce(name.isin(cl.COMPETITIVE_ABILITIES) | (special & hidden), F.lit(False))
-    classification = classify([
-        (name.isin(cl.ORIGINAL_ABILITIES) & (gen <= 3), "Original Ability"),
-        ((gen >= 6) & hidden, "Modern Hidden Ability"),
-        (hidden, "Hidden Ability"),
-    ], "Standard Ability")
-    return rows.select(
-        surrogate_key("pokemon_id", "ability_name").alias("pokemon_ability_id"),
-        "pokemon_id", "pokemon_name", "ability_name", "is_hidden", "slot_number", "primary_type",
-        "secondary_type", "generation_number", "is_legendary", "is_mythical",
-        synergy.alias("ability_synergy"), relevant.alias("is_competitively_relevant"),
-        classification.alias("ability_classification"),
-    )
-
-
-def bridge_pokemon_moves(profile: DataFrame, moves: DataFrame) -> DataFrame:
-    """One row per creature and move entry: learn method and level, same-type bonus, flags.
-
-    The move's type comes from the move table when the entry does not carry
-    it; hot moves that many creatures learn are handled by adaptive skew
-    splitting of that join.
-    """
-    rows = profile.select(
-        "pokemon_id", "pokemon_name", "primary_type", "secondary_type",
-        F.explode(json_array("moves", MOVES)).alias("m"),
-    ).select(
-        "pokemon_id", "pokemon_name", "primary_type", "secondary_type",
-        F.col("m.move.name").alias("move_name"),
-        F.col("m.move.type").alias("entry_type"),
-        F.get(F.col("m.version_group_details"), 0)["move_learn_method"]["name"].alias("learn_method"),
-        F.coalesce(F.get(F.col("m.version_group_details"), 0)["level_learned_at"], F.lit(0)).alias("level_learned_at"),
-    )
-    move_types = moves.select(F.col("move_name"), json_path("type", "name").alias("catalog_type"))
-    known = move_types.filter(F.col("move_name").isNotNull() & F.col("catalog_type").isNotNull())
-    move_types = first_per_key(known, ["move_name"], [F.col("catalog_type")])
-    joined = rows.join(move_types, "move_name", "left").withColumn(
-        "move_type", F.coalesce("entry_type", "catalog_type"))
-    mt, name, pname, method = F.col("move_type"), F.col("move_name"), F.col("pokemon_name"), F.col("learn_method")
-    stab = F.coalesce((mt == F.col("primary_type")) | ((mt == F.col("secondary_type")) & F.col("secondary_type").isNotNull()), F.lit(False))
-    signature = F.like(name, F.concat(F.lit("%"), pname, F.lit("%")))
-    for p, m in cl.SIGNATURE_MOVES:
-        signature = signature | ((pname == p) & (name == m))
-    signature = F.coalesce(signature, F.lit(False))
-    natural = F.coalesce((F.col("level_learned_at") == 1) | (method == "evolution"), F.lit(False))
-    out = joined.select(
-        surrogate_key("pokemon_id", "move_name", "learn_method", "level_learned_at").alias("pokemon_move_id"),
-        "pokemon_id", "pokemon_name", "move_name", "move_type", "learn_method", "level_learned_at",
-        stab.alias("has_stab"), signature.alias("is_signature_move"), natural.alias("is_natural_move"),
-        lookup(method, cl.LEARN_METHODS, "Other").alias("learn_method_type"),
-    )
-    return out.withColumn("move_priority", classify([
-        (F.col("is_signature_move"), "Signature"),
-        (F.col("has_stab") & (F.col("level_learned_at") <= 20), "Early STAB"),
-        (F.col("has_stab"), "STAB"),
-        (method == "machine", "TM/HM"),
-        (method == "tutor", "Tutor"),
-    ], "Standard"))
-
-
 def stat_percentiles(profile: DataFrame) -> DataFrame:
     """HP and total-stat percentiles (0-100) and an evolution level band per creature."""
     base = profile.select(
@@ -382,7 +126,7 @@ def stat_percentiles(profile: DataFrame) -> DataFrame:
         _stat_sum().alias("total_base_stats"),
     )
     ranked = percent_rank_of(base, "hp", "_hp_rank")
-    ranked = percent_rank_of(ranked, "total_base_stats", "_total_rank")
+    ranked = percent_rank_of(ranked, "total_base_stats", "_total_rank", source=base)
     total = F.col("total_base_stats")
     return ranked.select(
         surrogate_key("pokemon_id").alias("pokemon_stat_id"),

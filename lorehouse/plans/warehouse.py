@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import core, lineage, netrunner, pokemon, saga_links, saga_marts, scorecards, staging
+from . import core, creature_marts, lineage, netrunner, pokemon, saga_links, saga_marts, scorecards, staging
 
 
 def model(fn):
@@ -83,9 +83,11 @@ class Warehouse:
     def stg_pokeapi_abilities(self):
         return staging.stg_pokeapi_abilities(self.raw("pokeapi_abilities"))
 
+    @model
     def stg_pokeapi_types(self):
         return staging.stg_pokeapi_types(self.raw("pokeapi_types"))
 
+    @model
     def stg_pokeapi_items(self):
         return staging.stg_pokeapi_items(self.raw("pokeapi_items"))
 
@@ -205,6 +207,10 @@ class Warehouse:
     def pokemon_ability_rows(self):
         return pokemon.pokemon_ability_rows(self.pokemon_profile())
 
+    @model
+    def pokemon_obt(self):
+        return creature_marts.pokemon_obt(self.pokemon_profile())
+
     # ---------------------------------------------------------- saga marts
 
     @model
@@ -243,27 +249,27 @@ class Warehouse:
 
     @model
     def fact_pokemon_matchups(self):
-        return pokemon.fact_pokemon_matchups(self.pokemon_profile())
+        return creature_marts.fact_pokemon_matchups(self.pokemon_profile(), self.stg_pokeapi_types())
 
     @model
     def dim_pokemon_types(self):
-        return pokemon.dim_pokemon_types(self.pokemon_profile())
+        return creature_marts.dim_pokemon_types(self.pokemon_profile(), self.stg_pokeapi_types())
 
     @model
     def dim_pokemon_abilities(self):
-        return pokemon.dim_pokemon_abilities(self.stg_pokeapi_pokemon())
+        return creature_marts.dim_pokemon_abilities(self.pokemon_profile(), self.stg_pokeapi_abilities())
 
     @model
     def dim_pokemon_moves(self):
-        return pokemon.dim_pokemon_moves(self.stg_pokeapi_moves())
+        return creature_marts.dim_pokemon_moves(self.stg_pokeapi_moves(), self.pokemon_profile())
 
     @model
     def bridge_pokemon_abilities(self):
-        return pokemon.bridge_pokemon_abilities(self.pokemon_profile())
+        return creature_marts.bridge_pokemon_abilities(self.pokemon_profile(), self.stg_pokeapi_abilities())
 
     @model
     def bridge_pokemon_moves(self):
-        return pokemon.bridge_pokemon_moves(self.pokemon_profile(), self.stg_pokeapi_moves())
+        return creature_marts.bridge_pokemon_moves(self.pokemon_profile(), self.stg_pokeapi_moves())
 
     @model
     def stat_percentiles(self):
