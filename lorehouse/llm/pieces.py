@@ -31,7 +31,7 @@ UNKNOWN_PENALTY = 10.0
 PART_ROWS = 40_000
 LONGEST_PART = 400
 #: Costs are counted in ten-thousandths of a score.
-UNIT, COST_BITS = 10_000, 41
+UNIT, COST_BITS = 10_000, 40
 
 
 @dataclass
@@ -122,34 +122,39 @@ def parts_of(texts: pa.Array, joined: np.ndarray, most_bytes: int = 2 << 20) ->
         yield Words(begin, data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def segment(parts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The best segmentation of the distinct non-empty strings in ``part``, added as ``best``.
+def segment(parts: DataFrame, vocabulary: Vocabulary, key: str = "part") -> DataFrame:
+    """The best segmentation, ``best``, of the distinct non-empty strings in ``part``, by ``key``.
+
+    A short ``key`` that tells the parts apart spares the lattice from
+    carrying the text on every edge.
 
     ``best`` has a number for each position from 0: the cost of the best path
     to it (its score, negated and in ten-thousandths) and in the last five
     bits, counted down from 31, the length of the path's last piece.  One
     number per edge and position keeps the fold cheap, and of two numbers the
     smaller one is the better path.  A character that no piece begins with
-    costs more than any piece.
+    costs more than any piece.  A part may have up to 511 characters.
     """
     longest = max(len(vocabulary.pieces[i]) for i in vocabulary.plain)
     unknown = max(vocabulary.costs()) + round(UNKNOWN_PENALTY * UNIT)
-    ends = parts.select("part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("end"))
-    pieces = ends.select("part", "end", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
-    pieces = pieces.withColumn("piece", F.substring("part", F.col("end") - F.col("size") + 1, F.col("size")))
+    ends = parts.select(F.col(key).alias("key"), "part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("end"))
+    pieces = ends.select("key", "part", "end", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
+    pieces = pieces.select("key", "end", "size", F.substring("part", F.col("end") - F.col("size") + 1, F.col("size")).alias("piece"))
     # The vocabulary file bounds the piece table, so it can go to every task.
     edges = pieces.join(F.broadcast(vocabulary.table(parts.sparkSession)), "piece", "left").filter(F.col("cost").isNotNull() | (F.col("size") == 1))
-    edge = F.shiftleft(F.col("end").cast("long") * 32 + 31 - F.col("size"), COST_BITS) + F.coalesce("cost", F.lit(unknown))
-    lattice = edges.groupBy("part").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # End and start of an edge take nine bits each, then come its cost and length as in ``best``.
+    span = F.col("end").cast("long") * 512 + F.col("end") - F.col("size")
+    edge = F.shiftleft(span, COST_BITS + 5) + F.coalesce("cost", F.lit(unknown)) * 32 + 31 - F.col("size")
+    lattice = edges.select("key", edge.alias("edge")).groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def extend(best: Column, edge: Column) -> Column:
-        end = F.shiftright(edge, COST_BITS + 5).cast("int")
-        back = F.shiftright(edge, COST_BITS).bitwiseAND(F.lit(31))
-        path = F.shiftright(F.get(best, (end - 31 + back).cast("int")), 5) + edge.bitwiseAND(F.lit((1 << COST_BITS) - 1))
-        # Beyond the last position there is no path yet, and least() passes over the null.
-        return F.concat(F.slice(best, F.lit(1), end), F.array(F.least(F.get(best, end), path * 32 + back)))
+        end = F.shiftright(edge, COST_BITS + 14).cast("int")
+        start = F.shiftright(edge, COST_BITS + 5).bitwiseAND(F.lit(511)).cast("int")
+        path = F.get(best, start).bitwiseAND(F.lit(-32)) + edge.bitwiseAND(F.lit((1 << COST_BITS + 5) - 1))
+        # Beyond the last position there is no path yet; an edge that improves nothing leaves the list as it is.
+        return F.when(F.get(best, end) <= path, best).otherwise(F.concat(F.slice(best, F.lit(1), end), F.array(path)))
 
-    return lattice.select("part", F.aggregate("edges", F.array(F.lit(0).cast("long")), extend).alias("best"))
+    return lattice.select(F.col("key").alias(key), F.aggregate("edges", F.array(F.lit(0).cast("long")), extend).alias("best"))
 
 
 class Codes:
@@ -182,8 +187,8 @@ def part_codes(parts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = [vocabulary.trace(part, best, known) for part, best in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32()))], ["hash", "n", "ids"])
 
-    dealt = parts.repartition(parts.count() // PART_ROWS + 1, "part")
-    best = segment(dealt.select("part"), vocabulary).join(dealt, "part")
+    dealt = parts.repartition(parts.count() // PART_ROWS + 1, "hash")
+    best = segment(dealt.select("hash", "part"), vocabulary, "hash").join(dealt, "hash")
     return best.select("hash", "n", "part", "best").mapInArrow(trace, "hash long, n long, ids array<int>")
 
 
