@@ -209,7 +209,7 @@ def obt_universe_distribution(obt: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_entities"),
         mean_rounded("height_cm").alias("avg_height_cm"),
         mean_rounded("weight_kg").alias("avg_weight_kg"),
-        F.count("height_category").alias("entities_with_height_band"),
+        F.count("height_cm").alias("entities_with_height_band"),
     )
 
 

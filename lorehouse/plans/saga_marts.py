@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MEASURE, classify, ratio, surrogate_key, whole_or_null
-from ..operators.relational import co_occurrence, order_code, ordered_concat, spread_row_numbers
+from ..operators.relational import order_code, ordered_concat, spread_row_numbers
 from ..sources.publish import ensure_checkpoint_dir
 from . import lexicon
 
@@ -435,14 +435,15 @@ def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets:
                                character_edges: DataFrame, starship_edges: DataFrame) -> DataFrame:
     """Listed pilot-ship pairs that share a film, with both film lists and pilot attributes.
 
-    The listed pairs are applied to both edge sets before the many-to-many
-    join on film, so only candidate pairs are ever joined.
+    The listed pairs are joined to the pilots' films first and then to the
+    ships' on film and ship, so no other pair is ever formed.
     """
     spark = starships.sparkSession
     pairs = spark.createDataFrame(lexicon.LISTED_PILOT_PAIRS, "pilot_id bigint, starship_id bigint")
     crew = character_edges.select("film_id", F.col("people_id").alias("pilot_id"))
     ships = starship_edges.select("film_id", "starship_id")
-    matched = co_occurrence(crew, ships, "film_id", "pilot_id", "starship_id", F.broadcast(pairs))
+    shared = crew.distinct().join(F.broadcast(pairs), "pilot_id").join(ships.distinct(), ["film_id", "starship_id"])
+    matched = shared.groupBy("pilot_id", "starship_id").agg(F.count(F.lit(1)).alias("shared_films"))
     # At most one row per listed pair: written once to the checkpoint folder so the
     # three uses below do not each recompute the film links.
     ensure_checkpoint_dir(spark)
@@ -493,9 +494,7 @@ def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets:
         F.coalesce("starship_film_count", F.lit(0)).cast("bigint").alias("starship_film_count"),
         F.coalesce("pilot_films", F.lit("None")).alias("pilot_film_appearances"),
         F.coalesce("ship_films", F.lit("None")).alias("starship_film_appearances"),
-        F.when(F.col("pilot_films").isNotNull() & F.col("ship_films").isNotNull(),
-               F.least(F.col("pilot_film_count"), F.col("starship_film_count"))).otherwise(0).cast("bigint")
-        .alias("film_appearance_overlap"),
+        F.col("shared_films").alias("film_appearance_overlap"),
         classify([(pname.isin(n), label) for label, n in lexicon.PILOT_SKILLS]
                  + [(scls.isin(lexicon.MILITARY_SHIP_CLASSES_TRAINED), "Military Trained")], "Standard")
         .alias("pilot_skill"),
@@ -511,23 +510,21 @@ def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets:
     )
 
 
-def star_wars_obt(characters: DataFrame, planets: DataFrame, character_edges: DataFrame, films: DataFrame) -> DataFrame:
-    """Person-by-film wide table; people with no film keep one row.
-
-    The homeworld is matched by planet name, so a name shared by several
-    planets yields one row per such planet.  Person-film pairs come straight
-    from the film-character links (one row per link, as in the bridge).
-    """
-    c = characters.select("character_key", "people_id", "character_name", "height_cm", "mass_kg", "hair_color",
-                          "skin_color", "eye_color", "birth_year", "gender", "homeworld_name")
-    p = planets.select("planet_key", "planet_id", F.col("planet_name").alias("homeworld_name"), "climate", "terrain",
-                       "population")
-    cf = character_edges.select("people_id", surrogate_key("film_id").alias("film_key"))
-    f = films.select("film_key", "film_id", "film_title", "episode_id", "director", "release_date")
-    out = c.join(p, "homeworld_name", "left").join(cf, "people_id", "left").join(f, "film_key", "left")
+def star_wars_obt(people: DataFrame, planets: DataFrame, character_edges: DataFrame, films: DataFrame) -> DataFrame:
+    """Person-by-film wide table with the person's own homeworld; people with no film keep one row."""
+    c = people.select(
+        surrogate_key("people_id").alias("character_key"), "people_id", F.col("name").alias("character_name"),
+        F.col("height").cast(MEASURE).alias("height_cm"), F.col("mass").cast(MEASURE).alias("mass_kg"), "hair_color",
+        "skin_color", "eye_color", "birth_year", "gender", F.col("homeworld_id").try_cast("bigint").alias("planet_id"))
+    p = planets.select(surrogate_key("planet_id").alias("planet_key"), F.col("planet_id").alias("_planet_id"),
+                       F.col("name").alias("planet_name"), "climate", "terrain", "population")
+    f = films.select(surrogate_key("film_id").alias("film_key"), "film_id", F.col("title").alias("film_title"), "episode_id",
+                     "director", "release_date")
+    appearances = character_edges.select("people_id", "film_id").distinct().join(f, "film_id")
+    out = c.join(p, F.col("planet_id") == F.col("_planet_id"), "left").join(appearances, "people_id", "left")
     return out.select(
         "character_key", "people_id", "character_name", "height_cm", "mass_kg", "hair_color", "skin_color",
-        "eye_color", "birth_year", "gender", "planet_key", "planet_id", F.col("homeworld_name").alias("planet_name"),
+        "eye_color", "birth_year", "gender", "planet_key", F.col("_planet_id").alias("planet_id"), "planet_name",
         "climate", "terrain", "population", "film_key", "film_id", "film_title", "episode_id", "director",
         "release_date",
     )

@@ -335,7 +335,7 @@ class Warehouse:
     @model
     def star_wars_obt(self):
         return saga_marts.star_wars_obt(
-            self.dim_sw_characters(), self.dim_sw_planets(), self.film_character_edges(), self.dim_sw_films()
+            self.people_enriched(), self.stg_swapi_planets(), self.film_character_edges(), self.stg_swapi_films()
         )
 
     # ------------------------------------------------------------- others

@@ -1,0 +1,17 @@
+"""The overlap of a pilot and a ship is the number of films they share."""
+
+from __future__ import annotations
+
+from lorehouse.plans import lexicon, saga_marts
+
+
+def test_overlap_counts_shared_films(spark):
+    pilot, ship = lexicon.LISTED_PILOT_PAIRS[0]
+    films = spark.createDataFrame([(i, f"film {i}", i) for i in range(1, 6)], "film_id long, title string, episode_id int")
+    people = spark.createDataFrame([(pilot, "A", "male", "19BBY", "1")], "people_id long, name string, gender string, birth_year string, homeworld_id string")
+    ships = spark.createDataFrame([(ship, "B", "m", "n", "Yacht", 5)], "starship_id long, name string, model string, manufacturer string, starship_class string, cost_in_credits long")
+    planets = spark.createDataFrame([(1, "C")], "planet_id long, name string")
+    crew = spark.createDataFrame([(1, pilot), (2, pilot), (3, pilot), (3, pilot)], "film_id long, people_id long")
+    fleet = spark.createDataFrame([(3, ship), (4, ship), (5, ship)], "film_id long, starship_id long")
+    [row] = saga_marts.bridge_sw_starships_pilots(ships, people, planets, films, crew, fleet).collect()
+    assert (row.pilot_film_count, row.starship_film_count, row.film_appearance_overlap) == (3, 3, 1)
