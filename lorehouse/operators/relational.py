@@ -341,8 +341,7 @@ def ordered_position(dim: DataFrame, key: str, *order: Column, name: str = "posi
 
 def spread_row_numbers(df: DataFrame, entity: str, orders: Sequence[tuple[str, str]],
                        count_name: str | None = None, buckets: int = 64,
-                       sample: DataFrame | None = None, tiebreak: Sequence[str] = (),
-                       checkpoint: bool = True) -> DataFrame:
+                       sample: DataFrame | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Row numbers within ``entity`` for several orders at once, safe for a hot entity.
 
     ``orders`` lists (position column, output name).  Each position is cut
@@ -351,16 +350,20 @@ def spread_row_numbers(df: DataFrame, entity: str, orders: Sequence[tuple[str, s
     One aggregation counts rows per (entity, order, range); running totals
     over those few counts give each range's offset; rows are numbered within
     (entity, range) only, so a hot entity is spread over all ranges.  Rows
-    with equal positions are ordered by the ``tiebreak`` columns.  The counts
-    are checkpointed (unless ``checkpoint`` is false), so the input is read
-    twice (counts and numbering) whatever the number of orders.  Optionally
-    adds the entity's row count as ``count_name``.
+    with equal positions are ordered by the ``tiebreak`` columns.  The range
+    bounds are checkpointed, because approximate quantiles can differ from one
+    run to the next and counts and numbering must use the same ranges.  So are
+    the counts: the input is read twice (counts and numbering) whatever the
+    number of orders.  Optionally adds the entity's row count as ``count_name``.
     """
+    from ..sources.publish import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     fractions = [i / buckets for i in range(1, buckets)]
     source = sample if sample is not None else df
     bounds = source.select(*[
         F.percentile_approx(F.col(pos), fractions, 10000).alias(f"_b{i}") for i, (pos, _) in enumerate(orders)
-    ])
+    ]).checkpoint()
     cut = df
     for i, (pos, _) in enumerate(orders):
         # Index of the range holding the position: its place among the sorted bounds.
@@ -370,13 +373,8 @@ def spread_row_numbers(df: DataFrame, entity: str, orders: Sequence[tuple[str, s
         F.struct(F.lit(i).alias("_order"), F.col(f"_range{i}").alias("_range")) for i in range(len(orders))
     ])).alias("_o")).select(entity, "_o._order", "_o._range")
     counts = per_order.groupBy(entity, "_order", "_range").agg(F.count(F.lit(1)).alias("_n"))
-    if checkpoint:
-        # The counts (a few rows per entity) are written once, so the offsets of
-        # every order read them instead of recomputing the input.
-        from ..sources.publish import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(df.sparkSession)
-        counts = counts.checkpoint()
+    # A few rows per entity, which the offsets of every order read.
+    counts = counts.checkpoint()
     before = Window.partitionBy(entity, "_order").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col(entity).alias("_entity"), "_order", F.col("_range").alias("_o_range"),

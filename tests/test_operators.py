@@ -166,7 +166,7 @@ def test_spread_row_numbers_two_orders_match_windows(spark):
     rnd = random.Random(11)
     rows = [(1 if i % 3 else rnd.randint(2, 30), rnd.randint(0, 10**6), rnd.randint(0, 10**6), i) for i in range(2500)]
     df = spark.createDataFrame(rows, "e int, a long, b long, t int")
-    got = r.spread_row_numbers(df, "e", [("a", "ra"), ("b", "rb")], "n", buckets=8, tiebreak=["t"], checkpoint=False)
+    got = r.spread_row_numbers(df, "e", [("a", "ra"), ("b", "rb")], "n", buckets=8, tiebreak=["t"])
     got = {x["t"]: (x["ra"], x["rb"], x["n"]) for x in got.collect()}
     wa = Window.partitionBy("e").orderBy("a", "t")
     wb = Window.partitionBy("e").orderBy("b", "t")
