@@ -138,7 +138,7 @@ def text_scores(
     """
     spark = documents.sparkSession
     counted = training.select("text").mapInArrow(_counted, "size byte, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
-    grams = stored(counted.filter("size = 1 or n > 1"), "grams")
+    grams = stored(counted, "grams")
     singles = grams.filter("size = 1").select(F.col("gram").alias("word"), F.col("n").alias("seen"))
     pairs = grams.filter("size = 2").select("gram", "n")
     total, distinct = singles.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
