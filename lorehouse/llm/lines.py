@@ -6,10 +6,15 @@ segments it would have at its own length and under the substrings that could
 be a segment of a slightly shorter line.  Entries under which only one line
 is listed are dropped by a plain aggregation; the few lines left are joined
 on their entries and compared by banded bit-parallel edit distance.
+
+Longer lines may also differ in whole words, more of them the longer they
+are.  Such lines share ``RUN`` words in a row, and so the least hash among the
+shingles of these words, under which both are listed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +28,9 @@ from lorehouse.llm.words import mix
 
 LENGTH_PER_EDIT = 10
 SHARD_BITS = 1 << 20
+#: Words in a row that near copies share, and how many of them make a shingle.
+RUN, SHINGLE = 10, 5
+WORD = re.compile(r"[^\x00-\x20]+")
 
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -75,6 +83,29 @@ class Lines:
                     place = np.clip(part * short + extra + shift, 0, lengths - size)
                     yield shorter == 0 and shift == 0, mix(self.hashes(starts + place, size) + tag * np.uint64(0xD6E8FEB86659FD93))
 
+    def shared_runs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``chosen`` and keys: for every ``RUN`` words in a row of these lines, the least hash of a shingle."""
+        inside = np.append(False, self.points > 32).astype(np.int8)
+        change = np.diff(inside)
+        starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        if len(starts) < RUN:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        words = self.hashes(starts, ends - starts)
+        shingles = np.zeros(len(words) - SHINGLE + 1, np.uint64)
+        for i in range(SHINGLE):
+            shingles = shingles * np.uint64(_BASE) + words[i : i + len(shingles)]
+        least = np.lib.stride_tricks.sliding_window_view(mix(shingles), RUN - SHINGLE + 1).min(axis=1)
+        line = np.searchsorted(self.ends, starts)
+        place = np.full(len(self.ends), -1)
+        place[chosen] = np.arange(len(chosen))
+        owner = place[line[: len(least)]]
+        new = np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))
+        keep = np.flatnonzero((line[: len(least)] == line[RUN - 1 :]) & (owner >= 0))
+        # The first window of a repeated value may lie across two lines, so repeats are counted among the kept ones.
+        groups = np.cumsum(new)[keep]
+        keep = keep[np.append(True, groups[1:] != groups[:-1])[: len(keep)]]
+        return owner[keep], least[keep]
+
     def sketches(self, chosen: np.ndarray) -> np.ndarray:
         """64 parities of the counts of character pairs; one edit changes at most four."""
         bits = np.uint64(1) << (mix(self.points[:-1].astype(np.uint64) * np.uint64(1 << 21) + self.points[1:]) >> np.uint64(58))
@@ -130,6 +161,28 @@ def within_edits(left: list[str], right: list[str], most: int) -> np.ndarray:
     return out
 
 
+def within_words(left: str, right: str) -> bool:
+    """Whether few enough words were inserted, deleted or replaced: one for each ``RUN`` words of the longer line after the first ``RUN``."""
+    a, b = WORD.findall(left), WORD.findall(right)
+    most = max(len(a), len(b)) // RUN - 1
+    if most < 1 or abs(len(a) - len(b)) > most:
+        return False
+    places: dict[str, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    # Bits of ``up`` and ``down`` are the vertical differences of one column of the distance table.
+    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, distance = every, 0, len(a)
+    for word in b:
+        same = places.get(word, 0)
+        zero = (((same & up) + up) ^ up) | same | down
+        right_up, right_down = down | (every & ~(zero | up)), zero & up
+        distance += bool(right_up & last) - bool(right_down & last)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        up, down = (right_down | ~(zero | right_up)) & every, zero & right_up & every
+    return distance <= most
+
+
 def _bit_table(keys: DataFrame) -> np.ndarray:
     """A fixed-size table of bits (32 MB) with one set for each key; several keys may share one."""
     places = keys.select(F.col("entry").bitwiseAND(F.lit(255)).alias("shard"), F.shiftrightunsigned("entry", 8).bitwiseAND(F.lit(SHARD_BITS - 1)).alias("place")).distinct()
@@ -155,8 +208,11 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def near_lines(documents: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different lines that are within ``edits`` edits.
+def near_lines(documents: DataFrame, order: DataFrame, edits: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of hashes of different lines that are within ``edits`` edits or few changed words.
+
+    ``order`` has the ``hash`` of every line and where it occurs ``first``.
+    Pairs that differ in words are only listed until the later line has one.
 
     Lines shorter than ``LENGTH_PER_EDIT`` characters per edit are left out.
     """
@@ -171,8 +227,11 @@ def near_lines(documents: DataFrame, edits: int) -> DataFrame:
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines, chosen, hashes in long_lines(batches):
+            short = hashes.astype(np.uint32).view(np.int32)
             for _, entries in lines.entries(chosen, edits):
-                yield pa.RecordBatch.from_arrays([_signed(entries), pa.array(hashes.astype(np.uint32).view(np.int32))], ["entry", "line"])
+                yield pa.RecordBatch.from_arrays([_signed(entries), pa.array(short)], ["entry", "line"])
+            places, runs = lines.shared_runs(chosen)
+            yield pa.RecordBatch.from_arrays([_signed(runs), pa.array(short[places])], ["entry", "line"])
 
     texts = documents.select("text")
     entries = texts.mapInArrow(list_entries, "entry long, line int").groupBy("entry").agg(F.min("line").alias("low"), F.max("line").alias("high"))
@@ -183,6 +242,8 @@ def near_lines(documents: DataFrame, edits: int) -> DataFrame:
             alike = np.zeros(len(chosen), bool)
             for _, keys in lines.entries(chosen, edits):
                 alike |= _listed(shared.value, keys)
+            places, runs = lines.shared_runs(chosen)
+            alike[places[_listed(shared.value, runs)]] = True
             spans = zip(lines.starts[chosen[alike]].tolist(), lines.ends[chosen[alike]].tolist(), strict=True)
             yield pa.RecordBatch.from_arrays([_signed(hashes[alike]), pa.array([lines.text[b:e] for b, e in spans], pa.string())], ["hash", "line"])
 
@@ -206,11 +267,34 @@ def near_lines(documents: DataFrame, edits: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = within_edits(batch.column(2).to_pylist(), batch.column(3).to_pylist(), edits)
+            left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            close = within_edits(left, right, edits)
+            for i in np.flatnonzero(~close):
+                close[i] = within_words(left[i], right[i])
             yield batch.select([0, 1]).filter(pa.array(close))
 
-    texts_a, texts_b = (found.select(F.col("hash").alias(name), F.col("line").alias(f"line_{name}")) for name in "ab")
-    return pairs.join(texts_a, "a").join(texts_b, "b").select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long")
+    def compared(pairs: DataFrame) -> DataFrame:
+        texts_a, texts_b = (found.select(F.col("hash").alias(name), F.col("line").alias(f"line_{name}")) for name in "ab")
+        return pairs.join(texts_a, "a").join(texts_b, "b").select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long")
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, lines in lines_of(batch.column(1)):
+                places, runs = lines.shared_runs(np.arange(len(lines.starts)))
+                listed = _listed(shared.value, runs)
+                places = places[listed]
+                sizes = pa.array([len(WORD.findall(line)) for line in lines.text.split("\n")], pa.int32())
+                yield pa.RecordBatch.from_arrays([_signed(runs[listed]), batch.column(0).take(pa.array(begin + places)), sizes.take(pa.array(places))], ["entry", "a", "size"])
+
+    runs = found.select("hash", "line").mapInArrow(runs_of, "entry long, a long, size int").distinct()
+    runs = stored(runs.join(order.select(F.col("hash").alias("a"), "first"), "a"), "runs")
+    # Most lines of a large group are near the earliest one; only the others are compared with every earlier line.
+    heads = runs.groupBy("entry").agg(F.min_by("a", "first").alias("b"))
+    near_heads = stored(compared(runs.join(heads, "entry").filter("a != b").select("a", "b").distinct()), "heads")
+    earlier = runs.select("entry", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("first").alias("first_b"))
+    alike = (F.col("first_b") < F.col("first")) & (F.abs(F.col("size") - F.col("size_b")) < F.floor(F.greatest("size", "size_b") / RUN))
+    others = runs.join(near_heads.select("a").distinct(), "a", "left_anti").join(earlier, "entry").filter(alike).select("a", "b").distinct()
+    return compared(pairs).union(near_heads).union(compared(others))
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", edits: int = 2) -> DataFrame:
@@ -218,6 +302,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", edits: int = 2) ->
 
     Lines are ordered by key and number.  A line goes if an equal line, or
     one within ``edits`` edits, occurs before it; blank lines never go.
+    Lines of 20 words may also differ in one word, and in one more for every
+    further 10 words.
     Lines shorter than ``LENGTH_PER_EDIT`` characters per edit must be equal.
     Documents with a null key take no part.
     """
@@ -235,8 +321,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", edits: int = 2) ->
     places = stored(placed.mapInArrow(number, schema), "places")
     firsts = places.groupBy("hash").agg(F.min(F.struct("key", "number")).alias("first"), F.count("*").alias("times"))
     if edits:
-        near = stored(near_lines(placed, edits), "near")
         order = firsts.select("hash", "first")
+        near = stored(near_lines(placed, order, edits), "near")
         ordered = near.join(order.toDF("a", "first_a"), "a").join(order.toDF("b", "first_b"), "b")
         later = ordered.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("hash")).distinct()
         firsts = firsts.join(later.withColumn("late", F.lit(True)), "hash", "left")
