@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorehouse.llm import language, lines, mixture, ngrams, pieces, quality, search, simhash, toxicity, vectors
+from lorehouse.llm import centroids, language, lines, mixture, ngrams, pieces, quality, ranking, repeats, search, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +85,19 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     count = lambda text: F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0))
     cut = lines.without_repeated_lines(documents.withColumn("n_lines", count(F.col("text"))))
     return cut.select("doc_id", "n_lines", "text")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 best documents for every benchmark item, to find where its text has leaked."""
+    return ranking.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    cut = repeats.without_repeats(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding and how tight it is."""
+    return centroids.cluster(_table(spark, root, "embeddings"))
