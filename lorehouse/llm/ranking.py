@@ -20,14 +20,15 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lorehouse.llm.storage import stored
-from lorehouse.llm.words import LOWER, Words, words_of
+from lorehouse.llm.suffixes import runs
+from lorehouse.llm.words import Words, words_of
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 IN_TERM = np.zeros(256, bool)
 IN_TERM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 #: A shard has at most this many documents times terms.
-SHARD_CELLS = 8 << 20
+SHARD_CELLS = 16 << 20
 QUERIES_AT_ONCE = 2048
 
 
@@ -43,65 +44,80 @@ def terms_of(texts: pa.Array) -> Iterator[Words]:
 
 @dataclass
 class Query:
-    """One query's terms, as places in the list of all terms asked for, and their weights."""
+    """One query's terms, as places in the list of all terms asked for, and their weights.
+
+    ``columns`` tells for each term where all of the query's terms stand in
+    the summaries of that term's blocks.
+    """
 
     item: int
     terms: np.ndarray
     weights: np.ndarray
+    columns: list[np.ndarray]
+
+
+def asked_together(terms: list[np.ndarray]) -> dict[int, np.ndarray]:
+    """For each term all terms that some query asks for along with it; only these matter in its summaries."""
+    pairs = np.unique(np.concatenate([np.stack([np.repeat(part, len(part)), np.tile(part, len(part))], 1) for part in terms]), axis=0)
+    found, starts = np.unique(pairs[:, 0], return_index=True)
+    return dict(zip(found.tolist(), np.split(pairs[:, 1], starts[1:]), strict=True))
 
 
 def similar_groups(impacts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A group for each document of a shard: the most similar one of a few evenly spaced documents."""
-    chosen = impacts[:: max(1, len(impacts) // 16)].astype(np.float32) * weights.astype(np.float32)
-    lengths = np.sqrt((chosen**2).sum(1)) + 1
-    return (impacts.astype(np.float32) @ (chosen / lengths[:, None]).T).argmax(1)
+    chosen = impacts[:: max(1, len(impacts) // 16)] * weights.astype(np.float32)
+    chosen /= np.sqrt((chosen**2).sum(1))[:, None] + 1
+    return np.concatenate([(impacts[at : at + 512].astype(np.float32) @ chosen.T).argmax(1) for at in range(0, len(impacts), 512)])
 
 
 class Shard:
-    """Documents of one shard with blocked posting lists for the terms of some queries.
+    """Documents of one shard with blocked posting lists.
 
-    ``impacts`` has a row for each document and a column for each term.
+    ``impacts`` has a row for each document and a column for each term;
+    ``summarised`` names the terms that a term's summaries cover.
     """
 
-    def __init__(self, impacts: np.ndarray, weights: np.ndarray, queries: list[Query]):
-        self.impacts = impacts
+    def __init__(self, impacts: np.ndarray, weights: np.ndarray, summarised: dict[int, np.ndarray]):
         groups = similar_groups(impacts, weights)
-        together: dict[int, set[int]] = {}
-        for query in queries:
-            for term in query.terms.tolist():
-                together.setdefault(term, set()).update(query.terms.tolist())
-        self.blocks: dict[int, tuple[np.ndarray, list[np.ndarray], np.ndarray]] = {}
-        for term, others in together.items():
-            documents = np.flatnonzero(impacts[:, term])
-            if not len(documents):
-                continue
-            documents = documents[np.argsort(groups[documents], kind="stable")]
-            starts = np.flatnonzero(np.diff(groups[documents], prepend=-1))
-            columns = np.array(sorted(others))
-            summary = np.maximum.reduceat(impacts[np.ix_(documents, columns)], starts)
-            self.blocks[term] = columns, np.split(documents, starts[1:]), summary
+        # Documents of a group lie side by side, so each posting list does too.
+        self.order = np.argsort(groups, kind="stable")
+        groups = groups[self.order]
+        self.impacts = np.ascontiguousarray(impacts[self.order])
+        by_term = np.ascontiguousarray(self.impacts.T)
+        self.blocks: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for term, others in summarised.items():
+            documents = by_term[term].nonzero()[0]
+            if len(documents):
+                starts, lengths = runs(groups[documents])
+                self.blocks[term] = documents, lengths, np.maximum.reduceat(by_term[others[:, None], documents], starts, axis=1)
 
     def best(self, query: Query, k: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents and scores that may be among the ``k`` best, given that scores below ``last`` can't be."""
-        members, bounds = [], []
-        for term in query.terms.tolist():
-            if term in self.blocks:
-                columns, documents, summary = self.blocks[term]
-                members += documents
-                bounds.append(summary[:, np.searchsorted(columns, query.terms)].astype(np.int64) @ query.weights)
-        if not members:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        bounds = np.concatenate(bounds)
+        known = [(self.blocks[term], columns) for term, columns in zip(query.terms.tolist(), query.columns, strict=True) if term in self.blocks]
         scores = np.full(len(self.impacts), -1, np.int64)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] < last:
-                break
-            new = members[block][scores[members[block]] < 0]
-            scores[new] = self.impacts[np.ix_(new, query.terms)].astype(np.int64) @ query.weights
-            if (scores[new] > last).any() and (scores > 0).sum() >= k:
+        bounds = [query.weights @ summary[columns] for (_, _, summary), columns in known]
+
+        def score(least: int, below: int) -> None:
+            """Score the documents of all blocks whose bound is at least ``least`` and under ``below``."""
+            wanted = np.zeros(len(scores), bool)
+            for ((documents, lengths, _), _), bound in zip(known, bounds, strict=True):
+                if bound.max() >= least:
+                    chosen = (bound >= least) & (bound < below)
+                    wanted[documents[np.repeat(chosen, lengths)]] = True
+            new = (wanted & (scores < 0)).nonzero()[0]
+            scores[new] = self.impacts[new[:, None], query.terms] @ query.weights
+
+        highest = max((int(bound.max()) for bound in bounds), default=0)
+        # Promising blocks first: what they hold raises the bar for the others.
+        bar = max(last, highest * 3 // 4)
+        if highest >= last:
+            score(bar, highest + 1)
+            if (scores > 0).sum() >= k:
                 last = max(last, int(np.partition(scores, len(scores) - k)[len(scores) - k]))
-        found = np.flatnonzero((scores > 0) & (scores >= last))
-        return found, scores[found]
+            if last < bar:
+                score(last, bar)
+        found = ((scores > 0) & (scores >= last)).nonzero()[0]
+        return self.order[found], scores[found]
 
 
 def counted(documents: DataFrame, key: str, text: str, hashes: np.ndarray) -> DataFrame:
@@ -139,12 +155,12 @@ def search(documents: DataFrame, items: list[tuple[int, list[bytes]]], k: int, k
     for row in index.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         holding[row["term"]] = row["count"]
     weights = np.array([math.floor(1000 * math.log((2 * total + 2) / (2 * held + 1))) for held in holding.tolist()], np.int64)
-    queries = []
-    for item, terms in items:
-        places = np.array(sorted(place[term] for term in terms), np.int64)
-        queries.append(Query(item, places, weights[places]))
-
-    shard_size = min(2048, SHARD_CELLS // max(len(words), 1) + 1)
+    if not total or not words:
+        return spark.createDataFrame([], "item long, id long, score long")
+    places = [np.array(sorted(place[term] for term in terms), np.int64) for _, terms in items]
+    together = asked_together(places)
+    queries = [Query(item, mine, weights[mine], [np.searchsorted(together[term], mine) for term in mine.tolist()]) for (item, _), mine in zip(items, places, strict=True)]
+    shard_size = min(4096, SHARD_CELLS // max(len(words), 1) + 1)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in queries]
@@ -159,7 +175,7 @@ def search(documents: DataFrame, items: list[tuple[int, list[bytes]]], k: int, k
                 times = part.column("times").flatten().to_numpy()
                 impacts = np.zeros((len(part), len(words)), np.int32)
                 impacts[owners, lists.flatten().to_numpy()] = 1_000_000_000 * times // (1000 * times + 8 * spread[owners])
-                shard = Shard(impacts, weights, queries)
+                shard = Shard(impacts, weights, together)
                 for number, query in enumerate(queries):
                     known_ids, known_scores = best[number]
                     found, scores = shard.best(query, k, int(known_scores[-1]) if len(known_scores) == k else 1)
@@ -169,8 +185,6 @@ def search(documents: DataFrame, items: list[tuple[int, list[bytes]]], k: int, k
         for query, (ids, scores) in zip(queries, best, strict=True):
             yield pa.record_batch([pa.array([query.item] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], ["item", "id", "score"])
 
-    if not total or not words:
-        return spark.createDataFrame([], "item long, id long, score long")
     return index.filter("size(terms) > 0").mapInArrow(rank, "item long, id long, score long")
 
 
@@ -187,7 +201,7 @@ def rank_documents(documents: DataFrame, queries: DataFrame, k: int = 10, key: s
     their terms; a document key that occurs twice may take two ranks.
 
     Documents are counted once for every 2048 queries, and a task holds up to
-    2048 documents by the terms of those queries.
+    4096 documents by the terms of those queries.
     """
     lowered = F.translate(query_text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     asked = queries.filter(F.col(query_key).isNotNull()).select(F.col(query_key).cast("long").alias("item"), F.explode(F.regexp_extract_all(lowered, F.lit(f"({TERM})"), F.lit(1))).alias("term")).distinct()

@@ -32,6 +32,8 @@ SHARD_BYTES = 4 << 20
 TOGETHER = 60
 #: An anchor in more chunks than this has its strings dealt out one by one.
 CROWDED = 1 << 17
+#: Hashes are worked out for this many places at a time, which stay in the processor's cache.
+STRETCH = 1 << 15
 NO_KEY = np.iinfo(np.int64).max
 
 
@@ -60,31 +62,47 @@ def unpacked(content: pa.Scalar) -> tuple[np.ndarray, pa.Array, Words]:
     return pc.fill_null(keys, NO_KEY).to_numpy(zero_copy_only=False), keys, next(words_of(texts, lower=False, most_bytes=1 << 62))
 
 
+def least_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """For each string of ``length`` bytes the least hash of its substrings of two fifths of that length."""
+    short = length * 2 // 5
+    wanted = length - short + 1
+    if len(data) < length:
+        return np.zeros(0, np.uint64)
+    # The eight bytes from each place on, read as one number.
+    eights = np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,))
+    places = [*range(0, short - 8, 8), short - 8]
+    out = np.empty(len(data) - length + 1, np.uint64)
+    for at in range(0, len(out), STRETCH):
+        size = min(STRETCH, len(out) - at) + wanted - 1
+        mixed = np.zeros(size, np.uint64)
+        for number, place in enumerate(places):
+            mixed += eights[at + place : at + place + size]
+            mixed *= np.uint64(0x9E3779B97F4A7C15 + 2 * number)
+            mixed ^= mixed >> np.uint64(29)
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        span = 1
+        while 2 * span <= wanted:
+            mixed, span = np.minimum(mixed[:-span], mixed[span:]), 2 * span
+        if span < wanted:
+            mixed = np.minimum(mixed[: span - wanted], mixed[wanted - span :])
+        out[at : at + len(mixed)] = mixed
+    return out
+
+
 def anchored(part: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Groups of strings that start side by side in one document and share an anchor.
 
     Returns the anchors, where the groups start, how many strings they hold
     and the place of their document in the chunk.
     """
-    short = max(1, length * 2 // 5)
-    if len(part.data) <= length:
-        return np.zeros(0, np.int64), *[np.zeros(0, np.int64)] * 3
-    at = np.arange(len(part.data) - short + 1)
-    least, span, wanted = part.hashes(at, at + short), 1, length - short + 1
-    while 2 * span <= wanted:
-        least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    if span < wanted:
-        least = np.minimum(least[: span - wanted], least[wanted - span :])
-    owner = np.repeat(np.arange(len(part.offsets) - 1), np.diff(part.offsets))[: len(least)]
-    inside = np.flatnonzero(np.arange(len(least)) + length < part.offsets[owner + 1])
-    least, owner = least[inside].view(np.int64), owner[inside]
-    new = np.ones(len(inside), bool)
-    new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-    starts = np.flatnonzero(new)
-    counts = np.diff(starts, append=len(inside))
-    within = np.arange(len(inside)) - np.repeat(starts, counts)
-    starts = np.flatnonzero(within % TOGETHER == 0)
-    return least[starts], inside[starts], np.diff(starts, append=len(inside)), owner[starts]
+    least = least_hashes(part.data, length)
+    starts = np.union1d((least[1:] != least[:-1]).nonzero()[0] + 1, part.offsets[:-1][part.offsets[:-1] < len(least)])
+    owner = np.searchsorted(part.offsets, starts, "right") - 1
+    counts = np.minimum(np.append(starts[1:], len(least)), part.offsets[owner + 1] - length) - starts
+    times = np.maximum(-(-counts // TOGETHER), 0)
+    step = (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)) * TOGETHER
+    starts, owner, counts = np.repeat(starts, times), np.repeat(owner, times), np.minimum(np.repeat(counts, times) - step, TOGETHER)
+    return least[starts].view(np.int64), starts + step, counts, owner
 
 
 def slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -152,12 +170,14 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     """Each document without the bytes of passages that also start in a document with a smaller key.
 
     Texts are taken as UTF-8 bytes and compared as they came; passages have
-    ``length`` bytes or more and never cross documents.  Returns the key,
+    ``length`` bytes (20 at least) or more and never cross documents.  Returns the key,
     ``n_bytes``, ``n_removed``, ``n_spans`` (separate cuts) and ``kept``, the
     remaining bytes, which may begin or end within a character.  Null texts
     are empty.  Documents with equal keys keep what they share with each
     other; a null key counts as the greatest.  Other columns aren't returned.
     """
+    if length < 20:
+        raise ValueError("passages need 20 bytes or more")
     chunks = packed(documents, key, text)
     total = chunks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     shards = total // SHARD_BYTES + 1
@@ -204,16 +224,17 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         })
 
     fields = {"shard": pa.int64(), "chunk": pa.int64(), "start": pa.int64(), "windows": pa.int64(), "anchor": pa.int64(), "document": pa.int64(), "body": pa.binary()}
-    strings = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(candidates, "shard long, chunk long, start long, windows long, anchor long, document long, body binary")
-    told = strings.groupBy("shard").applyInArrow(lambda table: compared(table, length), "chunk long, start long, bits long")
+    # Small data with much work on it: as many tasks as shards, which Spark would else merge by their size.
+    dealt = lambda rows, by: rows.repartition(shards, by).groupBy(by)
+    strings = dealt(chunks, "chunk").cogroup(dealt(shared, "chunk")).applyInArrow(candidates, "shard long, chunk long, start long, windows long, anchor long, document long, body binary")
+    told = dealt(strings, "shard").applyInArrow(lambda table: compared(table, length), "chunk long, start long, bits long")
 
     def cut(chunk: pa.Table, told: pa.Table) -> pa.Table:
         _, keys, part = unpacked(chunk.column("content")[0])
-        change = np.zeros(len(part.data) + 1, np.int64)
         starts, bits = told.column("start").to_numpy(), told.column("bits").to_numpy()
-        for step in range(TOGETHER):
-            at = starts[(bits >> step) & 1 == 1] + step
-            change += np.bincount(at, minlength=len(change)) - np.bincount(at + length, minlength=len(change)) if len(at) else 0
+        rows, steps = (bits[:, None] >> np.arange(TOGETHER) & 1).nonzero()
+        at = starts[rows] + steps
+        change = np.bincount(at, minlength=len(part.data) + 1) - np.bincount(at + length, minlength=len(part.data) + 1)
         removed = np.cumsum(change[:-1]) > 0
         gone = np.concatenate([[0], np.cumsum(removed)])
         spans = np.concatenate([[0], np.cumsum(removed & ~np.concatenate([[False], removed[:-1]]))])
@@ -223,5 +244,5 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         left = slices(part.data[kept], np.cumsum(sizes - cuts) - (sizes - cuts), sizes - cuts)
         return pa.table({"id": keys, "n_bytes": sizes, "n_removed": cuts, "n_spans": np.diff(spans[part.offsets]), "kept": left.cast(pa.binary())})
 
-    out = chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    out = dealt(chunks, "chunk").cogroup(dealt(told, "chunk")).applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", key)

@@ -15,8 +15,15 @@ import numpy as np
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the stretches of equal values."""
-    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
-    return starts, np.diff(starts, append=len(values))
+    if not len(values):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    changes = (values[1:] != values[:-1]).nonzero()[0]
+    starts, lengths = np.zeros(len(changes) + 1, np.int64), np.empty(len(changes) + 1, np.int64)
+    starts[1:] = changes + 1
+    lengths[:-1] = starts[1:]
+    lengths[-1] = len(values)
+    lengths -= starts
+    return starts, lengths
 
 
 def place(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -29,14 +36,14 @@ def place(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray
     counts, others = np.bincount(text[wanted], minlength=size), np.bincount(text[seeds], minlength=size)
     free = np.cumsum(counts + others) - counts - others
     full = free + counts
-    out = np.empty(int((counts + others).sum()), np.int64)
+    out = np.empty(int((counts + others).sum()), np.int32)
     starts, lengths = runs(text[seeds])
     out[full[text[seeds]] + np.arange(len(seeds)) - np.repeat(starts, lengths)] = seeds
     done = bucket = 0
     while done < len(out):
         step = 64
         while bucket < size:
-            open_ones = np.flatnonzero(free[bucket : bucket + step] != full[bucket : bucket + step])
+            open_ones = (free[bucket : bucket + step] != full[bucket : bucket + step]).nonzero()[0]
             if len(open_ones):
                 bucket += int(open_ones[0])
                 break
@@ -47,11 +54,13 @@ def place(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray
         before = before[before >= 0]
         before = before[wanted[before]]
         if len(before):
-            before = before[np.argsort(text[before], kind="stable")]
             first = text[before]
+            order = first.argsort(kind="stable")
+            before, first = before[order], first[order]
             starts, lengths = runs(first)
-            out[free[first] + np.arange(len(before)) - np.repeat(starts, lengths)] = before
-            free[first[starts]] += lengths
+            buckets = first[starts]
+            out[np.arange(len(before)) + np.repeat(free[buckets] - starts, lengths)] = before
+            free[buckets] += lengths
     return out[wanted[out]]
 
 
@@ -90,7 +99,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         equal = equal[lengths[equal] >= at]
     names = np.append(0, np.cumsum(differs))
     if names[-1] + 1 < len(leftmost):
-        reduced = np.empty(len(leftmost), np.int64)
+        # Small numbers sort faster.
+        reduced = np.empty(len(leftmost), np.uint16 if names[-1] < 1 << 16 else np.int32)
         reduced[number[order]] = names
         order = leftmost[suffix_array(reduced)]
     return induce(text, smaller, order)
@@ -103,7 +113,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, stop: int) -> np.ndarra
     the one before it less one, and just that where both suffixes follow the
     same character; only elsewhere are characters compared.
     """
-    before = np.full(len(text), -1, np.int64)
+    before = np.full(len(text), -1, np.int32)
     before[order[1:]] = order[:-1]
     new = np.ones(len(text), bool)
     new[1:] = (before[1:] <= 0) | (text[:-1] != text[before[1:] - 1]) | (text[:-1] <= stop)
