@@ -8,12 +8,14 @@ repeat.  Those are dealt out by anchor, and each shard sorts the suffixes of
 its strings to find equal ones.
 
 Documents travel in packed chunks of about two megabytes, and a chunk sends an
-anchor once however many of its documents hold it.
+anchor once however many of its documents hold it.  Documents whose whole text
+an earlier one has are found by digest first and take no part in the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +40,25 @@ NO_KEY = np.iinfo(np.int64).max
 
 
 def packed(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Documents in compressed chunks, numbered."""
+    """Documents in compressed chunks, numbered, with each document's place in order and digest."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
             starts, counts = runs(np.cumsum(sizes.astype(np.int64)) // CHUNK_BYTES)
             for start, count in zip(starts.tolist(), counts.tolist(), strict=True):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                    writer.write_batch(batch.slice(start, count))
-                yield pa.record_batch([pa.array([int(sizes[start : start + count].sum())], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["bytes", "content"])
-
-    chunks = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(pack, "bytes long, content binary")
+                part, sink = batch.slice(start, count), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                    writer.write_batch(part)
+                digests = pa.array([blake2b(text.as_buffer() or b"", digest_size=16).digest() for text in part.column("text")], pa.binary())
+                listed = pa.StructArray.from_arrays([pc.fill_null(part.column("id"), NO_KEY), digests], ["document", "digest"])
+                yield pa.record_batch([
+                    pa.array([int(sizes[start : start + count].sum())], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                    pa.ListArray.from_arrays(np.array([0, count], np.int32), listed),
+                ], ["bytes", "content", "digests"])
+
+    chunks = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(pack, "bytes long, content binary, digests array<struct<document: long, digest: binary>>")
     return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
 
 
@@ -182,18 +190,26 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     total = chunks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     shards = total // SHARD_BYTES + 1
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, content in zip(batch.column("chunk"), batch.column("content"), strict=True):
-                found, _, _, owner = anchored(unpacked(content)[2], length)
-                order = np.argsort(found, kind="stable")
-                starts, counts = runs(found[order])
-                several = owner[order][starts] != owner[order][starts + counts - 1]
-                yield pa.record_batch([pa.array(found[order][starts]), pa.array(several), pa.repeat(chunk, len(starts))], ["anchor", "several", "chunk"])
+    # Small data with much work on it: as many tasks as shards, which Spark would else merge by their size.
+    dealt = lambda rows, by: rows.repartition(shards, by).groupBy(by)
+    texts = dealt(chunks.select("chunk", "content"), "chunk")
+    listed = chunks.select("chunk", F.posexplode("digests").alias("place", "at")).select("chunk", "place", "at.document", "at.digest")
+    firsts = listed.groupBy("digest").agg(F.min("document").alias("first"), F.count("*").alias("holders")).filter("holders > 1").drop("holders")
+    copies = stored(listed.join(firsts, "digest").filter("document > first").select("chunk", "place"), "copies")
+
+    def anchors(chunk: pa.Table, copies: pa.Table) -> pa.Table:
+        number, content = chunk.column("chunk")[0], chunk.column("content")[0]
+        found, _, _, owner = anchored(unpacked(content)[2], length)
+        new = ~np.isin(owner, copies.column("place").to_numpy())
+        found, owner = found[new], owner[new]
+        order = np.argsort(found, kind="stable")
+        starts, counts = runs(found[order])
+        several = owner[order][starts] != owner[order][starts + counts - 1]
+        return pa.table({"anchor": found[order][starts], "several": several, "chunk": pa.repeat(number, len(starts))})
 
     same = W.partitionBy("anchor")
     shared = (
-        chunks.select("chunk", "content").mapInArrow(anchors, "anchor long, several boolean, chunk long")
+        texts.cogroup(dealt(copies, "chunk")).applyInArrow(anchors, "anchor long, several boolean, chunk long")
         .select("chunk", "anchor", F.count("*").over(same).alias("holders"), F.bool_or("several").over(same).alias("several"))
         .filter("holders > 1 or several").select("chunk", "anchor", (F.col("holders") > CROWDED).alias("crowded"))
     )
@@ -224,18 +240,19 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         })
 
     fields = {"shard": pa.int64(), "chunk": pa.int64(), "start": pa.int64(), "windows": pa.int64(), "anchor": pa.int64(), "document": pa.int64(), "body": pa.binary()}
-    # Small data with much work on it: as many tasks as shards, which Spark would else merge by their size.
-    dealt = lambda rows, by: rows.repartition(shards, by).groupBy(by)
-    strings = dealt(chunks, "chunk").cogroup(dealt(shared, "chunk")).applyInArrow(candidates, "shard long, chunk long, start long, windows long, anchor long, document long, body binary")
+    strings = texts.cogroup(dealt(shared, "chunk")).applyInArrow(candidates, "shard long, chunk long, start long, windows long, anchor long, document long, body binary")
     told = dealt(strings, "shard").applyInArrow(lambda table: compared(table, length), "chunk long, start long, bits long")
 
     def cut(chunk: pa.Table, told: pa.Table) -> pa.Table:
         _, keys, part = unpacked(chunk.column("content")[0])
         starts, bits = told.column("start").to_numpy(), told.column("bits").to_numpy()
+        whole = -1 - starts[starts < 0]
         rows, steps = (bits[:, None] >> np.arange(TOGETHER) & 1).nonzero()
         at = starts[rows] + steps
         change = np.bincount(at, minlength=len(part.data) + 1) - np.bincount(at + length, minlength=len(part.data) + 1)
         removed = np.cumsum(change[:-1]) > 0
+        for place in whole[np.diff(part.offsets)[whole] > length].tolist():
+            removed[part.offsets[place] : part.offsets[place + 1] - 1] = True
         gone = np.concatenate([[0], np.cumsum(removed)])
         spans = np.concatenate([[0], np.cumsum(removed & ~np.concatenate([[False], removed[:-1]]))])
         sizes, cuts = np.diff(part.offsets) - 1, np.diff(gone[part.offsets])
@@ -244,5 +261,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         left = slices(part.data[kept], np.cumsum(sizes - cuts) - (sizes - cuts), sizes - cuts)
         return pa.table({"id": keys, "n_bytes": sizes, "n_removed": cuts, "n_spans": np.diff(spans[part.offsets]), "kept": left.cast(pa.binary())})
 
-    out = dealt(chunks, "chunk").cogroup(dealt(told, "chunk")).applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # A copy's place goes along as a negative start.
+    told = told.union(copies.select("chunk", (-1 - F.col("place")).cast("long"), F.lit(0).cast("long")))
+    out = texts.cogroup(dealt(told, "chunk")).applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", key)
