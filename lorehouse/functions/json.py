@@ -15,6 +15,16 @@ from ._col import as_col
 ID_LIST = "array<string>"
 
 
+def one_value(c) -> Column:
+    """Whether the text is one complete JSON value with nothing before or after it.
+
+    A stray closing bracket or brace ends the object around the text, so that
+    the member after the text goes missing.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"value":'), as_col(c), F.lit(',"end":1}')), "end int")
+    return F.coalesce(wrapped["end"] == 1, F.lit(False))
+
+
 def strict_json(c, schema: str) -> Column:
     """Parse JSON text; NULL unless all of it is one value of the schema.
 
@@ -22,7 +32,22 @@ def strict_json(c, schema: str) -> Column:
     Within brackets, following text either breaks the list or adds to it.
     """
     values = F.from_json(F.concat(F.lit("["), as_col(c), F.lit("]")), f"array<{schema}>")
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    return F.when((F.size(values) == 1) & one_value(c), F.get(values, 0))
+
+
+def json_content(c) -> Column:
+    """JSON objects and arrays in one spelling (keys sorted, no white space), other text unchanged."""
+    text = as_col(c)
+    nested = text.rlike(r"\A\s*[\[{]") & one_value(text)
+    return F.coalesce(F.when(nested, F.to_json(F.try_parse_json(text))), text)
+
+
+def json_fields(c) -> Column:
+    """An object's fields that aren't null, each as JSON text in one spelling, so that ``7`` and ``"7"`` differ."""
+    fields = F.transform_values(F.try_parse_json(as_col(c)).try_cast("map<string,variant>"), lambda _, value: F.to_json(value))
+    # Objects that name a field twice have no such form; their fields are compared as text.
+    fields = F.when(one_value(c), F.coalesce(fields, F.from_json(as_col(c), "map<string,string>")))
+    return F.map_filter(fields, lambda _, value: value.isNotNull() & (value != "null"))
 
 
 def json_array(c, schema: str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.publish import ensure_checkpoint_dir, materialize
+
 
 def closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Every path over ``edges`` (parent, child), with distance and node list.
@@ -27,8 +29,6 @@ def closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
         F.lit(0).alias("distance"), F.array(F.col("node")).alias("path"),
     )
     if checkpoint:
-        from ..sources.publish import ensure_checkpoint_dir
-
         ensure_checkpoint_dir(edges.sparkSession)
     rounds = [frontier]
     while True:
@@ -52,33 +52,50 @@ def closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     return out
 
 
-def roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Nodes with no parent."""
-    return nodes.join(edges.select(F.col("child").alias("node")), "node", "left_anti")
-
-
-def unused_sources(nodes: DataFrame, edges: DataFrame, kind: str = "source") -> DataFrame:
-    """Nodes of a kind that nothing reads from."""
-    return nodes.filter(F.col("kind") == kind).join(edges.select(F.col("parent").alias("node")), "node", "left_anti")
-
+def audit(nodes: DataFrame, edges: DataFrame, leaf_children: int = 3, parents: int = 7) -> DataFrame:
+    """Nodes without parents, with many childless children, or with many parents.
 
-def fan_out(nodes: DataFrame, edges: DataFrame, threshold: int = 3) -> DataFrame:
-    """Parents with at least ``threshold`` leaf children (children that have no children)."""
-    children = edges.select(F.col("child").alias("node")).distinct()
-    leaves = children.join(edges.select(F.col("parent").alias("node")), "node", "left_anti")
-    leaf_children = edges.join(leaves.select(F.col("node").alias("child")), "child", "left_semi")
-    counts = leaf_children.groupBy("parent").agg(F.count_distinct("child").alias("leaf_children"))
-    return counts.filter(F.col("leaf_children") >= threshold)
+    ``nodes`` has a column ``node``, ``edges`` distinct ``parent`` and
+    ``child`` pairs over the same values.  Returns ``node``, ``finding``
+    (``root``, ``fan_out`` or ``fan_in``) and ``degree``, the number of
+    parents or childless children behind it.
 
-
-def fan_in(edges: DataFrame, threshold: int = 7) -> DataFrame:
-    """Children with at least ``threshold`` parents."""
-    counts = edges.groupBy("child").agg(F.count_distinct("parent").alias("parents"))
-    return counts.filter(F.col("parents") >= threshold)
-
-
-def multiple_parent_kinds(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Children whose parents are of more than one kind."""
-    kinds = edges.join(nodes.select(F.col("node").alias("parent"), F.col("kind").alias("parent_kind")), "parent")
-    counts = kinds.groupBy("child").agg(F.count_distinct("parent_kind").alias("parent_kinds"))
-    return counts.filter(F.col("parent_kinds") > 1)
+    Both ends of all edges are counted in one aggregation, which gives each
+    node its degrees; childless ones then pass a mark to their parents, and
+    the marks are added up in a second one.
+    """
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("parent").alias("node"), F.lit(1).alias("children"), F.lit(0).alias("parents")),
+        F.struct(F.col("child").alias("node"), F.lit(0).alias("children"), F.lit(1).alias("parents")),
+    )))
+    degrees = ends.unionByName(nodes.select("node", F.lit(0).alias("children"), F.lit(0).alias("parents"))).groupBy("node").agg(
+        F.sum("children").alias("children"), F.sum("parents").alias("parents"))
+    leaves = degrees.filter("children = 0").select(F.col("node").alias("child"))
+    marks = edges.join(leaves, "child", "left_semi").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("degree"))
+    own = degrees.select("node", F.when(F.col("parents") == 0, "root").when(F.col("parents") >= parents, "fan_in").alias("finding"), F.col("parents").alias("degree"))
+    wide = marks.filter(F.col("degree") >= leaf_children).select("node", F.lit("fan_out").alias("finding"), "degree")
+    return own.filter(F.col("finding").isNotNull()).unionByName(wide)
+
+
+def distances(members: DataFrame, start: int) -> DataFrame:
+    """How many shared groups lie between ``start`` and every other member that can be reached.
+
+    ``members`` has columns ``group`` and ``member``.  The search goes
+    outwards in rounds: from the members found last to the groups not visited
+    yet, and on to their new members.  Each group is opened once, so no pairs
+    of members are formed.  Returns ``member`` and ``distance``.
+    """
+    members = materialize(members.select("group", "member").distinct(), "members", kind="table")
+    newest = members.sparkSession.createDataFrame([(start, 0)], "member long, distance int")
+    found, visited, distance = newest, None, 0
+    while not newest.isEmpty():
+        groups = members.join(newest, "member", "left_semi").select("group").distinct()
+        if visited is not None:
+            groups = groups.join(visited, "group", "left_anti")
+        groups = materialize(groups, "groups", kind="table")
+        visited = groups if visited is None else visited.union(groups)
+        distance += 1
+        reached = members.join(groups, "group", "left_semi").select("member").distinct().join(found, "member", "left_anti")
+        newest = materialize(reached.withColumn("distance", F.lit(distance)), "reached", kind="table")
+        found = found.union(newest)
+    return found

@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .relational import spread_neighbour
 
 
 def not_null(df: DataFrame, c: str) -> DataFrame:
@@ -69,7 +70,7 @@ def not_constant(df: DataFrame, c: str, group_by: Sequence[str] = ()) -> DataFra
 
 def not_null_proportion(df: DataFrame, c: str, at_least: float = 0.0, at_most: float = 1.0,
                         group_by: Sequence[str] = ()) -> DataFrame:
-    rates = df.groupBy(*group_by).agg((F.count(c) / F.count(F.lit(1))).alias("not_null_proportion"))
+    rates = df.groupBy(*group_by).agg(F.try_divide(F.count(c), F.count(F.lit(1))).alias("not_null_proportion"))
     return rates.filter((F.col("not_null_proportion") < at_least) | (F.col("not_null_proportion") > at_most))
 
 
@@ -116,9 +117,8 @@ def cardinality_equality(a: DataFrame, c: str, b: DataFrame, field_name: str) ->
 
 def sequential_values(df: DataFrame, c: str, step: int = 1, group_by: Sequence[str] = ()) -> DataFrame:
     """Rows whose value is not the previous value plus ``step`` (per group, in value order)."""
-    w = Window.partitionBy(*group_by).orderBy(F.col(c))
-    prev = F.lag(c).over(w)
-    return df.select("*", prev.alias("previous_value")).filter(
+    near = spread_neighbour(df, [c], [c], group_by, "_before")
+    return near.withColumn("previous_value", F.col("_before")[c]).drop("_before").filter(
         F.col("previous_value").isNotNull() & (F.col(c) != F.col("previous_value") + step)
     )
 
@@ -126,9 +126,8 @@ def sequential_values(df: DataFrame, c: str, step: int = 1, group_by: Sequence[s
 def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by: Sequence[str] = (),
                               gaps: str = "allowed") -> DataFrame:
     """Ranges that overlap the next one, are inverted, or break the gap policy; NULL bounds fail."""
-    w = Window.partitionBy(*partition_by).orderBy(F.col(lower), F.col(upper))
-    nxt = F.lead(lower).over(w)
-    marked = df.select("*", nxt.alias("next_lower"))
+    near = spread_neighbour(df, [lower], [lower, upper], partition_by, "_after", after=True)
+    marked = near.withColumn("next_lower", F.col("_after")[lower]).drop("_after")
     bad = F.col(lower).isNull() | F.col(upper).isNull() | (F.col(lower) > F.col(upper))
     bad = bad | (F.col("next_lower").isNotNull() & (F.col(upper) > F.col("next_lower")))
     if gaps == "not_allowed":

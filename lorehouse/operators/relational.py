@@ -212,11 +212,6 @@ def partition_count(*keys: str) -> Column:
     return F.count(F.lit(1)).over(Window.partitionBy(*keys))
 
 
-def neighbour(c, partition_by: Sequence[str], order_by: Sequence[Column], offset: int = -1) -> Column:
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return F.lag(as_col(c), -offset).over(w) if offset < 0 else F.lead(as_col(c), offset).over(w)
-
-
 def percent_rank_of(df: DataFrame, c: str, name: str = "percent_rank", nulls_last: bool = True,
                     source: DataFrame | None = None) -> DataFrame:
     """Global ``PERCENT_RANK`` ascending, without a single-partition window over all rows.
@@ -416,3 +411,29 @@ def order_code(*parts: tuple[Column, int, int]) -> Column:
     for col, low, high in parts:
         code = (code * big(high - low + 1) + (col.cast("decimal(38,0)") - big(low))).cast("decimal(38,0)")
     return code
+
+
+def spread_neighbour(df: DataFrame, columns: Sequence[str], order: Sequence[str], group_by: Sequence[str] = (),
+                     name: str = "neighbour", after: bool = False) -> DataFrame:
+    """Add the ``columns`` of the row before (or after) as a struct, safe for one huge group.
+
+    The rows are dealt out in ranges of ``group_by`` and ``order`` and compared
+    within their range; each range hands its last row of a group (or its first)
+    to the next one.  What is handed on is one row per range and group.  The
+    ranges are stored, as sampling them again could cut elsewhere.
+    """
+    from ..sources.publish import materialize
+
+    ranged = df.repartitionByRange(*group_by, *order) if group_by or order else df
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges", kind="table")
+    near, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    row, place = F.struct(*columns), F.struct(*order)
+    within = Window.partitionBy("_range", *group_by).orderBy(*order)
+    across = Window.partitionBy(*group_by).orderBy("_range")
+    edges = ranged.groupBy("_range", *group_by).agg(edge(row, place).alias("_edge"))
+    handed = edges.select(F.col("_range").alias("_to"), *[F.col(c).alias(f"_to_{c}") for c in group_by], near("_edge").over(across).alias("_handed"))
+    same = F.col("_range") == F.col("_to")
+    for c in group_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_to_{c}"))
+    joined = ranged.withColumn("_near", near(row).over(within)).join(handed.filter(F.col("_handed").isNotNull()), same, "left")
+    return joined.select(*df.columns, F.coalesce("_near", "_handed").alias(name))

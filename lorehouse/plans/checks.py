@@ -67,7 +67,7 @@ def column_fill_rates(raw: DataFrame) -> DataFrame:
             F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("filled")) for i, c in enumerate(cols)
         ])).alias("r"),
     )
-    return stacked.select("r.column_name", (F.col("r.filled") / F.col("_rows")).cast("double").alias("fill_rate"))
+    return stacked.select("r.column_name", F.try_divide("r.filled", "_rows").cast("double").alias("fill_rate"))
 
 
 def _keyed(name: str, table: DataFrame, key: str, severity: str = "error") -> list[TableRule]:

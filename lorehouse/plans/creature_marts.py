@@ -142,7 +142,10 @@ def dim_pokemon_abilities(profile: DataFrame, abilities: DataFrame) -> DataFrame
     Ranks run over the abilities, not the creatures.
     """
     stats = [name for _, name in STAT_COLUMNS]
-    entries = profile.select(*stats, "total", F.explode(json_array("abilities", ABILITIES)).alias("entry")).filter("entry.ability.name IS NOT NULL")
+    # A creature that lists an ability twice counts once.
+    listed = profile.withColumn("listed", json_array("abilities", ABILITIES)).withColumn("names", F.transform("listed", lambda entry: F.lower(entry["ability"]["name"])))
+    first = F.filter("listed", lambda entry, at: F.array_position("names", F.lower(entry["ability"]["name"])) == at + 1)
+    entries = listed.select(*stats, "total", F.explode(first).alias("entry")).filter("entry.ability.name IS NOT NULL")
     rated = entries.groupBy(F.lower("entry.ability.name").alias("ability_name")).agg(
         F.count("*").alias("num_pokemon"), F.avg(F.col("entry.is_hidden").cast("int")).alias("hidden_share"),
         F.avg("total").alias("mean_total"), *(F.avg(name).alias(name) for name in stats))
@@ -181,10 +184,10 @@ def dim_pokemon_moves(moves: DataFrame, profile: DataFrame) -> DataFrame:
     The score is the mean damage of one use (power by accuracy), in tenths.
     Rarity is the share of creatures that learn the move.
     """
-    learners = _learned(profile).select("move_name").groupBy("move_name").agg(F.count("*").alias("learned_by"))
+    learners = _learned(profile).select("pokemon_id", "move_name").distinct().groupBy("move_name").agg(F.count("*").alias("learned_by"))
     creatures = profile.select(F.count("*")).scalar()
     power, accuracy, kind = F.col("power"), F.col("accuracy"), F.col("damage_class")
-    share = F.coalesce("learned_by", F.lit(0)) / F.col("creatures")
+    share = F.try_divide(F.coalesce("learned_by", F.lit(0)), "creatures")
     rows = moves.select(
         "move_id", "move_name", "power", "pp", "accuracy", "priority", "effect_chance",
         json_path("type", "name").alias("move_type"), json_path("damage_class", "name").alias("damage_class"),
@@ -261,3 +264,41 @@ def pokemon_obt(profile: DataFrame) -> DataFrame:
         *(name for _, name in STAT_COLUMNS), F.col("total").alias("total_stats"),
         F.explode_outer(json_array("abilities", ABILITIES)).alias("entry"),
     ).select("*", F.col("entry.ability.name").alias("ability_name"), F.col("entry.slot").alias("ability_slot"), F.col("entry.is_hidden").alias("is_hidden")).drop("entry")
+
+
+def pokemon_type_defenses(creatures: DataFrame, types: DataFrame) -> DataFrame:
+    """What each attacking type does to each creature, over all of the creature's types.
+
+    The chart of some 20 types is one value; each creature's types are folded
+    over it, so the creatures are neither joined nor shuffled.  An attack that
+    several lists name counts as the weakest of them.
+    """
+    relations = strict_json("damage_relations", "struct<no_damage_from:array<struct<name:string>>,half_damage_from:array<struct<name:string>>,double_damage_from:array<struct<name:string>>>")
+    named = types.filter(F.col("name").isNotNull()).groupBy("name").agg(F.min_by(F.struct("damage_relations"), "id")["damage_relations"].alias("damage_relations"))
+    lists = [F.coalesce(relations[f"{part}_damage_from"]["name"], F.array().cast("array<string>")).alias(part) for part in ("no", "half", "double")]
+    chart = named.select(F.struct("name", F.struct(*lists)).alias("entry"), "name").agg(
+        F.struct(F.map_from_entries(F.collect_list("entry")).alias("taken"), F.collect_list("name").alias("attackers"))).scalar()
+    own = F.array_distinct(F.filter(json_array("types", "array<struct<type:struct<name:string>>>")["type"]["name"], lambda name: name.isNotNull()))
+    rows = creatures.select(F.col("id").alias("pokemon_id"), F.col("name").alias("pokemon_name"), own.alias("own"), chart.alias("chart")).filter(F.size("own") > 0)
+    attacks = rows.select("pokemon_id", "pokemon_name", "own", "chart.taken", F.explode("chart.attackers").alias("attacking_type"))
+
+    def after(total: Column, name: Column) -> Column:
+        named_in = lambda part: F.coalesce(F.array_contains(F.col("taken")[name][part], F.col("attacking_type")), F.lit(False))
+        return total * F.when(named_in("no"), 0.0).when(named_in("half"), 0.5).when(named_in("double"), 2.0).otherwise(1.0)
+
+    return attacks.select("pokemon_id", "pokemon_name", "attacking_type", F.aggregate("own", F.lit(1.0), after).alias("multiplier"))
+
+
+def pokemon_ability_effects(abilities: DataFrame, creatures: DataFrame) -> DataFrame:
+    """What each ability does, in English, and how many creatures can have it."""
+    entries = json_array("effect_entries", "array<struct<effect:string,short_effect:string,language:struct<name:string>>>")
+    english = F.get(F.filter(entries, lambda entry: entry["language"]["name"] == "en"), 0)
+    generation = strict_json("generation", "struct<name:string,url:string>")
+    names = F.array_distinct(json_array("abilities", "array<struct<ability:struct<name:string>>>")["ability"]["name"])
+    holders = creatures.select(F.explode(names).alias("name")).groupBy("name").agg(F.count("*").alias("pokemon_count"))
+    return abilities.join(holders, "name", "left").select(
+        F.col("id").alias("ability_id"), F.col("name").alias("ability_name"), generation["name"].alias("generation_name"),
+        F.regexp_extract(generation["url"], "([0-9]+)/?$", 1).try_cast("int").alias("generation_number"),
+        english["effect"].alias("effect_description"), english["short_effect"].alias("short_description"),
+        F.coalesce("pokemon_count", F.lit(0)).alias("pokemon_count"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources import landing
 from ..sources.landing import read_records
-from . import build, checks, landing_jobs, reports, saga_links
+from . import build, checks, creature_marts, history, landing_jobs, lineage, netrunner, references, reports, saga_links
 from .warehouse import Warehouse
 
 
@@ -589,3 +589,73 @@ def landing_losses(spark: SparkSession, root: str) -> DataFrame:
     """Rows dropped at landing per source, endpoint and batch: unparsable bodies and NULL keys."""
     records = read_records(spark, landing_jobs.records_path(root))
     return landing.digest_losses(landing.digest_batches(landing_jobs.parsed_records(records)))
+
+
+# ------------------------------------------------- history and integrity
+
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return read_records(spark, landing_jobs.records_path(root))
+
+
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each version of each landed record with its period and changed fields."""
+    return history.record_history(_landed(spark, root))
+
+
+def raw_table_wide(spark: SparkSession, root: str, source: str = "swapi", endpoint: str = "people") -> DataFrame:
+    """The landed state of one endpoint with a column per field."""
+    columns = history.PERSON_FIELDS if (source, endpoint) == ("swapi", "people") else []
+    return history.raw_table_wide(_landed(spark, root), source, endpoint, columns)
+
+
+def reconcile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Stored raw tables against the state that the landed records lead to."""
+    endpoints = {
+        "swapi_people": ("swapi", "people"), "swapi_planets": ("swapi", "planets"), "swapi_starships": ("swapi", "starships"),
+        "pokeapi_moves": ("pokeapi", "move"), "netrunner_cards": ("netrunner", "cards"),
+    }
+    wh = _wh(spark, root)
+    return history.reconcile_raw_tables(_landed(spark, root), {name: (*at, wh.raw(name)) for name, at in endpoints.items()})
+
+
+def missing_record_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in the ids that each endpoint has delivered."""
+    return history.missing_record_ranges(_landed(spark, root))
+
+
+def relationship_report(spark: SparkSession, root: str) -> DataFrame:
+    """Links, orphans and malformed link lists of every linking column."""
+    names = {name for link in references.LINKS for name in (link.table, link.parent)}
+    wh = _wh(spark, root)
+    return references.relationship_report({name: wh.raw(name) for name in names})
+
+
+def character_separation(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """How many shared films lie between one person and everyone else."""
+    wh = _wh(spark, root)
+    return lineage.character_separation(wh.raw("swapi_people"), wh.raw("swapi_films"), start)
+
+
+def graph_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Roots, fan-out and fan-in of the planet, person and film graph."""
+    wh = _wh(spark, root)
+    return lineage.graph_audit(wh.raw("swapi_planets"), wh.raw("swapi_people"), wh.raw("swapi_films"))
+
+
+def pokemon_type_defenses(spark: SparkSession, root: str) -> DataFrame:
+    """Damage multiplier of every attacking type against every creature."""
+    wh = _wh(spark, root)
+    return creature_marts.pokemon_type_defenses(wh.raw("pokeapi_pokemon"), wh.raw("pokeapi_types"))
+
+
+def pokemon_ability_effects(spark: SparkSession, root: str) -> DataFrame:
+    """English effect texts, generation and number of holders of every ability."""
+    wh = _wh(spark, root)
+    return creature_marts.pokemon_ability_effects(wh.raw("pokeapi_abilities"), wh.raw("pokeapi_pokemon"))
+
+
+def card_pool_growth(spark: SparkSession, root: str) -> DataFrame:
+    """New and cumulative cards per faction and release date."""
+    wh = _wh(spark, root)
+    return netrunner.card_pool_growth(wh.raw("netrunner_cards"), wh.raw("netrunner_packs"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import closure
+from ..functions.json import id_array
+from ..operators.graph import audit, closure, distances
 
 
 def saga_lineage_edges(people: DataFrame, character_edges: DataFrame) -> DataFrame:
@@ -29,3 +30,30 @@ def saga_lineage_edges(people: DataFrame, character_edges: DataFrame) -> DataFra
 
 def lineage_closure(people: DataFrame, character_edges: DataFrame) -> DataFrame:
     return closure(saga_lineage_edges(people, character_edges))
+
+
+def cast_links(films: DataFrame, people: DataFrame) -> DataFrame:
+    """Distinct (film, person) pairs of raw films and people that both exist."""
+    links = films.select(F.col("id").alias("film_id"), F.explode(id_array("characters")).alias("people_id"))
+    return links.join(people.select(F.col("id").alias("people_id")), "people_id", "left_semi").distinct()
+
+
+def character_separation(people: DataFrame, films: DataFrame, start: int = 1) -> DataFrame:
+    """The smallest number of shared films that link each person to ``start``; NULL if none do."""
+    links = cast_links(films, people).select(F.col("film_id").alias("group"), F.col("people_id").alias("member"))
+    steps = distances(links, start).withColumnRenamed("member", "id")
+    return people.join(steps, "id", "left").select(F.col("id").alias("people_id"), "name", F.col("distance").alias("separation"))
+
+
+def graph_audit(planets: DataFrame, people: DataFrame, films: DataFrame) -> DataFrame:
+    """Roots, fan-out and fan-in of the graph from planets over residents to films."""
+    node = lambda kind, key: F.struct(F.lit(kind).alias("node_type"), F.col(key).cast("bigint").alias("node_id"))
+    nodes = None
+    for kind, table in (("planet", planets), ("person", people), ("film", films)):
+        part = table.select(node(kind, "id").alias("node"))
+        nodes = part if nodes is None else nodes.union(part)
+    homes = people.select(F.col("homeworld").try_cast("bigint").alias("planet_id"), F.col("id").alias("people_id"))
+    homes = homes.join(planets.select(F.col("id").alias("planet_id")), "planet_id", "left_semi").distinct()
+    edges = homes.select(node("planet", "planet_id").alias("parent"), node("person", "people_id").alias("child")).union(
+        cast_links(films, people).select(node("person", "people_id"), node("film", "film_id")))
+    return audit(nodes, edges).select("node.node_type", "node.node_id", "finding", "degree")

@@ -6,7 +6,7 @@ code before the join, so a repeated pack code cannot multiply card rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MEASURE, classify, iso_date, lookup, surrogate_key, token_count
@@ -174,3 +174,17 @@ def fact_netrunner_cards(cards: DataFrame, packs: DataFrame) -> DataFrame:
                  "Standard").alias("card_pool_status"),
         F.round(value, 0).cast("bigint").alias("card_value_index"),
     )
+
+
+def card_pool_growth(cards: DataFrame, packs: DataFrame) -> DataFrame:
+    """New and cumulative cards per faction and release date; cards without a date come last.
+
+    The cards are counted before the running total, which then orders a
+    faction's few release dates.
+    """
+    day = F.when(F.col("date_release").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("date_release").try_cast("date"))
+    released = packs.filter(F.col("code").isNotNull()).groupBy(F.col("code").alias("pack_code")).agg(F.min(day).alias("release_date"))
+    counts = cards.groupBy("faction_code", "pack_code").agg(F.count("*").alias("cards")).join(released, "pack_code", "left")
+    new = counts.groupBy("faction_code", "release_date").agg(F.sum("cards").alias("new_cards"))
+    until = Window.partitionBy("faction_code").orderBy(F.col("release_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    return new.select("faction_code", "release_date", "new_cards", F.sum("new_cards").over(until).alias("total_cards"))
