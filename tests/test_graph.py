@@ -31,17 +31,18 @@ def test_closure_lists_every_path(spark):
     assert got == _brute_paths(set(edges))
 
 
-def test_audits(spark):
-    edges = spark.createDataFrame(
-        [("s", "m1"), ("s", "m2"), ("s", "m3"), ("m1", "x"), ("m2", "x"), ("t", "x")], "parent string, child string")
-    nodes = spark.createDataFrame(
-        [("s", "source"), ("t", "source"), ("u", "source"), ("m1", "model"), ("m2", "model"), ("m3", "model"),
-         ("x", "model")], "node string, kind string")
-    assert sorted(r[0] for r in graph.roots(nodes, edges).collect()) == ["s", "t", "u"]
-    assert [r[0] for r in graph.unused_sources(nodes, edges).collect()] == ["u"]
-    assert [r["parent"] for r in graph.fan_out(nodes, edges, threshold=1).collect() if r["parent"] == "s"] == ["s"]
-    assert [r["child"] for r in graph.fan_in(edges, threshold=3).collect()] == ["x"]
-    assert [r["child"] for r in graph.multiple_parent_kinds(nodes, edges).collect()] == ["x"]
+def test_audit_finds_roots_fan_out_and_fan_in(spark):
+    edges = [("s", "m1"), ("s", "m2"), ("s", "m3"), ("m1", "x"), ("m2", "x"), ("t", "x"), ("t", "y"), ("t", "z")]
+    nodes = spark.createDataFrame([(name,) for name in ["s", "t", "u", "m1", "m2", "m3", "x", "y", "z"]], "node string")
+    found = graph.audit(nodes, spark.createDataFrame(edges, "parent string, child string"), leaf_children=3, parents=3)
+    assert sorted(map(tuple, found.collect())) == [("s", "root", 0), ("t", "fan_out", 3), ("t", "root", 0), ("u", "root", 0), ("x", "fan_in", 3)]
+
+
+def test_distances_along_a_chain_and_through_a_large_group(spark):
+    """A chain of groups of two ends in a group of thousands, whose pairs are never formed."""
+    rows = [(i, i) for i in range(12)] + [(i, i + 1) for i in range(12)] + [(99, i) for i in range(12, 5000)] + [(500, 9000), (500, 9001)]
+    found = dict(map(tuple, graph.distances(spark.createDataFrame(rows, "group int, member long"), 0).collect()))
+    assert found == {i: min(i, 13) for i in range(5000)}
 
 
 def test_closure_follows_long_chains_and_refuses_cycles(spark):

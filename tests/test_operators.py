@@ -140,10 +140,23 @@ def test_union_helpers(spark):
     assert r.except_distinct(conformed, conformed.filter("k = 1")).count() == 1
 
 
-def test_neighbour_and_deduplicate(spark):
+def test_neighbours_across_ranges(spark):
+    """One group dealt over many tasks, and groups whose rows lie in different ranges."""
+    values = [(i % 7 == 0, 3 * i) for i in range(400)] + [(None, 5), (None, None)]
+    df = spark.createDataFrame(values, "part boolean, value int").repartition(5)
+    ordered = sorted((v for _, v in values), key=lambda v: (v is not None, v))
+    for after in (False, True):
+        found = r.spread_neighbour(df, ["value"], ["value"], name="near", after=after).collect()
+        pairs = zip(ordered, ordered[1:] + [None]) if after else zip(ordered, [None] + ordered[:-1])
+        none = lambda v: -1 if v is None else v
+        assert sorted((none(x["value"]), none(x["near"] and x["near"]["value"])) for x in found) == sorted((none(a), none(b)) for a, b in pairs)
+    found = r.spread_neighbour(df, ["value"], ["value"], ["part"], "near").collect()
+    assert all(x["near"]["value"] == x["value"] - 21 for x in found if x["part"] and x["value"])
+    assert sum(x["near"] is None for x in found) == 3
+
+
+def test_deduplicate(spark):
     df = spark.createDataFrame([("u", 1, "a"), ("u", 2, "b"), ("v", 1, "c")], "user string, version int, val string")
-    prev = {(x["user"], x["version"]): x["p"] for x in df.select("user", "version", r.neighbour("val", ["user"], [F.col("version")]).alias("p")).collect()}
-    assert prev == {("u", 1): None, ("u", 2): "a", ("v", 1): None}
     newest = {x["user"]: x["version"] for x in r.deduplicate(df, ["user"], [F.col("version")], descending=True).collect()}
     assert newest == {"u": 2, "v": 1}
 
