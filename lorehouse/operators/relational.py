@@ -437,3 +437,23 @@ def spread_neighbour(df: DataFrame, columns: Sequence[str], order: Sequence[str]
         same = same & F.col(c).eqNullSafe(F.col(f"_to_{c}"))
     joined = ranged.withColumn("_near", near(row).over(within)).join(handed.filter(F.col("_handed").isNotNull()), same, "left")
     return joined.select(*df.columns, F.coalesce("_near", "_handed").alias(name))
+
+
+def with_quarters(df: DataFrame, *columns: str) -> DataFrame:
+    """Add ``<column>_quarter``: which quarter of all values the row's value lies in, 1 (lowest) to 4.
+
+    The bounds are approximate quartiles from one pass over the table; a NULL
+    has no quarter.
+    """
+    bounds = df.select(F.struct(*[F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(c) for c in columns])).scalar()
+    out = df.withColumn("_bounds", bounds)
+    for c in columns:
+        above = [(F.col(c) > F.col(f"_bounds.{c}")[i]).cast("int") for i in range(3)]
+        out = out.withColumn(f"{c}_quarter", 1 + above[0] + above[1] + above[2])
+    return out.drop("_bounds")
+
+
+def quarter_name(c: str, names: Sequence[str]) -> Column:
+    """A name for the quarter in column ``c``, lowest first; ``Unknown`` without one."""
+    named = [F.when(F.col(c) == i, name) for i, name in enumerate(names, 1)]
+    return F.coalesce(*named, F.lit("Unknown"))

@@ -8,12 +8,12 @@ WITH locations AS (
         FROM swapi_planets
         UNION ALL
         SELECT * FROM (VALUES
-            ('pkm_1', 'pokemon', 'Kanto', 'Region', NULL, NULL, NULL, '1 standard', '10000000', 'varied', 'varied', '30'),
-            ('pkm_2', 'pokemon', 'Johto', 'Region', NULL, NULL, NULL, '1 standard', '8000000', 'varied', 'varied', '40'),
-            ('pkm_3', 'pokemon', 'Hoenn', 'Region', NULL, NULL, NULL, '1 standard', '7000000', 'tropical', 'mountainous', '60'),
-            ('pkm_4', 'pokemon', 'Sinnoh', 'Region', NULL, NULL, NULL, '1 standard', '5000000', 'temperate', 'varied', '35'),
-            ('nr_1001', 'netrunner', 'New Angeles', 'Megacity', NULL, NULL, NULL, 'high', '500000000', 'temperate', 'urban', '10'),
-            ('nr_1002', 'netrunner', 'The Moon', 'Colony', '3474', '27.3', '27.3', 'low', '5000000', 'artificial', 'lunar', '0')
+            ('pkm_1', 'pokemon', 'Kanto', 'Region', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL),
+            ('pkm_2', 'pokemon', 'Johto', 'Region', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL),
+            ('pkm_3', 'pokemon', 'Hoenn', 'Region', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL),
+            ('pkm_4', 'pokemon', 'Sinnoh', 'Region', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL),
+            ('nr_1001', 'netrunner', 'New Angeles', 'Megacity', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL),
+            ('nr_1002', 'netrunner', 'The Moon', 'Colony', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL)
         ) AS v(source_id, universe, location_name, location_type, diameter, rotation_period, orbital_period, gravity,
                population, climate, terrain, surface_water)
     )

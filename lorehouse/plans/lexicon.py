@@ -1,9 +1,4 @@
-"""Name lists and lookup values the models classify by.
-
-These are data, kept apart from the model code so that they can be reviewed
-and extended without touching the transformations.  Values are stated in the
-exact spelling the rules compare against.
-"""
+"""Names and pairs that the models are given, in the exact spelling that the rules compare with."""
 
 # Saga characters flagged as force users (compared with the lower-cased name).
 FORCE_USERS = [
@@ -13,184 +8,6 @@ FORCE_USERS = [
     "ahsoka tano", "darth maul",
 ]
 
-# Starships flagged as notable (compared with the name exactly).
-NOTABLE_SHIPS = [
-    "Millennium Falcon", "Death Star", "Star Destroyer",
-    "X-wing", "TIE Advanced x1", "Executor", "Slave 1",
-]
-
-# Vehicles flagged as notable (compared with the lower-cased name).
-NOTABLE_VEHICLES = [
-    "at-at", "at-st", "snowspeeder", "speeder bike", "tie bomber",
-    "tie fighter", "x-34 landspeeder", "sand crawler", "sail barge",
-]
-
-# Starship classes by purpose (compared with the lower-cased class).
-MILITARY_SHIP_CLASSES = ["corvette", "frigate", "star destroyer", "dreadnought"]
-COMMERCIAL_SHIP_CLASSES = ["transport", "freighter", "yacht"]
-FIGHTER_SHIP_CLASSES = ["starfighter", "bomber", "assault ship"]
-
 # Person and species pairs seeded into the character-species links,
 # as (people_id, species_id).
 SEEDED_CHARACTER_SPECIES = [(1, 1), (2, 2), (3, 2), (4, 1)]
-
-# Card-game factions: (faction code, iconic identity, release category,
-# meta position, abbreviation); other factions fall to the defaults below.
-FACTION_TRAITS = [
-    ("haas-bioroid", "Engineering the Future", "Core Set", "Tier 1", "HB"),
-    ("jinteki", "Personal Evolution", "Core Set", "Tier 2", "J"),
-    ("nbn", "Making News", "Core Set", "Tier 1", "NBN"),
-    ("weyland-consortium", "Building a Better World", "Core Set", "Tier 2", "W"),
-    ("anarch", "Noise", "Core Set", "Tier 2", "A"),
-    ("criminal", "Gabriel Santiago", "Core Set", "Tier 1", "C"),
-    ("shaper", 'Kate "Mac" McCaffrey', "Core Set", "Tier 1", "S"),
-    ("adam", "Adam: Compulsive Hacker", "Data and Destiny", "Tier 3", "Adam"),
-    ("apex", "Apex: Invasive Predator", "Data and Destiny", "Tier 3", "Apex"),
-    ("sunny-lebeau", "Sunny Lebeau: Security Specialist", "Data and Destiny", "Tier 3", "Sunny"),
-]
-
-# Play style by side and a fragment of the faction name (case-insensitive).
-FACTION_PLAY_STYLES = [
-    ("Corp", "jinteki", "Trap Corp"),
-    ("Corp", "haas-bioroid", "Economy Corp"),
-    ("Corp", "nbn", "Tag Corp"),
-    ("Corp", "weyland", "Damage Corp"),
-    ("Runner", "anarch", "Disruption Runner"),
-    ("Runner", "criminal", "Economy Runner"),
-    ("Runner", "shaper", "Rig-Builder Runner"),
-]
-
-# Card names with a fixed popularity of 95, and other named card lists.
-META_CARDS = [
-    "Account Siphon", "Desperado", "SanSan City Grid",
-    "Astroscript Pilot Program", "Hedge Fund", "Sure Gamble",
-]
-AUTO_INCLUDE_CARDS = ["Hedge Fund", "Sure Gamble", "IPO", "Dirty Laundry"]
-VALUE_BONUS_CARDS = ["Account Siphon", "Astroscript Pilot Program", "Jackson Howard"]
-
-# Card cycles by rotation.
-EARLY_CYCLES = ["genesis", "creation-and-control"]
-FIRST_ROTATION = ["core", "genesis", "creation-and-control", "spin"]
-SECOND_ROTATION = ["lunar", "order-and-chaos", "sansan", "mumbad"]
-ROTATED_CYCLES = FIRST_ROTATION + SECOND_ROTATION + ["flashpoint", "red-sand"]
-
-# Character importance tiers by name, tried in order.
-CHARACTER_TIERS = [
-    ("Protagonist/Antagonist", ["Luke Skywalker", "Darth Vader", "Anakin Skywalker", "Rey", "Kylo Ren",
-                                "Din Djarin", "Grogu"]),
-    ("Major", ["Han Solo", "Leia Organa", "Obi-Wan Kenobi", "Emperor Palpatine", "Finn", "Poe Dameron",
-               "Padmé Amidala", "Count Dooku", "Qui-Gon Jinn", "Darth Maul", "Jyn Erso", "Cassian Andor",
-               "Boba Fett"]),
-    ("Supporting", ["Chewbacca", "C-3PO", "R2-D2", "Yoda", "Lando Calrissian", "Mace Windu", "General Grievous",
-                    "Admiral Ackbar", "BB-8", "General Hux", "Rose Tico", "Moff Gideon", "Saw Gerrera",
-                    "Jabba the Hutt", "Ahsoka Tano"]),
-]
-# People ids treated as major characters in the character-film bridge.
-MAJOR_CHARACTER_IDS = [1, 2, 3, 4, 5, 10, 11, 13]
-
-# Character alignment by name, tried in order; "Neutral" otherwise.
-CHARACTER_ALIGNMENTS = [
-    ("Villain", ["Darth Vader", "Emperor Palpatine", "Darth Maul", "Count Dooku", "General Grievous", "Kylo Ren",
-                 "Captain Phasma", "General Hux", "Moff Tarkin", "Jabba the Hutt", "Boba Fett", "Jango Fett"]),
-    ("Hero", ["Luke Skywalker", "Leia Organa", "Han Solo", "Obi-Wan Kenobi", "Yoda", "Rey", "Finn",
-              "Poe Dameron", "Padmé Amidala", "Qui-Gon Jinn", "Mace Windu"]),
-    ("Ambiguous", ["Lando Calrissian", "Anakin Skywalker"]),
-]
-# Character type by name; droids also by "Droid" in the name.
-DROID_NAMES = ["C-3PO", "R2-D2", "BB-8"]
-CHARACTER_TYPES = [("Hutt", ["Jabba the Hutt"]), ("Unknown Species", ["Yoda", "Grogu"]), ("Wookiee", ["Chewbacca"])]
-# Force users named in the character dimension.
-FORCE_USER_NAMES = ["Luke Skywalker", "Darth Vader", "Anakin Skywalker", "Rey", "Kylo Ren", "Obi-Wan Kenobi",
-                    "Emperor Palpatine", "Yoda", "Mace Windu", "Count Dooku", "Qui-Gon Jinn", "Darth Maul",
-                    "Ahsoka Tano"]
-FORCE_SIDES = [
-    ("Dark Side", ["Darth Vader", "Emperor Palpatine", "Darth Maul", "Count Dooku", "Kylo Ren"]),
-    ("Light Side", ["Luke Skywalker", "Obi-Wan Kenobi", "Yoda", "Rey", "Mace Windu", "Qui-Gon Jinn", "Ahsoka Tano"]),
-    ("Both (Changed)", ["Anakin Skywalker"]),
-]
-# Character fact: affiliation and top tier (compared with the lower-cased name).
-AFFILIATIONS = [("Rebel Alliance", ["luke skywalker", "leia organa", "han solo"]),
-                ("Empire", ["darth vader", "emperor palpatine"])]
-TOP_TIER_NAMES = ["luke skywalker", "darth vader", "leia organa"]
-
-# Narrative role per (character, episode range), tried in order, as (name, first, last, role).
-NARRATIVE_ROLES = [
-    ("Darth Vader", 1, 3, "Protagonist"), ("Anakin Skywalker", 1, 3, "Protagonist"),
-    ("Darth Vader", 4, 6, "Antagonist"), ("Luke Skywalker", 4, 6, "Protagonist"),
-    ("Rey", 7, 9, "Protagonist"), ("Kylo Ren", 7, 8, "Antagonist"), ("Kylo Ren", 9, 9, "Protagonist"),
-]
-# Pivotal appearances as (name, first episode, last episode).
-PIVOTAL_APPEARANCES = [("Luke Skywalker", 4, 6), ("Anakin Skywalker", 1, 3), ("Darth Vader", 4, 6),
-                       ("Rey", 7, 9), ("Kylo Ren", 7, 9)]
-
-# Planets: core worlds and notable planets by name.
-CORE_WORLDS = ["Coruscant", "Alderaan", "Corellia", "Chandrila", "Hosnian Prime"]
-NOTABLE_PLANETS = ["Coruscant", "Tatooine", "Naboo", "Hoth", "Endor", "Dagobah", "Bespin", "Mustafar",
-                   "Death Star", "Jakku", "Ahch-To", "Exegol"]
-MAJOR_SETTINGS = ["Tatooine", "Coruscant", "Naboo", "Death Star", "Hoth", "Dagobah", "Endor", "Bespin", "Jakku",
-                  "Starkiller Base", "Exegol", "Scarif", "Mustafar"]
-# Climate and terrain classes from text fragments (case-insensitive), tried in order.
-CLIMATE_CLASSES = [("Temperate", ["temperate"]), ("Tropical", ["tropical"]), ("Arid", ["arid", "desert"]),
-                   ("Frozen", ["frozen", "ice", "frigid"]), ("Humid", ["humid", "moist"]),
-                   ("Swampy", ["murky", "swamp"])]
-TERRAIN_CLASSES = [("Mountainous", ["mountain"]), ("Jungle", ["jungle"]), ("Desert", ["desert"]),
-                   ("Forested", ["forest"]), ("Oceanic", ["ocean", "sea"]), ("Swamp", ["swamp"]),
-                   ("Urban", ["city", "urban"])]
-
-# Species classification fragments (case-insensitive) and named species.
-SPECIES_TYPES = [("Mammalian", "mammal"), ("Reptilian", "reptile"), ("Amphibian", "amphibian"),
-                 ("Insectoid", "insect"), ("Sentient", "sentient")]
-NOTABLE_SPECIES = ["Human", "Wookiee", "Droid", "Hutt", "Yoda's species", "Zabrak", "Twi'lek", "Mon Calamari",
-                   "Ewok", "Gungan"]
-FORCE_PREVALENCE = [("High", ["Yoda's species"]), ("Medium", ["Human", "Zabrak", "Togruta"])]
-
-# Vehicles: notable names and faction names (lower-cased).
-ICONIC_VEHICLES = ["AT-AT", "AT-ST", "Snowspeeder", "Speeder bike", "Imperial Speeder Bike", "Sand Crawler",
-                   "TIE bomber", "TIE fighter", "X-34 landspeeder"]
-IMPERIAL_VEHICLES = ["at-at", "at-st", "at-dp", "tie bomber", "tie fighter", "tie interceptor"]
-REBEL_VEHICLES = ["snowspeeder", "x-34 landspeeder"]
-
-# Listed starship-pilot pairs as (pilot_id, starship_id).
-LISTED_PILOT_PAIRS = [(1, 12), (4, 10), (13, 10), (14, 10), (22, 21), (11, 32), (35, 48), (10, 48), (3, 10), (25, 28)]
-PILOT_SKILLS = [
-    ("Legendary", ["Han Solo", "Luke Skywalker", "Anakin Skywalker", "Poe Dameron", "Wedge Antilles",
-                   "Lando Calrissian"]),
-    ("Expert", ["Darth Vader", "Jango Fett", "Boba Fett", "Hera Syndulla", "Rey", "Chewbacca", "Din Djarin",
-                "Cassian Andor"]),
-    ("Force Enhanced", ["Luke Skywalker", "Darth Vader", "Anakin Skywalker", "Rey", "Kylo Ren", "Obi-Wan Kenobi",
-                        "Yoda", "Mace Windu"]),
-]
-MILITARY_SHIP_CLASSES_TRAINED = ["Starfighter", "Assault Starfighter", "Bomber", "Interceptor", "Light Cruiser"]
-PILOT_EXPERIENCE = [
-    ("Veteran", ["Han Solo", "Chewbacca", "Lando Calrissian", "Wedge Antilles"]),
-    ("Advanced", ["Luke Skywalker", "Poe Dameron", "Darth Vader", "Anakin Skywalker"]),
-    ("Intermediate", ["Rey", "Finn", "Din Djarin"]),
-]
-# Iconic pilot and ship-name fragment pairs; the first three also mark signature ships.
-ICONIC_PAIRINGS = [("Han Solo", "Millennium Falcon"), ("Luke Skywalker", "X-wing"), ("Boba Fett", "Slave I"),
-                   ("Darth Vader", "TIE Advanced"), ("Anakin Skywalker", "Jedi Starfighter"),
-                   ("Poe Dameron", "T-70 X-wing"), ("Rey", "Millennium Falcon"), ("Din Djarin", "Razor Crest"),
-                   ("Lando Calrissian", "Millennium Falcon"), ("Jango Fett", "Slave I")]
-SIGNATURE_PAIRINGS = 3
-PILOT_AFFILIATIONS = [
-    ("Rebellion/Resistance", ["Luke Skywalker", "Leia Organa", "Han Solo", "Chewbacca", "Lando Calrissian",
-                              "Wedge Antilles", "Poe Dameron", "Finn", "Rey"]),
-    ("Empire/First Order/Sith", ["Darth Vader", "Emperor Palpatine", "General Grievous", "Darth Maul",
-                                 "Count Dooku", "Kylo Ren"]),
-    ("Republic/Jedi", ["Anakin Skywalker", "Obi-Wan Kenobi", "Mace Windu", "Yoda", "Qui-Gon Jinn", "Padmé Amidala"]),
-    ("Bounty Hunter/Independent", ["Jango Fett", "Boba Fett", "Din Djarin"]),
-]
-STARSHIP_ROLES = [
-    ("Combat", ["Starfighter", "Interceptor", "Bomber", "Assault Starfighter"]),
-    ("Transport", ["Light freighter", "Medium freighter", "Heavy freighter"]),
-    ("Personal", ["Yacht", "Patrol craft", "Sail barge", "Speeder"]),
-    ("Capital Ship", ["Star Destroyer", "Battlecruiser", "Cruiser", "Star Dreadnought"]),
-]
-STORY_ERAS = [
-    ("Prequel Era", ["Anakin Skywalker", "Obi-Wan Kenobi", "Padmé Amidala", "Qui-Gon Jinn", "Mace Windu",
-                     "Count Dooku", "General Grievous"]),
-    ("Original Trilogy Era", ["Luke Skywalker", "Han Solo", "Leia Organa", "Darth Vader", "Chewbacca",
-                              "Lando Calrissian"]),
-    ("Sequel Era", ["Rey", "Finn", "Poe Dameron", "Kylo Ren"]),
-    ("Mandalorian Era", ["Din Djarin"]),
-]

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MEASURE, classify, iso_date, lookup, surrogate_key, token_count
-from ..operators.relational import first_per_key
-from . import lexicon
+from ..functions import classify, iso_date, surrogate_key, token_count
+from ..operators.relational import first_per_key, quarter_name, with_quarters
 
 
 def dim_netrunner_cards(cards: DataFrame) -> DataFrame:
@@ -45,134 +44,65 @@ def packs_by_code(packs: DataFrame) -> DataFrame:
 
 
 def dim_netrunner_factions(factions: DataFrame, cards: DataFrame, packs: DataFrame) -> DataFrame:
-    text, t = F.col("text"), F.col("type_code")
-    economy = text.ilike("%gain%credit%") | text.ilike("%take%credit%") | text.ilike("%credit for each%")
-
-    # Card ids are unique in the card table, so plain conditional counts are
-    # distinct counts here (several distinct counts would copy every row per count).
-    def n(cond):
-        return F.count_if(F.coalesce(cond, F.lit(False)))
+    """Faction dimension: card counts by kind, release span, size among the factions, economy share and style.
 
+    Economy cards mention credits.  The style is the card type that the
+    faction has most of in comparison with all cards.
+    """
+    text, kind = F.col("text"), F.col("type_code")
+    kinds = {
+        "num_cards": F.lit(True), "num_identities": kind == "identity", "num_ice": kind == "ice", "num_icebreakers": (kind == "program") & F.col("keywords").ilike("%icebreaker%"),
+        "num_agendas": kind == "agenda", "num_events_operations": kind.isin("event", "operation"), "num_economy_cards": text.ilike("%credit%"),
+    }
+    # Card ids are unique in the card table, so plain conditional counts are distinct counts.
     counts = cards.join(packs_by_code(packs), "pack_code", "left").groupBy("faction_code").agg(
-        F.count(F.lit(1)).alias("num_cards"),
-        n(t == "identity").alias("num_identities"),
-        n(t == "ice").alias("num_ice"),
-        n((t == "program") & text.ilike("%Icebreaker%")).alias("num_icebreakers"),
-        n(t == "agenda").alias("num_agendas"),
-        n(t.isin("event", "operation")).alias("num_events_operations"),
-        n(economy).alias("num_economy_cards"),
-        F.min("release_at").alias("first_release_date"),
-        F.max("release_at").alias("latest_release_date"),
-    )
-    base = factions.select(
-        F.col("code").alias("faction_code"), F.col("name").alias("faction_name"), "side_code",
-        classify([(F.col("side_code") == "corp", "Corp"), (F.col("side_code") == "runner", "Runner")], "Unknown")
-        .alias("side_name"),
-        F.col("is_mini").alias("is_mini_faction"), "color",
-    ).distinct()
-    out = base.join(counts, "faction_code", "left")
-    count_cols = ["num_cards", "num_identities", "num_ice", "num_icebreakers", "num_agendas",
-                  "num_events_operations", "num_economy_cards"]
-    out = out.select(
-        *[c for c in out.columns if c not in count_cols], *[F.coalesce(c, F.lit(0)).alias(c) for c in count_cols]
-    )
-    share = F.col("num_economy_cards") * 100.0 / F.col("num_cards")
-    code, side, name = F.col("faction_code"), F.col("side_name"), F.col("faction_name")
-    traits = {row[0]: row for row in lexicon.FACTION_TRAITS}
+        *[F.count_if(wanted).alias(name) for name, wanted in kinds.items()],
+        F.min("release_at").alias("first_release_date"), F.max("release_at").alias("latest_release_date"))
+    whole = cards.groupBy("type_code").agg(F.count("*").alias("everywhere"))
+    per_type = cards.groupBy("faction_code", "type_code").agg(F.count("*").alias("here")).join(whole, "type_code")
+    styles = per_type.groupBy("faction_code").agg(F.max_by("type_code", F.struct(F.col("here") / F.col("everywhere"), "type_code")).alias("play_style"))
+    named = factions.select("code", F.col("name").alias("faction_name"), "side_code", "is_mini", "color").distinct().withColumnRenamed("code", "faction_code")
+    out = with_quarters(named.join(counts, "faction_code", "left").fillna(0, list(kinds)), "num_cards").join(styles, "faction_code", "left")
     return out.select(
-        surrogate_key("faction_code").alias("faction_key"),
-        "faction_code", "faction_name", "side_code", "side_name", "is_mini_faction", "color",
-        *count_cols, "first_release_date", "latest_release_date",
-        classify([(F.col("num_cards") > 120, "Major"), (F.col("num_cards") > 70, "Standard"),
-                  (F.col("num_cards") > 20, "Minor")], "Mini").alias("faction_tier"),
-        classify([((side == s) & name.ilike(f"%{frag}%"), style) for s, frag, style in lexicon.FACTION_PLAY_STYLES],
-                 "Specialized").alias("play_style"),
-        classify([(F.col("num_cards") == 0, "Unknown"), (share >= 20, "Strong Economy"),
-                  (share >= 15, "Good Economy"), (share >= 10, "Moderate Economy")], "Weak Economy")
-        .alias("economy_strength"),
-        lookup(code, {k: v[1] for k, v in traits.items()}, "Various").alias("iconic_identity"),
-        lookup(code, {k: v[2] for k, v in traits.items()}, "Expansion").alias("release_category"),
-        lookup(code, {k: v[3] for k, v in traits.items()}, "Tier 3").alias("meta_position"),
-        F.concat(F.lit("faction-"), code).alias("faction_css_class"),
-        classify([(F.col("color").isNull(), "#000000"), (F.col("color").startswith("#"), F.col("color"))],
-                 F.concat(F.lit("#"), F.col("color"))).alias("color_hex"),
-        F.coalesce(lookup(code, {k: v[4] for k, v in traits.items()}), F.substring(name, 1, 1)).alias("faction_abbr"),
+        surrogate_key("faction_code").alias("faction_key"), "faction_code", "faction_name", "side_code", F.initcap("side_code").alias("side_name"),
+        F.col("is_mini").alias("is_mini_faction"), *kinds, "first_release_date", "latest_release_date",
+        quarter_name("num_cards_quarter", ["Smallest", "Small", "Large", "Largest"]).alias("faction_tier"),
+        F.round(F.try_divide(F.col("num_economy_cards") * 100, "num_cards"), 1).alias("economy_share"), "play_style",
+        F.concat(F.lit("#"), F.ltrim(F.col("color"), F.lit("#"))).alias("color_hex"),
     )
 
 
 def fact_netrunner_cards(cards: DataFrame, packs: DataFrame) -> DataFrame:
-    c = F.col
-    t = c("type_code")
-
-    def dec(x):
-        return c(x).cast(MEASURE)
-
-    cost_eff = classify([
-        ((t == "ice") & (c("cost") > 0) & c("strength").isNotNull(), F.round(dec("strength") / dec("cost"), 2)),
-        ((t == "agenda") & (c("advancement_cost") > 0) & c("agenda_points").isNotNull(),
-         F.round(dec("agenda_points") / dec("advancement_cost"), 2)),
-        (t.isin("program", "hardware") & (c("cost") > 0) & c("strength").isNotNull(),
-         F.round(dec("strength") / dec("cost"), 2)),
-    ]).cast(MEASURE)
-    infl_eff = classify([
-        ((c("faction_cost") > 0) & c("agenda_points").isNotNull(), F.round(dec("agenda_points") / dec("faction_cost"), 2)),
-        ((c("faction_cost") > 0) & c("strength").isNotNull(), F.round(dec("strength") / dec("faction_cost"), 2)),
-    ]).cast(MEASURE)
-    joined = cards.join(packs_by_code(packs), "pack_code", "left")
-    year = F.year("release_at")
-    popularity = classify([
-        (c("card_name").isin(lexicon.META_CARDS), 95),
-        ((c("pack_code") == "core") & c("faction_code").isNotNull(), 70),
-        (c("faction_code").isNull(), 30),
-        (c("cycle_code").isin(lexicon.EARLY_CYCLES), 60),
-        (c("release_at").isNull(), 20),
-        (year <= 2014, 65),
-        (year <= 2016, 50),
-    ], 40)
-    metrics = joined.select(
-        "*",
-        cost_eff.alias("cost_efficiency_ratio"),
-        infl_eff.alias("influence_efficiency"),
-        F.length("text").alias("text_length"),
-        token_count("keywords", " - ").alias("keyword_count"),
-        popularity.alias("popularity_score"),
-    )
-
-    def zero(x):
-        return F.coalesce(c(x), F.lit(0))
+    """Card fact: keys, efficiency, text length, keywords, popularity, impact, rotation and value.
 
-    value = (
-        F.coalesce(c("popularity_score"), F.lit(0)) * F.lit(0.6).cast("decimal(2,1)")
-        + F.coalesce(c("cost_efficiency_ratio"), F.lit(0)) * 20
-        + F.when(t == "identity", 30).otherwise(0)
-        + F.when(c("card_name").isin(lexicon.VALUE_BONUS_CARDS), 40).otherwise(0)
-    )
-    return metrics.select(
-        surrogate_key("code").alias("card_fact_key"),
-        F.col("code").alias("card_code"),
-        "card_id",
-        surrogate_key("code").alias("card_key"),
-        surrogate_key("faction_code").alias("faction_key"),
-        surrogate_key("pack_code").alias("pack_key"),
-        surrogate_key("side_code", "type_code").alias("card_type_key"),
-        "card_name", "faction_code", "side_code", "type_code", "pack_code",
-        zero("cost").alias("cost"), zero("strength").alias("strength"),
-        zero("advancement_cost").alias("advancement_requirement"), zero("agenda_points").alias("agenda_points"),
-        zero("memory_cost").alias("memory_cost"), zero("trash_cost").alias("trash_cost"),
-        "cost_efficiency_ratio",
-        F.col("text_length").alias("complexity_score"),
-        "influence_efficiency", "keyword_count", "popularity_score",
-        classify([(c("popularity_score") >= 80, "Meta Defining"), (c("popularity_score") >= 60, "Staple"),
-                  (c("popularity_score") >= 40, "Playable")], "Niche").alias("popularity_tier"),
-        classify([(c("card_name").isin(lexicon.AUTO_INCLUDE_CARDS), "Auto-include"),
-                  (c("popularity_score") >= 75, "High Impact"), (c("popularity_score") >= 50, "Medium Impact")],
-                 "Low Impact").alias("deck_impact"),
-        "release_at", "cycle_code",
-        classify([(c("cycle_code").isin(lexicon.FIRST_ROTATION), "First Rotation"),
-                  (c("cycle_code").isin(lexicon.SECOND_ROTATION), "Second Rotation")], "Current").alias("rotation_group"),
-        classify([(c("cycle_code").isin(lexicon.ROTATED_CYCLES), "Rotated"), (c("cycle_code").isNull(), "Unknown")],
-                 "Standard").alias("card_pool_status"),
-        F.round(value, 0).cast("bigint").alias("card_value_index"),
+    Efficiency is what a card gives (agenda points or strength) for each unit
+    of its cost or influence.  Popularity is how often a title was printed.
+    Impact and value follow the quarters that the card reaches among all
+    cards.  Cycles that began before the middle one are rotated.
+    """
+    gives = F.coalesce("agenda_points", "strength").cast("double")
+    price = F.when(F.col("type_code") == "agenda", F.col("advancement_cost")).otherwise(F.col("cost"))
+    released = packs_by_code(packs)
+    cycles = released.groupBy("cycle_code").agg(F.min("release_at").alias("cycle_start"))
+    middle = cycles.select(F.percentile_approx(F.unix_date("cycle_start"), 0.5)).scalar()
+    prints = cards.groupBy("card_name").agg(F.count("*").alias("popularity_score"))
+    rated = with_quarters(cards.select(
+        "*", F.try_divide(gives, price).alias("cost_efficiency_ratio"), F.try_divide(gives, F.col("faction_cost")).alias("influence_efficiency"),
+        F.length("text").alias("text_length"), token_count("keywords", " - ").alias("keyword_count"),
+    ), "cost_efficiency_ratio", "influence_efficiency")
+    joined = rated.join(prints, "card_name", "left").join(released, "pack_code", "left").join(cycles, "cycle_code", "left")
+    value = F.coalesce("cost_efficiency_ratio_quarter", F.lit(1)) + F.coalesce("influence_efficiency_quarter", F.lit(1))
+    zero = lambda name, to: F.coalesce(name, F.lit(0)).alias(to)
+    return joined.select(
+        surrogate_key("code").alias("card_key"), F.col("code").alias("card_code"), "card_id", surrogate_key("faction_code").alias("faction_key"),
+        surrogate_key("pack_code").alias("pack_key"), surrogate_key("side_code", "type_code").alias("card_type_key"),
+        "card_name", "faction_code", "side_code", "type_code", "pack_code", zero("cost", "cost"), zero("strength", "strength"),
+        zero("advancement_cost", "advancement_requirement"), zero("agenda_points", "agenda_points"), zero("memory_cost", "memory_cost"), zero("trash_cost", "trash_cost"),
+        "cost_efficiency_ratio", "influence_efficiency", "text_length", "keyword_count", zero("popularity_score", "popularity_score"),
+        F.when(F.col("popularity_score") > 1, "Reprinted").otherwise("Single print").alias("popularity_tier"),
+        quarter_name("cost_efficiency_ratio_quarter", ["Low", "Moderate", "Considerable", "High"]).alias("deck_impact"), "release_at", "cycle_code",
+        classify([(F.unix_date("cycle_start") < middle, "Rotated"), (F.col("cycle_start").isNotNull(), "Current")], "Unknown").alias("rotation_group"),
+        value.alias("card_value_index"),
     )
 
 

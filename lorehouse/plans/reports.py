@@ -177,39 +177,31 @@ def character_distribution(bridge: DataFrame, creatures: DataFrame) -> DataFrame
 
 
 def characters_per_film(films: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Distinct characters per film, by significance, role and alignment (labels compared case-folded).
+    """Distinct characters per film by significance, by share of all films, and without a known alignment.
 
     The labels are functions of the (film, character) pair, so the pairs are
-    de-duplicated once and counted with plain conditional counts; several
-    conditional distinct counts would instead copy every row once per count.
+    de-duplicated once and counted with plain conditional counts.
     """
-    sig, role, align = F.lower("film_significance"), F.lower("character_role"), F.lower("character_alignment")
-    pairs = bridge.select(
-        "film_id", "character_id",
-        (sig == "pivotal").alias("_pivotal"), (role == "major").alias("_major"),
-        (role == "supporting").alias("_supporting"), (align == "hero").alias("_hero"),
-        (align == "villain").alias("_villain"),
-    ).dropDuplicates(["film_id", "character_id"])
-    per = pairs.groupBy("film_id").agg(
-        F.count(F.lit(1)).alias("character_count"),
-        F.count_if("_pivotal").alias("pivotal_characters"),
-        F.count_if("_major").alias("major_characters"),
-        F.count_if("_supporting").alias("supporting_characters"),
-        F.count_if("_hero").alias("heroes"),
-        F.count_if("_villain").alias("villains"),
-    )
-    counts = ["character_count", "pivotal_characters", "major_characters", "supporting_characters", "heroes", "villains"]
+    pairs = bridge.select("film_id", "character_id", "film_significance", "character_role", "character_alignment").dropDuplicates(["film_id", "character_id"])
+    weight, role = F.col("film_significance"), F.col("character_role")
+    counted = {
+        "character_count": F.lit(True), "central_characters": weight == "Central", "prominent_characters": weight == "Prominent",
+        "background_characters": weight == "Background", "lead_characters": role == "Lead", "unaligned_characters": F.col("character_alignment").isNull(),
+    }
+    per = pairs.groupBy("film_id").agg(*[F.count_if(wanted).alias(name) for name, wanted in counted.items()])
     out = films.select("film_id", "episode_id", "film_title", "film_saga").join(per, "film_id", "left")
-    return out.select("film_id", "episode_id", "film_title", "film_saga",
-                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return out.select("film_id", "episode_id", "film_title", "film_saga", *[F.coalesce(name, F.lit(0)).alias(name) for name in counted])
 
 
 def obt_universe_distribution(obt: DataFrame) -> DataFrame:
+    """Entities per universe, their mean size, and how many have a height, a weight and a name."""
     return obt.groupBy("universe").agg(
         F.count(F.lit(1)).alias("total_entities"),
         mean_rounded("height_cm").alias("avg_height_cm"),
         mean_rounded("weight_kg").alias("avg_weight_kg"),
         F.count("height_cm").alias("entities_with_height_band"),
+        F.count("weight_kg").alias("entities_with_weight_band"),
+        F.count("entity_name").alias("entities_with_name"),
     )
 
 

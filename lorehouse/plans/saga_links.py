@@ -9,13 +9,18 @@ when one id (a very popular person or planet) dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import MEASURE, bucket, classify, json_length, surrogate_key
-from ..operators.relational import edges, reconcile_edges
+from ..functions import MEASURE, classify, json_length, surrogate_key
+from ..operators.relational import edges, quarter_name, reconcile_edges, with_quarters
 from . import lexicon
 
+# Names for the quarters of a size, shortest first.
+SIZES = ["Small", "Medium", "Large", "Very large"]
+# Words of a vehicle class that tell where it moves; the first match counts.
+GROUNDS = {"Air": "air|hover|space|jet", "Water": "marine|boat|sail|water", "Ground": "wheel|track|drill|leg"}
+
 
 def _semi(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` exists in ``other``."""
@@ -160,86 +165,41 @@ def planets_flags(planets: DataFrame) -> DataFrame:
     )
 
 
+def payload() -> Column:
+    """What a craft mainly carries, by its stated capacities."""
+    crew, passengers, cargo = (F.col(name).try_cast("double") for name in ("crew", "passengers", "cargo_capacity"))
+    return classify([
+        (passengers > crew, "Passengers"), ((cargo > 0) & (F.coalesce(passengers, F.lit(0)) == 0), "Cargo"), (crew > 0, "Crew"),
+    ], "Unknown")
+
+
 def starships_enriched(starships: DataFrame) -> DataFrame:
-    cls = F.lower("starship_class")
-    name = F.lower("name")
-    purpose = classify(
-        [
-            (cls.isin(lexicon.MILITARY_SHIP_CLASSES) | name.like("%star destroyer%"), "Military"),
-            (cls.isin(lexicon.COMMERCIAL_SHIP_CLASSES) | name.like("%transport%"), "Commercial"),
-            (cls.isin(lexicon.FIGHTER_SHIP_CLASSES) | name.like("%fighter%"), "Starfighter"),
-        ],
-        "Other",
-    )
-    return starships.select(
-        "starship_id",
-        F.col("name").alias("starship_name"),
-        "model",
-        "manufacturer",
-        "crew",
-        "starship_class",
-        "cost_in_credits",
-        "length",
-        "max_atmosphering_speed",
-        "cargo_capacity",
-        "passengers",
-        "hyperdrive_rating",
-        "mglt",
-        json_length("pilots").alias("pilot_count"),
-        json_length("films").alias("film_appearances"),
-        purpose.alias("ship_purpose"),
-        F.coalesce(F.col("name").isin(lexicon.NOTABLE_SHIPS), F.lit(False)).alias("is_notable_ship"),
+    """Starships with pilot and film counts; notable ones appear in more films than nine in ten ships do."""
+    out = starships.withColumn("film_appearances", json_length("films"))
+    usual = out.select(F.percentile_approx("film_appearances", 0.9)).scalar()
+    return out.select(
+        "starship_id", F.col("name").alias("starship_name"), "model", "manufacturer", "crew", "starship_class", "cost_in_credits", "length",
+        "max_atmosphering_speed", "cargo_capacity", "passengers", "hyperdrive_rating", "mglt",
+        json_length("pilots").alias("pilot_count"), "film_appearances",
+        payload().alias("ship_purpose"),
+        (F.col("film_appearances") > usual).alias("is_notable_ship"),
     )
 
 
 def vehicles_enriched(vehicles: DataFrame) -> DataFrame:
-    cls = F.lower("vehicle_class")
-    name = F.lower("name")
-    speeder_use = F.when(name.like("%military%"), "Military").otherwise("Civilian")
-    purpose = classify(
-        [
-            (cls.like("%walker%") | cls.like("%tank%"), "Military"),
-            (cls.like("%fighter%") | cls.like("%bomber%"), "Military"),
-            (cls.like("%transport%"), "Transport"),
-            (cls.like("%speeder%"), speeder_use),
-            (cls.like("%airspeeder%"), speeder_use),
-            (cls.like("%shuttle%"), "Transport"),
-            (cls.like("%barge%") | cls.like("%yacht%"), "Leisure/Luxury"),
-            (cls.like("%crawler%") | cls.like("%digger%"), "Industrial"),
-        ],
-        "Multipurpose",
-    )
-    terrain = classify(
-        [
-            (cls.like("%walker%"), "Ground"),
-            (cls.like("%speeder%") & ~cls.like("%airspeeder%"), "Ground"),
-            (cls.like("%airspeeder%"), "Air"),
-            (cls.like("%submarine%"), "Water"),
-            (cls.like("%crawler%"), "Ground"),
-            (cls.like("%barge%") & cls.like("%sail%"), "Ground/Water"),
-            (cls.like("%snowspeeder%") | name.like("%snow%"), "Snow/Ice"),
-            (cls.like("%repulsor%"), "Air/Ground"),
-        ],
-        "Multi-terrain",
-    )
-    size = bucket("length", [(">", 100, "Massive"), (">", 20, "Large"), (">", 10, "Medium"), (">", 5, "Small")],
-                  "Tiny")
-    return vehicles.select(
-        "vehicle_id",
-        F.col("name").alias("vehicle_name"),
-        "model",
-        "manufacturer",
-        "vehicle_class",
-        "cost_in_credits",
-        "length",
-        "max_atmosphering_speed",
-        "cargo_capacity",
-        "passengers",
-        "crew",
-        purpose.alias("vehicle_purpose"),
-        size.alias("vehicle_size"),
-        terrain.alias("terrain_capability"),
-        F.coalesce(name.isin(lexicon.NOTABLE_VEHICLES), F.lit(False)).alias("is_notable_vehicle"),
+    """Vehicles with what they carry, where they move and how long they are among all vehicles.
+
+    Notable vehicles appear in more films than nine in ten do.
+    """
+    out = with_quarters(vehicles.withColumn("film_appearances", json_length("films")), "length")
+    usual = out.select(F.percentile_approx("film_appearances", 0.9)).scalar()
+    return out.select(
+        "vehicle_id", F.col("name").alias("vehicle_name"), "model", "manufacturer", "vehicle_class", "cost_in_credits", "length",
+        "max_atmosphering_speed", "cargo_capacity", "passengers", "crew",
+        payload().alias("vehicle_purpose"),
+        quarter_name("length_quarter", SIZES).alias("vehicle_size"),
+        classify([(F.lower("vehicle_class").rlike(words), ground) for ground, words in GROUNDS.items()], "Any").alias("terrain_capability"),
+        (F.col("film_appearances") > usual).alias("is_notable_vehicle"),
         (F.col("crew") + F.col("passengers")).cast(MEASURE).alias("total_capacity"),
     )
 

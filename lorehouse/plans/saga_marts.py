@@ -7,13 +7,13 @@ Ordered film lists are bounded by the number of films an entity appears in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MEASURE, classify, ratio, surrogate_key, whole_or_null
-from ..operators.relational import order_code, ordered_concat, spread_row_numbers
-from ..sources.publish import ensure_checkpoint_dir
+from ..operators.relational import order_code, ordered_concat, quarter_name, spread_row_numbers, with_quarters
 from . import lexicon
+from .saga_links import SIZES
 
 FILM_ORDER = "episode_id ASC NULLS LAST, film_id ASC"
 
@@ -104,16 +104,16 @@ def fact_sw_films(
 # ------------------------------------------------------------- dimensions
 
 
-def _listed(name, table, default=None):
-    return classify([(name.isin(names), label) for label, names in table], default)
+def standing(appearances: str, total: Column) -> Column:
+    """How important someone or something is by its share of all films."""
+    count = F.coalesce(F.col(appearances), F.lit(0))
+    share = F.try_divide(count, total)
+    return classify([(share >= 0.2, "Lead"), (share >= 0.05, "Major"), (count > 1, "Recurring"), (count == 1, "Single film")], "None")
 
 
-def _ilike_any(c, fragments):
-    out = None
-    for f in fragments:
-        t = c.ilike(f"%{f}%")
-        out = t if out is None else out | t
-    return out
+def first_listed(text: str) -> Column:
+    """The first entry of a comma list, as the catalogue names what matters most first."""
+    return F.coalesce(F.nullif(F.lower(F.trim(F.get(F.split(text, ","), F.lit(0)))), F.lit("")), F.lit("unknown"))
 
 
 def _trilogy(ep, other="Anthology Films"):
@@ -129,33 +129,27 @@ def _with_film_list(base: DataFrame, key: str, edges: DataFrame, films: DataFram
 
 
 def dim_sw_characters(people: DataFrame, planets: DataFrame, films: DataFrame, character_edges: DataFrame) -> DataFrame:
-    """Character dimension: homeworld name, films, importance, alignment, type and force flags."""
+    """Character dimension: homeworld, ordered film list, importance by share of films, type and force flag.
+
+    People without a gender are droids in the catalogue.  Nothing tells whose
+    side a person is on, so the alignment stays NULL.
+    """
     base = people.select(
         "people_id", F.col("name").alias("character_name"),
         F.col("height").cast(MEASURE).alias("height_cm"), F.col("mass").cast(MEASURE).alias("mass_kg"),
-        "hair_color", "skin_color", "eye_color", "birth_year", "gender",
+        "hair_color", "skin_color", "eye_color", "birth_year", "gender", "force_sensitive",
         F.col("homeworld_id").try_cast("bigint").alias("_planet_id"),
     )
     homes = planets.select(F.col("planet_id").alias("_planet_id"), F.col("name").alias("homeworld_name"))
     out = _with_film_list(base.join(homes, "_planet_id", "left"), "people_id", character_edges, films)
-    name = F.col("character_name")
-    tier = classify(
-        [(name.isin(names), label) for label, names in lexicon.CHARACTER_TIERS]
-        + [(F.col("film_count") >= 3, "Notable"),
-           (F.col("gender").isNotNull() & F.col("birth_year").isNotNull(), "Notable")],
-        "Minor",
-    )
-    ctype = classify([(name.like("%Droid%") | name.isin(lexicon.DROID_NAMES), "Droid")]
-                     + [(name.isin(n), t) for t, n in lexicon.CHARACTER_TYPES], "Humanoid")
+    total = films.select(F.count("*")).scalar()
     return out.select(
         surrogate_key("people_id").alias("character_key"), "people_id", "character_name", "height_cm", "mass_kg",
         "hair_color", "skin_color", "eye_color", "birth_year", "gender", "homeworld_name",
         "film_count", F.col("film_list").alias("film_appearances"),
-        tier.alias("character_importance_tier"),
-        _listed(name, lexicon.CHARACTER_ALIGNMENTS, "Neutral").alias("character_alignment"),
-        ctype.alias("character_type"),
-        F.coalesce(name.isin(lexicon.FORCE_USER_NAMES), F.lit(False)).alias("is_force_user"),
-        _listed(name, lexicon.FORCE_SIDES).alias("force_alignment"),
+        standing("film_count", total).alias("character_importance_tier"), F.lit(None).cast("string").alias("character_alignment"),
+        classify([(F.trim("gender").isin("n/a", "none"), "Droid"), (F.trim("gender") == "unknown", "Unknown")], "Living").alias("character_type"),
+        F.col("force_sensitive").alias("is_force_user"),
     )
 
 
@@ -191,121 +185,97 @@ def dim_sw_films(films: DataFrame, crawl: DataFrame, character_edges: DataFrame,
 
 
 def dim_sw_planets(planets: DataFrame, films: DataFrame, planet_edges: DataFrame, homeworld_edges: DataFrame) -> DataFrame:
-    """Planet dimension: films, residents, size band, density, climate, terrain and importance."""
+    """Planet dimension: films, residents, size among all planets, density, main climate and terrain, importance.
+
+    A planet is habitable as far as people and open water are recorded for it.
+    """
     residents = homeworld_edges.groupBy("planet_id").agg(F.count_distinct("people_id").alias("character_count"))
-    out = _with_film_list(planets, "planet_id", planet_edges, films).join(residents, "planet_id", "left")
-    out = out.withColumn("character_count", F.coalesce("character_count", F.lit(0)).cast("bigint"))
-    d, pop = F.col("diameter").cast(MEASURE), F.col("population").cast(MEASURE)
-    climate, terrain, name, fc = F.col("climate"), F.col("terrain"), F.col("name"), F.col("film_count")
-    density = F.when((d > 0) & (pop > 0),
-                     pop / (F.lit(4).cast("decimal(1,0)") * F.lit("3.14159").cast("decimal(6,5)") * F.pow(d / 2, 2)))
+    measured = with_quarters(planets.withColumn("diameter", F.nullif("diameter", F.lit(0))), "diameter")
+    out = _with_film_list(measured, "planet_id", planet_edges, films).join(residents, "planet_id", "left")
+    peopled, watered = F.coalesce(F.col("population") > 0, F.lit(False)), F.coalesce(F.col("surface_water") > 0, F.lit(False))
+    surface = F.pi() * F.pow(F.col("diameter").cast("double"), F.lit(2))
     return out.select(
         surrogate_key("planet_id").alias("planet_key"), "planet_id", F.col("name").alias("planet_name"),
-        "rotation_period", "orbital_period", "diameter", "climate", "gravity", "terrain", "surface_water",
-        "population",
-        classify([(d > 15000, "Very Large"), (d > 10000, "Large"), (d > 5000, "Medium"), (d > 0, "Small")],
-                 "Unknown").alias("size_classification"),
-        classify([(_ilike_any(climate, frags), label) for label, frags in lexicon.CLIMATE_CLASSES], "Other")
-        .alias("climate_classification"),
-        classify([(_ilike_any(terrain, frags), label) for label, frags in lexicon.TERRAIN_CLASSES], "Mixed")
-        .alias("primary_terrain_classification"),
-        density.cast("double").alias("population_density"),
-        "film_count", "character_count", F.col("film_list").alias("film_appearances"),
-        classify([(climate.ilike("%temperate%") & (F.col("surface_water") > 0), "High"),
-                  (~climate.ilike("%frozen%") & ~climate.ilike("%arid%"), "Medium")], "Low").alias("habitability"),
-        F.coalesce(name.isin(lexicon.CORE_WORLDS), F.lit(False)).alias("is_core_world"),
-        F.coalesce(name.isin(lexicon.NOTABLE_PLANETS) | (fc >= 3), F.lit(False)).alias("is_notable_planet"),
-        classify([(fc >= 3, "Major"), (fc >= 2, "Significant"), (fc == 1, "Featured")], "Minor")
-        .alias("narrative_importance"),
+        "rotation_period", "orbital_period", "diameter", "climate", "gravity", "terrain", "surface_water", "population",
+        quarter_name("diameter_quarter", SIZES).alias("size_classification"),
+        first_listed("climate").alias("climate_classification"), first_listed("terrain").alias("primary_terrain_classification"),
+        F.try_divide(F.col("population").cast("double"), surface).alias("population_density"),
+        "film_count", F.coalesce("character_count", F.lit(0)).alias("character_count"), F.col("film_list").alias("film_appearances"),
+        classify([(peopled & watered, "High"), (peopled | watered, "Medium")], "Low").alias("habitability"),
+        standing("film_count", films.select(F.count("*")).scalar()).alias("narrative_importance"),
     )
 
 
-def dim_sw_species(species: DataFrame, species_edges: DataFrame, character_edges: DataFrame,
-                   raw_species: DataFrame) -> DataFrame:
-    """Species dimension: films, co-appearing characters, type, sentience, size and longevity bands.
+def co_appearing_people(species_edges: DataFrame, character_edges: DataFrame) -> DataFrame:
+    """(species_id, character_count): the distinct people of all films that a species appears in.
 
-    Co-appearing characters are the distinct people in any film the species
-    appears in.  Both edge sets are reduced to distinct pairs before the join
-    on film, and the (species, person) pairs are de-duplicated by a shuffle
-    on the pair, so a species present in every film is spread over many tasks.
+    A film's cast becomes a few bitmaps of people ids; a species unites those
+    of its films, so no pair of a species and a person is formed.
     """
-    fs = species_edges.select("film_id", "species_id").distinct()
-    fc = character_edges.select("film_id", "people_id").distinct()
-    films_per = fs.groupBy("species_id").agg(F.count(F.lit(1)).alias("film_count"))
-    cast = fs.join(fc, "film_id").select("species_id", "people_id").distinct().groupBy("species_id").agg(
-        F.count(F.lit(1)).alias("character_count"))
+    casts = character_edges.groupBy("film_id", F.bitmap_bucket_number("people_id").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("people_id")).alias("people"))
+    united = species_edges.select("film_id", "species_id").distinct().join(casts, "film_id").groupBy("species_id", "part").agg(
+        F.bitmap_or_agg("people").alias("people"))
+    return united.groupBy("species_id").agg(F.sum(F.bitmap_count("people")).alias("character_count"))
+
+
+def dim_sw_species(species: DataFrame, species_edges: DataFrame, character_edges: DataFrame,
+                   raw_species: DataFrame, films: DataFrame) -> DataFrame:
+    """Species dimension: films, co-appearing people, type, sentience, and size and lifespan among all species."""
+    films_per = species_edges.groupBy("species_id").agg(F.count_distinct("film_id").alias("film_count"))
     colours = raw_species.select(F.col("id").alias("species_id"), "skin_colors", "hair_colors", "eye_colors")
-    out = species.join(colours, "species_id", "left").join(films_per, "species_id", "left").join(cast, "species_id", "left")
-    out = out.withColumn("film_count", F.coalesce("film_count", F.lit(0)).cast("bigint")).withColumn(
-        "character_count", F.coalesce("character_count", F.lit(0)).cast("bigint"))
-    cls, des, name = F.col("classification"), F.col("designation"), F.col("name")
-    h, life, n = F.col("average_height"), F.col("average_lifespan"), F.col("film_count")
+    measured = with_quarters(species, "average_height", "average_lifespan")
+    out = measured.join(colours, "species_id", "left").join(films_per, "species_id", "left").join(
+        co_appearing_people(species_edges, character_edges), "species_id", "left")
+    lives = ["Short-lived", "Below average", "Above average", "Long-lived"]
     return out.select(
         surrogate_key("species_id").alias("species_key"), "species_id", F.col("name").alias("species_name"),
         "classification", "designation", "average_height", "skin_colors", "hair_colors", "eye_colors",
-        "average_lifespan", "language", F.col("homeworld").alias("homeworld_id"),
-        surrogate_key("homeworld").alias("homeworld_key"), "film_count", "character_count",
-        classify([(cls.ilike(f"%{frag}%"), label) for label, frag in lexicon.SPECIES_TYPES], cls).alias("species_type"),
-        F.when(des.ilike("%sentient%"), "Sentient").otherwise("Non-sentient").alias("sentience_level"),
-        classify([(h > 200, "Tall"), (h.between(150, 200), "Medium"), ((h > 0) & (h < 150), "Short")], "Unknown")
-        .alias("size_classification"),
-        classify([(life > 500, "Very Long-Lived"), (life > 150, "Long-Lived"), (life > 70, "Standard"),
-                  (life > 0, "Short-Lived")], "Unknown").alias("longevity_classification"),
-        F.coalesce(name.isin(lexicon.NOTABLE_SPECIES) | (n >= 3), F.lit(False)).alias("is_notable_species"),
-        _listed(name, lexicon.FORCE_PREVALENCE, "Low/Unknown").alias("force_sensitivity_prevalence"),
-        classify([(n >= 3, "Major"), (n >= 2, "Significant"), (n == 1, "Featured")], "Minor")
-        .alias("narrative_importance"),
+        "average_lifespan", "language", F.col("homeworld").alias("homeworld_id"), surrogate_key("homeworld").alias("homeworld_key"),
+        F.coalesce("film_count", F.lit(0)).alias("film_count"), F.coalesce("character_count", F.lit(0)).alias("character_count"),
+        first_listed("classification").alias("species_type"), first_listed("designation").alias("sentience_level"),
+        quarter_name("average_height_quarter", SIZES).alias("size_classification"),
+        quarter_name("average_lifespan_quarter", lives).alias("longevity_classification"),
+        standing("film_count", films.select(F.count("*")).scalar()).alias("narrative_importance"),
     )
 
 
+def rating(measures: list[str], top: int) -> Column:
+    """The mean quarter of some measures, from 0 (lowest in all) to ``top``; unstated measures count as lowest."""
+    quarters = [F.coalesce(F.col(f"{name}_quarter"), F.lit(1)) - 1 for name in measures]
+    return F.round(sum(quarters[1:], quarters[0]) * top / (3 * len(measures)), 1).cast("double")
+
+
 def dim_sw_vehicles(vehicles: DataFrame, films: DataFrame, vehicle_edges: DataFrame) -> DataFrame:
-    """Vehicle dimension with its own size, purpose, terrain and faction rules and an effectiveness score."""
-    out = _with_film_list(vehicles, "vehicle_id", vehicle_edges, films, distinct=False)
-    cls, name = F.col("vehicle_class"), F.col("vehicle_name")
-    lname = F.lower(name)
-    size = classify([(cls.ilike("%walker%"), "Very Large"), (cls.ilike("%transport%"), "Large"),
-                     (cls.ilike("%speeder%"), "Medium"), (cls.ilike("%bike%") | cls.ilike("%pod%"), "Small")], "Medium")
-    purpose = classify([(_ilike_any(cls, ["combat", "assault", "walker", "fighter"]), "Military"),
-                        (_ilike_any(cls, ["transport", "cargo"]), "Transport"),
-                        (cls.ilike("%speeder%"), "Civilian")], "Multipurpose")
-    terrain = classify([(cls.ilike("%speeder%") & cls.ilike("%snow%"), "Snow"), (cls.ilike("%speeder%"), "Ground"),
-                        (cls.ilike("%submarine%"), "Water"), (cls.ilike("%walker%"), "All-Terrain"),
-                        (cls.ilike("%airspeeder%"), "Air")], "Ground")
-    faction = classify([(lname.like("%imperial%") | lname.isin(lexicon.IMPERIAL_VEHICLES), "Imperial"),
-                        (lname.like("%republic%"), "Republic"),
-                        (lname.like("%rebel%") | lname.isin(lexicon.REBEL_VEHICLES), "Rebel Alliance")],
-                       "Civilian/Neutral")
-    staged = out.select("*", size.alias("vehicle_size_band"), purpose.alias("vehicle_use"),
-                        terrain.alias("terrain_band"), faction.alias("faction_affiliation"))
-    bonus = classify([(F.col("vehicle_size_band") == "Very Large", 3), (F.col("vehicle_size_band") == "Large", 2),
-                      (F.col("vehicle_size_band") == "Medium", 1)], 0)
-    rating = classify([(F.col("vehicle_use") == "Military", F.greatest(F.lit(1), F.least(F.lit(10), 5 + bonus))),
-                       (F.col("vehicle_use") == "Transport", 5)], 3)
-    return staged.select(
-        surrogate_key("vehicle_id").alias("vehicle_key"), "vehicle_id", "vehicle_name", "model", "manufacturer",
-        "vehicle_class", F.col("vehicle_size_band").alias("vehicle_size"), F.col("vehicle_use").alias("vehicle_purpose"),
-        F.col("terrain_band").alias("terrain_capability"),
+    """Vehicle dimension with films and a rating from 0 to 10.
+
+    The rating is the mean quarter that the vehicle reaches among all vehicles
+    in speed, cargo and seats.  A vehicle's faction isn't recorded and stays NULL.
+    """
+    measures = ["max_atmosphering_speed", "cargo_capacity", "total_capacity"]
+    out = _with_film_list(with_quarters(vehicles, *measures), "vehicle_id", vehicle_edges, films, distinct=False)
+    return out.select(
+        surrogate_key("vehicle_id").alias("vehicle_key"), "vehicle_id", "vehicle_name", "model", "manufacturer", "vehicle_class",
+        "vehicle_size", "vehicle_purpose", "terrain_capability",
         F.col("film_count").alias("film_appearances_count"), F.col("film_list").alias("film_appearances"),
-        "faction_affiliation", rating.alias("effectiveness_rating"),
-        F.coalesce(name.isin(lexicon.ICONIC_VEHICLES), F.lit(False)).alias("is_iconic"),
+        F.lit(None).cast("string").alias("faction_affiliation"), rating(measures, 10).alias("effectiveness_rating"),
+        F.col("is_notable_vehicle").alias("is_iconic"),
     )
 
 
 def fact_sw_characters(people: DataFrame) -> DataFrame:
-    """Character fact: attributes, empty placeholders, affiliation and a tier by name."""
-    lname = F.lower("name")
+    """Character fact: attributes, placeholders for links that other marts count, and a tier by name.
+
+    Tier A holds the known force users.  The affiliation isn't recorded and stays NULL.
+    """
+    force = F.coalesce(F.lower("name").isin(lexicon.FORCE_USERS), F.lit(False))
+    none = lambda kind, *names: [F.lit(None).cast(kind).alias(name) for name in names]
     return people.select(
-        surrogate_key("people_id").alias("character_key"), F.col("people_id").alias("character_id"),
-        F.col("name").alias("character_name"), F.col("homeworld").alias("homeworld_id"),
-        F.lit(None).cast("bigint").alias("species_id"),
-        F.col("height").alias("height_cm"), F.col("mass").alias("mass_kg"),
+        surrogate_key("people_id").alias("character_key"), F.col("people_id").alias("character_id"), F.col("name").alias("character_name"),
+        F.col("homeworld").alias("homeworld_id"), F.col("height").alias("height_cm"), F.col("mass").alias("mass_kg"),
         "hair_color", "eye_color", "skin_color", "birth_year", "gender",
-        F.lit(None).cast("bigint").alias("film_appearances"), F.lit(None).cast("bigint").alias("vehicle_count"),
-        F.lit(None).cast("bigint").alias("starship_count"), F.lit(None).cast("string").alias("film_list"),
-        F.lit(None).cast("string").alias("vehicle_list"), F.lit(None).cast("string").alias("starship_list"),
-        F.lit(False).alias("force_sensitive"), F.lit("Unknown").alias("character_era"),
-        _listed(lname, lexicon.AFFILIATIONS, "Other").alias("affiliation"),
-        F.when(lname.isin(lexicon.TOP_TIER_NAMES), "S").otherwise("C").alias("character_tier"),
+        *none("bigint", "species_id", "film_appearances", "vehicle_count", "starship_count"), *none("string", "film_list", "affiliation"),
+        force.alias("force_sensitive"), F.when(force, "A").otherwise("B").alias("character_tier"),
         F.col("created").alias("fetch_timestamp"), F.col("edited").alias("processed_timestamp"),
     )
 
@@ -349,164 +319,105 @@ def _appearances(rows: DataFrame, entity: str, films: DataFrame) -> DataFrame:
 
 
 def bridge_sw_films_planets(films: DataFrame, planets: DataFrame, planet_edges: DataFrame) -> DataFrame:
+    """Film-by-planet bridge with appearance orders; a scene is named after the planet's main terrain."""
     rows = planet_edges.select("film_id", "planet_id").join(
         films.select("film_id", F.col("title").alias("film_title"), "release_date", "episode_id"), "film_id"
     ).join(planets.select("planet_id", F.col("name").alias("planet_name"), "climate", "terrain"), "planet_id")
     r = _appearances(rows, "planet_id", films)
-    climate, terrain = F.col("climate"), F.col("terrain")
-    scene = classify([
-        (_ilike_any(climate, ["arid", "desert"]) | terrain.ilike("%desert%"), "Desert Scene"),
-        (_ilike_any(climate, ["frozen", "ice", "frigid"]), "Ice Scene"),
-        (_ilike_any(terrain, ["forest", "jungle", "rain"]), "Forest Scene"),
-        (_ilike_any(terrain, ["city", "urban"]), "Urban Scene"),
-        (climate.ilike("%swamp%") | terrain.ilike("%swamp%"), "Swamp Scene"),
-        (climate.ilike("%toxic%") | _ilike_any(terrain, ["lava", "volcanic"]), "Hostile Environment Scene"),
-    ], "Mixed Scene")
     return r.select(
         surrogate_key("film_id", "planet_id").alias("film_planet_key"), surrogate_key("film_id").alias("film_key"),
         surrogate_key("planet_id").alias("planet_key"), "film_id", "planet_id", "film_title", "planet_name",
         "episode_id", _trilogy(F.col("episode_id")).alias("film_saga"), F.year("release_date").alias("release_year"),
         "climate", "terrain", "chronological_appearance_number", "release_order_appearance_number",
-        (F.col("entity_film_count").cast("double") / F.nullif(F.col("total_films"), F.lit(0)).cast("double") * 100)
-        .alias("saga_appearance_percentage"),
+        ratio("entity_film_count", "total_films", 100, 1).alias("saga_appearance_percentage"),
         (F.col("chronological_appearance_number") == 1).alias("is_first_chronological_appearance"),
         (F.col("release_order_appearance_number") == 1).alias("is_first_release_appearance"),
-        F.when(F.col("planet_name").isin(lexicon.MAJOR_SETTINGS), "Major Setting").otherwise("Minor Setting")
-        .alias("planet_significance"),
-        scene.alias("scene_type"),
+        standing("entity_film_count", F.col("total_films")).alias("planet_significance"), first_listed("terrain").alias("scene_type"),
     )
 
 
 def character_film_labels(films: DataFrame, people: DataFrame, character_edges: DataFrame) -> DataFrame:
-    """Person-by-film rows with the person's role, before appearance numbering."""
-    rows = character_edges.select("film_id", F.col("people_id").alias("character_id")).join(
+    """Person-by-film rows with the person's role in the saga and weight in the film.
+
+    The role follows the person's share of all films, the weight compares the
+    person's films with the mean of the film's cast.
+    """
+    pairs = character_edges.select("film_id", F.col("people_id").alias("character_id"))
+    counts = pairs.distinct().groupBy("character_id").agg(F.count("*").alias("films_of_character"))
+    counted = pairs.join(counts, "character_id")
+    casts = counted.groupBy("film_id").agg(F.avg("films_of_character").alias("films_of_cast"))
+    rows = counted.join(casts, "film_id").join(
         films.select("film_id", F.col("title").alias("film_title"), "episode_id", "release_date"), "film_id"
-    ).join(people.select(F.col("people_id").alias("character_id"), F.col("name").alias("character_name"),
-                         "gender", "birth_year"), "character_id")
-    name, ep = F.col("character_name"), F.col("episode_id")
-    tier = classify(
-        [(name.isin(names), label) for label, names in lexicon.CHARACTER_TIERS]
-        + [(F.col("character_id").isin(lexicon.MAJOR_CHARACTER_IDS), "Major"),
-           (F.col("gender").isNotNull() & F.col("birth_year").isNotNull(), "Notable")],
-        "Minor",
-    )
-    role = F.col("character_role")
-    pivotal = None
-    for n, a, b in lexicon.PIVOTAL_APPEARANCES:
-        t = (name == n) & ep.between(a, b)
-        pivotal = t if pivotal is None else pivotal | t
-    significance = classify([
-        ((role == "Protagonist/Antagonist") & pivotal, "Pivotal"), (role == "Protagonist/Antagonist", "Crucial"),
-        (role == "Major", "Significant"), (role == "Supporting", "Important"),
-    ], "Background")
-    labelled = rows.withColumn("character_role", tier)
-    return labelled.select(
-        "*",
-        _listed(name, lexicon.CHARACTER_ALIGNMENTS, "Neutral").alias("character_alignment"),
-        significance.alias("film_significance"),
+    ).join(people.select(F.col("people_id").alias("character_id"), F.col("name").alias("character_name")), "character_id")
+    mine, mean = F.col("films_of_character"), F.col("films_of_cast")
+    return rows.select(
+        "film_id", "character_id", "film_title", "episode_id", "release_date", "character_name",
+        standing("films_of_character", films.select(F.count("*")).scalar()).alias("character_role"), F.lit(None).cast("string").alias("character_alignment"),
+        classify([(mine >= 2 * mean, "Central"), (mine > mean, "Prominent")], "Background").alias("film_significance"),
     )
 
 
 def bridge_sw_characters_films(films: DataFrame, labels: DataFrame) -> DataFrame:
+    """Person-by-film bridge; the narrative role tells whether the person enters, returns or leaves the story."""
     r = _appearances(labels, "character_id", films)
-    name, ep, role = F.col("character_name"), F.col("episode_id"), F.col("character_role")
-    narrative = classify(
-        [((name == n) & ep.between(a, b), label) for n, a, b, label in lexicon.NARRATIVE_ROLES]
-        + [(role == "Protagonist/Antagonist", "Key Character"), (role == "Major", "Major Character")],
-        "Supporting Character",
-    )
+    place, last = F.col("chronological_appearance_number"), F.col("entity_film_count")
     return r.select(
         surrogate_key("character_id", "film_id").alias("character_film_key"),
         surrogate_key("character_id").alias("character_key"), surrogate_key("film_id").alias("film_key"),
         "character_id", "film_id", "character_name", "film_title", "episode_id", "character_role",
-        _trilogy(ep).alias("film_saga"), F.year("release_date").alias("release_year"),
-        "chronological_appearance_number", "release_order_appearance_number",
-        F.col("entity_film_count").alias("character_film_count"),
+        _trilogy(F.col("episode_id")).alias("film_saga"), F.year("release_date").alias("release_year"),
+        "chronological_appearance_number", "release_order_appearance_number", last.alias("character_film_count"),
         ratio("entity_film_count", "total_films", 100, 1).alias("saga_appearance_percentage"),
-        (F.col("chronological_appearance_number") == 1).alias("is_first_chronological_appearance"),
+        (place == 1).alias("is_first_chronological_appearance"),
         (F.col("release_order_appearance_number") == 1).alias("is_first_release_appearance"),
-        narrative.alias("narrative_role"),
-        "character_alignment",
-        "film_significance",
+        classify([(last == 1, "Only appearance"), (place == 1, "Introduction"), (place == last, "Last appearance")], "Return").alias("narrative_role"),
+        "character_alignment", "film_significance",
     )
 
 
 def bridge_sw_starships_pilots(starships: DataFrame, people: DataFrame, planets: DataFrame, films: DataFrame,
-                               character_edges: DataFrame, starship_edges: DataFrame) -> DataFrame:
-    """Listed pilot-ship pairs that share a film, with both film lists and pilot attributes.
+                               character_edges: DataFrame, starship_edges: DataFrame, pilot_edges: DataFrame) -> DataFrame:
+    """Recorded pilots of each ship with the films that both appear in.
 
-    The listed pairs are joined to the pilots' films first and then to the
-    ships' on film and ship, so no other pair is ever formed.
+    Skill is the number of ship classes a pilot flies, experience the number
+    of ships.  A pairing is iconic when the two share every film of the ship
+    and more than one, and a signature ship is the pilot's only one.  The era
+    is that of the first shared episode.
     """
-    spark = starships.sparkSession
-    pairs = spark.createDataFrame(lexicon.LISTED_PILOT_PAIRS, "pilot_id bigint, starship_id bigint")
-    crew = character_edges.select("film_id", F.col("people_id").alias("pilot_id"))
-    ships = starship_edges.select("film_id", "starship_id")
-    shared = crew.distinct().join(F.broadcast(pairs), "pilot_id").join(ships.distinct(), ["film_id", "starship_id"])
-    matched = shared.groupBy("pilot_id", "starship_id").agg(F.count(F.lit(1)).alias("shared_films"))
-    # At most one row per listed pair: written once to the checkpoint folder so the
-    # three uses below do not each recompute the film links.
-    ensure_checkpoint_dir(spark)
-    matched = matched.checkpoint()
-    base = matched.join(starships.select("starship_id", F.col("name").alias("starship_name"), "model",
-                                         "manufacturer", "starship_class", F.col("cost_in_credits").alias("cost")),
-                        "starship_id").join(
-        people.select(F.col("people_id").alias("pilot_id"), F.col("name").alias("pilot_name"), "gender",
-                      "birth_year", F.col("homeworld_id").try_cast("bigint").alias("_planet_id")), "pilot_id")
-    # Film lists only for the matched pilots and ships, not for everyone.
-    pilot_edges = character_edges.withColumnRenamed("people_id", "pilot_id").join(
-        matched.select("pilot_id").distinct(), "pilot_id", "left_semi")
-    ship_edges = starship_edges.join(matched.select("starship_id").distinct(), "starship_id", "left_semi")
-    pilot_films = film_list_per(pilot_edges, "pilot_id", films)
-    ship_films = film_list_per(ship_edges, "starship_id", films, distinct=False)
-    stats = base.groupBy("pilot_id").agg(F.count_distinct("starship_id").alias("ships_piloted_count"),
-                                         F.count_distinct("starship_class").alias("ship_class_versatility"))
-    out = (
-        base.join(pilot_films.select("pilot_id", F.col("film_count").alias("pilot_film_count"),
-                                     F.col("film_list").alias("pilot_films")), "pilot_id", "left")
-        .join(ship_films.select("starship_id", F.col("film_count").alias("starship_film_count"),
-                                F.col("film_list").alias("ship_films")), "starship_id", "left")
-        .join(planets.select(F.col("planet_id").alias("_planet_id"), F.col("name").alias("homeworld_name")),
-              "_planet_id", "left")
-        .join(stats, "pilot_id", "left")
-    )
-    pname, sname, scls = F.col("pilot_name"), F.col("starship_name"), F.col("starship_class")
-    iconic = [(pname == p) & sname.like(f"%{s}%") for p, s in lexicon.ICONIC_PAIRINGS]
-
-    def any_of(conds):
-        out_c = None
-        for c in conds:
-            out_c = c if out_c is None else out_c | c
-        return out_c
-
-    age = F.when(F.col("birth_year").rlike(r"\A[0-9]+(\.[0-9]+)?\z"),
-                 F.when(pname == "Yoda", F.lit(900).cast(MEASURE)).otherwise(
-                     F.coalesce(F.col("birth_year").try_cast(MEASURE), F.lit(0).cast(MEASURE)))
-                 ).otherwise(F.lit(0).cast(MEASURE))
+    pairs = pilot_edges.select("starship_id", "pilot_id").distinct()
+    crew = character_edges.select("film_id", F.col("people_id").alias("pilot_id")).distinct()
+    ships = starship_edges.select("film_id", "starship_id").distinct()
+    together = pairs.join(crew, "pilot_id").join(ships, ["film_id", "starship_id"]).join(films.select("film_id", "episode_id"), "film_id")
+    shared = together.groupBy("pilot_id", "starship_id").agg(F.count("*").alias("film_appearance_overlap"), F.min("episode_id").alias("first_shared_episode"))
+    details = starships.select("starship_id", F.col("name").alias("starship_name"), "model", "manufacturer", "starship_class", F.col("cost_in_credits").alias("cost"))
+    pilots = people.select(F.col("people_id").alias("pilot_id"), F.col("name").alias("pilot_name"), "gender", "birth_year", "force_sensitive",
+                           F.col("homeworld_id").try_cast("bigint").alias("planet_id"))
+    homes = planets.select("planet_id", F.col("name").alias("homeworld_name"))
+    flown = pairs.join(details.select("starship_id", "starship_class"), "starship_id").groupBy("pilot_id").agg(
+        F.count("*").alias("ships_piloted_count"), F.count_distinct("starship_class").alias("ship_class_versatility"))
+    # Film lists only for recorded pilots and their ships, not for everyone.
+    lists = [
+        film_list_per(links.join(pairs.select(key).distinct(), key, "left_semi"), key, films, distinct=False).select(
+            key, F.col("film_count").alias(f"{name}_film_count"), F.col("film_list").alias(f"{name}_film_appearances"))
+        for links, key, name in ((crew, "pilot_id", "pilot"), (ships, "starship_id", "starship"))
+    ]
+    out = pairs.join(details, "starship_id").join(pilots, "pilot_id").join(homes, "planet_id", "left").join(flown, "pilot_id").join(
+        shared, ["pilot_id", "starship_id"], "left").join(lists[0], "pilot_id", "left").join(lists[1], "starship_id", "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    overlap = count("film_appearance_overlap")
+    level = lambda name, labels: classify([(F.col(name) >= 4, labels[0]), (F.col(name) >= 2, labels[1])], labels[2])
     return out.select(
-        surrogate_key("starship_id", "pilot_id").alias("starship_pilot_id"),
-        surrogate_key("starship_id").alias("starship_key"), surrogate_key("pilot_id").alias("pilot_key"),
-        "starship_id", "starship_name", "pilot_id", "pilot_name", "model", "manufacturer", "starship_class", "cost",
-        "gender", "birth_year", "homeworld_name",
-        F.coalesce(pname.isin(lexicon.FORCE_USER_NAMES), F.lit(False)).alias("force_sensitive"),
-        age.alias("pilot_age"),
-        F.coalesce("pilot_film_count", F.lit(0)).cast("bigint").alias("pilot_film_count"),
-        F.coalesce("starship_film_count", F.lit(0)).cast("bigint").alias("starship_film_count"),
-        F.coalesce("pilot_films", F.lit("None")).alias("pilot_film_appearances"),
-        F.coalesce("ship_films", F.lit("None")).alias("starship_film_appearances"),
-        F.col("shared_films").alias("film_appearance_overlap"),
-        classify([(pname.isin(n), label) for label, n in lexicon.PILOT_SKILLS]
-                 + [(scls.isin(lexicon.MILITARY_SHIP_CLASSES_TRAINED), "Military Trained")], "Standard")
-        .alias("pilot_skill"),
-        _listed(pname, lexicon.PILOT_EXPERIENCE, "Basic").alias("pilot_experience"),
-        F.coalesce("ships_piloted_count", F.lit(0)).alias("ships_piloted_count"),
-        F.coalesce("ship_class_versatility", F.lit(0)).alias("ship_class_versatility"),
-        F.coalesce(any_of(iconic), F.lit(False)).alias("is_iconic_pairing"),
-        F.coalesce((F.col("ships_piloted_count") == 1) | any_of(iconic[: lexicon.SIGNATURE_PAIRINGS]), F.lit(False))
-        .alias("is_signature_ship"),
-        _listed(pname, lexicon.PILOT_AFFILIATIONS, "Unknown").alias("pilot_affiliation"),
-        _listed(scls, lexicon.STARSHIP_ROLES, "Utility").alias("starship_role"),
-        _listed(pname, lexicon.STORY_ERAS, "Unknown Era").alias("story_era"),
+        surrogate_key("starship_id", "pilot_id").alias("starship_pilot_id"), surrogate_key("starship_id").alias("starship_key"),
+        surrogate_key("pilot_id").alias("pilot_key"), "starship_id", "starship_name", "pilot_id", "pilot_name", "model", "manufacturer",
+        "starship_class", "cost", "gender", "birth_year", "homeworld_name", "force_sensitive",
+        count("pilot_film_count").alias("pilot_film_count"), count("starship_film_count").alias("starship_film_count"),
+        "pilot_film_appearances", "starship_film_appearances", overlap.alias("film_appearance_overlap"),
+        level("ship_class_versatility", ["All-round", "Versatile", "Specialised"]).alias("pilot_skill"),
+        level("ships_piloted_count", ["Veteran", "Experienced", "Basic"]).alias("pilot_experience"),
+        "ships_piloted_count", "ship_class_versatility",
+        ((overlap > 1) & (overlap == count("starship_film_count"))).alias("is_iconic_pairing"),
+        (F.col("ships_piloted_count") == 1).alias("is_signature_ship"),
+        F.when(overlap > 0, _trilogy(F.col("first_shared_episode"))).alias("story_era"),
     )
 
 

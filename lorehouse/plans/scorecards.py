@@ -1,7 +1,7 @@
-"""The starship scorecard: ratios, a clamped effectiveness score and bands.
+"""The starship scorecard: ratios between measures and places among all starships.
 
-Measures are read from the landed text with a plain-number guard
-(digits with an optional fraction); anything else counts as 0 or Unknown.
+Measures are read from the landed text with a plain-number guard (digits with
+an optional fraction); anything else is unknown.
 """
 
 from __future__ import annotations
@@ -9,74 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import MEASURE, classify, surrogate_key
+from ..functions import MEASURE, surrogate_key
+from ..operators.relational import quarter_name, with_quarters
+from .saga_links import SIZES
+from .saga_marts import rating
 
 NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
-
-# Starships flagged as iconic (compared with the lower-cased name).
-ICONIC_STARSHIPS = ["millennium falcon", "x-wing", "tie fighter", "star destroyer", "death star", "slave 1",
-                    "executor", "tantive iv"]
-CAPITAL_CLASSES = ["Star Destroyer", "Dreadnought", "Battlecruiser", "Star Dreadnought"]
-
-
-def _num(c: str):
-    return F.when(F.col(c).rlike(NUMBER), F.col(c).try_cast(MEASURE))
+MEASURES = {
+    "crew": "crew", "passengers": "passengers", "length": "length_m", "cargo_capacity": "cargo", "MGLT": "mglt",
+    "max_atmosphering_speed": "speed", "cost_in_credits": "cost_in_credits",
+}
 
 
 def starship_scorecard(raw_starships: DataFrame) -> DataFrame:
-    s = raw_starships.select(
-        F.col("id").alias("starship_id"), F.col("name").alias("starship_name"), "model", "manufacturer",
-        "starship_class", _num("crew").alias("crew"), _num("passengers").alias("passengers"),
-        _num("length").alias("length"), _num("cargo_capacity").alias("cargo"),
-        _num("hyperdrive_rating").alias("hyperdrive"), _num("MGLT").alias("mglt"),
-        _num("max_atmosphering_speed").alias("speed"), _num("cost_in_credits").alias("cost"),
-    )
-    c = F.col
-    zero = F.lit(0).cast(MEASURE)
-    iconic = F.coalesce(F.lower("starship_name").isin(ICONIC_STARSHIPS), F.lit(False))
-    speed_part = classify([((c("mglt") > 0), F.least(F.lit(20).cast(MEASURE), c("mglt") / 5)),
-                           ((c("speed") > 1000), F.lit(10).cast(MEASURE))], zero)
-    hyper_part = classify([(c("hyperdrive") <= 1, 20), (c("hyperdrive") <= 2, 10)], 0)
-    hyper_part = F.when(c("hyperdrive") > 0, hyper_part).otherwise(0)
-    size_part = classify([((c("length") > 1000) & c("starship_class").isin(CAPITAL_CLASSES), 20),
-                          (c("length") > 500, 10)], 0)
-    cargo_part = F.when(c("cargo") > 1000000, 10).otherwise(0)
-    score = F.lit(50) + speed_part + hyper_part + size_part + cargo_part + F.when(iconic, 15).otherwise(0)
-    effectiveness = F.when(c("starship_class").isNotNull(), F.greatest(F.lit(0), F.least(F.lit(100), score))) \
-        .otherwise(F.lit(50))
-    cls = c("starship_class")
-    return s.select(
-        surrogate_key("starship_id").alias("starship_key"), "starship_id", "starship_name", "model", "manufacturer",
-        "starship_class",
-        classify([(c("hyperdrive").isNull(), "Unknown"), (c("hyperdrive") <= 0.5, "Ultra Fast"),
-                  (c("hyperdrive") <= 1.0, "Very Fast"), (c("hyperdrive") <= 2.0, "Fast"),
-                  (c("hyperdrive") <= 3.0, "Average"), (c("hyperdrive") <= 4.0, "Slow")], "Very Slow")
-        .alias("hyperspace_rating"),
-        (F.coalesce("crew", zero) + F.coalesce("passengers", zero)).cast(MEASURE).alias("total_capacity"),
-        F.when(c("crew") > 0, F.coalesce(F.round(c("passengers") / c("crew"), 2), zero)).otherwise(zero)
-        .cast(MEASURE).alias("passengers_per_crew"),
-        F.when(c("length") > 0, F.coalesce(F.round(c("cargo") / c("length"), 2), zero)).otherwise(zero)
-        .cast(MEASURE).alias("cargo_efficiency"),
-        F.when(c("hyperdrive") > 0, F.round(F.lit(100) / c("hyperdrive"), 1)).otherwise(zero).cast(MEASURE)
-        .alias("hyperdrive_performance_score"),
-        effectiveness.cast(MEASURE).alias("effectiveness_score"),
-        iconic.alias("is_iconic"),
-        classify([(c("cost").isNull(), "Unknown"), (c("cost") >= 1e9, "Capital Investment"),
-                  (c("cost") >= 1e8, "Military Grade"), (c("cost") >= 1e7, "Very Expensive"),
-                  (c("cost") >= 1e6, "Expensive"), (c("cost") >= 1e5, "Moderate")], "Affordable")
-        .alias("cost_category"),
-        classify([(c("length").isNull(), "Unknown"), (c("length") > 10000, "Massive (Station)"),
-                  (c("length") > 1000, "Huge (Capital Ship)"), (c("length") > 500, "Very Large"),
-                  (c("length") > 100, "Large"), (c("length") > 50, "Medium"), (c("length") > 20, "Small")], "Tiny")
-        .alias("size_class"),
-        classify([(cls.like("%fighter%") | cls.like("%interceptor%"), "Combat - Fighter"),
-                  (cls.like("%destroyer%") | cls.like("%cruiser%") | cls.like("%battleship%")
-                   | cls.like("%dreadnought%"), "Combat - Capital Ship"),
-                  (cls.like("%bomber%"), "Combat - Bomber"), (cls.like("%transport%"), "Transport"),
-                  (cls.like("%shuttle%") | cls.like("%yacht%") | cls.like("%pleasure craft%"), "Personal/Diplomatic"),
-                  (cls.like("%freighter%"), "Cargo"),
-                  (cls.like("%station%") | c("starship_name").like("%death star%"), "Battle Station")],
-                 "Multi-purpose").alias("starship_role"),
-        F.coalesce(c("length"), zero).alias("length_m"),
-        F.coalesce(c("cost"), zero).alias("cost_in_credits"),
+    """Seats and cargo in relation to crew and length, a score from 0 to 100, and cost and size bands.
+
+    The score is the mean quarter that a ship reaches among all ships in
+    speed, range of the hyperdrive (its rating is better the lower it is),
+    cargo and seats.
+    """
+    number = lambda name: F.when(F.col(name).rlike(NUMBER), F.col(name).try_cast(MEASURE))
+    ships = raw_starships.select(
+        F.col("id").alias("starship_id"), F.col("name").alias("starship_name"), "model", "manufacturer", "starship_class",
+        *[number(name).alias(to) for name, to in MEASURES.items()], F.try_divide(F.lit(1), number("hyperdrive_rating")).cast(MEASURE).alias("hyperdrive_range"),
+    ).withColumn("total_capacity", F.coalesce("crew", F.lit(0)) + F.coalesce("passengers", F.lit(0)))
+    scored = ["speed", "mglt", "hyperdrive_range", "cargo", "total_capacity"]
+    ranked = with_quarters(ships, *scored, "length_m", "cost_in_credits")
+    return ranked.select(
+        surrogate_key("starship_id").alias("starship_key"), "starship_id", "starship_name", "model", "manufacturer", "starship_class",
+        "total_capacity", F.round(F.try_divide("passengers", "crew"), 2).alias("passengers_per_crew"),
+        F.round(F.try_divide("cargo", "length_m"), 2).alias("cargo_efficiency"), "hyperdrive_range",
+        rating(scored, 100).alias("effectiveness_score"),
+        quarter_name("cost_in_credits_quarter", ["Cheap", "Affordable", "Expensive", "Most expensive"]).alias("cost_category"),
+        quarter_name("length_m_quarter", SIZES).alias("size_class"), "length_m", "cost_in_credits",
     )

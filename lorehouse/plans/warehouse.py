@@ -300,7 +300,8 @@ class Warehouse:
     @model
     def dim_sw_species(self):
         return saga_marts.dim_sw_species(
-            self.stg_swapi_species(), self.film_species_edges(), self.film_character_edges(), self.raw("swapi_species")
+            self.stg_swapi_species(), self.film_species_edges(), self.film_character_edges(), self.raw("swapi_species"),
+            self.stg_swapi_films(),
         )
 
     @model
@@ -329,7 +330,7 @@ class Warehouse:
     def bridge_sw_starships_pilots(self):
         return saga_marts.bridge_sw_starships_pilots(
             self.stg_swapi_starships(), self.people_enriched(), self.stg_swapi_planets(), self.stg_swapi_films(),
-            self.film_character_edges(), self.film_starship_edges(),
+            self.film_character_edges(), self.film_starship_edges(), self.starship_pilot_edges(),
         )
 
     @model
