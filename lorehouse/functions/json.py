@@ -42,12 +42,16 @@ def json_content(c) -> Column:
     return F.coalesce(F.when(nested, F.to_json(F.try_parse_json(text))), text)
 
 
+def json_members(c) -> Column:
+    """An object's members, each as JSON text in one spelling, so that ``7`` and ``"7"`` differ."""
+    members = F.transform_values(F.try_parse_json(as_col(c)).try_cast("map<string,variant>"), lambda _, value: F.to_json(value))
+    # Objects that name a member twice have no such form; their members are taken as text.
+    return F.when(one_value(c), F.coalesce(members, F.from_json(as_col(c), "map<string,string>")))
+
+
 def json_fields(c) -> Column:
-    """An object's fields that aren't null, each as JSON text in one spelling, so that ``7`` and ``"7"`` differ."""
-    fields = F.transform_values(F.try_parse_json(as_col(c)).try_cast("map<string,variant>"), lambda _, value: F.to_json(value))
-    # Objects that name a field twice have no such form; their fields are compared as text.
-    fields = F.when(one_value(c), F.coalesce(fields, F.from_json(as_col(c), "map<string,string>")))
-    return F.map_filter(fields, lambda _, value: value.isNotNull() & (value != "null"))
+    """The members of an object that aren't null; see ``json_members``."""
+    return F.map_filter(json_members(c), lambda _, value: value.isNotNull() & (value != "null"))
 
 
 def json_array(c, schema: str) -> Column:

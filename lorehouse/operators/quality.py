@@ -115,6 +115,27 @@ def cardinality_equality(a: DataFrame, c: str, b: DataFrame, field_name: str) ->
     return fa.subtract(fb).unionByName(fb.subtract(fa))
 
 
+def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], value: str, buckets: int = 1 << 14) -> DataFrame:
+    """Rows of two versions of a table whose ``value`` differs, as ``keys``, ``old_value`` and ``new_value``.
+
+    Each version is first reduced to a count and an order-independent digest
+    per bucket of keys.  Only buckets that differ are compared row by row, so
+    mostly equal versions cost little more than reading them.  Keys mustn't
+    be null or repeat; a missing row has a null value.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        # A null among the hashed values would leave the hash as it is.
+        row = F.xxhash64(*keys, F.coalesce(value, F.lit("")), F.col(value).isNull())
+        return rows.groupBy(bucket.alias("bucket")).agg(F.struct(F.count("*"), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).alias(side))
+
+    differing = digests(old, "a").join(digests(new, "b"), "bucket", "full").filter(~F.col("a").eqNullSafe(F.col("b"))).select("bucket")
+    here = lambda rows, name: rows.withColumn("bucket", bucket).join(differing, "bucket", "left_semi").select(*keys, F.col(value).alias(name))
+    both = here(old, "old_value").join(here(new, "new_value"), list(keys), "full")
+    return both.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def sequential_values(df: DataFrame, c: str, step: int = 1, group_by: Sequence[str] = ()) -> DataFrame:
     """Rows whose value is not the previous value plus ``step`` (per group, in value order)."""
     near = spread_neighbour(df, [c], [c], group_by, "_before")

@@ -266,29 +266,62 @@ def pokemon_obt(profile: DataFrame) -> DataFrame:
     ).select("*", F.col("entry.ability.name").alias("ability_name"), F.col("entry.slot").alias("ability_slot"), F.col("entry.is_hidden").alias("is_hidden")).drop("entry")
 
 
-def pokemon_type_defenses(creatures: DataFrame, types: DataFrame) -> DataFrame:
-    """What each attacking type does to each creature, over all of the creature's types.
+def damage_chart(types: DataFrame) -> Column:
+    """The whole damage chart as one value: what each type takes by attacking type, and all names.
 
-    The chart of some 20 types is one value; each creature's types are folded
-    over it, so the creatures are neither joined nor shuffled.  An attack that
-    several lists name counts as the weakest of them.
+    A type that occurs twice counts by its lowest id.
     """
     relations = strict_json("damage_relations", "struct<no_damage_from:array<struct<name:string>>,half_damage_from:array<struct<name:string>>,double_damage_from:array<struct<name:string>>>")
     named = types.filter(F.col("name").isNotNull()).groupBy("name").agg(F.min_by(F.struct("damage_relations"), "id")["damage_relations"].alias("damage_relations"))
     lists = [F.coalesce(relations[f"{part}_damage_from"]["name"], F.array().cast("array<string>")).alias(part) for part in ("no", "half", "double")]
-    chart = named.select(F.struct("name", F.struct(*lists)).alias("entry"), "name").agg(
-        F.struct(F.map_from_entries(F.collect_list("entry")).alias("taken"), F.collect_list("name").alias("attackers"))).scalar()
-    own = F.array_distinct(F.filter(json_array("types", "array<struct<type:struct<name:string>>>")["type"]["name"], lambda name: name.isNotNull()))
-    rows = creatures.select(F.col("id").alias("pokemon_id"), F.col("name").alias("pokemon_name"), own.alias("own"), chart.alias("chart")).filter(F.size("own") > 0)
-    attacks = rows.select("pokemon_id", "pokemon_name", "own", "chart.taken", F.explode("chart.attackers").alias("attacking_type"))
+    return named.select(F.struct("name", F.struct(*lists)).alias("entry"), "name").agg(
+        F.struct(F.map_from_entries(F.collect_list("entry")).alias("taken"), F.collect_list("name").alias("names"))).scalar()
 
-    def after(total: Column, name: Column) -> Column:
-        named_in = lambda part: F.coalesce(F.array_contains(F.col("taken")[name][part], F.col("attacking_type")), F.lit(False))
-        return total * F.when(named_in("no"), 0.0).when(named_in("half"), 0.5).when(named_in("double"), 2.0).otherwise(1.0)
 
+def multiplier(taken: Column, defender: Column, attacker: Column) -> Column:
+    """What ``attacker`` does to ``defender``; an attack that several lists name counts as the weakest of them."""
+    named_in = lambda part: F.coalesce(F.array_contains(taken[defender][part], attacker), F.lit(False))
+    return F.when(named_in("no"), 0.0).when(named_in("half"), 0.5).when(named_in("double"), 2.0).otherwise(1.0)
+
+
+def pokemon_type_defenses(creatures: DataFrame, types: DataFrame) -> DataFrame:
+    """What each attacking type does to each creature, over all of the creature's types.
+
+    The chart of some 20 types is one value; each creature's types are folded
+    over it, so the creatures are neither joined nor shuffled.
+    """
+    own = F.array_distinct(F.filter(json_array("types", "array<struct<type:struct<name:string>>>")["type"]["name"], lambda name: name.isNotNull()))
+    rows = creatures.select(F.col("id").alias("pokemon_id"), F.col("name").alias("pokemon_name"), own.alias("own"), damage_chart(types).alias("chart")).filter(F.size("own") > 0)
+    attacks = rows.select("pokemon_id", "pokemon_name", "own", "chart.taken", F.explode("chart.names").alias("attacking_type"))
+    after = lambda total, name: total * multiplier(F.col("taken"), name, F.col("attacking_type"))
     return attacks.select("pokemon_id", "pokemon_name", "attacking_type", F.aggregate("own", F.lit(1.0), after).alias("multiplier"))
 
 
+def pokemon_best_moves(creatures: DataFrame, moves: DataFrame, types: DataFrame) -> DataFrame:
+    """The move with which each creature hurts each type most; of equals the first by name.
+
+    Of a creature's moves of one type only the strongest matters (and, against
+    a type that it can't hurt, the first by name), so moves are reduced to one
+    row per creature and type before they meet the chart.
+    """
+    known = moves.filter(F.col("name").isNotNull()).groupBy("name").agg(F.min_by(F.struct("power", "type"), "id").alias("move"))
+    power = F.when(F.col("move.power").rlike(r"\A[0-9]+\z"), F.col("move.power").try_cast("double"))
+    damaging = known.select("name", power.alias("power"), strict_json("move.type", "struct<name:string>")["name"].alias("type")).filter("power > 0 AND type IS NOT NULL")
+    learned = F.array_distinct(json_array("moves", "array<struct<move:struct<name:string>>>")["move"]["name"])
+    rows = creatures.select(F.col("id").alias("pokemon_id"), F.col("name").alias("pokemon_name"), F.explode(learned).alias("name")).join(damaging, "name")
+    best = rows.groupBy("pokemon_id", "pokemon_name", "type").agg(
+        F.min(F.struct((-F.col("power")).alias("power"), "name")).alias("strongest"), F.min("name").alias("first"))
+    listed = best.groupBy("pokemon_id", "pokemon_name").agg(F.collect_list(F.struct("type", "strongest", "first")).alias("attacks"))
+    pairs = listed.withColumn("chart", damage_chart(types)).select("pokemon_id", "pokemon_name", "attacks", "chart.taken", F.explode("chart.names").alias("defending_type"))
+
+    def hit(attack: Column) -> Column:
+        factor = multiplier(F.col("taken"), F.col("defending_type"), attack["type"])
+        return F.struct((attack["strongest"]["power"] * factor).alias("damage"), F.when(factor == 0, attack["first"]).otherwise(attack["strongest"]["name"]).alias("name"))
+
+    hardest = F.array_min(F.transform("attacks", hit))
+    return pairs.select("pokemon_id", "pokemon_name", "defending_type", hardest["name"].alias("best_move"), F.abs(hardest["damage"]).alias("damage"))
+
+
 def pokemon_ability_effects(abilities: DataFrame, creatures: DataFrame) -> DataFrame:
     """What each ability does, in English, and how many creatures can have it."""
     entries = json_array("effect_entries", "array<struct<effect:string,short_effect:string,language:struct<name:string>>>")

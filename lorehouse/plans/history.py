@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import json_content, json_fields, strict_json
+from ..functions.json import json_content, json_fields, json_members, strict_json
+from ..operators.quality import changed_rows
 from ..operators.relational import first_per_key, spread_neighbour
 from ..sources import landing
 from ..sources.publish import materialize
@@ -116,3 +118,95 @@ def missing_record_ranges(records: DataFrame) -> DataFrame:
     near = spread_neighbour(ids.filter(F.col("id").isNotNull()).distinct(), ["id"], ["id"], ["source", "endpoint"], "before")
     first, last = F.col("before.id") + 1, F.col("id") - 1
     return near.filter(first <= last).select("source", "endpoint", first.alias("first_id"), last.alias("last_id"), (last - first + 1).alias("missing"))
+
+
+def landed_schema_history(records: DataFrame) -> DataFrame:
+    """When each field of an endpoint's documents came and went, and which JSON types it held.
+
+    Documents are counted by the set of their fields and types first; a batch
+    has few such sets, however many documents it delivers.
+    """
+    endpoint, batch = ["source", "endpoint"], ["batch_at", "batch_id"]
+    start = lambda text: F.substring(text, 1, 1)
+    kind = lambda text: (
+        F.when(text == "null", F.lit(None)).when(start(text) == '"', "string").when(start(text) == "[", "array").when(start(text) == "{", "object")
+        .when(text.isin("true", "false"), "boolean").otherwise("number"))
+    members = F.array_sort(F.transform(F.map_entries(json_members("body")), lambda entry: F.struct(entry["key"].alias("field"), kind(entry["value"]).alias("type"))))
+    usable = records.filter(strict_json("body", "map<string,string>").isNotNull())
+    sets = materialize(usable.groupBy(*endpoint, *batch, members.alias("members")).agg(F.count("*").alias("bodies")), "field_sets", kind="table")
+    batches = sets.groupBy(*endpoint, *batch).agg(F.sum("bodies").alias("all_bodies"))
+    holding = sets.select(*endpoint, *batch, "bodies", F.inline("members")).groupBy(*endpoint, *batch, "field").agg(
+        F.sum("bodies").alias("bodies"), F.collect_set("type").alias("types"))
+    order = F.struct(*batch)
+    fields = holding.join(batches, [*endpoint, *batch]).groupBy(*endpoint, "field").agg(
+        F.min_by("batch_id", order).alias("first_batch_id"), F.max_by("batch_id", order).alias("last_batch_id"),
+        F.count_if(F.col("bodies") == F.col("all_bodies")).alias("full_batches"), F.count_if(F.col("bodies") < F.col("all_bodies")).alias("partial_batches"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("json_types"))
+    held = F.col("full_batches") + F.col("partial_batches")
+    return fields.join(batches.groupBy(*endpoint).agg(F.count("*").alias("batches")), endpoint).select(
+        *endpoint, "field", "first_batch_id", "last_batch_id", "full_batches", "partial_batches", (F.col("batches") - held).alias("missing_batches"), "json_types")
+
+
+def homeworld_as_of(records: DataFrame) -> DataFrame:
+    """Each landed copy of a person with the homeworld as it was known in that batch.
+
+    A planet's copies are given the period until the next one, so that people
+    find theirs by an equality join that also bounds the time; a planet that
+    many call home is split like any other large key.
+    """
+    batch = F.struct("batch_at", "batch_id")
+    saga = records.filter((F.col("source") == "swapi") & F.col("endpoint").isin("people", "planets") & F.col("record_key").isNotNull())
+    parsed = saga.select("endpoint", "record_key", "batch_at", "batch_id", "page", "position", strict_json("body", "map<string,string>").alias("fields")).filter(F.col("fields").isNotNull())
+    copies = first_per_key(parsed, ["endpoint", "record_key", "batch_at", "batch_id"], [F.col("page"), F.col("position")])
+    field = lambda name: F.col("fields")[name]
+    people = copies.filter("endpoint = 'people'").select(
+        F.col("record_key").alias("people_key"), "batch_at", "batch_id", field("name").alias("name"), F.substring_index(field("homeworld"), "/", -1).alias("planet_key"))
+    until = F.lead(batch).over(Window.partitionBy("record_key").orderBy("batch_at", "batch_id"))
+    planets = copies.filter("endpoint = 'planets'").select(
+        F.col("record_key").alias("known_key"), batch.alias("since"), until.alias("until"), F.col("batch_id").alias("planet_batch_id"),
+        field("name").alias("planet_name"), field("population").alias("planet_population"))
+    now = F.struct(people["batch_at"], people["batch_id"])
+    known = (people["planet_key"] == planets["known_key"]) & (planets["since"] <= now) & (planets["until"].isNull() | (now < planets["until"]))
+    return people.join(planets, known, "left").select(
+        "people_key", "batch_at", "batch_id", "name", "planet_key", "planet_batch_id", "planet_name", "planet_population")
+
+
+def raw_changes_since(records: DataFrame, since: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Every value of the raw tables that differs between the state before ``since`` and the newest one.
+
+    Only the net difference counts; white space and key order of nested
+    values don't matter.  ``new_record`` marks records that hadn't landed before.
+    """
+    record = ["source", "endpoint", "id"]
+    digest = landed_digest(records)
+    winners = materialize(landing.winners_by_id(digest), "winners", kind="table")
+    writes = landing.field_writes(winners, landing.batch_fields(digest))
+    state = lambda rows: landing.latest_writes(rows).filter(F.col("value").isNotNull()).select(*record, "field", json_content("value").alias("content"), "value")
+    before, after = state(writes.filter(F.col("written_at.batch_at") < F.lit(since))), state(writes)
+    before, after = materialize(before, "state_before", kind="table"), materialize(after, "state_after", kind="table")
+    keys = [*record, "field"]
+    changed = changed_rows(before, after, keys, "content").select(*keys)
+    old, new = (rows.select(*keys, F.col("value").alias(name)) for rows, name in ((before, "old_value"), (after, "new_value")))
+    known = winners.filter(F.col("batch_at") < F.lit(since)).select(*record, F.lit(False).alias("new_record")).distinct()
+    return changed.join(old, keys, "left").join(new, keys, "left").join(known, record, "left").select(
+        *keys, "old_value", "new_value", F.coalesce("new_record", F.lit(True)).alias("new_record"))
+
+
+def publish_people(records: DataFrame) -> dict[str, DataFrame]:
+    """Land the saga people, and publish those that pass the quality rules.
+
+    Writes three tables: ``people``, ``quarantine`` with each failed person's
+    first reason, and ``reasons`` with the number of people for each.
+    """
+    whole = lambda name: F.when(F.col(name).rlike(r"\A[0-9]+\z"), F.col(name).try_cast("bigint")).alias(name)
+    people = raw_table_wide(records).select(F.col("id").alias("people_id"), "name", whole("height"), whole("mass"), "gender", "homeworld")
+    reason = (
+        F.when(F.col("name").isNull(), "Missing name").when(F.col("height").isNull(), "Missing height").when(F.trim("name") == "", "Empty name")
+        .when(F.col("mass") == 0, "Invalid mass").when(F.col("height") == 0, "Invalid height"))
+    checked = materialize(people.withColumn("reason", reason), "checked_people", kind="table")
+    failed = checked.filter(F.col("reason").isNotNull())
+    tables = {
+        "people": checked.filter(F.col("reason").isNull()).drop("reason"), "quarantine": failed.select("people_id", "reason"),
+        "reasons": failed.groupBy("reason").agg(F.count("*").alias("people")),
+    }
+    return {name: materialize(table, name, kind="table") for name, table in tables.items()}

@@ -659,3 +659,29 @@ def card_pool_growth(spark: SparkSession, root: str) -> DataFrame:
     """New and cumulative cards per faction and release date."""
     wh = _wh(spark, root)
     return netrunner.card_pool_growth(wh.raw("netrunner_cards"), wh.raw("netrunner_packs"))
+
+
+def pokemon_best_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The hardest hit of every creature on every type."""
+    wh = _wh(spark, root)
+    return creature_marts.pokemon_best_moves(wh.raw("pokeapi_pokemon"), wh.raw("pokeapi_moves"), wh.raw("pokeapi_types"))
+
+
+def landed_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each field of the landed documents came and went."""
+    return history.landed_schema_history(_landed(spark, root))
+
+
+def homeworld_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Landed people with their homeworld as it was known at the time."""
+    return history.homeworld_as_of(_landed(spark, root))
+
+
+def raw_changes_since(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the raw tables that changed since the middle of 2025."""
+    return history.raw_changes_since(_landed(spark, root))
+
+
+def publish_people(spark: SparkSession, root: str) -> DataFrame:
+    """Saga people that pass the quality rules; the others are written to a quarantine table."""
+    return history.publish_people(_landed(spark, root))["people"]
