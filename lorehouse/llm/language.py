@@ -22,6 +22,8 @@ from lorehouse.llm.sampling import chosen
 from lorehouse.llm.words import IS_SPACE, Words, words_of
 
 PAIRS, TRIPLES, LEXICON = 1 << 16, 1 << 17, 1 << 17
+#: Weights travel to the executors that average them in this many parts.
+WEIGHT_PARTS = 32
 LETTER = np.zeros(256, bool)
 LETTER[97:123] = LETTER[65:91] = LETTER[128:] = True
 UNKNOWN = "und"
@@ -167,16 +169,25 @@ def fit_languages(examples: DataFrame, key: str = "doc_id", sample_rows: int = 3
         table = pa.Table.from_batches(batches, names)
         if len(table):
             weights, transitions = train(table.column("text").combine_chunks(), table.column("number").to_numpy(), len(languages))
-            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([transitions.tobytes()], pa.binary())], ["weights", "transitions"])
+            parts = [transitions.astype(np.float32), *np.array_split(weights, WEIGHT_PARTS)]
+            yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array([part.tobytes() for part in parts], pa.binary())], ["part", "weights"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        total = np.zeros(len(table.column("weights")[0].as_buffer()) // 4)
+        for value in table.column("weights"):
+            total += np.frombuffer(value.as_buffer(), np.float32)
+        return pa.table({"part": table.column("part")[:1], "weights": pa.array([(total / len(table)).astype(np.float32).tobytes()], pa.binary())})
 
     sample = known.filter(chosen(key, share)).select("text", number.alias("number"))
     names = pa.schema([("text", pa.string()), ("number", pa.int32())])
-    found = sample.repartition(tasks, F.xxhash64("text")).mapInArrow(learn, "weights binary, transitions binary").collect()
+    learned = sample.repartition(tasks, F.xxhash64("text")).mapInArrow(learn, "part int, weights binary")
+    # Averaged on the executors, so that the driver gets one set of weights however many tasks there are.
+    found = {row.part: np.frombuffer(row.weights, np.float32) for row in learned.groupBy("part").applyInArrow(mean, "part int, weights binary").collect()}
     if not found:
         return None
-    weights = np.mean([np.frombuffer(row.weights, np.float32) for row in found], axis=0).reshape(-1, len(languages))
-    transitions = np.mean([np.frombuffer(row.transitions) for row in found], axis=0).reshape(len(languages), -1)
-    return LanguageModel(languages, weights.astype(np.float32), transitions)
+    weights = np.concatenate([found[part] for part in range(1, WEIGHT_PARTS + 1)]).reshape(-1, len(languages))
+    transitions = found[0].astype(float).reshape(len(languages), -1)
+    return LanguageModel(languages, weights, transitions)
 
 
 def document_languages(documents: DataFrame, model: LanguageModel | None, key: str = "doc_id") -> DataFrame:
