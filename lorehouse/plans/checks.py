@@ -7,8 +7,11 @@ all of it and reports one row per check.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import digits, iso_date
 from ..operators import quality as q
@@ -150,3 +153,26 @@ def declared_checks(
 
 def run_data_tests(suites: list[TableChecks]) -> DataFrame:
     return q.check_report(suites)
+
+
+def typing_losses(tables: Mapping[str, tuple[DataFrame, DataFrame, Mapping[str, str]]]) -> DataFrame:
+    """What typing costs: raw values that become NULL in staging, per column.
+
+    ``tables`` maps a raw table's name to its rows, its staged form and the
+    staged names of columns that were renamed.  A typed value always comes
+    from a text with a digit in it, so both sides are only counted, in one
+    pass each, and never joined.
+    """
+    report = None
+    for name, (raw, staged, renamed) in sorted(tables.items()):
+        typed = {field.name for field in staged.schema.fields[1:] if isinstance(field.dataType, (T.IntegralType, T.DecimalType, T.DateType))}
+        columns = [column for column in raw.columns if renamed.get(column, column) in typed]
+        text = {column: F.col(f"`{column}`") for column in columns}
+        given = raw.agg(F.struct(*[F.struct(F.count(c).alias("given"), F.count_if(c.rlike("[0-9]")).alias("measures")).alias(n) for n, c in text.items()]).alias("given"))
+        kept = staged.agg(F.struct(*[F.count(renamed.get(n, n)).alias(n) for n in columns]).alias("kept")).scalar()
+        rows = given.withColumn("kept", kept).select(F.inline(F.array(*[F.struct(
+            F.lit(name).alias("raw_table"), F.lit(n).alias("raw_column"), F.col("given")[n]["given"].alias("given"),
+            (F.col("given")[n]["given"] - F.col("kept")[n]).alias("lost"), (F.col("given")[n]["measures"] - F.col("kept")[n]).alias("lost_measures"),
+        ) for n in columns])))
+        report = rows if report is None else report.unionByName(rows)
+    return report

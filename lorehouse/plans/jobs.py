@@ -685,3 +685,14 @@ def raw_changes_since(spark: SparkSession, root: str) -> DataFrame:
 def publish_people(spark: SparkSession, root: str) -> DataFrame:
     """Saga people that pass the quality rules; the others are written to a quarantine table."""
     return history.publish_people(_landed(spark, root))["people"]
+
+
+def typing_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values that become NULL in staging, per typed column."""
+    wh = _wh(spark, root)
+    renamed = {"pokeapi_pokemon": {"order": "pokemon_order"}, "swapi_starships": {"MGLT": "mglt"}}
+    names = ["swapi_people", "swapi_planets", "swapi_species", "swapi_films", "swapi_starships", "swapi_vehicles",
+             "pokeapi_pokemon", "pokeapi_moves", "pokeapi_items", "netrunner_cards", "netrunner_packs"]
+    # Staging leaves out cards and packs without a code.
+    coded = lambda name, rows: rows.filter(F.col("code").isNotNull()) if name.startswith("netrunner") else rows
+    return checks.typing_losses({name: (coded(name, wh.raw(name)), getattr(wh, f"stg_{name}")(), renamed.get(name, {})) for name in names})

@@ -92,3 +92,22 @@ def test_freshness_passes_and_warns(spark):
     assert late["status"] == "warn"
     empty = q.freshness(df.filter("d IS NULL"), "d", F.to_date(F.lit("2020-01-01"))).first()
     assert empty["status"] == "warn"
+
+
+def test_changed_rows_between_versions(spark):
+    """Compared with a full join, also when all rows share few buckets."""
+    old = spark.createDataFrame([(i, f"v{i}") for i in range(300)] + [(900, "gone"), (901, None)], "id int, value string")
+    new = spark.createDataFrame([(i, f"v{i}" if i % 50 else "new") for i in range(300)] + [(901, "now"), (902, "more"), (903, None)], "id int, value string")
+    expected = sorted([(i, f"v{i}", "new") for i in range(0, 300, 50)] + [(900, "gone", None), (901, None, "now"), (902, None, "more")])
+    for buckets in (1, 7, 1 << 14):
+        assert sorted(map(tuple, q.changed_rows(old, new, ["id"], "value", buckets).collect())) == expected
+    assert q.changed_rows(old, old, ["id"], "value").count() == 0
+
+
+def test_typing_losses_tell_measures_from_words(spark):
+    from lorehouse.functions import digits
+    from lorehouse.plans.checks import typing_losses
+
+    raw = spark.createDataFrame([(1, "5", "a"), (2, "78.2", "b"), (3, "unknown", None), (4, "", "c"), (5, None, "d")], "id long, `order` string, name string")
+    staged = raw.select("id", digits("`order`").alias("place"), "name")
+    assert [tuple(row) for row in typing_losses({"things": (raw, staged, {"order": "place"})}).collect()] == [("things", "order", 4, 3, 1)]
