@@ -337,10 +337,14 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", edits: int
     """The documents, with their columns, without the lines named by ``repeated_lines``.
 
     A document all of whose lines occurred before keeps an empty text; null
-    texts stay null.
+    texts stay null.  Rows that share a key are told apart by their texts;
+    rows equal in both are treated alike.
     """
-    gone = repeated_lines(documents, key, edits).select(F.col(key).alias("gone_key"), F.col("numbers").alias("gone_numbers"))
     names = documents.columns
+    # Named after no column of the documents.
+    row, numbers_of = (max(names, key=len) + suffix for suffix in ("_row", "_gone"))
+    keyed = documents.withColumn(row, F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64("text").alias("text"))))
+    gone = repeated_lines(keyed.select(row, "text"), row, edits).withColumnRenamed("numbers", numbers_of)
     at = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,5 +358,4 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", edits: int
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = documents.join(gone, F.col(key) == F.col("gone_key"), "left").drop("gone_key")
-    return joined.mapInArrow(cut, documents.schema)
+    return keyed.join(gone, row, "left").select(*names, numbers_of).mapInArrow(cut, documents.schema)
