@@ -1,7 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables.
 
-Every job returns a lazy DataFrame; nothing is collected.  Jobs that publish
-tables (landing, the warehouse build, CSV export) write under the session's
+Every job returns a DataFrame.  Some run steps while it is built: orders,
+graph searches and record digests are stored under the checkpoint folder, and
+small facts such as field names reach the driver.  Jobs that publish tables
+(landing, the warehouse build, CSV export) write under the session's
 checkpoint folder and return a summary of what they wrote.
 """
 
