@@ -8,7 +8,9 @@ graph's depth, not its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.publish import ensure_checkpoint_dir, materialize
@@ -99,3 +101,41 @@ def distances(members: DataFrame, start: int) -> DataFrame:
         newest = materialize(reached.withColumn("distance", F.lit(distance)), "reached", kind="table")
         found = found.union(newest)
     return found
+
+
+def influence(members: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, rounds_per_table: int = 4) -> DataFrame:
+    """How often an endless random walk visits each member, as a multiple of its visits to one without groups.
+
+    ``members`` has columns ``group`` and ``member``.  A step goes, with
+    probability ``damping``, to one of the member's groups and on to one of
+    its members, and otherwise to anyone.  Returns ``member``, ``groups``
+    (how many it is in) and ``weight``, which is off by at most the share
+    ``tolerance``.
+
+    Only one value per group passes from round to round, so no pairs of
+    members are formed.  Chebyshev steps need some 20 rounds where plain
+    repetition needs 80; their number follows from the table's size and
+    grows with its logarithm.
+    """
+    same_member, same_group = Window.partitionBy("member"), Window.partitionBy("group")
+    links = members.select("group", "member").distinct()
+    links = links.withColumn("groups", F.count("*").over(same_member)).withColumn("size", F.count("*").over(same_group))
+    links = materialize(links, "links", kind="table")
+    values = links.groupBy("group").agg(F.lit(1.0).alias("value"), F.lit(1.0).alias("before"))
+    size = links.agg(F.count("*").alias("links"), F.count_distinct("group").alias("groups")).first()
+
+    spread = damping / (2 - damping)
+    gain = (1 + math.sqrt(1 - spread**2)) / spread
+    error = 2 * damping / (1 - damping) * math.sqrt(size["links"] * size["groups"])
+    step = 1.0
+    for number in range(1, math.ceil(math.log(max(1.0, error / tolerance)) / math.log(gain)) + 1):
+        if number > 1:
+            step = 1 / (1 - spread**2 * step / (2 if number == 2 else 4))
+        weighed = links.join(values, "group").withColumn("weight", 1 + damping * F.sum("value").over(same_member))
+        visited = weighed.groupBy("group").agg(
+            F.sum(F.col("weight") / F.col("groups") / F.col("size")).alias("next"), F.first("value").alias("value"), F.first("before").alias("before"))
+        change = 2 / (2 - damping) * (F.col("next") - F.col("value")) + F.col("value") - F.col("before")
+        values = visited.select("group", (F.col("before") + step * change).alias("value"), F.col("value").alias("before"))
+        if number % rounds_per_table == 0:
+            values = materialize(values, "values", kind="table")
+    return links.join(values, "group").groupBy("member").agg(F.count("*").alias("groups"), (1 + damping * F.sum("value")).alias("weight"))

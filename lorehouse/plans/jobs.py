@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources import landing
 from ..sources.landing import read_records
+from ..sources.publish import new_attempt
+from ..streaming import residents
 from . import build, checks, creature_marts, history, landing_jobs, lineage, netrunner, references, reports, saga_links
 from .warehouse import Warehouse
 
@@ -639,6 +642,23 @@ def character_separation(spark: SparkSession, root: str, start: int = 1) -> Data
     return lineage.character_separation(wh.raw("swapi_people"), wh.raw("swapi_films"), start)
 
 
+def character_influence(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
+    """How central each person is in the network of shared films."""
+    wh = _wh(spark, root)
+    return lineage.character_influence(wh.raw("swapi_people"), wh.raw("swapi_films"), damping)
+
+
+def live_residents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Residents per planet after streaming all landed records.
+
+    With the ``folder`` of an earlier run, only records that came since are read.
+    """
+    folder = folder or new_attempt(f"{checkpoint_root(spark)}/lorehouse/residents")
+    # A pattern, as a stream takes a plain path for a folder.
+    residents.keep_residents(residents.record_stream(spark, f"{root}/api_records.parque[t]"), folder).awaitTermination()
+    return residents.residents(spark, folder)
+
+
 def graph_audit(spark: SparkSession, root: str) -> DataFrame:
     """Roots, fan-out and fan-in of the planet, person and film graph."""
     wh = _wh(spark, root)

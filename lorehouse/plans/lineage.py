@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json import id_array
-from ..operators.graph import audit, closure, distances
+from ..operators.graph import audit, closure, distances, influence
+from ..sources.publish import materialize
 
 
 def saga_lineage_edges(people: DataFrame, character_edges: DataFrame) -> DataFrame:
@@ -45,6 +46,17 @@ def character_separation(people: DataFrame, films: DataFrame, start: int = 1) ->
     return people.join(steps, "id", "left").select(F.col("id").alias("people_id"), "name", F.col("distance").alias("separation"))
 
 
+def character_influence(people: DataFrame, films: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Each person's share of an endless random walk from person to person over shared films."""
+    links = cast_links(films, people).select(F.col("film_id").alias("group"), F.col("people_id").alias("member"))
+    visits = influence(links, damping).withColumnRenamed("member", "id")
+    weights = people.select("id", "name").join(visits, "id", "left").select(
+        F.col("id").alias("people_id"), "name", F.coalesce("groups", F.lit(0)).alias("films"), F.coalesce("weight", F.lit(1.0)).alias("weight"))
+    weights = materialize(weights, "influence", kind="table")
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select("people_id", "name", "films", (F.col("weight") / F.lit(total)).alias("influence"))
+
+
 def graph_audit(planets: DataFrame, people: DataFrame, films: DataFrame) -> DataFrame:
     """Roots, fan-out and fan-in of the graph from planets over residents to films."""
     node = lambda kind, key: F.struct(F.lit(kind).alias("node_type"), F.col(key).cast("bigint").alias("node_id"))
