@@ -3,8 +3,8 @@
 Documents are TF-IDF vectors over the terms (words and beginnings of words) that
 labelled toxic documents hold more often than others do.  Each document is
 compared with the labelled examples by exact cosine through an inverted index
-whose postings lie in blocks with known largest weights: blocks are scored
-from the highest bound down, until no block left can hold one of the nearest.
+whose blocks of similar examples have known largest weights: a block is scored
+only for the documents of which it could hold one of the nearest.
 The nearest examples vote, weighted by closeness, and are returned as evidence.
 """
 
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,10 @@ from lorehouse.llm.storage import stored
 from lorehouse.llm.words import Words, words_of
 
 BEGINNINGS = (4, 5, 6, 7, 8)
-BLOCK = 256
+#: Examples in a block, documents scored together, and documents of one task.
+BLOCK, TOGETHER, ROWS_PER_TASK = 256, 1024, 10_000
+#: How far a cosine in single precision may be off.
+ROUNDING = 1e-5
 
 
 def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -72,48 +76,110 @@ def toxic_terms(examples: DataFrame, most: int = 1 << 14, evidence: float = 12.0
 
 
 class BlockMaxIndex:
-    """Unit vectors of examples by term, in blocks with the largest weight of each."""
-
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, width: int):
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights, self.size = rows[order], weights[order], size
-        terms, blocks = terms[order], self.rows // BLOCK
-        new = np.ones(len(terms), bool)
-        new[1:] = (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])
-        self.begins = np.flatnonzero(new)
-        self.ends = np.append(self.begins[1:], len(terms))
-        self.blocks = blocks[self.begins]
-        self.highest = np.maximum.reduceat(self.weights, self.begins) if len(terms) else np.zeros(0)
-        self.first = np.searchsorted(terms[self.begins], np.arange(width + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine above zero, ties to the earlier one."""
-        count = self.size // BLOCK + 1
-        entries = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
-        factors = np.repeat(weights, [self.first[t + 1] - self.first[t] for t in terms])
-        bounds = np.bincount(self.blocks[entries], self.highest[entries] * factors, count)
-        order = np.argsort(self.blocks[entries], kind="stable")
-        entries, factors = entries[order], factors[order]
-        edges = np.searchsorted(self.blocks[entries], np.arange(count + 1))
-        best_rows, best = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-12:
-                break
-            part = slice(edges[block], edges[block + 1])
-            begins = self.begins[entries[part]]
-            sizes = self.ends[entries[part]] - begins
-            spots = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            scores = np.bincount(self.rows[spots] - block * BLOCK, self.weights[spots] * np.repeat(factors[part], sizes), BLOCK)
-            hits = np.flatnonzero(scores)
-            best_rows, best = np.append(best_rows, hits + block * BLOCK), np.append(best, scores[hits])
-            top = np.lexsort((best_rows, -best))[:k]
-            best_rows, best = best_rows[top], best[top]
-        return best_rows, best
-
-
-def _weights(terms: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Unit vectors of examples in blocks of similar ones, with each term's largest weight per block.
+
+    ``ends`` says where each example's ``terms`` and ``weights`` end.  Equal
+    vectors are held once.
+    """
+
+    def __init__(self, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, width: int):
+        begins = np.append(0, ends)[:-1]
+        same: dict[bytes, list[int]] = {}
+        for i, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist(), strict=True)):
+            same.setdefault(terms[begin:end].tobytes() + weights[begin:end].tobytes(), []).append(i)
+        firsts = np.array([members[0] for members in same.values()], np.int64)
+        order = np.argsort(_closest_pivots(begins[firsts], ends[firsts], terms, weights, width), kind="stable")
+        members = list(same.values())
+        self.members = [np.array(members[i]) for i in order]
+        self.width, sizes = width, (ends - begins)[firsts[order]]
+        self.begins = np.append(0, np.cumsum(sizes))
+        spots = _ranges(begins[firsts[order]], sizes)
+        self.terms, self.weights = terms[spots].astype(np.int32), weights[spots]
+        self.highest = np.zeros((-(-len(order) // BLOCK), width), np.float32)
+        np.maximum.at(self.highest, (np.repeat(np.arange(len(order)) // BLOCK, sizes), self.terms), self.weights.astype(np.float32))
+
+    def nearest(self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ``count`` documents, the ``k`` examples with the highest cosine above zero, ties to the earlier one.
+
+        Returns documents, examples and cosines, ordered by document and rank.
+        A block is scored for the documents whose bound reaches their ``k``-th
+        best so far.  Scores in single precision choose the candidates, with a
+        margin for rounding; double precision ranks them.
+        """
+        vectors = np.zeros((self.width, count))
+        vectors[terms, owners] = weights
+        bounds = self.highest @ vectors.astype(np.float32)
+        best = np.zeros((count, k), np.float32)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        for block in np.argsort(-bounds.sum(axis=1), kind="stable"):
+            needing = np.flatnonzero((bounds[block] > 0) & (bounds[block] >= best[:, 0] - ROUNDING))
+            if not len(needing):
+                continue
+            first, last = block * BLOCK, min((block + 1) * BLOCK, len(self.members))
+            part = slice(self.begins[first], self.begins[last])
+            used, column = np.unique(self.terms[part], return_inverse=True)
+            examples = np.zeros((last - first, len(used)), np.float32)
+            examples[np.repeat(np.arange(last - first), np.diff(self.begins[first : last + 1])), column] = self.weights[part]
+            held = vectors[used].astype(np.float32)
+            # Copying out a few documents is worth it only where most can be skipped.
+            few = 2 * len(needing) < count
+            scores = (examples @ (held[:, needing] if few else held)).T
+            scores = scores if few else scores[needing]
+            better = (scores > best[needing, :1]).any(axis=1)
+            merged = np.concatenate([best[needing[better]], scores[better]], axis=1)
+            best[needing[better]] = np.sort(np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:], axis=1)
+            row, example = np.nonzero((scores > 0) & (scores >= best[needing, :1] - ROUNDING))
+            found.append((needing[row], first + example, scores[row, example]))
+        documents, examples, rough = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        likely = rough >= best[documents, 0] - ROUNDING
+        documents, examples = documents[likely], examples[likely]
+        sizes = np.diff(self.begins)[examples]
+        spots = _ranges(self.begins[examples], sizes)
+        products = self.weights[spots] * vectors[self.terms[spots], np.repeat(documents, sizes)]
+        cosines = np.add.reduceat(products, np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0)
+        copies = [self.members[i][:k] for i in examples.tolist()]
+        repeats = np.array([len(c) for c in copies], np.int64)
+        documents, cosines = np.repeat(documents, repeats), np.repeat(cosines, repeats)
+        examples = np.concatenate([np.zeros(0, np.int64), *copies])
+        order = np.lexsort((examples, -cosines, documents))
+        order = order[_ranks(documents[order]) < k]
+        return documents[order], examples[order], cosines[order]
+
+
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each begin on, ``sizes`` of them."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """Each row's place, from 0, within its run of equal values."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _closest_pivots(begins: np.ndarray, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, width: int, pivots: int = 256) -> np.ndarray:
+    """For each vector, the most similar one of some evenly spaced ones."""
+
+    def dense(chosen: np.ndarray) -> np.ndarray:
+        sizes = ends[chosen] - begins[chosen]
+        spots = _ranges(begins[chosen], sizes)
+        out = np.zeros((len(chosen), width), np.float32)
+        out[np.repeat(np.arange(len(chosen)), sizes), terms[spots]] = weights[spots]
+        return out
+
+    every = np.arange(len(begins))
+    points = dense(every[:: max(1, len(every) // pivots)]).T
+    return np.concatenate([np.zeros(0, np.int64), *((dense(every[i : i + 512]) @ points).argmax(axis=1) for i in range(0, len(every), 512))])
+
+
+def _weights(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, rarity: np.ndarray, count: int) -> np.ndarray:
+    """TF-IDF weights, scaled so that each owner's vector has length one."""
     weights = (1 + np.log(counts)) * rarity[terms]
-    return weights / np.sqrt((weights**2).sum())
+    return weights / np.sqrt(np.bincount(owners, weights**2, count))[owners]
+
+
+def _entries(terms: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, term and count of every list entry."""
+    return np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False)), terms.flatten().to_numpy(), counts.flatten().to_numpy()
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic", sample_rows: int = 40_000, k: int = 15) -> DataFrame:
@@ -163,32 +229,29 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     labelled = found.join(known, F.col("key") == F.col("labelled"))
     without = labelled.filter(F.size("terms") == 0).agg(F.avg("label")).first()[0]
     base = labelled.agg(F.avg("label")).first()[0] or 0.0
-    table = labelled.filter(F.size("terms") > 0).select("key", "terms", "counts", "label").orderBy("key").toArrow()
-    ids, marked = table.column("key").to_pylist(), table.column("label").to_numpy()
-    vectors = [(np.array(t), np.array(c)) for t, c in zip(table.column("terms").to_pylist(), table.column("counts").to_pylist(), strict=True)]
-    flat = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
-    index = BlockMaxIndex(
-        flat([np.full(len(t), i) for i, (t, _) in enumerate(vectors)], np.int64), flat([t for t, _ in vectors], np.int64), flat([_weights(t, c, rarity) for t, c in vectors], float), len(vectors), len(vocabulary)
-    )
+    table = labelled.filter(F.size("terms") > 0).select("key", "terms", "counts", "label").orderBy("key").toArrow().combine_chunks()
+    ids, marked = pa.concat_arrays(table.column("key").chunks or [pa.array([], table.schema.field("key").type)]), table.column("label").to_numpy()
+    lists = [pa.concat_arrays(table.column(name).chunks or [pa.array([], table.schema.field(name).type)]) for name in ("terms", "counts")]
+    owners, terms, counts = _entries(*lists)
+    index = BlockMaxIndex(np.searchsorted(owners, np.arange(len(ids)), side="right"), terms, _weights(owners, terms, counts, rarity, len(ids)), len(vocabulary))
     neutral = base if without is None else without
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, evidence = [], []
-            for own, terms, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if not terms:
-                    scores.append(neutral)
-                    evidence.append([])
-                    continue
-                terms = np.array(terms)
-                rows, near = index.nearest(terms, _weights(terms, np.array(counts), rarity), k + 1)
-                if len(rows):
-                    others = np.array([ids[i] != own for i in rows])
-                    rows, near = rows[others][:k], near[others][:k]
-                scores.append(float((near @ marked[rows] + base) / (near.sum() + 1)))
-                evidence.append([{"key": ids[i], "cosine": float(c), "label": int(marked[i])} for i, c in zip(rows, near, strict=True)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.struct(fields)))], [key, "score", "evidence"])
+        for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, whole.num_rows, TOGETHER)):
+            size, own = batch.num_rows, batch.column(0)
+            owners, terms, counts = _entries(batch.column(1), batch.column(2))
+            documents, examples, near = index.nearest(owners, terms, _weights(owners, terms, counts, rarity, size), size, k + 1)
+            others = pc.fill_null(pc.not_equal(ids.take(pa.array(examples)), own.take(pa.array(documents))), True).to_numpy(zero_copy_only=False)
+            documents, examples, near = documents[others], examples[others], near[others]
+            nearest = _ranks(documents) < k
+            documents, examples, near = documents[nearest], examples[nearest], near[nearest]
+            scores = (np.bincount(documents, near * marked[examples], size) + base) / (np.bincount(documents, near, size) + 1)
+            scores[np.bincount(owners, minlength=size) == 0] = neutral
+            shown = pa.StructArray.from_arrays([ids.take(pa.array(examples)), pa.array(near), pa.array(marked[examples].astype(np.int32))], fields=[pa.field(*field) for field in fields])
+            evidence = pa.ListArray.from_arrays(pa.array(np.searchsorted(documents, np.arange(size + 1)), pa.int32()), shown)
+            yield pa.RecordBatch.from_arrays([own, pa.array(scores, pa.float64()), evidence], [key, "score", "evidence"])
 
     fields = [("key", table.schema.field("key").type), ("cosine", pa.float64()), ("label", pa.int32())]
     example = T.StructType([T.StructField("key", kind), T.StructField("cosine", T.DoubleType()), T.StructField("label", T.IntegerType())])
-    return found.mapInArrow(vote, T.StructType([T.StructField(key, kind), T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(example))]))
+    # The stored terms are small but take long to score, so they are spread by rows instead of bytes.
+    return found.repartition(1 + total // ROWS_PER_TASK).mapInArrow(vote, T.StructType([T.StructField(key, kind), T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(example))]))
