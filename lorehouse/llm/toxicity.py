@@ -223,8 +223,17 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     found = stored(documents.select(F.col(key).alias("key"), "text").mapInArrow(find, schema), "terms")
     total = found.count()
     holding = np.zeros(len(vocabulary))
-    for row in found.select(F.explode("terms").alias("term")).groupBy("term").count().toLocalIterator():
-        holding[row["term"]] = row["count"]
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = np.zeros(len(vocabulary), np.int64)
+        for batch in batches:
+            documents += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(vocabulary))
+        held = np.flatnonzero(documents)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(documents[held])], ["term", "documents"])
+
+    counted = found.select("terms").mapInArrow(count_terms, "term long, documents long")
+    for row in counted.groupBy("term").agg(F.sum("documents").alias("documents")).toLocalIterator():
+        holding[row["term"]] = row["documents"]
     rarity = np.log((1 + total) / (1 + holding)) + 1e-3
     labelled = found.join(known, F.col("key") == F.col("labelled"))
     without = labelled.filter(F.size("terms") == 0).agg(F.avg("label")).first()[0]
