@@ -234,6 +234,14 @@ def test_classifiers_separate_held_out_documents(spark):
     assert {row["score"] for row in quality.quality_scores(frame, known.limit(0)).collect()} == {1.0}
 
 
+def test_quality_learns_from_few_labels_whatever_their_keys(spark):
+    frame = spark.range(400).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "%# 7$ ^^").otherwise("seven foxes").alias("text"), (F.col("id") % 2).cast("int").alias("quality"))
+    alike = F.pmod(F.xxhash64(F.lit(41), F.col("doc_id").cast("string")), F.lit(1 << 30)) < (1 << 28)
+    for known in (frame.filter(alike), frame.filter(~alike)):
+        scores = quality.quality_scores(frame, known).join(frame, "doc_id").collect()
+        assert len(scores) == 400 and all((row["score"] >= 0.5) == row["quality"] for row in scores)
+
+
 def test_words_of_code_switched_text_get_their_language(spark):
     dice = random.Random(8)
     other = "fluss geht unter hellem morgen wenn sieben füchse briefe tragen".split()
