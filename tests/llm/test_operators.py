@@ -234,6 +234,16 @@ def test_classifiers_separate_held_out_documents(spark):
     assert {row["score"] for row in quality.quality_scores(frame, known.limit(0)).collect()} == {1.0}
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    seen = []
+    fit = quality.fit_quality
+    monkeypatch.setattr(quality, "fit_quality", lambda examples: seen.append(examples.count()) or fit(examples))
+    frame = spark.range(210_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "%# 7$ ^^").otherwise("seven foxes").alias("text"), (F.col("id") % 3 != 0).cast("int").alias("quality"))
+    scores = quality.quality_scores(frame, frame).join(frame, "doc_id")
+    assert scores.filter(F.abs(F.col("score") - F.col("quality")) > 0.01).isEmpty()
+    assert seen == [210_000]
+
+
 def test_quality_learns_from_few_labels_whatever_their_keys(spark):
     frame = spark.range(400).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "%# 7$ ^^").otherwise("seven foxes").alias("text"), (F.col("id") % 2).cast("int").alias("quality"))
     alike = F.pmod(F.xxhash64(F.lit(41), F.col("doc_id").cast("string")), F.lit(1 << 30)) < (1 << 28)
