@@ -92,10 +92,11 @@ def endpoint_id_rule(rows: DataFrame) -> DataFrame:
 def with_ids(rows: DataFrame) -> DataFrame:
     """Attach the integer ``id`` by the endpoint's rule.
 
-    The rule table has one row per endpoint, so the join is planned as a
-    broadcast from runtime statistics; no window over a whole endpoint.
+    The rule table has one row per endpoint and is broadcast.  A shuffle by
+    endpoint would bring all rows of an endpoint into one task, and later
+    steps that group by more columns would keep them there.
     """
-    rule = endpoint_id_rule(rows)
+    rule = F.broadcast(endpoint_id_rule(rows))
     out = rows.join(rule, ["source", "endpoint"])
     ident = F.when(F.col("numeric_keys"), F.col("key").try_cast("bigint")).otherwise(hashed_id("key"))
     return out.withColumn("id", ident).drop("numeric_keys")
@@ -182,10 +183,13 @@ def field_writes(winners: DataFrame, fields: DataFrame, identity: str = "id") ->
     """Every (record, field) value a batch writes, stamped with the batch's arrival order.
 
     A batch's winning row writes every field the batch carries; a field its
-    own body lacks is written as NULL.  The fields-per-batch table is one row
-    per batch and field, so its join is planned as a broadcast.
+    own body lacks is written as NULL.  The field lists, one row per batch
+    and endpoint, are broadcast: a shuffle by batch would bring all rows of
+    a batch into one task.
     """
-    return winners.join(fields, ["source", "endpoint", "batch_id"]).select(
+    batch = ["source", "endpoint", "batch_id"]
+    lists = fields.groupBy(*batch).agg(F.collect_set("field").alias("_names"))
+    return winners.join(F.broadcast(lists), batch).withColumn("field", F.explode("_names")).select(
         "source", "endpoint", identity, "field",
         F.struct(*[F.col(c) for c in BATCH_ORDER]).alias("written_at"),
         F.col("fields")[F.col("field")].alias("value"),

@@ -181,3 +181,28 @@ def test_bodies_and_links_are_read_strictly(spark):
     assert found["8"]["fields"] == {"sizes": "[1,2]"}
     assert found["99999999999999999999"]["fields"] == {"films": '["3"]'}
     assert len({r["id"] for r in found.values()} - {None}) == 2
+
+
+def _many_people(spark):
+    # made-up landed records for the test: one endpoint, two batches, the second without a mass
+    body = F.when(F.col("id") < 300, F.format_string('{"name": "N%d", "mass": "7"}', "id")).otherwise(F.format_string('{"name": "M%d", "skin": null}', F.col("id") - 300))
+    late = F.col("id") >= 300
+    at = F.when(late, F.lit("2025-01-02")).otherwise(F.lit("2025-01-01")).cast("timestamp")
+    return spark.range(600).select(
+        F.lit("swapi").alias("source"), F.lit("people").alias("endpoint"), (F.col("id") % 300).cast("string").alias("record_key"), F.when(late, 2).otherwise(1).cast("bigint").alias("batch_id"),
+        at.alias("batch_at"), F.lit(0).alias("page"), F.col("id").cast("int").alias("position"), at.alias("fetched_at"), F.lit("u").alias("url"), body.alias("body"))
+
+
+def test_rows_of_one_endpoint_stay_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        digest = landing.digest_batches(landing_jobs.parsed_records(_many_people(spark)))
+        winners = landing.winners_by_id(digest)
+        for rows in (winners, landing.field_writes(winners, landing.batch_fields(digest)), landing.replay_upserts(None, digest)):
+            assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
