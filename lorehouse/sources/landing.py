@@ -207,6 +207,22 @@ def latest_writes(writes: DataFrame, identity: str = "id") -> DataFrame:
     ).select("source", "endpoint", identity, "field", "_w.value", "_w.written_at")
 
 
+def record_states(winners: DataFrame, fields: DataFrame, identity: str = "id") -> DataFrame:
+    """One row per record with its last write of every field in the map ``fields``; NULL writes are kept.
+
+    Gives what ``latest_writes`` of ``field_writes`` gives, but groups whole
+    rows, one per record and batch, instead of one row for each of their fields.
+    """
+    batch = ["source", "endpoint", "batch_id"]
+    lists = fields.groupBy(*batch).agg(F.collect_set("field").alias("_names"))
+    entries = F.transform("_names", lambda name: F.struct(name.alias("field"), F.col("fields")[name].alias("value")))
+    writes = winners.join(F.broadcast(lists), batch).select("source", "endpoint", identity, F.struct(*BATCH_ORDER, entries.alias("entries")).alias("_write"))
+    newest_first = F.sort_array(F.collect_list("_write"), asc=False)
+    older = lambda known, write: F.filter(write["entries"], lambda entry: ~F.map_contains_key(known, entry["field"]))
+    state = F.aggregate("_writes", F.create_map().cast("map<string,string>"), lambda known, write: F.map_concat(known, F.map_from_entries(older(known, write))))
+    return writes.groupBy("source", "endpoint", identity).agg(newest_first.alias("_writes")).select("source", "endpoint", identity, state.alias("fields"))
+
+
 def replay_upserts(parsed: DataFrame, digest: DataFrame | None = None) -> DataFrame:
     """Final raw state in long form: (source, endpoint, id, field, value), non-NULL values only.
 
@@ -214,8 +230,12 @@ def replay_upserts(parsed: DataFrame, digest: DataFrame | None = None) -> DataFr
     records only once; otherwise the digest is recomputed per branch.
     """
     digest = digest if digest is not None else digest_batches(parsed)
-    final = latest_writes(field_writes(winners_by_id(digest), batch_fields(digest), "id"), "id")
-    return final.filter(F.col("value").isNotNull()).select("source", "endpoint", "id", "field", "value")
+    return state_values(record_states(winners_by_id(digest), batch_fields(digest)))
+
+
+def state_values(states: DataFrame) -> DataFrame:
+    """The non-NULL values of ``record_states`` in long form."""
+    return states.select("source", "endpoint", "id", F.explode("fields").alias("field", "value")).filter(F.col("value").isNotNull())
 
 
 # --------------------------------------------------------------- incremental

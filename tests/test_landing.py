@@ -206,3 +206,13 @@ def test_rows_of_one_endpoint_stay_spread_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_record_states_hold_the_latest_writes(spark):
+    digest = landing.digest_batches(landing_jobs.parsed_records(_many_people(spark)))
+    winners, fields = landing.winners_by_id(digest), landing.batch_fields(digest)
+    states = landing.record_states(winners, fields)
+    latest = landing.latest_writes(landing.field_writes(winners, fields)).select("source", "endpoint", "id", "field", "value")
+    long = states.select("source", "endpoint", "id", F.explode("fields").alias("field", "value"))
+    assert long.count() == 900 and long.exceptAll(latest).isEmpty() and latest.exceptAll(long).isEmpty()
+    assert states.filter("id = 5").first()["fields"] == {"name": "M5", "skin": None, "mass": "7"}
