@@ -63,8 +63,7 @@ def raw_table_wide(records: DataFrame, source: str = "swapi", endpoint: str = "p
     digest = landed_digest(mine)
     fields = landing.batch_fields(digest)
     held = {row["field"] for row in fields.select("field").distinct().collect()}
-    state = landing.latest_writes(landing.field_writes(landing.winners_by_id(digest), fields))
-    rows = state.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
+    rows = landing.record_states(landing.winners_by_id(digest), fields)
     names = [*columns, *sorted(held - set(columns) - {"id"})]
     return rows.select("id", *[F.col("fields")[name].alias(name) for name in names])
 
