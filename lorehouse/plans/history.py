@@ -179,9 +179,9 @@ def raw_changes_since(records: DataFrame, since: dt.datetime = dt.datetime(2025,
     record = ["source", "endpoint", "id"]
     digest = landed_digest(records)
     winners = materialize(landing.winners_by_id(digest), "winners", kind="table")
-    writes = landing.field_writes(winners, landing.batch_fields(digest))
-    state = lambda rows: landing.latest_writes(rows).filter(F.col("value").isNotNull()).select(*record, "field", json_content("value").alias("content"), "value")
-    before, after = state(writes.filter(F.col("written_at.batch_at") < F.lit(since))), state(writes)
+    fields = landing.batch_fields(digest)
+    state = lambda rows: landing.state_values(landing.record_states(rows, fields)).select(*record, "field", json_content("value").alias("content"), "value")
+    before, after = state(winners.filter(F.col("batch_at") < F.lit(since))), state(winners)
     before, after = materialize(before, "state_before", kind="table"), materialize(after, "state_after", kind="table")
     keys = [*record, "field"]
     changed = changed_rows(before, after, keys, "content").select(*keys)
