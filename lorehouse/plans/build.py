@@ -10,7 +10,9 @@ source from the marts and publishes them the same way.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,37 +21,46 @@ from ..sources import publish
 from . import reports
 from .warehouse import Warehouse
 
-# Published models, in an order where every model comes after its inputs.
-WAREHOUSE_MODELS = [
-    "stg_swapi_people", "stg_swapi_planets", "stg_swapi_species", "stg_swapi_films", "stg_swapi_starships",
-    "stg_swapi_vehicles", "stg_pokeapi_pokemon", "stg_pokeapi_moves", "stg_pokeapi_abilities",
-    "stg_pokeapi_types", "stg_pokeapi_items", "stg_netrunner_cards",
-    "stg_netrunner_packs", "stg_netrunner_factions",
-    "films_enriched", "people_enriched", "planets_flags", "starships_enriched", "vehicles_enriched",
-    "film_character_edges", "film_planet_edges", "film_species_edges", "film_starship_edges",
-    "film_vehicle_edges", "character_species_edges", "homeworld_edges", "starship_pilot_edges",
-    "vehicle_pilot_edges",
-    "dim_sw_characters", "dim_sw_films", "dim_sw_planets", "dim_sw_species", "dim_sw_vehicles",
-    "fact_starships", "fact_sw_films", "fact_sw_characters", "bridge_sw_films_planets",
-    "bridge_sw_characters_films", "bridge_sw_starships_pilots",
-    "pokemon_profile", "fact_pokemon", "fact_pokemon_stats", "fact_pokemon_matchups", "dim_pokemon_types",
-    "dim_pokemon_abilities", "dim_pokemon_moves", "bridge_pokemon_abilities", "bridge_pokemon_moves",
-    "pokemon_ability_rows", "pokemon_obt", "stat_percentiles",
-    "dim_netrunner_cards", "fact_netrunner_card_power", "dim_netrunner_factions", "fact_netrunner_cards",
-    "dim_characters", "dim_locations", "fact_power_ratings",
-    "star_wars_obt", "universe_obt",
+# Published models by level: a model reads models of earlier levels only, so those of one level can be written together.
+WAREHOUSE_LEVELS = [
+    [
+        "stg_swapi_people", "stg_swapi_planets", "stg_swapi_species", "stg_swapi_films", "stg_swapi_starships",
+        "stg_swapi_vehicles", "stg_pokeapi_pokemon", "stg_pokeapi_moves", "stg_pokeapi_abilities",
+        "stg_pokeapi_types", "stg_pokeapi_items", "stg_netrunner_cards", "stg_netrunner_packs", "stg_netrunner_factions",
+    ],
+    [
+        "films_enriched", "people_enriched", "planets_flags", "starships_enriched", "vehicles_enriched",
+        "film_character_edges", "film_planet_edges", "film_species_edges", "film_starship_edges",
+        "film_vehicle_edges", "character_species_edges", "homeworld_edges", "starship_pilot_edges",
+        "vehicle_pilot_edges", "pokemon_profile", "fact_sw_characters",
+        "dim_netrunner_cards", "fact_netrunner_card_power", "dim_netrunner_factions", "fact_netrunner_cards",
+        "dim_characters", "dim_locations", "fact_power_ratings", "universe_obt",
+    ],
+    [
+        "dim_sw_characters", "dim_sw_films", "dim_sw_planets", "dim_sw_species", "dim_sw_vehicles",
+        "fact_starships", "fact_sw_films", "bridge_sw_films_planets", "bridge_sw_characters_films", "bridge_sw_starships_pilots",
+        "fact_pokemon", "fact_pokemon_stats", "fact_pokemon_matchups", "dim_pokemon_types",
+        "dim_pokemon_abilities", "dim_pokemon_moves", "bridge_pokemon_abilities", "bridge_pokemon_moves",
+        "pokemon_ability_rows", "pokemon_obt", "stat_percentiles", "star_wars_obt",
+    ],
 ]
+WAREHOUSE_MODELS = [name for level in WAREHOUSE_LEVELS for name in level]
 
+# Tables written at the same time; small ones alone leave most cores idle.
+WRITERS = 4
 
-def _publish(spark: SparkSession, folder: str, tables: list[tuple[str, Callable[[], DataFrame]]],
-             on_written: Callable[[str, DataFrame], None] | None = None) -> str:
-    attempt = publish.new_attempt(folder)
-    for name, build in tables:
-        path = f"{attempt}/{name}"
-        build().write.parquet(path)
-        if on_written:
-            on_written(name, spark.read.parquet(path))
-    return attempt
+
+def _publish(spark: SparkSession, attempt: str, tables: list[tuple[str, Callable[[], DataFrame]]]) -> None:
+    """Write tables that don't depend on each other, a few at a time."""
+
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        build().write.parquet(f"{attempt}/{name}")
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        # Wrapped anew for each table, as every thread needs its own copy of the job properties.
+        writes = [pool.submit(inheritable_thread_target(spark)(write), name, build) for name, build in tables]
+        for done in writes:
+            done.result()
 
 
 def _summary(spark: SparkSession, attempt: str, names: list[str], label: str) -> DataFrame:
@@ -68,7 +79,11 @@ def published_warehouse(spark: SparkSession, root: str, out_folder: str | None =
     """
     wh = Warehouse(spark, root)
     folder = out_folder or f"{checkpoint_root(spark)}/lorehouse/warehouse"
-    attempt = _publish(spark, folder, [(n, getattr(wh, n)) for n in WAREHOUSE_MODELS], wh.replace)
+    attempt = publish.new_attempt(folder)
+    for level in WAREHOUSE_LEVELS:
+        _publish(spark, attempt, [(name, getattr(wh, name)) for name in level])
+        for name in level:
+            wh.replace(name, spark.read.parquet(f"{attempt}/{name}"))
     bound = Warehouse(spark, root)
     for name in WAREHOUSE_MODELS:
         bound.replace(name, spark.read.parquet(f"{attempt}/{name}"))
@@ -122,5 +137,6 @@ def refresh_report_sources(spark: SparkSession, root: str, out_folder: str | Non
     wh, _ = published_warehouse(spark, root)
     sources = report_sources(wh)
     folder = out_folder or f"{checkpoint_root(spark)}/lorehouse/report_sources"
-    attempt = _publish(spark, folder, sources)
+    attempt = publish.new_attempt(folder)
+    _publish(spark, attempt, sources)
     return _summary(spark, attempt, [n for n, _ in sources], "report_name")
