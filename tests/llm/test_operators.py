@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -187,6 +188,35 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert sorted(row["doc_id"] for row in found if not row["text"]) == [3, 7, 11]
 
 
+def test_near_lines_equal_brute_force(spark):
+    dice = random.Random(12)
+    texts = []
+    for count in [4, 9, 18, 19, 20, 29, 30, 31, 32, 33, 34, 35, 36, 45] * 3:
+        line = " ".join("".join(dice.choice("abcdefgh") for _ in range(dice.randrange(2, 8))) for _ in range(count))
+        texts.append(line)
+        for changes in (1, 2, 3):
+            other = list(line)
+            for _ in range(changes):
+                other[dice.randrange(len(other))] = dice.choice(["", "x", " ", "y ", "zz"])
+            texts.append("".join(other))
+    dice.shuffle(texts)
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if abs(len(texts[i]) - len(texts[j])) < 40]
+    close = lines.within_edits([texts[i] for i, _ in pairs], [texts[j] for _, j in pairs], 2)
+    late = {i for (i, j), near in zip(pairs, close, strict=True) if len(texts[i]) >= 20 <= len(texts[j]) and (near or lines.within_words(texts[i], texts[j]))}
+    found = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row["doc_id"] for row in found if not row["text"]} == late
+
+
+def test_lines_that_only_share_a_passage_are_not_compared():
+    dice = random.Random(13)
+    made_up = lambda count: [f"word{dice.randrange(10**6)}" for _ in range(count)]
+    passage, rest = made_up(30), made_up(270)
+    left = pa.array([" ".join(passage + rest)] * 3)
+    right = pa.array([" ".join(words) for words in (passage + made_up(270), passage + rest[:-20] + made_up(20), passage + rest[:-1] + [rest[-1] + "s"])])
+    by_edits, by_words = lines.may_be_near(left, right, 2)
+    assert by_edits.tolist() == [False, False, True] and by_words.tolist() == [False, True, True]
+
+
 def test_word_distance_equals_the_plain_recurrence():
     dice = random.Random(10)
     for _ in range(300):
