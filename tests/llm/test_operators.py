@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,23 @@ def test_simhash_groups_equal_brute_force(spark, documents):
     assert {i: row["component_id"] for i, row in found.items()} == groups_of(links, prints)
 
 
+def most_memory(work) -> float:
+    """The most megabytes that Python and numpy held at once during ``work``, beyond what a first run leaves behind."""
+    work()
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_fingerprints_of_many_texts_take_little_memory():
+    dice = random.Random(8)
+    texts = pa.array([sentence(dice, 300) for _ in range(1500)])
+    assert most_memory(lambda: simhash.fingerprints_of(texts)) < 60
+
+
 def test_crowded_fingerprints_link_without_pairs(spark):
     dice = random.Random(2)
     values = {(0x0123456789ABCDEF ^ sum(1 << b for b in dice.sample(range(20), dice.randrange(5)))) for _ in range(400)}
