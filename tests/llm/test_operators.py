@@ -100,6 +100,22 @@ def test_fingerprints_of_many_texts_take_little_memory():
     assert most_memory(lambda: simhash.fingerprints_of(texts)) < 60
 
 
+def test_parts_of_many_texts_take_little_memory():
+    dice = random.Random(9)
+    texts, joined = pa.array([sentence(dice, 300) for _ in range(1500)]), np.ones((256, 256), bool)
+    joined[:, 32] = False
+    assert most_memory(lambda: [len(words.starts) for words in pieces.parts_of(texts, joined.ravel())]) < 10
+
+
+def test_shared_piece_ids_take_few_bytes_and_are_found_by_hash():
+    hashes, sizes, ids = np.array([9, 3, 5], np.uint64), np.array([2, 1, 3], np.uint32), np.arange(6, dtype=np.uint16)
+    codes = pieces.Codes(hashes, sizes, ids)
+    place, known = codes.look_up(np.array([5, 9, 4], np.uint64))
+    assert known.tolist() == [True, True, False]
+    assert [codes.ids[codes.begins[i] :][: codes.sizes[i]].tolist() for i in place[:2]] == [[3, 4, 5], [0, 1]]
+    assert codes.sizes.itemsize + codes.begins.itemsize < 8
+
+
 def test_crowded_fingerprints_link_without_pairs(spark):
     dice = random.Random(2)
     values = {(0x0123456789ABCDEF ^ sum(1 << b for b in dice.sample(range(20), dice.randrange(5)))) for _ in range(400)}
