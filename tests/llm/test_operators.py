@@ -251,6 +251,14 @@ def test_lines_that_only_share_a_passage_are_not_compared():
     assert by_edits.tolist() == [False, False, True] and by_words.tolist() == [False, True, True]
 
 
+def test_table_of_wanted_lines_is_as_large_as_they_need(spark):
+    wanted = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 3000)
+    table = lines.bit_table(spark.createDataFrame([(int(x),) for x in wanted] * 2, "hash long"), 6000)
+    others = np.random.default_rng(4).integers(0, 1 << 63, 100_000).astype(np.uint64)
+    assert table.nbytes < 50_000
+    assert lines.held(table, wanted.view(np.uint64)).all() and lines.held(table, others).mean() < 0.01
+
+
 def test_word_distance_equals_the_plain_recurrence():
     dice = random.Random(10)
     for _ in range(300):
