@@ -251,6 +251,12 @@ def test_lines_that_only_share_a_passage_are_not_compared():
     assert by_edits.tolist() == [False, False, True] and by_words.tolist() == [False, True, True]
 
 
+def test_lines_of_many_texts_take_little_memory():
+    dice = random.Random(14)
+    texts = pa.array([sentence(dice, 300) for _ in range(1500)])
+    assert most_memory(lambda: sum(len(part.whole()) for _, part in lines.lines_of(texts))) < 40
+
+
 def test_table_of_wanted_lines_is_as_large_as_they_need(spark):
     wanted = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 3000)
     table = lines.bit_table(spark.createDataFrame([(int(x),) for x in wanted] * 2, "hash long"), 6000)
