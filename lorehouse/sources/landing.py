@@ -169,9 +169,15 @@ def keyed_winners(digest: DataFrame) -> DataFrame:
 
 
 def batch_winners(rows: DataFrame, identity: str = "id") -> DataFrame:
-    """The first row per (source, endpoint, batch, identity) by page and position."""
-    slim = rows.select("source", "endpoint", "batch_id", identity, "batch_at", "page", "position", "fields")
-    return first_per_key(slim, ["source", "endpoint", "batch_id", identity], [F.col("page"), F.col("position")])
+    """The first row per (source, endpoint, batch, identity) by page and position.
+
+    Few rows share an identity, so they are dealt out before they are grouped:
+    combining them first would sort all bodies that a task reads, and a task
+    that reads well-compressed files would hold gigabytes.
+    """
+    record = ["source", "endpoint", "batch_id", identity]
+    slim = rows.select(*record, "batch_at", "page", "position", "fields")
+    return first_per_key(slim.repartition(*record), record, [F.col("page"), F.col("position")])
 
 
 def winners_by_id(digest: DataFrame) -> DataFrame:

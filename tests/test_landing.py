@@ -216,3 +216,10 @@ def test_record_states_hold_the_latest_writes(spark):
     long = states.select("source", "endpoint", "id", F.explode("fields").alias("field", "value"))
     assert long.count() == 900 and long.exceptAll(latest).isEmpty() and latest.exceptAll(long).isEmpty()
     assert states.filter("id = 5").first()["fields"] == {"name": "M5", "skin": None, "mass": "7"}
+
+
+def test_bodies_are_dealt_out_before_they_are_sorted(spark):
+    columns = "source string, endpoint string, batch_id long, id long, batch_at timestamp, page int, position int, fields map<string,string>"
+    plan = landing.batch_winners(spark.createDataFrame([], columns).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange hashpartitioning(source"):]
+    assert "Sort" in plan and "Sort" not in below and "Aggregate" not in below
